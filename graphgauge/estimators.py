@@ -6,6 +6,8 @@ the sample's neighbours; given a vertex ``index``, they skip the blocks that hol
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from graphgauge.operators import clustering, degree, joint_degree, paths
 from graphgauge.operators.adjacency import list_vertices
 from graphgauge.operators.neighborhood import Neighborhood, boundary_vertices, locate_blocks
 from graphgauge.operators.sampling import sample_edges
+from graphgauge.plans.concurrency import side_by_side
 from graphgauge.plans.scratch import materialize, save
 from graphgauge.sources.reports import Estimate
 from graphgauge.sources.store import BlockStore
@@ -108,6 +111,12 @@ ESTIMATORS = {
 }
 
 
+def estimate_all(store: BlockStore, ratio: float, seed: int = DEFAULT_SEED) -> dict[str, Estimate]:
+    """Run all estimators at the same time, on the same sampled blocks."""
+    runs = [partial(estimator, store, ratio, seed) for estimator in ESTIMATORS.values()]
+    return dict(zip(ESTIMATORS, side_by_side(store.spark, *runs), strict=True))
+
+
 def sample_neighborhood(
     store: BlockStore, ratio: float, seed: int = DEFAULT_SEED, index: DataFrame | None = None
 ) -> Neighborhood:

@@ -9,7 +9,8 @@ from graphgauge.functions.hashing import DEFAULT_SEED
 from graphgauge.jobs.prepare import QUARANTINE
 from graphgauge.operators.audit import index_status
 from graphgauge.operators.changes import apply_changes, invalid_changes
-from graphgauge.sources.adjacency import TEXT
+from graphgauge.plans.scratch import scratch_scope
+from graphgauge.sources.adjacency import PARQUET
 from graphgauge.sources.files import Folder, build_once, new_output
 from graphgauge.sources.store import (
     INDEX,
@@ -43,10 +44,10 @@ def import_block_store(spark: SparkSession, text_path: str, store_path: str) ->
     return ParquetStore(version).catalog().join(per_block, "block", "left").fillna(0, ["n_skipped"])
 
 
-def export_block_store(store: BlockStore, output_path: str) -> None:
-    """Write any store in the text form."""
+def copy_store(store: BlockStore, output_path: str, file_format: str = PARQUET) -> None:
+    """Write any store as a new Parquet or text store."""
     with new_output(store.spark, output_path) as output:
-        write_store(store.read_blocks(), store.blocks, output, TEXT)
+        write_store(store.read_blocks(), store.blocks, output, file_format)
 
 
 def repair_vertex_index(lists: DataFrame, index: DataFrame, output_path: str) -> DataFrame:
@@ -59,16 +60,18 @@ def repair_vertex_index(lists: DataFrame, index: DataFrame, output_path: str) ->
         return report
 
 
-def merge_edge_changes(
-    store: BlockStore, changes: DataFrame, store_path: str, seed: int = DEFAULT_SEED
-) -> ParquetStore:
-    """Write the store with the changes applied, as the next version under ``store_path``.
+def merge_edge_changes(changes: DataFrame, store_path: str, seed: int = DEFAULT_SEED) -> ParquetStore:
+    """Apply the changes to a Parquet store by writing its next version, and return that.
 
-    Readers of that path switch over once the version is complete, so a stop midway does no harm.
-    Invalid changes go to the version's ``quarantine``.
+    Readers switch over once the version is complete, so a stop midway does no harm. Invalid changes
+    go to the version's ``quarantine``.
     """
-    spark = store.spark
-    with new_output(spark, Folder(spark, store_path).next_version().path) as version:
+    spark = changes.sparkSession
+    store = open_store(spark, store_path)
+    if not isinstance(store, ParquetStore):
+        raise ValueError(f"{store_path} is a text store; import it before merging")
+    target = Folder(spark, store_path).next_version()
+    with new_output(spark, target.path) as version, scratch_scope():
         invalid_changes(changes).write.parquet((version / QUARANTINE).path)
         merged = apply_changes(store.read_blocks(), changes, store.blocks, seed)
         write_store(merged, store.blocks, version)

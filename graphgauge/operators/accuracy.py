@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphgauge.functions.bitsets import BitSets
 from graphgauge.functions.hashing import DEFAULT_SEED
 from graphgauge.operators import degree
 from graphgauge.operators.adjacency import adjacency_to_arcs, list_vertices
@@ -21,6 +22,7 @@ from graphgauge.operators.neighborhood import Neighborhood
 from graphgauge.operators.paths import MAX_HOPS, bounded_distances, core_teams
 from graphgauge.operators.sampling import block_draws, blocks_in_sample, sample_edges
 from graphgauge.operators.traversal import breadth_first
+from graphgauge.plans.concurrency import side_by_side
 from graphgauge.plans.ranking import summary_prefix
 from graphgauge.plans.scratch import materialize, save, with_totals
 from graphgauge.sources.literals import literal_table
@@ -114,7 +116,7 @@ def clustering_error_trials(
     """The mean and the relative error of the average-clustering estimate over many seeds."""
     lists = store.read_blocks()
     per_block = save(
-        local_clustering(vertex_triangles(Neighborhood.around(lists, lists)))
+        local_clustering(vertex_triangles(Neighborhood.whole(lists)))
         .groupBy("block")
         .agg(F.expr("sum(coefficient) AS summed"), F.expr("count(1) AS n_vertices")),
         truth=F.expr("sum(summed) / sum(n_vertices)"),
@@ -185,39 +187,39 @@ def path_estimate_bias(core: DataFrame, lists: DataFrame, max_hops: int = MAX_HO
     Pairs that the estimator misses have ``UNSEEN``. Both searches use the same teams, so their bit
     sets are compared directly and no pair is ever listed.
     """
-    teams, keys = core_teams(core), ["block", "team", "id"]
-    seen = (
-        bounded_distances(Neighborhood.around(core, lists), teams, max_hops)
-        .groupBy(*keys)
-        .agg(
-            F.expr("collect_list(struct(hops, members)) AS sightings"),
-            F.expr("bit_or(members) AS sighted"),
-        )
+    teams = core_teams(core)
+    sets, keys = BitSets.like(teams, "members"), ["block", "team", "id"]
+
+    def search_whole_graph() -> DataFrame:
+        graph = Graph.simple(adjacency_to_arcs(lists), "id", "neighbor")
+        into_core = graph.arcs_with(teams.select("id"))
+        levels = breadth_first(graph.arcs, teams, graph.hubs, max_hops, last_arcs=into_core)
+        return levels.where("hops > 0").join(teams.select("id", "block"), "id")
+
+    true, seen = side_by_side(
+        core.sparkSession,
+        search_whole_graph,
+        lambda: bounded_distances(Neighborhood.around(core, lists), teams, max_hops),
     )
-    graph = Graph.simple(adjacency_to_arcs(lists), "id", "neighbor")
     # A team can straddle two blocks, and only the members from the target's block count.
-    own_members = teams.groupBy("block", "team").agg(F.expr("bit_or(members) AS own"))
-    true = (
-        breadth_first(graph.arcs, teams, graph.hubs, max_hops, last_arcs=_arcs_into(graph, teams))
-        .where("hops > 0")
-        .join(teams.select("id", "block"), "id")
-        .join(own_members, ["block", "team"])
-        .selectExpr(*keys, "hops AS true_hops", "members & own AS sources")
+    own = teams.groupBy("block", "team").agg(F.expr(f"{sets.union_agg('members')} AS own"))
+    all_pairs = true.join(own, ["block", "team"]).selectExpr(
+        "hops AS true_hops", f"{UNSEEN} AS seen_hops", f"{sets.size('members', 'own')} AS n"
+    )
+    # Every pair starts as unseen, and a sighting moves it to its distance.
+    sightings = (
+        true.join(seen.selectExpr(*keys, "hops AS seen_at", "members AS sighted"), keys)
+        .selectExpr("hops AS true_hops", "seen_at", f"{sets.size('members', 'sighted')} AS moved")
+        .selectExpr("true_hops", f"stack(2, seen_at, moved, {UNSEEN}, -moved) AS (seen_hops, n)")
     )
-    missed = f"array(struct({UNSEEN} AS hops, ~coalesce(sighted, 0) AS members))"
     return (
-        true.join(seen, keys, "left")
-        .selectExpr("true_hops", "sources", f"inline(concat(coalesce(sightings, array()), {missed}))")
-        .groupBy("true_hops", F.col("hops").alias("seen_hops"))
-        .agg(F.expr("sum(bit_count(sources & members)) div 2 AS n_pairs"))
+        all_pairs.unionByName(sightings)
+        .groupBy("true_hops", "seen_hops")
+        .agg(F.expr("sum(n) div 2 AS n_pairs"))
         .where("n_pairs > 0")
     )
 
 
-def _arcs_into(graph: Graph, targets: DataFrame) -> DataFrame:
-    return graph.arcs_with(targets.select("id"))
-
-
 def progressive_degree_estimate(
     store: BlockStore, tolerance: float, min_blocks: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:

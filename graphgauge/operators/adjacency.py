@@ -74,17 +74,16 @@ def gather_entries(
     )
     return (
         runs.groupBy("id", "degree", "start")
-        .agg(F.expr("sort_array(collect_list(run)) AS runs"))
-        .selectExpr(
-            "id",
-            "degree",
-            "start",
-            "flatten(transform(runs, run -> array_repeat(run.neighbor, run.n))) AS neighbors",
-            "flatten(transform(runs, run -> array_repeat(run.label, run.n))) AS labels",
-        )
+        .agg(F.expr("sort_array(collect_list(run)) AS runs"), F.expr("max(run.n) AS longest"))
+        .selectExpr("id", "degree", "start", _unrolled("neighbor"), _unrolled("label"))
     )
 
 
+def _unrolled(field: str) -> str:
+    repeated = f"flatten(transform(runs, run -> array_repeat(run.{field}, run.n)))"
+    return f"if(longest = 1, runs.{field}, {repeated}) AS {field}s"
+
+
 def list_vertices(lists: DataFrame) -> DataFrame:
     """One row per vertex, with everything but its entries."""
     return lists.where("start = 0").drop("start", "neighbors", "labels")

@@ -1,30 +1,107 @@
-"""Core decomposition."""
+"""Core decomposition.
+
+A vertex's core number is the largest ``k`` for which it lies in a set whose members all have ``k``
+neighbours inside the set. Upper bounds start at the degrees and fall until they are exact. At first
+most of them fall, and all are recomputed. Then come long cascades that move a few vertices at a
+time, and only those are followed.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphgauge.functions import measures
 from graphgauge.operators.graph import Graph
 from graphgauge.plans.scratch import save
 
+# Full passes go on while they lower the sum of the bounds by more than this share.
+_WORTHWHILE_FALL = 0.03
+
 
 def core_numbers(graph: Graph) -> DataFrame:
     """``id, degree, core_number`` for every vertex of a simple graph."""
-    bounds, previous = graph.degrees.selectExpr("id", "degree AS bound"), None
-    descending = Window.partitionBy("id").orderBy(F.desc("neighbor_bound"))
+    bounds = _tighten(graph)
+    lost = _peel(graph, bounds).groupBy("id").agg(F.expr("min(level) - 1 AS highest_kept"))
+    return bounds.join(lost, "id", "left").selectExpr(
+        "id", "degree", "int(least(bound, highest_kept)) AS core_number"
+    )
+
+
+def _support(graph: Graph, bounds: DataFrame) -> DataFrame:
+    """``id, level, support, next_level``: how many neighbours have a bound of ``level`` or more.
+
+    Neighbours are counted per distinct bound first, so a hub's window stays small.
+    """
+    downward = Window.partitionBy("id").orderBy(F.desc("level"))
+    return (
+        graph.arcs_with(bounds.select("id", "bound"))
+        .groupBy("id", F.expr("neighbor_bound AS level"))
+        .count()
+        .select(
+            "id",
+            "level",
+            F.sum("count").over(downward).alias("support"),
+            F.lead("level", default=0).over(downward).alias("next_level"),
+        )
+    )
+
+
+def _tighten(graph: Graph) -> DataFrame:
+    """Replace every bound by the h-index of its neighbours' bounds (Lü et al., 2016), repeatedly."""
+    bounds = graph.degrees.selectExpr("id", "degree AS bound")
+    total, previous = 2 * graph.n_pairs, None
     while True:
         table = save(
-            graph.arcs_with(bounds.select("id", "bound"))
-            .groupBy("id", "neighbor_bound")
-            .count()
-            .withColumn("n", F.sum("count").over(descending))
+            _support(graph, bounds)
             .groupBy("id")
-            .agg(F.expr("max(least(neighbor_bound, n)) AS bound"), F.expr("max(n) AS degree")),
-            total=F.sum("bound"),
+            .agg(F.expr("max(support) AS degree"), F.expr("max(least(level, support)) AS bound")),
+            total=measures.total("bound"),
         )
         if previous is not None:
             previous.drop()
-            if previous.measured == table.measured:
-                return table.rows.selectExpr("id", "degree", "int(bound) AS core_number")
-        bounds, previous = table.rows, table
+        if table.measured["total"] >= (1 - _WORTHWHILE_FALL) * total:
+            return table.rows
+        bounds, total, previous = table.rows, table.measured["total"], table
+
+
+def _peel(graph: Graph, bounds: DataFrame) -> DataFrame:
+    """``id, level`` for the cores that a vertex is not in although its bound allows it.
+
+    A vertex holds a seat on each level up to its bound, and ``slack`` is by how much its seated
+    neighbours exceed the level. A seat without enough is lost, which costs each neighbour one. All
+    levels are peeled at once, and a level on which nothing was lost is final and leaves the table.
+    """
+    just_lost = "slack < 0 AND NOT announced"
+    progress = {
+        "n_lost": F.expr(f"count_if({just_lost})"),
+        "lowest": F.expr(f"min(if({just_lost}, level, null))"),
+        "highest": F.expr(f"max(if({just_lost}, level, null))"),
+    }
+    merged = [F.expr("sum(slack) AS slack"), F.expr("max(announced) AS announced")]
+    seats = save(
+        _support(graph, bounds)
+        .join(bounds, "id")
+        .where("next_level < bound")
+        .selectExpr("id", "support", "explode(sequence(next_level + 1, least(level, bound))) AS k")
+        .selectExpr("id", "k AS level", "support - k AS slack", "false AS announced"),
+        **progress,
+    )
+    while seats.measured["n_lost"]:
+        n_lost, lowest, highest = (seats.measured[name] for name in progress)
+        leaving = seats.rows.where(just_lost).select("id", "level")
+        costs = graph.hubs.join(graph.arcs, leaving, "id", n_few=n_lost).selectExpr(
+            "neighbor AS id", "level", "-1L AS slack", "boolean(null) AS announced"
+        )
+        open_or_lost = seats.rows.where(f"level BETWEEN {lowest} AND {highest} OR slack < 0")
+        following = save(
+            open_or_lost.selectExpr("id", "level", "slack", "slack < 0 AS announced")
+            .union(costs)
+            .groupBy("id", "level")
+            .agg(*merged)
+            .where("announced IS NOT NULL"),
+            **progress,
+        )
+        seats.drop()
+        seats = following
+    return seats.rows.where("slack < 0").select("id", "level")

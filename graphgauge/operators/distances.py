@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphgauge.functions import measures
+from graphgauge.functions.bitsets import WORD_BITS, BitSets
 from graphgauge.functions.hashing import DEFAULT_SEED, seeded_digest
 from graphgauge.operators.components import connected_components
 from graphgauge.operators.graph import Graph, attach_to_ends
 from graphgauge.operators.traversal import (
-    TEAM_SIZE,
+    balls_around,
     breadth_first,
     count_pairs,
     distances_from,
@@ -21,7 +22,7 @@ from graphgauge.plans.scratch import materialize, with_totals
 from graphgauge.plans.skew import HotKeys
 
 LANDMARK_DEGREE = 1000
-_MAX_LANDMARKS = 4 * TEAM_SIZE
+_MAX_LANDMARKS = 256
 
 
 def all_pairs_path_lengths(graph: Graph, max_hops: int) -> DataFrame:
@@ -29,7 +30,7 @@ def all_pairs_path_lengths(graph: Graph, max_hops: int) -> DataFrame:
 
     The work grows with the pairs found, which suits sparse graphs such as road networks.
     """
-    teams = form_teams(graph.degrees.select("id"))
+    teams = form_teams(graph.degrees.select("id"), WORD_BITS)
     counts = count_pairs(breadth_first(graph.arcs, teams, graph.hubs, max_hops))
     return _with_fraction(counts, graph.n_vertices, graph.n_vertices)
 
@@ -43,7 +44,7 @@ def sampled_source_path_lengths(
     pairs lie.
     """
     drawn = graph.degrees.select("id").orderBy(seeded_digest("source", seed, "id")).limit(n_sources)
-    counts = count_pairs(breadth_first(graph.arcs, form_teams(drawn), graph.hubs))
+    counts = count_pairs(breadth_first(graph.arcs, form_teams(drawn, min(n_sources, 8 * WORD_BITS)), graph.hubs))
     nearer = F.sum("n_pairs").over(summary_prefix("hops"))
     farther = F.sum("n_pairs").over(summary_prefix(F.desc("hops"))) - F.col("n_pairs")
     shares = _with_fraction(counts, min(n_sources, graph.n_vertices), graph.n_vertices)
@@ -126,7 +127,8 @@ def pair_distances(
     arcs, found = graph.arcs, []
     if graph.max_degree >= landmark_degree:
         largest = graph.degrees.where(F.col("degree") >= landmark_degree)
-        landmarks = form_teams(largest.orderBy(F.desc("degree"), "id").limit(_MAX_LANDMARKS))
+        chosen = largest.orderBy(F.desc("degree"), "id").limit(_MAX_LANDMARKS)
+        landmarks = form_teams(chosen, _MAX_LANDMARKS)
         found.append(_through_landmarks(graph, asked, landmarks, max_hops))
         for end in ("id", "neighbor"):
             arcs = arcs.join(F.broadcast(landmarks.select("id").toDF(end)), end, "left_anti")
@@ -146,7 +148,8 @@ def _through_landmarks(
         .groupBy("id")
         .agg(F.expr("collect_list(struct(team, members, hops)) AS marks"))
     )
-    shared = "one.team = other.team AND (one.members & other.members) <> 0"
+    n_shared = BitSets.like(landmarks, "members").size("one.members", "other.members")
+    shared = f"one.team = other.team AND {n_shared} > 0"
     via = f"transform(high_marks, other -> if({shared}, one.hops + other.hops, null))"
     return (
         asked.edges_with(labels)
@@ -162,9 +165,8 @@ def _meet_halfway(
 ) -> DataFrame:
     """Improve the ``known`` path lengths by growing a ball around each end until the two meet."""
     radius, pair = max_hops // 2, ["low_id", "high_id"]
-    ends = asked.degrees.selectExpr("id AS team", "id", "1L AS members")
-    balls = breadth_first(arcs, ends, hubs, radius).select("team", "id", "hops")
-    sizes = balls.groupBy("team").count().toDF("id", "size")
+    balls = balls_around(arcs, asked.degrees, hubs, radius)
+    sizes = balls.groupBy("centre").count().toDF("id", "size")
     # Only the smaller ball is copied for each pair; the larger one is probed.
     walks = materialize(
         attach_to_ends(asked.edges, sizes, asked.hubs).selectExpr(

@@ -74,6 +74,11 @@ class Neighborhood:
     def around(cls, core: DataFrame, lists: DataFrame) -> Neighborhood:
         return cls(closed_neighborhood(core, lists))
 
+    @classmethod
+    def whole(cls, lists: DataFrame) -> Neighborhood:
+        """All stored lists as the core. Only ids without a list are left for the boundary."""
+        return cls.around(lists, lists.limit(0))
+
     @property
     def unlisted(self) -> DataFrame:
         """The boundary ids that have no list."""

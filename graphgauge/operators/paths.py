@@ -19,10 +19,12 @@ from graphgauge.plans.scratch import materialize
 
 MAX_HOPS = 5
 
+_TEAM_SIZE = 256
+
 
 def core_teams(core: DataFrame) -> DataFrame:
     """The core vertices as search teams, block by block."""
-    return form_teams(list_vertices(core).select("block", "id"), ["block", "id"])
+    return form_teams(list_vertices(core).select("block", "id"), _TEAM_SIZE, ["block", "id"])
 
 
 def bounded_distances(

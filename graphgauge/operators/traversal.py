@@ -1,8 +1,8 @@
 """Breadth-first search from many sources at once.
 
-Sources travel in *teams* of up to 64, one bit each (Then et al., "The More the Merrier", 2014). A
-row ``team, id, members, hops`` says that these members of the team first reach ``id`` after that
-many hops. Members that arrive together share a row, and rows merge before every shuffle.
+Sources travel in *teams*, one bit each (Then et al., "The More the Merrier", 2014). A row ``team,
+id, members, hops`` says that these members of the team first reach ``id`` after that many hops.
+Members that arrive together share a row, and rows merge before every shuffle.
 """
 
 from __future__ import annotations
@@ -13,23 +13,24 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphgauge.functions.bitsets import BitSets
 from graphgauge.plans.scratch import materialize, read_together, save
 from graphgauge.plans.skew import HotKeys
 
-TEAM_SIZE = 64
 
-
-def form_teams(sources: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
+def form_teams(sources: DataFrame, team_size: int, order: Sequence[str] = ("id",)) -> DataFrame:
     """Give each distinct source a ``team`` and a single bit in ``members``.
 
-    Sources that are close in ``order`` share a team. The result is written, so it stays the same.
+    Sources that are close in ``order`` share a team. Large teams make fewer but wider rows, which
+    pays when their searches overlap. The result is written, so it stays the same.
     """
+    sets = BitSets.holding(team_size)
     numbered = sources.orderBy(*order).withColumn("_serial", F.monotonically_increasing_id())
     return materialize(
         numbered.selectExpr(
             *sources.columns,
-            f"_serial div {TEAM_SIZE} AS team",
-            f"shiftleft(1L, int(_serial % {TEAM_SIZE})) AS members",
+            f"_serial div {sets.capacity} AS team",
+            f"{sets.single(f'_serial % {sets.capacity}')} AS members",
         )
     )
 
@@ -42,7 +43,7 @@ def breadth_first(
     within: Sequence[str] = (),
     last_arcs: DataFrame | None = None,
 ) -> DataFrame:
-    """All levels of the search from ``sources(team, id, members)``, level 0 included.
+    """All levels of the search from a written table of ``team, id, members``, which is level 0.
 
     ``arcs`` must hold both directions of every edge. A vertex that is met again was then met on one
     of the last two levels, so older levels are written once and never read back.
@@ -50,42 +51,63 @@ def breadth_first(
     The ``within`` columns name separate graphs that are searched side by side. ``last_arcs`` stands
     in for ``arcs`` on hop ``max_hops``, for callers that need only some targets.
     """
-    keys = [*within, "team", "id"]
-    levels = [save(sources.selectExpr(*keys, "members", "0 AS hops"))]
-    newcomers = F.expr("bit_or(arriving) & ~bit_or(seen) AS members")
+    keys, sets = [*within, "team", "id"], BitSets.like(sources, "members")
+    newcomers = F.expr(f"{sets.union_agg('members', barred='seen')} AS members")
+    start = sources.selectExpr(*keys, "members", "0 AS hops")
+    frontier, recent, levels = start, start, []
     for hops in count(1) if max_hops is None else range(1, max_hops + 1):
-        if levels[-1].n_rows == 0:
-            break
         usable = last_arcs if last_arcs is not None and hops == max_hops else arcs
-        arriving = hubs.join(usable, levels[-1].rows, "id", also=within).selectExpr(
-            *within, "team", "neighbor AS id", "members AS arriving", "0L AS seen"
+        level = save(
+            hubs.join(usable, frontier, "id", also=within)
+            .selectExpr(*within, "team", "neighbor AS id", "members", "false AS seen")
+            .union(recent.selectExpr(*keys, "members", "true AS seen"))
+            .groupBy(*keys)
+            .agg(newcomers)
+            .where(f"{sets.size('members')} > 0")
+            .selectExpr("*", f"{hops} AS hops")
         )
-        seen = read_together(levels[-2:]).selectExpr(*keys, "0L AS arriving", "members AS seen")
-        level = arriving.union(seen).groupBy(*keys).agg(newcomers).where("members <> 0")
-        levels.append(save(level.selectExpr("*", f"{hops} AS hops")))
-    return read_together(levels)
+        if level.n_rows == 0:
+            break
+        levels.append(level)
+        frontier, recent = level.rows, level.rows.union(frontier)
+    return start.union(read_together(levels)) if levels else start
 
 
 def distances_from(arcs: DataFrame, roots: DataFrame, hubs: HotKeys) -> DataFrame:
     """``id, hops``: the distance to the nearest root, for every vertex that can reach one."""
-    sources = roots.selectExpr("0L AS team", "id", "1L AS members")
-    return breadth_first(arcs, sources, hubs).select("id", "hops")
+    sources = roots.selectExpr("0L AS team", "id", f"{BitSets().single('0')} AS members")
+    return breadth_first(arcs, materialize(sources), hubs).select("id", "hops")
+
+
+def balls_around(arcs: DataFrame, centres: DataFrame, hubs: HotKeys, radius: int) -> DataFrame:
+    """``centre, id, hops`` for all that lies within ``radius`` of each of a written table's ids."""
+    sources = centres.selectExpr("id AS team", "id", f"{BitSets().single('0')} AS members")
+    return breadth_first(arcs, sources, hubs, radius).selectExpr("team AS centre", "id", "hops")
 
 
 def count_pairs(levels: DataFrame, *by: str) -> DataFrame:
     """``hops, n_pairs``: the pairs of a source and another vertex at each distance."""
-    reached = levels.where("hops > 0").groupBy(*by, "hops")
-    return reached.agg(F.expr("sum(bit_count(members)) AS n_pairs"))
+    n_pairs = f"sum({BitSets.like(levels, 'members').size('members')}) AS n_pairs"
+    return levels.where("hops > 0").groupBy(*by, "hops").agg(F.expr(n_pairs))
 
 
 def name_sources(levels: DataFrame, teams: DataFrame) -> DataFrame:
     """One row per member of each level row, with the member's id as ``source``."""
-    rosters = teams.groupBy("team").agg(
-        F.expr("collect_list(struct(id AS source, members AS bit)) AS roster")
+
+    def by_word(rows: DataFrame) -> DataFrame:
+        words = rows.selectExpr("*", "posexplode(array(members.*)) AS (word_no, word)")
+        return words.where("word <> 0").drop("members")
+
+    rosters = (
+        by_word(teams)
+        .groupBy("team", "word_no")
+        .agg(F.expr("collect_list(struct(id AS source, word AS bit)) AS roster"))
     )
+    kept = [name for name in levels.columns if name not in ("team", "members")]
     return (
-        levels.join(rosters, "team")
-        .selectExpr(*levels.columns, "inline(roster)")
-        .where("(members & bit) <> 0")
-        .drop("team", "members", "bit")
+        by_word(levels)
+        .join(rosters, ["team", "word_no"])
+        .selectExpr(*kept, "word", "inline(roster)")
+        .where("(word & bit) <> 0")
+        .select(*kept, "source")
     )

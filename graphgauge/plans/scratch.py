@@ -23,6 +23,10 @@ from graphgauge.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark decides on a broadcast by file size. Dictionaries can shrink repetitive rows without limit,
+# whereas Snappy alone gains a factor of about 20 at the very most.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "compression": "snappy"}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -81,7 +85,8 @@ def save(rows: DataFrame, **aggregates: Column) -> ScratchTable:
     spark = rows.sparkSession
     folder, observation = scratch_folder(spark), Observation()
     named = [value.alias(name) for name, value in aggregates.items()]
-    rows.observe(observation, F.expr("count(1) AS _rows"), *named).write.parquet(folder.path)
+    observed = rows.observe(observation, F.expr("count(1) AS _rows"), *named)
+    observed.write.options(**_WRITE_OPTIONS).parquet(folder.path)
     measured = dict(observation.get)
     n_rows = measured.pop("_rows")
     written = spark.read.schema(rows.schema).parquet(folder.path)

@@ -30,6 +30,11 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def _broadcast_rows(spark: SparkSession) -> int:
+    """How many narrow rows may be broadcast: a few times what one key may hold."""
+    return _PIECES_PER_THRESHOLD * hot_rows(spark)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -90,12 +95,16 @@ class HotKeys:
         key: str,
         how: str = "inner",
         also: Sequence[str] = (),
+        n_few: int | None = None,
     ) -> DataFrame:
         """An inner or left join on ``key`` and ``also``, in which no task gets a whole hot key.
 
         A hot key's rows in ``many`` are scattered by their content, and its rows in ``few`` are
-        copied to every piece.
+        copied to every piece. If ``few`` is narrow and known to have only ``n_few`` rows, it may be
+        broadcast instead.
         """
+        if n_few is not None and n_few <= _broadcast_rows(many.sparkSession):
+            return many.join(F.broadcast(few), [*also, key], how)
         if not self:
             return many.join(few, [*also, key], how)
         pieces = F.when(self.holds(key), self._pieces_by_value[F.col(key)]).otherwise(1)

@@ -48,7 +48,7 @@ VERTEX_TRIANGLES_SQL = sql.with_(
 def vertex_triangles(spark: SparkSession, tables_path: str) -> DataFrame:
     """The neighbour and closed-pair counters of every vertex in the store."""
     lists = Tables(spark, tables_path).stored_lists()
-    return clustering.vertex_triangles(Neighborhood.around(lists, lists))
+    return clustering.vertex_triangles(Neighborhood.whole(lists))
 
 
 SAMPLED_VERTEX_TRIANGLES_SQL = _over_sampled_counters("SELECT * FROM counters")

@@ -141,7 +141,7 @@ BOUNDARY_EDGES_SQL = sql.with_(sql.WHOLE_STORE, sql.BOUNDARY, "SELECT * FROM bou
 def boundary_edges(spark: SparkSession, tables_path: str) -> DataFrame:
     """For every block, the edges inside its boundary, and which of them the path search drops."""
     lists = Tables(spark, tables_path).stored_lists()
-    return neighborhood.boundary_edges(neighborhood.Neighborhood.around(lists, lists))
+    return neighborhood.boundary_edges(neighborhood.Neighborhood.whole(lists))
 
 
 PRUNE_BOUNDARY_EDGES_SQL = sql.with_(

@@ -133,8 +133,7 @@ def merge_edge_changes(spark: SparkSession, tables_path: str) -> DataFrame:
     ``old_block`` is null for a new vertex, which is placed at random, and equals ``block`` otherwise.
     """
     tables = Tables(spark, tables_path)
-    store = tables.store()
-    merged = maintain.merge_edge_changes(store, tables.read("edge_changes"), tables.new_path("store"))
-    homes = list_vertices(store.read_blocks()).selectExpr("id", "block AS old_block")
+    merged = maintain.merge_edge_changes(tables.read("edge_changes"), tables.store_copy())
+    homes = tables.stored_lists().selectExpr("id", "block AS old_block")
     lines = list_lines(merged.read_blocks(), "block").join(homes, "id", "left")
     return lines.select("id", "degree", "line", "old_block", "block")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from graphgauge.jobs.maintain import copy_store
 from graphgauge.operators.adjacency import adjacency_to_arcs
 from graphgauge.operators.graph import Graph, event_edges
 from graphgauge.plans.scratch import scratch_folder
@@ -83,6 +84,12 @@ class Tables:
         unpack_lines(self.read(name), path)
         return path
 
+    def store_copy(self) -> str:
+        """Write a Parquet copy of the store for a job to change, and return its path."""
+        path = self.new_path("store")
+        copy_store(self.store(), path)
+        return path
+
     def store_files(self) -> str:
         """Restore the store's folder of text files, empty blocks included."""
         folder = scratch_folder(self.spark, "block_files")

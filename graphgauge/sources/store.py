@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from graphgauge.functions import formats
 from graphgauge.functions.hashing import DEFAULT_SEED
 from graphgauge.operators import sampling
 from graphgauge.operators.adjacency import LIST_COLUMNS, LIST_SCHEMA, list_lines, list_vertices
+from graphgauge.plans.concurrency import side_by_side
 from graphgauge.sources import text
 from graphgauge.sources.adjacency import PARQUET, TEXT, check_format, parse_lists
 from graphgauge.sources.files import COMPLETE_MARK, Folder
@@ -66,9 +68,16 @@ class ParquetStore(BlockStore):
         self._sizes = dict(self.catalog().select("block", "n_vertices").collect())
         super().__init__(folder.spark, self._sizes)
 
+    @cached_property
+    def _lists(self) -> DataFrame:
+        return _read_parquet_blocks(self.folder / BLOCKS)
+
     def read_blocks(self, blocks: Sequence[int] | None = None) -> DataFrame:
-        lists = _read_parquet_blocks(self.folder / BLOCKS)
-        return lists if blocks is None else lists.where(F.col("block").isin(list(blocks)))
+        if blocks is None:
+            return self._lists
+        # Naming the subfolders spares Spark from even listing the other blocks.
+        filled = [block for block in blocks if self._sizes[block]]
+        return _read_parquet_blocks(self.folder / BLOCKS, filled)
 
     def catalog(self) -> DataFrame:
         return self.folder.spark.read.parquet((self.folder / CATALOG).path)
@@ -111,8 +120,13 @@ class TextStore(LineStore):
         super().__init__(folder.spark, self._paths)
 
     def _read_files(self, names: Sequence[str] | None) -> DataFrame:
-        paths = self.folder.path if names is None else [self._paths[name] for name in names]
-        return text.read_lines(self.spark, paths)
+        if names is None:
+            return self._lines
+        return text.read_lines(self.spark, [self._paths[name] for name in names])
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        return text.read_lines(self.spark, self.folder.path)
 
 
 class TableStore(LineStore):
@@ -150,12 +164,15 @@ def write_store(
     """Write the parts of a store. Index and catalog come from the written blocks, so they agree."""
     write_blocks(lists, blocks, folder / BLOCKS, file_format)
     if file_format == TEXT:
-        written = TextStore(folder / BLOCKS).read_blocks()
-    else:
-        written = _read_parquet_blocks(folder / BLOCKS)
-        catalog = sampling.block_catalog(_block_table(folder.spark, blocks), written)
-        catalog.write.parquet((folder / CATALOG).path)
-    write_vertex_index(list_vertices(written), folder / INDEX, file_format)
+        write_vertex_index(TextStore(folder / BLOCKS).read_blocks(), folder / INDEX, TEXT)
+        return
+    written = _read_parquet_blocks(folder / BLOCKS)
+    catalog = sampling.block_catalog(_block_table(folder.spark, blocks), written)
+    side_by_side(
+        folder.spark,
+        lambda: catalog.write.parquet((folder / CATALOG).path),
+        lambda: write_vertex_index(list_vertices(written), folder / INDEX),
+    )
 
 
 def write_blocks(
@@ -204,8 +221,10 @@ def _block_table(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
     return literal_table(spark, [(block,) for block in blocks], "block int")
 
 
-def _read_parquet_blocks(folder: Folder) -> DataFrame:
-    return folder.spark.read.schema(f"{LIST_SCHEMA}, block int").parquet(folder.path)
+def _read_parquet_blocks(folder: Folder, blocks: Sequence[int] | None = None) -> DataFrame:
+    parts = [folder] if blocks is None else [folder / f"block={block}" for block in blocks]
+    reader = folder.spark.read.schema(f"{LIST_SCHEMA}, block int").option("basePath", folder.path)
+    return reader.parquet(*(part.path for part in parts))
 
 
 def _write_per_block(lines: DataFrame, folder: Folder) -> None:

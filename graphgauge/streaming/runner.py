@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from graphgauge.plans.skew import shuffle_partitions
 from graphgauge.sources.files import Folder
 from graphgauge.sources.text import named_lines, read_lines
 from graphgauge.streaming.tables import UpsertTable
@@ -77,7 +78,7 @@ def replay_lines(spark: SparkSession, path: str, n_batches: int) -> DataFrame:
 def replay_rows(rows: DataFrame, path: str, n_batches: int) -> DataFrame:
     """Backfill a stream from a table: copy it to ``path`` in files that make that many batches."""
     spark = rows.sparkSession
-    files_per_batch = max(1, rows.rdd.getNumPartitions())
+    files_per_batch = shuffle_partitions(spark)
     rows.repartition(n_batches * files_per_batch).write.parquet(path)
     return stream_rows(spark, path, rows.schema, files_per_batch)
 
