@@ -66,16 +66,17 @@ def is_malformed_edge_line(line: str = "line") -> Column:
     return ~(is_edge_line(line) | is_comment_line(line) | is_blank_line(line))
 
 
+def _fields(line: str) -> str:
+    return f"array_remove(split(replace({line}, '\t', ' '), ' '), '')"
+
+
 def has_third_field(line: str = "line") -> Column:
-    return F.col(line).rlike(r"\A[ \t]*+(?:[^ \t]++[ \t]++){2}[^ \t]")
+    return F.expr(f"size({_fields(line)}) > 2")
 
 
-def edge_fields(line: str = "line") -> dict[str, Column]:
-    """``src`` and ``dst`` of an edge line."""
-    return {
-        "src": F.regexp_extract(line, r"\A[ \t]*+([^ \t]++)", 1).try_cast("bigint"),
-        "dst": F.regexp_extract(line, r"\A[ \t]*+[^ \t]++[ \t]++([^ \t]++)", 1).try_cast("bigint"),
-    }
+def edge_ends(line: str = "line") -> Column:
+    """The first two fields of an edge line, as an array of ids."""
+    return F.expr(f"try_cast(slice({_fields(line)}, 1, 2) AS array<bigint>)")
 
 
 def is_list_line(line: str = "line") -> Column:
@@ -88,13 +89,14 @@ def list_fields(line: str = "line") -> dict[str, Column]:
 
     Each is derived from the text on its own, so a job that needs only degrees builds no arrays.
     """
+    ids = f"substring_index({line}, ':', -1)"
+    for label in (OUT, IN, UNDIRECTED):
+        ids = f"replace({ids}, '_{label}')"
     return {
         "id": F.expr(f"try_cast(substring_index({line}, ':', 1) AS bigint)"),
         "degree": F.expr(f"bigint(octet_length({line}) - octet_length(replace({line}, '_')))"),
         "start": F.expr("0L"),
-        "neighbors": F.expr(
-            f"try_cast(regexp_extract_all({line}, '[:,](-?[0-9]++)') AS array<bigint>)"
-        ),
+        "neighbors": F.expr(f"try_cast(array_remove(split({ids}, ','), '') AS array<bigint>)"),
         "labels": F.expr(f"regexp_extract_all({line}, '{_LABEL}', 0)"),
     }
 

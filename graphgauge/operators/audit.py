@@ -20,14 +20,13 @@ def edge_list_audit(lines: DataFrame) -> DataFrame:
 
     Of all lines that name one directed pair, only the first in the earliest file is no repeat.
     """
-    ends = formats.edge_fields()
     kinds = lines.select(
         "file_name",
         formats.is_blank_line().alias("blank"),
         formats.is_comment_line().alias("comment"),
         formats.is_edge_line().alias("edge"),
         formats.has_third_field().alias("extra"),
-        (ends["src"] == ends["dst"]).alias("equal_ends"),
+        formats.edge_ends().alias("ends"),
     )
     counts = kinds.groupBy("file_name").agg(
         F.expr("count_if(blank) AS n_blank"),
@@ -35,7 +34,7 @@ def edge_list_audit(lines: DataFrame) -> DataFrame:
         F.expr("count_if(edge) AS n_edges"),
         F.expr("count_if(NOT (blank OR comment OR edge)) AS n_malformed"),
         F.expr("count_if(edge AND extra) AS n_extra"),
-        F.expr("count_if(edge AND equal_ends) AS n_loops"),
+        F.expr("count_if(edge AND get(ends, 0) = get(ends, 1)) AS n_loops"),
     )
     firsts = (
         parse_edges(lines)

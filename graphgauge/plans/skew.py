@@ -22,6 +22,8 @@ DEFAULT_HOT_ROWS = 50_000
 MAX_HOT_KEYS = 1000
 
 _PIECES_PER_THRESHOLD = 4
+# Pieces are placed by hash, so it takes several per partition to fill the partitions evenly.
+_PIECES_PER_PARTITION = 8
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
@@ -58,7 +60,7 @@ class HotKeys:
             .orderBy(F.desc("n"))
             .take(MAX_HOT_KEYS)
         )
-        most = shuffle_partitions(spark)
+        most = _PIECES_PER_PARTITION * shuffle_partitions(spark)
         piece_rows = threshold / _PIECES_PER_THRESHOLD
         return cls({key: min(most, math.ceil(n / piece_rows)) for key, n in heaviest})
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 # Fixed when the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A loop reuses its generated code, and what the JVM has optimised, only while it is cached.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows the iterative jobs down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

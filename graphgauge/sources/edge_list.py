@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphgauge.functions import formats
 from graphgauge.sources.text import read_lines, read_numbered_lines
@@ -17,7 +18,11 @@ def parse_edges(lines: DataFrame) -> DataFrame:
 
     Direction, repeats and self-loops are kept. The input may be a stream.
     """
-    return lines.where(formats.is_edge_line()).withColumns(formats.edge_fields()).drop("line")
+    kept = [name for name in lines.columns if name != "line"]
+    # As a generator's output, the ends are parsed once instead of again for every later filter.
+    ends = F.stack(F.lit(1), formats.edge_ends()).alias("ends")
+    parsed = lines.where(formats.is_edge_line()).select(*kept, ends)
+    return parsed.selectExpr(*kept, "ends[0] AS src", "ends[1] AS dst")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
