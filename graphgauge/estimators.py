@@ -11,11 +11,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphgauge.functions import measures
 from graphgauge.functions.hashing import DEFAULT_SEED
 from graphgauge.operators import clustering, degree, joint_degree, paths
 from graphgauge.operators.adjacency import list_vertices
-from graphgauge.operators.neighborhood import Neighborhood, boundary_vertices, locate_blocks
+from graphgauge.operators.neighborhood import (
+    Neighborhood,
+    boundary_vertices,
+    locate_blocks,
+    narrow_to,
+)
 from graphgauge.operators.sampling import sample_edges
 from graphgauge.plans.concurrency import side_by_side
 from graphgauge.plans.scratch import materialize, save
@@ -67,16 +71,20 @@ def estimate_joint_degree(
     The graph's vertex count would scale all weights alike, so it is not needed.
     """
     core = store.sample_vertices(ratio, seed)
-    n_sampled, mean_degree = list_vertices(core).agg(F.count("*"), F.avg("degree")).first()
-    draws = joint_degree.merge_alike(sample_edges(core, seed))
-    lists = lists_holding(store, draws.selectExpr("neighbor AS id"), index)
-    pairs = materialize(joint_degree.edge_degree_pairs(draws, list_vertices(lists)))
-    cells = joint_degree.joint_degree_distribution(joint_degree.joint_degree_weights(pairs))
-    assortativity = cells.agg(measures.correlation_about(mean_degree, "weight")).first()[0]
-    unlisted = save(pairs.where("unlisted").selectExpr("neighbor AS id").distinct())
+    draws = save(joint_degree.merge_alike(sample_edges(core, seed)))
+    lists = lists_holding(store, draws.rows.selectExpr("neighbor AS id"), index)
+    far_ends = narrow_to(list_vertices(lists), draws, "neighbor")
+    pairs = materialize(joint_degree.edge_degree_pairs(draws.rows, far_ends))
+    (n_sampled, mean_degree), unlisted, cells = side_by_side(
+        store.spark,
+        lambda: list_vertices(core).agg(F.count("*"), F.avg("degree")).first(),
+        lambda: save(pairs.where("unlisted").selectExpr("neighbor AS id").distinct()),
+        lambda: joint_degree.joint_degree_distribution(joint_degree.joint_degree_weights(pairs)),
+    )
+    correlations = joint_degree.degree_assortativity(cells, mean_degree).drop("weight").first()
     return Estimate(
-        cells.drop("weight"),
-        {"n_sampled": n_sampled, "assortativity": assortativity, "n_unlisted": unlisted.n_rows},
+        cells.select("x", "y", "probability"),
+        {"n_sampled": n_sampled, **correlations.asDict(), "n_unlisted": unlisted.n_rows},
         unlisted.rows,
     )
 

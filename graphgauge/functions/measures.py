@@ -56,13 +56,12 @@ def closed_share(n_closed: Column, n_pairs: Column) -> Column:
     return F.coalesce(F.try_divide(n_closed, n_pairs), F.lit(0.0))
 
 
-def correlation_about(centre: float | None, weight: str, symmetric: bool = False) -> Column:
+def correlation_about(centre: Column, weight: str, symmetric: bool = False) -> Column:
     """Weighted correlation of the columns ``x`` and ``y`` about one common centre.
 
     With ``symmetric``, every row also counts as ``(y, x)``.
     """
-    middle, mass = F.lit(centre).cast("double"), F.col(weight)
-    x, y = F.col("x") - middle, F.col("y") - middle
+    x, y, mass = F.col("x") - centre, F.col("y") - centre, F.col(weight)
     xx, yy, xy = F.sum(mass * x * x), F.sum(mass * y * y), F.sum(mass * x * y)
     scale = (xx + yy) / 2 if symmetric else F.sqrt(xx * yy)
     return F.try_divide(xy, F.greatest(scale, F.abs(xy)))

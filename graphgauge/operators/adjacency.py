@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphgauge.functions.formats import IN, OUT, UNDIRECTED, entries_text
-from graphgauge.operators.graph import complete_edges, unordered
-from graphgauge.plans.ranking import global_rank, running_total
-from graphgauge.plans.scratch import materialize, save
+from graphgauge.operators.graph import complete_edges, edge_vertices, simple_edges
+from graphgauge.plans.concurrency import side_by_side
+from graphgauge.plans.ranking import global_rank, sum_in_ranges, sum_within
+from graphgauge.plans.scratch import materialize
 from graphgauge.plans.skew import HotKeys
 
 LIST_COLUMNS = ("id", "degree", "start", "neighbors", "labels")
@@ -25,10 +26,9 @@ def undirected_adjacency(
 
     A repeated edge repeats its entries and a self-loop gives two, unless ``simplify`` drops them.
     """
-    pairs = unordered(edges.where("src <> dst") if simplify else edges)
-    copies = F.expr("1L AS copies" if simplify else "count(1) AS copies")
-    counted = pairs.groupBy("low_id", "high_id").agg(copies).toDF("src", "dst", "copies")
-    return _list_at_both_ends(counted, UNDIRECTED, UNDIRECTED, segment_size)
+    if simplify:
+        edges = materialize(simple_edges(edges).toDF("src", "dst"))
+    return _list_at_both_ends(edges, UNDIRECTED, UNDIRECTED, segment_size)
 
 
 def directed_adjacency(edges: DataFrame, segment_size: int = SEGMENT_SIZE) -> DataFrame:
@@ -36,33 +36,37 @@ def directed_adjacency(edges: DataFrame, segment_size: int = SEGMENT_SIZE) -> Da
 
     Entries ascend by neighbour, and for one neighbour every ``o`` precedes every ``i``.
     """
-    counted = complete_edges(edges).groupBy("src", "dst").agg(F.expr("count(1) AS copies"))
-    return _list_at_both_ends(counted, OUT, IN, segment_size)
+    return _list_at_both_ends(edges, OUT, IN, segment_size)
 
 
 def _list_at_both_ends(
-    counted: DataFrame, source_label: str, target_label: str, segment_size: int
+    edges: DataFrame, source_label: str, target_label: str, segment_size: int
 ) -> DataFrame:
-    pairs = save(counted)
-    entries = pairs.rows.selectExpr(
+    entries = complete_edges(edges).selectExpr(
         f"stack(2, src, dst, 0, '{source_label}', dst, src, 1, '{target_label}')"
-        " AS (id, neighbor, tie, label)",
-        "copies",
+        " AS (id, neighbor, tie, label)"
     )
-    hubs = HotKeys.of(pairs.rows, "src", "dst", n_rows=pairs.n_rows)
-    return gather_entries(entries, hubs, segment_size)
+    return gather_entries(entries, segment_size)
 
 
-def gather_entries(
-    entries: DataFrame, hubs: HotKeys, segment_size: int = SEGMENT_SIZE
-) -> DataFrame:
-    """Gather ``id, neighbor, tie, label, copies`` rows into lists ordered by neighbour and tie.
+def gather_entries(entries: DataFrame, segment_size: int = SEGMENT_SIZE) -> DataFrame:
+    """Gather ``id, neighbor, tie, label`` rows into lists ordered by neighbour and tie.
 
-    Entries are positioned before they are gathered, so no group exceeds ``segment_size``. The
-    copies of an entry travel as one row per segment that they reach into.
+    Entries are positioned before they are gathered, so no group exceeds ``segment_size``. Ordinary
+    lists take one shuffle. Hubs are sorted in ranges, with the copies of an entry counted rather
+    than moved. ``entries`` are read more than once, so they should come from a written table.
     """
-    size = int(segment_size)
-    placed = running_total(entries, "id", ["neighbor", "tie"], F.col("copies"), hubs)
+    hubs, order, copies = HotKeys.of(entries, "id"), ["neighbor", "tie"], F.col("copies")
+    ordinary = entries.where(~hubs.holds("id")).withColumn("copies", F.lit(1))
+    lists = _segments(sum_within(ordinary, ["id"], order, copies), int(segment_size))
+    if not hubs:
+        return lists
+    counted = entries.where(hubs.holds("id")).groupBy(entries.columns).agg(F.expr("count(1) AS copies"))
+    return lists.unionByName(_segments(sum_in_ranges(counted, "id", order, copies), int(segment_size)))
+
+
+def _segments(placed: DataFrame, size: int) -> DataFrame:
+    """The copies of an entry make one *run* in every segment that they reach into."""
     runs = placed.selectExpr(
         "*", f"explode(sequence(before div {size} * {size}, before + copies - 1, {size})) AS start"
     ).selectExpr(
@@ -140,10 +144,16 @@ def chunk_vertices(vertices: DataFrame, lists_per_chunk: int) -> DataFrame:
     return ranked.selectExpr("id", "id_rank", f"id_rank div {int(lists_per_chunk)} AS chunk")
 
 
-def chunk_adjacency(lists: DataFrame, lists_per_chunk: int) -> DataFrame:
-    """Add ``chunk``: each chunk is a run of ``lists_per_chunk`` vertices in id order."""
-    lists = materialize(lists)
-    chunks = chunk_vertices(list_vertices(lists), lists_per_chunk)
+def chunk_adjacency(edges: DataFrame, directed: bool, lists_per_chunk: int) -> DataFrame:
+    """The lists of a written edge table with their ``chunk``, a run of vertices in id order.
+
+    Only the ids are ranked. The lists stay in the partitions in which they were gathered.
+    """
+    lists, chunks = side_by_side(
+        edges.sparkSession,
+        lambda: directed_adjacency(edges) if directed else undirected_adjacency(edges),
+        lambda: chunk_vertices(edge_vertices(complete_edges(edges)), lists_per_chunk),
+    )
     return lists.join(chunks.select("id", "chunk"), "id")
 
 

@@ -11,7 +11,7 @@ from graphgauge.operators.adjacency import adjacency_to_arcs, list_entries, list
 from graphgauge.operators.neighborhood import NO_BLOCK
 from graphgauge.plans.scratch import materialize, save
 from graphgauge.plans.skew import HotKeys
-from graphgauge.sources.adjacency import first_lists, rejected_lines
+from graphgauge.sources.adjacency import sort_out_lines
 from graphgauge.sources.edge_list import parse_edges
 
 
@@ -55,9 +55,9 @@ def adjacency_audit(lines: DataFrame) -> DataFrame:
     if its neighbours do not ascend. An entry is ``dangling`` if the neighbour has no list, and
     ``one_sided`` if that list has no entry back with the opposite label.
     """
-    lists = materialize(first_lists(lines).drop("line"))
-    place = ["file_name", "line_no"]
-    rejected = rejected_lines(lines, lists).selectExpr(*place, "reason AS fault", "1L AS n_cases")
+    lists, rejected = sort_out_lines(lines)
+    lists, place = materialize(lists), ["file_name", "line_no"]
+    rejected = rejected.selectExpr(*place, "reason AS fault", "1L AS n_cases")
     unsorted = lists.where("neighbors <> sort_array(neighbors)").selectExpr(
         *place, "'unsorted' AS fault", "1L AS n_cases"
     )

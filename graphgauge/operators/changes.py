@@ -17,9 +17,10 @@ from graphgauge.operators.adjacency import (
     list_vertices,
 )
 from graphgauge.operators.graph import Graph, both_ways, edge_vertices, unordered
+from graphgauge.operators.sampling import group_by_block
 from graphgauge.operators.triangles import triangle_corners, triangles
 from graphgauge.plans.scratch import materialize, save
-from graphgauge.plans.skew import HotKeys
+from graphgauge.plans.skew import broadcast_if_few
 
 _OPERATION = "lower(trim(op))"
 
@@ -66,32 +67,30 @@ def apply_changes(
 
     A changed pair loses all its entries, and gets one ``u`` entry at each end if it is present.
     Stored vertices keep their block, new ones go to a random one of ``blocks``, and a vertex left
-    without entries goes. Only lists that are touched, or not known to be in order, are shuffled.
+    without entries goes. Lists that are untouched and in order pass straight through.
     """
-    states = materialize(edge_states(changes).select("low_id", "high_id", "present"))
+    table = save(edge_states(changes).select("low_id", "high_id", "present"))
+    states, n_ends = table.rows, 2 * table.n_rows
     touched = edge_vertices(states, "low_id", "high_id").withColumn("touched", F.lit(True))
-    stored = lists.select(*LIST_COLUMNS, "block").where("degree > 0").join(touched, "id", "left")
-    intact = "touched IS NULL AND size(neighbors) = degree AND neighbors = sort_array(neighbors)"
+    stored = lists.select(*LIST_COLUMNS, "block").join(broadcast_if_few(touched, n_ends), "id", "left")
+    intact = "touched IS NULL AND neighbors = sort_array(neighbors)"
+    stale = materialize(stored.where(f"NOT ({intact})"))
 
     kept = (
-        list_entries(stored.where(f"NOT ({intact})"))
+        list_entries(stale)
         .join(both_ways(states), ["id", "neighbor"], "left_anti")
-        .selectExpr("id", "neighbor", "position AS tie", "label", "1L AS copies")
+        .selectExpr("id", "neighbor", "position AS tie", "label")
     )
-    added = states.where("present").selectExpr(
-        "stack(2, low_id, high_id, 0L, high_id, low_id, 1L) AS (id, neighbor, tie)",
-        f"'{UNDIRECTED}' AS label",
-        "1L AS copies",
-    )
-    entries = save(kept.unionByName(added))
-    rebuilt = gather_entries(entries.rows, HotKeys.of(entries.rows, "id", n_rows=entries.n_rows))
-
+    added = both_ways(states.where("present"), "0L AS tie", f"'{UNDIRECTED}' AS label")
     choices = F.expr(f"array({', '.join(str(int(block)) for block in sorted(blocks))})")
     new_home = F.get(choices, random_below(max(len(blocks), 1), "place", seed, "id").cast("int"))
-    placed = rebuilt.join(list_vertices(lists).select("id", "block"), "id", "left").withColumn(
-        "block", F.coalesce("block", new_home)
+    rebuilt = (
+        gather_entries(materialize(kept.unionByName(added)))
+        .join(list_vertices(stale).select("id", "block"), "id", "left")
+        .withColumn("block", F.coalesce("block", new_home))
     )
-    return stored.where(intact).drop("touched").unionByName(placed)
+    unchanged = stored.where(f"{intact} AND degree > 0").drop("touched")
+    return unchanged.unionByName(group_by_block(rebuilt))
 
 
 def triangles_after_changes(lists: DataFrame, changes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from graphgauge.functions import measures
 from graphgauge.operators.graph import Graph
 from graphgauge.plans.ranking import summary_prefix
-from graphgauge.plans.scratch import save, with_totals
+from graphgauge.plans.scratch import with_totals
 from graphgauge.plans.skew import HotKeys
 
 
@@ -60,25 +60,25 @@ def exact_joint_degree_weights(graph: Graph) -> DataFrame:
 
 
 def joint_degree_distribution(weights: DataFrame) -> DataFrame:
-    """Add ``probability``, each cell's share of all weight."""
-    return with_totals(weights, all_weight=F.sum("weight")).selectExpr(
-        "x", "y", "weight", "weight / all_weight AS probability"
-    )
+    """Add each cell's share of all weight as ``probability``, and the overall ``mean_end_degree``."""
+    mean_end_degree = measures.weighted_mean("(x + y) / 2", "weight")
+    cells = with_totals(weights, all_weight=F.sum("weight"), mean_end_degree=mean_end_degree)
+    return cells.withColumn("probability", F.expr("weight / all_weight")).drop("all_weight")
 
 
-def degree_assortativity(weights: DataFrame, mean_degree: float | None) -> DataFrame:
+def degree_assortativity(distribution: DataFrame, mean_degree: float | None) -> DataFrame:
     """One row with the total ``weight`` of the cells and two correlations of their end degrees.
 
     ``assortativity`` correlates the smaller end with the larger, about the mean degree of the
     vertices. ``symmetric_assortativity`` is Newman's (2002) coefficient, which treats both ends
     alike and centres on the mean over edge ends. The two can differ widely, even in sign.
     """
-    cells = save(weights, mean_end=measures.weighted_mean("(x + y) / 2", "weight"))
-    mean_end = cells.measured["mean_end"]
-    return cells.rows.agg(
+    plain = measures.correlation_about(F.lit(mean_degree).cast("double"), "weight")
+    symmetric = measures.correlation_about(F.col("mean_end_degree"), "weight", symmetric=True)
+    return distribution.agg(
         measures.total("weight").alias("weight"),
-        measures.correlation_about(mean_degree, "weight").alias("assortativity"),
-        measures.correlation_about(mean_end, "weight", True).alias("symmetric_assortativity"),
+        plain.alias("assortativity"),
+        symmetric.alias("symmetric_assortativity"),
     )
 
 

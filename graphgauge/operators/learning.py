@@ -14,7 +14,8 @@ from graphgauge.operators.clustering import graph_counters, local_clustering
 from graphgauge.operators.graph import Graph, unordered
 from graphgauge.operators.joint_degree import neighbor_degrees
 from graphgauge.operators.triangles import triangle_counts
-from graphgauge.plans.scratch import materialize, save, with_totals
+from graphgauge.plans.scratch import save, with_totals
+from graphgauge.plans.skew import HotKeys
 
 _LINK_FEATURES = (
     "log1p(smaller_degree)",
@@ -48,7 +49,7 @@ def pair_features(graph: Graph, asked: Graph) -> DataFrame:
     of the other end, so a pair with one hub costs no more than any other.
     """
     degrees = asked.degrees.select("id").join(graph.degrees, "id", "left").fillna(0, ["degree"])
-    pairs = materialize(
+    table = save(
         asked.edges_with(degrees).selectExpr(
             "if(low_degree <= high_degree, low_id, high_id) AS id",
             "if(low_degree <= high_degree, high_id, low_id) AS other",
@@ -56,7 +57,11 @@ def pair_features(graph: Graph, asked: Graph) -> DataFrame:
             "greatest(low_degree, high_degree) AS larger_degree",
         )
     )
-    candidates = asked.hubs.join(pairs.select("id", "other"), graph.arcs, "id")
+    pairs = table.rows
+    # A walked list can be long, in many pairs, or both.
+    popular = HotKeys.of(pairs, "id", n_rows=table.n_rows)
+    walks, arcs = popular.salt(pairs.select("id", "other"), graph.arcs, "id", "piece")
+    candidates = graph.hubs.join(arcs, walks, "id", also=["piece"]).drop("piece")
     shared = unordered(candidates, "other", "neighbor").join(
         graph.edges, ["low_id", "high_id"], "left_semi"
     )

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from graphgauge.operators.adjacency import adjacency_to_arcs, list_hubs, list_vertices
 from graphgauge.operators.graph import unordered
-from graphgauge.plans.scratch import materialize, save
-from graphgauge.plans.skew import HotKeys
+from graphgauge.plans.scratch import ScratchTable, materialize, save
+from graphgauge.plans.skew import HotKeys, are_few
 
 NO_BLOCK = -1
 
@@ -30,6 +30,16 @@ def boundary_vertices(core: DataFrame, *by: str) -> DataFrame:
     return counted.join(list_vertices(core), [*by, "id"], "left_anti")
 
 
+def narrow_to(rows: DataFrame, wanted: ScratchTable, column: str = "id") -> DataFrame:
+    """Ahead of a lookup of few ids, drop the other rows while they are being scanned.
+
+    An outer join cannot broadcast the side that it keeps, and would shuffle all of ``rows``.
+    """
+    if not are_few(rows.sparkSession, wanted.n_rows):
+        return rows
+    return rows.join(F.broadcast(wanted.rows.select(column).toDF("id")), "id", "left_semi")
+
+
 def locate_blocks(wanted: DataFrame, index: DataFrame, *by: str) -> DataFrame:
     """Count the distinct wanted ids that the index places in each block.
 
@@ -37,8 +47,9 @@ def locate_blocks(wanted: DataFrame, index: DataFrame, *by: str) -> DataFrame:
     """
     ids = save(wanted.where("id IS NOT NULL").select(*by, "id").distinct())
     popular = HotKeys.of(ids.rows, "id", n_rows=ids.n_rows) if by else HotKeys()
+    claims = narrow_to(index, ids).select("id", "block").distinct()
     return (
-        popular.join(ids.rows, index.select("id", "block").distinct(), "id", "left")
+        popular.join(ids.rows, claims, "id", "left")
         .fillna(NO_BLOCK, ["block"])
         .groupBy(*by, "block")
         .agg(F.expr("count(1) AS n_vertices"))
@@ -47,7 +58,8 @@ def locate_blocks(wanted: DataFrame, index: DataFrame, *by: str) -> DataFrame:
 
 def fetch_adjacency(wanted: DataFrame, lists: DataFrame) -> DataFrame:
     """The lists of distinct wanted ids. An id without a list keeps one row, of null ``degree``."""
-    return wanted.join(lists, "id", "left").fillna(0, ["start"])
+    table = save(wanted)
+    return table.rows.join(narrow_to(lists, table), "id", "left").fillna(0, ["start"])
 
 
 def closed_neighborhood(core: DataFrame, lists: DataFrame) -> DataFrame:

@@ -38,9 +38,14 @@ def assign_blocks(
 def deal_lists(
     lists: DataFrame, n_blocks: int, seed: int = DEFAULT_SEED, chunk: str = "chunk"
 ) -> DataFrame:
-    """``assign_blocks`` for whole lists: all rows of a vertex get the same block."""
+    """``assign_blocks`` for whole lists, which come out grouped by block."""
     blocks = assign_blocks(list_vertices(lists).select("id", chunk), n_blocks, seed, chunk)
-    return lists.join(blocks.select("id", "block"), "id")
+    return group_by_block(lists.join(blocks.select("id", "block"), "id"))
+
+
+def group_by_block(rows: DataFrame) -> DataFrame:
+    """Bring each block's rows together for writing. Several tasks share a block that is large."""
+    return rows.hint("rebalance", "block")
 
 
 def block_catalog(blocks: DataFrame, lists: DataFrame) -> DataFrame:

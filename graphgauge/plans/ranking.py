@@ -43,35 +43,38 @@ def running_total(
 ) -> DataFrame:
     """Add ``before``, the weight of the key's earlier rows, and ``total``, that of all its rows.
 
-    ``order`` must be total within a key. Hot keys are cut into sorted ranges that are summed
-    separately; that reads ``rows`` more than once, so they should come from a written table.
+    With hot keys, ``rows`` are read more than once, so they should come from a written table.
     """
     if not hot:
-        return _sum_within(rows, [key], order, weight)
-    ranges = materialize(
-        rows.where(hot.holds(key))
-        .repartitionByRange(key, *order)
-        .withColumn("_range", F.spark_partition_id())
-    )
-    # At most one row per hot key plus one per partition.
-    sizes = ranges.groupBy(key, "_range").agg(F.sum(weight).alias("_size"))
-    offsets = _sum_within(sizes, [key], ["_range"], F.col("_size")).selectExpr(
-        key, "_range", "before AS _earlier", "total AS _total"
-    )
-    split = (
-        _sum_within(ranges, [key, "_range"], order, weight)
-        .join(F.broadcast(offsets), [key, "_range"])
-        .selectExpr(*rows.columns, "before + _earlier AS before", "_total AS total")
-    )
-    return _sum_within(rows.where(~hot.holds(key)), [key], order, weight).unionByName(split)
+        return sum_within(rows, [key], order, weight)
+    ordinary = sum_within(rows.where(~hot.holds(key)), [key], order, weight)
+    return ordinary.unionByName(sum_in_ranges(rows.where(hot.holds(key)), key, order, weight))
 
 
-def _sum_within(
+def sum_within(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column
 ) -> DataFrame:
+    """``running_total`` for groups that one task can sort."""
     ordered = Window.partitionBy(*keys).orderBy(*order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns(
         {"before": F.sum(weight).over(so_far) - weight, "total": F.sum(weight).over(whole)}
     )
+
+
+def sum_in_ranges(hot_rows: DataFrame, key: str, order: Sequence[str], weight: Column) -> DataFrame:
+    """``running_total`` for the rows of hot keys, cut into sorted ranges that are summed apart."""
+    ranges = materialize(
+        hot_rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
+    )
+    # At most one row per hot key plus one per partition.
+    sizes = ranges.groupBy(key, "_range").agg(F.sum(weight).alias("_size"))
+    offsets = sum_within(sizes, [key], ["_range"], F.col("_size")).selectExpr(
+        key, "_range", "before AS _earlier", "total AS _total"
+    )
+    return (
+        sum_within(ranges, [key, "_range"], order, weight)
+        .join(F.broadcast(offsets), [key, "_range"])
+        .selectExpr(*hot_rows.columns, "before + _earlier AS before", "_total AS total")
+    )

@@ -80,13 +80,17 @@ def scratch_scope() -> Iterator[None]:
             table.drop()
 
 
-def save(rows: DataFrame, **aggregates: Column) -> ScratchTable:
-    """Write ``rows``, counting them and computing ``aggregates`` in the same pass."""
+def save(rows: DataFrame, repetitive: Sequence[str] = (), **aggregates: Column) -> ScratchTable:
+    """Write ``rows``, counting them and computing ``aggregates`` in the same pass.
+
+    Only the ``repetitive`` columns are dictionary-encoded.
+    """
     spark = rows.sparkSession
     folder, observation = scratch_folder(spark), Observation()
     named = [value.alias(name) for name, value in aggregates.items()]
     observed = rows.observe(observation, F.expr("count(1) AS _rows"), *named)
-    observed.write.options(**_WRITE_OPTIONS).parquet(folder.path)
+    dictionaries = {f"parquet.enable.dictionary#{name}": "true" for name in repetitive}
+    observed.write.options(**_WRITE_OPTIONS, **dictionaries).parquet(folder.path)
     measured = dict(observation.get)
     n_rows = measured.pop("_rows")
     written = spark.read.schema(rows.schema).parquet(folder.path)
@@ -96,9 +100,9 @@ def save(rows: DataFrame, **aggregates: Column) -> ScratchTable:
     return table
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, repetitive: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, for plans that use them several times."""
-    return save(rows).rows
+    return save(rows, repetitive).rows
 
 
 def read_together(tables: Sequence[ScratchTable]) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 HOT_ROWS_SETTING = "spark.graphgauge.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
+BROADCAST_ROWS_SETTING = "spark.graphgauge.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 # Only the heaviest keys are salted. Any other holds under a thousandth of the rows and is joined
 # the ordinary way, so this bounds the plan's size and never affects a result.
@@ -32,11 +34,6 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
-def _broadcast_rows(spark: SparkSession) -> int:
-    """How many narrow rows may be broadcast: a few times what one key may hold."""
-    return _PIECES_PER_THRESHOLD * hot_rows(spark)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -97,19 +94,35 @@ class HotKeys:
         key: str,
         how: str = "inner",
         also: Sequence[str] = (),
-        n_few: int | None = None,
     ) -> DataFrame:
         """An inner or left join on ``key`` and ``also``, in which no task gets a whole hot key.
 
         A hot key's rows in ``many`` are scattered by their content, and its rows in ``few`` are
-        copied to every piece. If ``few`` is narrow and known to have only ``n_few`` rows, it may be
-        broadcast instead.
+        copied to every piece.
         """
-        if n_few is not None and n_few <= _broadcast_rows(many.sparkSession):
-            return many.join(F.broadcast(few), [*also, key], how)
         if not self:
             return many.join(few, [*also, key], how)
-        pieces = F.when(self.holds(key), self._pieces_by_value[F.col(key)]).otherwise(1)
-        scattered = many.withColumn("_salt", F.pmod(F.hash(*many.columns), pieces))
-        copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        scattered, copied = self.salt(many, few, key, "_salt")
         return scattered.join(copied, [*also, key, "_salt"], how).drop("_salt")
+
+    def salt(
+        self, many: DataFrame, few: DataFrame, key: str, name: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Add a salt column to both sides. Salting each way splits a key that is hot on both."""
+        pieces = F.lit(1)
+        if self:
+            pieces = F.when(self.holds(key), self._pieces_by_value[F.col(key)]).otherwise(1)
+        return (
+            many.withColumn(name, F.pmod(F.hash(*many.columns), pieces)),
+            few.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
+        )
+
+
+def are_few(spark: SparkSession, n_rows: int) -> bool:
+    """Whether that many narrow rows may be broadcast."""
+    return n_rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Ask for narrow rows to be broadcast if their known number is small."""
+    return F.broadcast(rows) if are_few(rows.sparkSession, n_rows) else rows

@@ -9,6 +9,7 @@ from graphgauge.functions.formats import entries_text
 from graphgauge.jobs import prepare
 from graphgauge.operators import adjacency, sampling
 from graphgauge.operators.graph import complete_edges, edge_vertices
+from graphgauge.plans.scratch import materialize
 from graphgauge.queries import sql
 from graphgauge.queries.tables import Tables
 from graphgauge.sources import adjacency as adjacency_files
@@ -98,8 +99,8 @@ CHUNK_ADJACENCY_SQL = sql.with_(
 
 def chunk_adjacency(spark: SparkSession, tables_path: str) -> DataFrame:
     """Cut the web graph's lists into chunks of 200, and show each list's length and chunk."""
-    lists = adjacency.undirected_adjacency(Tables(spark, tables_path).web_edges())
-    return adjacency.list_vertices(adjacency.chunk_adjacency(lists, SMALL_CHUNK))
+    edges = materialize(Tables(spark, tables_path).web_edges().select("src", "dst"))
+    return adjacency.list_vertices(adjacency.chunk_adjacency(edges, False, SMALL_CHUNK))
 
 
 WRITE_ADJACENCY_SQL = _chunk_lines(
@@ -110,9 +111,9 @@ WRITE_ADJACENCY_SQL = _chunk_lines(
 def write_adjacency(spark: SparkSession, tables_path: str) -> DataFrame:
     """Export the road network as chunk text files, and show the written lines."""
     tables = Tables(spark, tables_path)
-    lists = adjacency.undirected_adjacency(tables.read("road_edges"))
+    lists = adjacency.chunk_adjacency(tables.read("road_edges"), False, LISTS_PER_CHUNK)
     path = tables.new_path("chunks")
-    adjacency_files.write_adjacency(adjacency.chunk_adjacency(lists, LISTS_PER_CHUNK), path)
+    adjacency_files.write_adjacency(lists, path)
     return adjacency_files.read_adjacency(spark, path).select("file_name", "line")
 
 
@@ -145,8 +146,8 @@ HUB_ADJACENCY_SEGMENTS_SQL = sql.with_(
 
 def hub_adjacency_segments(spark: SparkSession, tables_path: str) -> DataFrame:
     """The social graph's directed lists in segments of 1000 entries, so that any hub fits."""
-    size = 1000
-    return adjacency.directed_adjacency(Tables(spark, tables_path).follow_edges(), size).select(
+    edges, size = materialize(Tables(spark, tables_path).follow_edges()), 1000
+    return adjacency.directed_adjacency(edges, size).select(
         "id",
         F.expr(f"int(start div {size}) AS segment_no"),
         F.expr("size(neighbors) AS n_entries"),

@@ -80,7 +80,7 @@ def joint_degree_distribution(spark: SparkSession, tables_path: str) -> DataFram
     """The exact joint-degree distribution over all follow events."""
     graph = Graph.with_repeats(Tables(spark, tables_path).follow_edges())
     cells = joint_degree.joint_degree_distribution(joint_degree.exact_joint_degree_weights(graph))
-    return cells.withColumnRenamed("weight", "n_edges")
+    return cells.selectExpr("x", "y", "weight AS n_edges", "probability")
 
 
 DEGREE_ASSORTATIVITY_SQL = sql.with_(
@@ -101,8 +101,9 @@ def degree_assortativity(spark: SparkSession, tables_path: str) -> DataFrame:
     """The social graph's exact assortativity, by the estimator's formula and by Newman's."""
     graph = Graph.with_repeats(Tables(spark, tables_path).follow_edges())
     mean_degree = graph.degrees.agg(F.avg("degree")).first()[0]
-    cells = joint_degree.exact_joint_degree_weights(graph)
-    return joint_degree.degree_assortativity(cells, mean_degree).withColumnRenamed("weight", "n_edges")
+    cells = joint_degree.joint_degree_distribution(joint_degree.exact_joint_degree_weights(graph))
+    correlations = joint_degree.degree_assortativity(cells, mean_degree)
+    return correlations.withColumnRenamed("weight", "n_edges")
 
 
 NEIGHBOR_DEGREE_BY_DEGREE_SQL = sql.with_(

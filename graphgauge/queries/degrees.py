@@ -13,7 +13,7 @@ from graphgauge.plans.scratch import scratch_folder
 from graphgauge.queries import sql
 from graphgauge.queries.tables import RATIO, Tables
 from graphgauge.sources import reports
-from graphgauge.sources.adjacency import first_lists
+from graphgauge.sources.adjacency import sort_out_lines
 
 N_HUBS = 100
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99, 0.999)
@@ -175,7 +175,7 @@ IN_OUT_DEGREE_DISTRIBUTION_SQL = sql.with_(
 def in_out_degree_distribution(spark: SparkSession, tables_path: str) -> DataFrame:
     """Count the citation graph's papers by citations received and made."""
     lines = Tables(spark, tables_path).read("adjacency_lines")
-    return degree.in_out_degree_distribution(first_lists(lines))
+    return degree.in_out_degree_distribution(sort_out_lines(lines).lists)
 
 
 TOP_HUBS_SQL = sql.with_(

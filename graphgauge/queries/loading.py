@@ -9,7 +9,7 @@ from graphgauge.operators import adjacency, audit, graph
 from graphgauge.plans.scratch import materialize
 from graphgauge.queries import sql
 from graphgauge.queries.tables import Tables
-from graphgauge.sources.adjacency import first_lists
+from graphgauge.sources.adjacency import sort_out_lines
 from graphgauge.sources.edge_list import write_edge_list
 
 READ_EDGE_LIST_SQL = sql.with_(sql.WEB_EDGES, "SELECT file_name, line_no, src, dst FROM edges")
@@ -108,7 +108,8 @@ ADJACENCY_TO_EDGE_LIST_SQL = sql.with_(
 def adjacency_to_edge_list(spark: SparkSession, tables_path: str) -> DataFrame:
     """Export the citation lists as edge-list files, including edges that one end has lost."""
     tables = Tables(spark, tables_path)
-    edges = materialize(adjacency.recorded_edges(first_lists(tables.read("adjacency_lines"))))
+    lists = sort_out_lines(tables.read("adjacency_lines")).lists
+    edges = materialize(adjacency.recorded_edges(lists))
     write_edge_list(edges, tables.new_path("edge_list"))
     return edges
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphgauge.functions import formats
 from graphgauge.operators.adjacency import LIST_COLUMNS, LIST_SCHEMA, list_lines
+from graphgauge.plans.scratch import save
+from graphgauge.plans.skew import HotKeys
 from graphgauge.sources.text import read_lines, write_lines
 
 TEXT = "text"
@@ -24,17 +28,31 @@ def parse_lists(lines: DataFrame) -> DataFrame:
     return lines.where(formats.is_list_line()).withColumns(formats.list_fields())
 
 
-def first_lists(lines: DataFrame) -> DataFrame:
-    """One list per vertex: its first valid line by ``file_name`` and ``line_no``."""
-    earliest = F.expr("min(struct(file_name, line_no, line)) AS earliest")
-    first = parse_lists(lines).groupBy("id").agg(earliest).select("earliest.*")
-    return first.withColumns(formats.list_fields())
+class SortedLines(NamedTuple):
+    lists: DataFrame
+    rejected: DataFrame
+
 
+def sort_out_lines(lines: DataFrame) -> SortedLines:
+    """Split numbered lines into one list per vertex, and the rest with the ``reason``.
 
-def rejected_lines(lines: DataFrame, lists: DataFrame) -> DataFrame:
-    """The lines that gave none of the ``first_lists``, as ``malformed`` or ``repeated``."""
-    reason = F.when(formats.is_list_line(), "repeated").otherwise("malformed")
-    return lines.join(lists, ["file_name", "line_no"], "left_anti").withColumn("reason", reason)
+    A vertex's list is its first valid line by ``file_name`` and ``line_no``. Its later ones are
+    ``repeated``, and invalid lines are ``malformed``. Only ids and line numbers are shuffled to find
+    the few vertices with several lines.
+    """
+    valid, place = parse_lists(lines), "struct(file_name, line_no)"
+    repeats = save(
+        valid.groupBy("id")
+        .agg(F.expr("count(1) AS n_lines"), F.expr(f"min({place}) AS first_place"))
+        .where("n_lines > 1"),
+        most=F.max("n_lines"),
+    )
+    hot = HotKeys.from_counts(repeats.rows.select("id", "n_lines"), repeats.measured["most"] or 0)
+    marked = hot.join(valid, repeats.rows.drop("n_lines"), "id", "left")
+    malformed = lines.where(~formats.is_list_line()).withColumn("reason", F.lit("malformed"))
+    repeated = marked.where(f"first_place < {place}").selectExpr(*lines.columns, "'repeated'")
+    lists = marked.where(f"first_place IS NULL OR first_place = {place}").drop("first_place")
+    return SortedLines(lists.drop("line"), malformed.union(repeated))
 
 
 def write_adjacency(lists: DataFrame, path: str, file_format: str = TEXT) -> None:
@@ -51,7 +69,7 @@ def write_adjacency(lists: DataFrame, path: str, file_format: str = TEXT) -> Non
 def read_adjacency(spark: SparkSession, path: str, file_format: str = TEXT) -> DataFrame:
     """The lists that ``write_adjacency`` wrote, with their ``chunk``.
 
-    Text of unknown quality should go through ``first_lists`` instead.
+    Text of unknown quality should go through ``sort_out_lines`` instead.
     """
     check_format(file_format)
     if file_format == PARQUET:

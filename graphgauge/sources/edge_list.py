@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphgauge.functions import formats
-from graphgauge.sources.text import read_lines, read_numbered_lines
+from graphgauge.sources.text import number_lines, read_lines, scan_once
 
 
 class MalformedLineError(ValueError):
@@ -34,9 +34,13 @@ def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
     return parse_edges(read_lines(spark, path)).select("src", "dst")
 
 
-def read_malformed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, line_no, line`` for the lines that ``read_edge_list`` cannot make sense of."""
-    return read_numbered_lines(spark, path, formats.is_malformed_edge_line())
+def load_edge_list(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse the files once, into written edges and the malformed ``file_name, line_no, line``."""
+    ends = F.when(formats.is_edge_line(), formats.edge_ends())
+    malformed = ends.isNull() & formats.is_malformed_edge_line()
+    scanned = scan_once(spark, path, src=ends[0], dst=ends[1], line=F.when(malformed, F.col("line")))
+    edges = scanned.where("src IS NOT NULL").select("src", "dst")
+    return edges, number_lines(scanned).where("line IS NOT NULL").drop("src", "dst")
 
 
 def require_none(malformed: DataFrame) -> None:

@@ -178,14 +178,18 @@ def write_store(
 def write_blocks(
     lists: DataFrame, blocks: Sequence[int], folder: Folder, file_format: str = PARQUET
 ) -> None:
-    """Write each block to a subfolder of its own. Several tasks share a block that is large."""
+    """Write each block to a subfolder of its own.
+
+    Lists that were read from a store or just dealt are grouped by block already, so Parquet is
+    written without a shuffle. Pass any others through ``sampling.group_by_block``.
+    """
     check_format(file_format)
     if file_format == TEXT:
         _write_per_block(list_lines(lists, "block"), folder)
         text.add_empty_files(folder, [formats.NUMBERED_FILE % block for block in blocks])
         return
-    balanced = lists.select(*LIST_COLUMNS, "block").hint("rebalance", "block")
-    balanced.sortWithinPartitions("block", "id").write.partitionBy("block").parquet(folder.path)
+    ordered = lists.select(*LIST_COLUMNS, "block").sortWithinPartitions("block", "id")
+    ordered.write.partitionBy("block").parquet(folder.path)
 
 
 def write_vertex_index(vertices: DataFrame, folder: Folder, file_format: str = PARQUET) -> None:

@@ -12,10 +12,12 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graphgauge.plans.scratch import materialize
+from graphgauge.plans.scratch import materialize, save
+from graphgauge.plans.skew import broadcast_if_few
 from graphgauge.sources.files import Folder
 
 _NAME_PREFIX = "file_name="
+_POSITION = ("_path", "_first_byte", "_serial")
 
 
 def _file_name(path: str) -> Column:
@@ -55,39 +57,42 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return named_lines(_scan(spark, paths))
 
 
-def read_numbered_lines(spark: SparkSession, path: str, keep: Column | None = None) -> DataFrame:
-    """``file_name, line_no, line``, numbered from 1; only the lines that ``keep`` accepts, if given.
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, line_no, line``, numbered from 1 in each file."""
+    return number_lines(scan_once(spark, path, line=F.col("line")))
 
-    Files are read in parallel splits. A line's number is its position in its split plus the lengths
-    of the splits before it, and both come from one scan, so they agree however Spark cuts the files.
-    """
-    split = ["path", "first_byte"]
-    scanned = _scan(spark, path).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS first_byte",
-        "monotonically_increasing_id() AS serial",
+
+def scan_once(spark: SparkSession, path: str, **columns: Column) -> DataFrame:
+    """Write columns that are computed from each ``line``, with what ``number_lines`` needs."""
+    lines = _scan(spark, path).selectExpr(
+        "_metadata.file_path AS _path",
+        "_metadata.file_block_start AS _first_byte",
+        "monotonically_increasing_id() AS _serial",
         "value AS line",
     )
-    if keep is None:
-        tallies = materialize(scanned.withColumn("n_lines", F.lit(1)))
-    else:
-        # The unwanted lines of a split shrink to one row that still counts them.
-        tallies = materialize(
-            scanned.groupBy(*split, F.when(keep, F.struct("serial", "line")).alias("kept"))
-            .agg(F.expr("min(serial) AS serial"), F.expr("count(1) AS n_lines"))
-            .select(*split, "serial", "kept.line", "n_lines")
-        )
+    computed = [value.alias(name) for name, value in columns.items()]
+    return materialize(lines.select(*_POSITION, *computed), repetitive=["_path"])
+
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Put ``file_name`` and ``line_no`` before the computed columns of a whole ``scan_once`` table.
+
+    Files are read in parallel splits. A line's number is its position in its split plus the lengths
+    of the splits before it. Both come from one scan, so they agree however Spark cut the files.
+    """
+    split = ["_path", "_first_byte"]
+    key = F.xxhash64(*split).alias("_split")
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy(*split))
-    splits = (
-        tallies.groupBy(*split)
-        .agg(F.expr("min(serial) AS first_serial"), F.expr("sum(n_lines) AS n_lines"))
-        .select("*", _file_name("path"))
-        .select(*split, "file_name", (lines_so_far - F.expr("n_lines + first_serial")).alias("shift"))
+    splits = save(
+        scanned.groupBy(*split)
+        .agg(F.expr("max(_serial) AS last_serial"), F.expr("count(1) AS n_lines"))
+        .select("*", _file_name("_path"))
+        .select(key, "file_name", (lines_so_far - F.col("last_serial")).alias("_shift"))
     )
     return (
-        tallies.where("line IS NOT NULL")
-        .join(splits, split)
-        .selectExpr("file_name", "serial + shift + 1 AS line_no", "line")
+        scanned.select("*", key)
+        .join(broadcast_if_few(splits.rows, splits.n_rows), "_split")
+        .selectExpr("file_name", "_serial + _shift AS line_no", *scanned.drop(*_POSITION).columns)
     )
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from graphgauge.plans.scratch import CHECKPOINT_SETTING
-from graphgauge.plans.skew import HOT_ROWS_SETTING
+from graphgauge.plans.skew import BROADCAST_ROWS_SETTING, HOT_ROWS_SETTING
 from graphgauge.session import build_session
 from tests.awkward import awkward_tables, empty_tables, write_tables
 
@@ -35,6 +35,7 @@ def strained(spark: SparkSession) -> SparkSession:
     """A session that treats small data as huge: a dozen rows are hot, and joins shuffle."""
     session = spark.newSession()
     session.conf.set(HOT_ROWS_SETTING, "12")
+    session.conf.set(BROADCAST_ROWS_SETTING, "2")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

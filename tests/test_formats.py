@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from graphgauge.functions.hashing import digest_of, seeded_digest, seeded_number
 from graphgauge.sources import text
 from graphgauge.sources.adjacency import parse_lists
-from graphgauge.sources.edge_list import malformed_lines, parse_edges, read_malformed_lines
+from graphgauge.sources.edge_list import load_edge_list, malformed_lines, parse_edges
 from graphgauge.sources.literals import literal_table
 from graphgauge.sources.schemas import NUMBERED_LINES
 from tests.awkward import LARGEST_ID, NOT_EDGES, NOT_LISTS, SMALLEST_ID
@@ -86,7 +86,7 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, split_bytes):
     expected = [("a b+%.txt", no, line) for no, line in enumerate(lines, 1)]
     expected += [("packed.gz", 1, ""), ("packed.gz", 2, "broken")]
     assert_rows(text.read_numbered_lines(session, folder), expected)
-    assert_rows(read_malformed_lines(session, folder), [r for r in expected if r[2] == "broken"])
+    assert_rows(load_edge_list(session, folder)[1], [r for r in expected if r[2] == "broken"])
 
 
 def test_unpacked_lines_read_back_unchanged(strained, tmp_path):

@@ -157,7 +157,8 @@ def test_a_regular_graph_has_no_exponent_or_assortativity(spark, tmp_path):
 
 
 def test_the_two_assortativities_differ(spark):
-    cells = joint_degree.exact_joint_degree_weights(Graph.with_repeats(edge_table(spark, "1-2 2-3 3-4")))
+    graph = Graph.with_repeats(edge_table(spark, "1-2 2-3 3-4"))
+    cells = joint_degree.joint_degree_distribution(joint_degree.exact_joint_degree_weights(graph))
     assert_rows(joint_degree.degree_assortativity(cells, 1.5), [(3, -1 / 3, -1 / 2)])
 
 
