@@ -67,7 +67,8 @@ def _estimate(spark: SparkSession, args: Namespace) -> None:
     """Estimate from a random share of a store's blocks."""
     options = {name: getattr(args, name) for name in _ESTIMATOR_OPTIONS if name in args}
     name = args.estimator
-    _report(name, run_estimator(spark, name, args.store, args.output, args.ratio, args.seed, **options))
+    estimate = run_estimator(spark, name, args.store, args.output, args.ratio, args.seed, **options)
+    _report(name, estimate)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -169,7 +170,8 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--store-format", choices=FILE_FORMATS, default=PARQUET)
 
     for name in ESTIMATORS:
-        sub = command(f"estimate-{name.replace('_', '-')}", _estimate, "store", "output", seeded=True)
+        dashed = name.replace("_", "-")
+        sub = command(f"estimate-{dashed}", _estimate, "store", "output", seeded=True)
         sub.set_defaults(estimator=name)
         sub.add_argument("ratio", type=float, help="the share of the blocks to sample")
         if name == "degree":
@@ -203,7 +205,8 @@ def build_parser() -> ArgumentParser:
 
     sub = command("query", _query, "name", "tables")
     sub.add_argument("--output", help="write the result as Parquet instead of showing it")
-    commands.add_parser("list-queries", help="List the ready-made queries.").set_defaults(action=None)
+    sub = commands.add_parser("list-queries", help="List the ready-made queries.")
+    sub.set_defaults(action=None)
     return parser
 
 

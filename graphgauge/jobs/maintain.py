@@ -60,7 +60,9 @@ def repair_vertex_index(lists: DataFrame, index: DataFrame, output_path: str) ->
         return report
 
 
-def merge_edge_changes(changes: DataFrame, store_path: str, seed: int = DEFAULT_SEED) -> ParquetStore:
+def merge_edge_changes(
+    changes: DataFrame, store_path: str, seed: int = DEFAULT_SEED
+) -> ParquetStore:
     """Apply the changes to a Parquet store by writing its next version, and return that.
 
     Readers switch over once the version is complete, so a stop midway does no harm. Invalid changes

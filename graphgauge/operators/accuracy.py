@@ -24,12 +24,22 @@ from graphgauge.operators.sampling import block_draws, blocks_in_sample, sample_
 from graphgauge.operators.traversal import breadth_first
 from graphgauge.plans.concurrency import side_by_side
 from graphgauge.plans.ranking import summary_prefix
-from graphgauge.plans.scratch import materialize, save, with_totals
+from graphgauge.plans.scratch import materialize, save
 from graphgauge.sources.literals import literal_table
 from graphgauge.sources.store import BlockStore
 
 UNSEEN = -1
 
+# What is summed above and below the line for each measure.
+_RATIO_MEASURES = {
+    "n_vertices": ("n", "share"),
+    "n_edges": ("degree / 2", "share"),
+    "n_triangles": ("n_closed / 6", "share"),
+    "avg_degree": ("degree", "n"),
+    "avg_clustering": ("coefficient", "n"),
+    "global_clustering": ("n_closed", "n_pairs"),
+}
+
 
 def _ratio_table(store: BlockStore, ratios: Sequence[float]) -> DataFrame:
     """``ratio, n_blocks``."""
@@ -65,7 +75,10 @@ def _compare_with_whole(parts: DataFrame, by: str, whole: DataFrame) -> DataFram
         up_to, n_all = F.sum("n_vertices").over(below), F.sum("n_vertices").over(everything)
         merged = histogram.groupBy(*keys, "degree").agg(F.expr("sum(n_vertices) AS n_vertices"))
         return merged.withColumns(
-            {f"{prefix}_at": up_to / n_all, f"{prefix}_below": (up_to - F.col("n_vertices")) / n_all}
+            {
+                f"{prefix}_at": up_to / n_all,
+                f"{prefix}_below": (up_to - F.col("n_vertices")) / n_all,
+            }
         )
 
     return (
@@ -182,7 +195,7 @@ def joint_degree_error_by_ratio(
 
 
 def path_estimate_bias(core: DataFrame, lists: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
-    """Count each block's unordered pairs by ``true_hops`` and by the ``seen_hops`` of the estimator.
+    """Count each block's unordered pairs by ``true_hops`` and by the estimator's ``seen_hops``.
 
     Pairs that the estimator misses have ``UNSEEN``. Both searches use the same teams, so their bit
     sets are compared directly and no pair is ever listed.
@@ -220,6 +233,37 @@ def path_estimate_bias(core: DataFrame, lists: DataFrame, max_hops: int = MAX_HO
     )
 
 
+def estimates_with_errors(store: BlockStore, ratio: float, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``measure, estimate, std_error`` for the graph's size, mean degree and clustering.
+
+    Unlike the other studies, this needs no true values. Each measure is a ratio of two sums over
+    the sampled blocks, and how much the blocks disagree gives its standard error (Cochran, 1977).
+    """
+    drawn, n_blocks = store.sample_blocks(ratio, seed), len(store.blocks)
+    around = Neighborhood.around(store.read_blocks(drawn), store.read_blocks())
+    vertices = local_clustering(vertex_triangles(around)).unionByName(
+        list_vertices(around.core).selectExpr("block", "degree", "1 AS n"), allowMissingColumns=True
+    )
+    # An empty block counts too: each block stands for an equal share of the graph.
+    rows = [(block, 1 / n_blocks) for block in drawn]
+    shares = literal_table(store.spark, rows, "block int, share double")
+    ratios = ", ".join(
+        f"('{name}', double(coalesce(sum({top}), 0)), double(coalesce(sum({bottom}), 0)))"
+        for name, (top, bottom) in _RATIO_MEASURES.items()
+    )
+    all_blocks, k = Window.partitionBy("measure"), len(drawn)
+    spread = f"(1 - {k} / {n_blocks}) * try_divide({k}, {k - 1}) * sum(pow(y - estimate * x, 2))"
+    return (
+        vertices.unionByName(shares, allowMissingColumns=True)
+        .groupBy("block")
+        .agg(F.expr(f"array({ratios}) AS sums"))
+        .selectExpr("inline(sums) AS (measure, y, x)")
+        .withColumn("estimate", F.try_divide(*(F.sum(name).over(all_blocks) for name in "yx")))
+        .groupBy("measure", "estimate")
+        .agg(F.expr(f"try_divide(sqrt({spread}), sum(x)) AS std_error"))
+    )
+
+
 def progressive_degree_estimate(
     store: BlockStore, tolerance: float, min_blocks: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -58,11 +58,12 @@ def gather_entries(entries: DataFrame, segment_size: int = SEGMENT_SIZE) -> Data
     """
     hubs, order, copies = HotKeys.of(entries, "id"), ["neighbor", "tie"], F.col("copies")
     ordinary = entries.where(~hubs.holds("id")).withColumn("copies", F.lit(1))
-    lists = _segments(sum_within(ordinary, ["id"], order, copies), int(segment_size))
+    lists = _segments(sum_within(ordinary, ["id"], order, copies), segment_size)
     if not hubs:
         return lists
-    counted = entries.where(hubs.holds("id")).groupBy(entries.columns).agg(F.expr("count(1) AS copies"))
-    return lists.unionByName(_segments(sum_in_ranges(counted, "id", order, copies), int(segment_size)))
+    of_hubs = entries.where(hubs.holds("id"))
+    counted = of_hubs.groupBy(entries.columns).agg(F.expr("count(1) AS copies"))
+    return lists.unionByName(_segments(sum_in_ranges(counted, "id", order, copies), segment_size))
 
 
 def _segments(placed: DataFrame, size: int) -> DataFrame:

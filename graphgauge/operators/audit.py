@@ -51,9 +51,9 @@ def edge_list_audit(lines: DataFrame) -> DataFrame:
 def adjacency_audit(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, fault, n_cases`` for every fault of every adjacency line.
 
-    A line is ``malformed``, or ``repeated`` if its vertex already has a list. A list is ``unsorted``
-    if its neighbours do not ascend. An entry is ``dangling`` if the neighbour has no list, and
-    ``one_sided`` if that list has no entry back with the opposite label.
+    A line is ``malformed``, or ``repeated`` if its vertex already has a list. A list is
+    ``unsorted`` if its neighbours do not ascend. An entry is ``dangling`` if the neighbour has no
+    list, and ``one_sided`` if that list has no entry back with the opposite label.
     """
     lists, rejected = sort_out_lines(lines)
     lists, place = materialize(lists), ["file_name", "line_no"]

@@ -72,7 +72,9 @@ def apply_changes(
     table = save(edge_states(changes).select("low_id", "high_id", "present"))
     states, n_ends = table.rows, 2 * table.n_rows
     touched = edge_vertices(states, "low_id", "high_id").withColumn("touched", F.lit(True))
-    stored = lists.select(*LIST_COLUMNS, "block").join(broadcast_if_few(touched, n_ends), "id", "left")
+    stored = lists.select(*LIST_COLUMNS, "block").join(
+        broadcast_if_few(touched, n_ends), "id", "left"
+    )
     intact = "touched IS NULL AND neighbors = sort_array(neighbors)"
     stale = materialize(stored.where(f"NOT ({intact})"))
 

@@ -15,7 +15,8 @@ def component_labels(graph: Graph) -> DataFrame:
 
     Each pass merges every vertex into a nearby leader and keeps only the edges between different
     leaders. Leaders follow a hashed order, so even a path of ascending ids shrinks by a constant
-    factor per pass (Bögeholz, Brand and Todor, 2020). The merges are then undone from last to first.
+    factor per pass (Bögeholz, Brand and Todor, 2020). The merges are then undone from last to
+    first.
     """
     merges: list[tuple[DataFrame, HotKeys]] = []
     edges, previous = graph.edges, None
@@ -37,7 +38,7 @@ def component_labels(graph: Graph) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame) -> tuple[DataFrame, HotKeys]:
-    """Each vertex picks the first of itself and its neighbours, and then follows that one's pick."""
+    """Each vertex picks the first of itself and its neighbours, then follows that one's pick."""
     first = "if(xxhash64(low_id) < xxhash64(high_id), low_id, high_id)"
     picks = save(
         edges.selectExpr("explode(array(low_id, high_id)) AS id", f"{first} AS pick")

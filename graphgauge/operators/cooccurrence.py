@@ -26,7 +26,7 @@ LARGEST_EXPANDED_GROUP = 64
 def cooccurrence_counters(
     memberships: DataFrame, largest_expanded: int = LARGEST_EXPANDED_GROUP
 ) -> DataFrame:
-    """``id, n_neighbors, n_closed`` for each vertex of ``group_id, id`` rows that has a neighbour."""
+    """``id, n_neighbors, n_closed`` from ``group_id, id`` rows, for vertices with a neighbour."""
     members = materialize(memberships.select("group_id", "id").dropna().distinct())
     large = save(
         members.groupBy("group_id").count().where(F.col("count") > largest_expanded),
@@ -103,8 +103,8 @@ class _Cohorts:
     def inner_counters(self) -> DataFrame:
         """The counters of the graph that the large groups make on their own.
 
-        Two neighbours are linked if one is in the vertex's own cohort, if they share a cohort, or if
-        the three cohorts form a triangle.
+        Two neighbours are linked if one is in the vertex's own cohort, if they share a cohort, or
+        if the three cohorts form a triangle.
         """
         near = self.touching.groupBy("cohort", "size").agg(
             F.expr("sum(other_size) - size AS n_outside"),
@@ -151,9 +151,11 @@ class _Cohorts:
 
     def closed_with_two_loose_sides(self, loose: Graph) -> DataFrame:
         """Two loose edges at a vertex make a triangle if the cohorts of their far ends touch."""
-        arcs = materialize(loose.arcs_with(self.of_vertex).withColumnRenamed("neighbor_cohort", "cohort"))
+        far_cohorts = loose.arcs_with(self.of_vertex)
+        arcs = materialize(far_cohorts.withColumnRenamed("neighbor_cohort", "cohort"))
         fans = arcs.groupBy("id", "cohort").count()
-        reached = self.populous.join(fans.drop("count"), self._touching("cohort", "other"), "cohort")
+        touching = self._touching("cohort", "other")
+        reached = self.populous.join(fans.drop("count"), touching, "cohort")
         partners = (
             reached.join(fans.toDF("id", "other", "count"), ["id", "other"])
             .groupBy("id", "cohort")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from graphgauge.functions import measures
 from graphgauge.operators.graph import Graph
 from graphgauge.plans.scratch import save
-from graphgauge.plans.skew import broadcast_if_few
 
 # Full passes go on while they lower the sum of the bounds by more than this share.
 _WORTHWHILE_FALL = 0.03
@@ -49,7 +48,7 @@ def _support(graph: Graph, bounds: DataFrame) -> DataFrame:
 
 
 def _tighten(graph: Graph) -> DataFrame:
-    """Replace every bound by the h-index of its neighbours' bounds (Lü et al., 2016), repeatedly."""
+    """Keep replacing every bound by the h-index of its neighbours' bounds (Lü et al., 2016)."""
     bounds = graph.degrees.selectExpr("id", "degree AS bound")
     total, previous = 2 * graph.n_pairs, None
     while True:
@@ -90,8 +89,8 @@ def _peel(graph: Graph, bounds: DataFrame) -> DataFrame:
     )
     while seats.measured["n_lost"]:
         n_lost, lowest, highest = (seats.measured[name] for name in progress)
-        leaving = broadcast_if_few(seats.rows.where(just_lost).select("id", "level"), n_lost)
-        costs = graph.hubs.join(graph.arcs, leaving, "id").selectExpr(
+        leaving = seats.rows.where(just_lost).select("id", "level")
+        costs = graph.hubs.join(graph.arcs, leaving, "id", n_few=n_lost).selectExpr(
             "neighbor AS id", "level", "-1L AS slack", "boolean(null) AS announced"
         )
         open_or_lost = seats.rows.where(f"level BETWEEN {lowest} AND {highest} OR slack < 0")

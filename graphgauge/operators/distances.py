@@ -11,6 +11,7 @@ from graphgauge.functions.hashing import DEFAULT_SEED, seeded_digest
 from graphgauge.operators.components import connected_components
 from graphgauge.operators.graph import Graph, attach_to_ends
 from graphgauge.operators.traversal import (
+    TEAM_SIZE,
     balls_around,
     breadth_first,
     count_pairs,
@@ -22,7 +23,6 @@ from graphgauge.plans.scratch import materialize, with_totals
 from graphgauge.plans.skew import HotKeys
 
 LANDMARK_DEGREE = 1000
-_MAX_LANDMARKS = 256
 
 
 def all_pairs_path_lengths(graph: Graph, max_hops: int) -> DataFrame:
@@ -44,7 +44,8 @@ def sampled_source_path_lengths(
     pairs lie.
     """
     drawn = graph.degrees.select("id").orderBy(seeded_digest("source", seed, "id")).limit(n_sources)
-    counts = count_pairs(breadth_first(graph.arcs, form_teams(drawn, min(n_sources, 8 * WORD_BITS)), graph.hubs))
+    teams = form_teams(drawn, min(n_sources, TEAM_SIZE))
+    counts = count_pairs(breadth_first(graph.arcs, teams, graph.hubs))
     nearer = F.sum("n_pairs").over(summary_prefix("hops"))
     farther = F.sum("n_pairs").over(summary_prefix(F.desc("hops"))) - F.col("n_pairs")
     shares = _with_fraction(counts, min(n_sources, graph.n_vertices), graph.n_vertices)
@@ -127,8 +128,8 @@ def pair_distances(
     arcs, found = graph.arcs, []
     if graph.max_degree >= landmark_degree:
         largest = graph.degrees.where(F.col("degree") >= landmark_degree)
-        chosen = largest.orderBy(F.desc("degree"), "id").limit(_MAX_LANDMARKS)
-        landmarks = form_teams(chosen, _MAX_LANDMARKS)
+        chosen = largest.orderBy(F.desc("degree"), "id").limit(TEAM_SIZE)
+        landmarks = form_teams(chosen, TEAM_SIZE)
         found.append(_through_landmarks(graph, asked, landmarks, max_hops))
         for end in ("id", "neighbor"):
             arcs = arcs.join(F.broadcast(landmarks.select("id").toDF(end)), end, "left_anti")

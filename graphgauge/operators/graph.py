@@ -55,9 +55,8 @@ def edge_vertices(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataF
 
 def both_ways(edges: DataFrame, *keep: str) -> DataFrame:
     """The two arcs of each undirected edge."""
-    return edges.selectExpr(
-        *keep, "stack(2, low_id, high_id, high_id, low_id) AS (id, neighbor)"
-    )
+    ends = edges.selectExpr("*", "explode(array(low_id, high_id)) AS id")
+    return ends.selectExpr(*keep, "id", "if(id = low_id, high_id, low_id) AS neighbor")
 
 
 class Graph:

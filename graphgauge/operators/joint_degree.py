@@ -60,7 +60,7 @@ def exact_joint_degree_weights(graph: Graph) -> DataFrame:
 
 
 def joint_degree_distribution(weights: DataFrame) -> DataFrame:
-    """Add each cell's share of all weight as ``probability``, and the overall ``mean_end_degree``."""
+    """Add each cell's share of the weight as ``probability``, and the ``mean_end_degree``."""
     mean_end_degree = measures.weighted_mean("(x + y) / 2", "weight")
     cells = with_totals(weights, all_weight=F.sum("weight"), mean_end_degree=mean_end_degree)
     return cells.withColumn("probability", F.expr("weight / all_weight")).drop("all_weight")

@@ -31,7 +31,8 @@ _ROLE_FEATURES = ("ln(degree)", "coefficient", "ln(neighbor_degree)")
 def triangle_scaling_fit(graph: Graph) -> DataFrame:
     """Fit ``ln(triangles + 1)`` against ``ln(degree)``, and score each vertex's ``excess`` over it.
 
-    Above 1 a neighbourhood is nearer a clique than is usual for its size, and below 1 nearer a star.
+    Above 1 a neighbourhood is nearer a clique than is usual for its size, and below 1 nearer a
+    star.
     """
     varied = "min(degree) < max(degree)"
     fitted = with_totals(
@@ -39,7 +40,8 @@ def triangle_scaling_fit(graph: Graph) -> DataFrame:
         slope=F.expr(f"if({varied}, regr_slope(log1p(n_triangles), ln(degree)), null)"),
         intercept=F.expr(f"if({varied}, regr_intercept(log1p(n_triangles), ln(degree)), null)"),
     )
-    return fitted.selectExpr("*", "(n_triangles + 1) / exp(intercept + slope * ln(degree)) AS excess")
+    expected = "exp(intercept + slope * ln(degree))"
+    return fitted.selectExpr("*", f"(n_triangles + 1) / {expected} AS excess")
 
 
 def pair_features(graph: Graph, asked: Graph) -> DataFrame:

@@ -169,7 +169,7 @@ def prune_boundary_edges(edges: DataFrame) -> DataFrame:
 
 
 def block_subgraph(neighborhood: Neighborhood, prune: bool = True) -> DataFrame:
-    """``block, low_id, high_id, touches_core``: each block's own edges and those of its boundary."""
+    """``block, low_id, high_id, touches_core``: the edges of each block and of its boundary."""
     own = adjacency_to_arcs(neighborhood.core, "block")
     touching = unordered(own, "id", "neighbor").select("block", "low_id", "high_id").distinct()
     around = boundary_edges(neighborhood)

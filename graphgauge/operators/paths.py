@@ -14,17 +14,21 @@ from graphgauge.functions import measures
 from graphgauge.operators.adjacency import list_vertices
 from graphgauge.operators.graph import both_ways
 from graphgauge.operators.neighborhood import Neighborhood, block_subgraph
-from graphgauge.operators.traversal import breadth_first, count_pairs, form_teams, name_sources
+from graphgauge.operators.traversal import (
+    TEAM_SIZE,
+    breadth_first,
+    count_pairs,
+    form_teams,
+    name_sources,
+)
 from graphgauge.plans.scratch import materialize
 
 MAX_HOPS = 5
 
-_TEAM_SIZE = 256
-
 
 def core_teams(core: DataFrame) -> DataFrame:
     """The core vertices as search teams, block by block."""
-    return form_teams(list_vertices(core).select("block", "id"), _TEAM_SIZE, ["block", "id"])
+    return form_teams(list_vertices(core).select("block", "id"), TEAM_SIZE, ["block", "id"])
 
 
 def bounded_distances(

@@ -17,6 +17,9 @@ from graphgauge.functions.bitsets import BitSets
 from graphgauge.plans.scratch import materialize, read_together, save
 from graphgauge.plans.skew import HotKeys
 
+# Suits searches that overlap a good deal, as they do in small-world graphs.
+TEAM_SIZE = 256
+
 
 def form_teams(sources: DataFrame, team_size: int, order: Sequence[str] = ("id",)) -> DataFrame:
     """Give each distinct source a ``team`` and a single bit in ``members``.
@@ -52,24 +55,27 @@ def breadth_first(
     in for ``arcs`` on hop ``max_hops``, for callers that need only some targets.
     """
     keys, sets = [*within, "team", "id"], BitSets.like(sources, "members")
-    newcomers = F.expr(f"{sets.union_agg('members', barred='seen')} AS members")
+    # Hops are counted in the rows, so that every hop runs the same generated code.
+    merged = [F.expr(f"{sets.union_agg('members', barred='seen')} AS members"), F.max("hops")]
     start = sources.selectExpr(*keys, "members", "0 AS hops")
-    frontier, recent, levels = start, start, []
+    frontier, recent, levels, n_words = start, start, [], None
     for hops in count(1) if max_hops is None else range(1, max_hops + 1):
         usable = last_arcs if last_arcs is not None and hops == max_hops else arcs
         level = save(
-            hubs.join(usable, frontier, "id", also=within)
-            .selectExpr(*within, "team", "neighbor AS id", "members", "false AS seen")
-            .union(recent.selectExpr(*keys, "members", "true AS seen"))
+            hubs.join(usable, frontier, "id", also=within, n_few=n_words)
+            .selectExpr(*within, "team", "neighbor AS id", "members", "hops + 1 AS hops")
+            .selectExpr("*", "false AS seen")
+            .union(recent.selectExpr("*", "true AS seen"))
             .groupBy(*keys)
-            .agg(newcomers)
+            .agg(*merged)
+            .toDF(*start.columns)
             .where(f"{sets.size('members')} > 0")
-            .selectExpr("*", f"{hops} AS hops")
         )
         if level.n_rows == 0:
             break
         levels.append(level)
         frontier, recent = level.rows, level.rows.union(frontier)
+        n_words = level.n_rows * (len(keys) + sets.n_words)
     return start.union(read_together(levels)) if levels else start
 
 

@@ -94,12 +94,16 @@ class HotKeys:
         key: str,
         how: str = "inner",
         also: Sequence[str] = (),
+        n_few: int | None = None,
     ) -> DataFrame:
         """An inner or left join on ``key`` and ``also``, in which no task gets a whole hot key.
 
         A hot key's rows in ``many`` are scattered by their content, and its rows in ``few`` are
-        copied to every piece.
+        copied to every piece. If ``few`` is narrow and known to have at most ``n_few`` rows, it may
+        be broadcast instead, which leaves ``many`` where it is.
         """
+        if n_few is not None and are_few(few.sparkSession, n_few):
+            return many.join(F.broadcast(few), [*also, key], how)
         if not self:
             return many.join(few, [*also, key], how)
         scattered, copied = self.salt(many, few, key, "_salt")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from graphgauge.operators import accuracy
 from graphgauge.operators.paths import MAX_HOPS
 from graphgauge.queries import sql
-from graphgauge.queries.tables import Tables
+from graphgauge.queries.tables import RATIO, Tables
 
 DEGREE_RATIOS = (0.05, 0.1, 0.2, 0.5, 1.0)
 CLUSTERING_RATIOS = (0.05, 0.1, 0.2, 0.5)
@@ -72,7 +72,8 @@ CLUSTERING_ERROR_TRIALS_SQL = sql.with_(
     )""",
     """SELECT ratio, true_value, avg(estimate) AS mean_estimate,
         sqrt(avg((estimate - true_value) ** 2)) / nullif(true_value, 0) AS relative_rmse
-    FROM ratios LEFT JOIN trials USING (ratio), (SELECT avg(coefficient) AS true_value FROM counters)
+    FROM ratios LEFT JOIN trials USING (ratio),
+        (SELECT avg(coefficient) AS true_value FROM counters)
     GROUP BY ratio, true_value""",
 )
 
@@ -133,6 +134,41 @@ def path_estimate_bias(spark: SparkSession, tables_path: str) -> DataFrame:
     return accuracy.path_estimate_bias(store.sample_vertices(PATH_RATIO), store.read_blocks())
 
 
+ESTIMATES_WITH_ERRORS_SQL = sql.with_(
+    sql.sampled_store(RATIO),
+    sql.CORE_COUNTERS,
+    """sums AS (
+        SELECT (SELECT count(*) FROM blocks) AS p, count(id) AS n,
+            coalesce(sum(degree), 0) AS d, coalesce(sum(n_closed), 0) AS t,
+            coalesce(sum(coefficient), 0) AS c,
+            coalesce(sum(n_neighbors * (n_neighbors - 1)), 0) AS w
+        FROM sampled LEFT JOIN (FROM core JOIN counters USING (id, block)) USING (block)
+        GROUP BY block
+    )""",
+    """terms AS (
+        SELECT p, 'n_vertices' AS measure, p * n AS y, 1 AS x FROM sums
+        UNION ALL SELECT p, 'n_edges', p * d / 2, 1 FROM sums
+        UNION ALL SELECT p, 'n_triangles', p * t / 6, 1 FROM sums
+        UNION ALL SELECT p, 'avg_degree', d, n FROM sums
+        UNION ALL SELECT p, 'avg_clustering', c, n FROM sums
+        UNION ALL SELECT p, 'global_clustering', t, w FROM sums
+    )""",
+    """estimates AS (
+        SELECT measure, count(*) AS k, sum(y) / nullif(sum(x), 0) AS estimate
+        FROM terms GROUP BY measure
+    )""",
+    """SELECT measure, estimate,
+        sqrt((1 - k / p) * k / nullif(k - 1, 0) * sum((y - estimate * x) ** 2)) / nullif(sum(x), 0)
+            AS std_error
+    FROM terms JOIN estimates USING (measure) GROUP BY measure, estimate, k, p""",
+)
+
+
+def estimates_with_errors(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Estimate the store's size, mean degree and clustering, each with its standard error."""
+    return accuracy.estimates_with_errors(Tables(spark, tables_path).store(), RATIO)
+
+
 PROGRESSIVE_DEGREE_ESTIMATE_SQL = sql.with_(
     sql.STORED_LISTS,
     sql.BLOCKS,

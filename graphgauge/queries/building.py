@@ -93,7 +93,10 @@ def directed_adjacency(spark: SparkSession, tables_path: str) -> DataFrame:
 
 
 CHUNK_ADJACENCY_SQL = sql.with_(
-    sql.WEB_EDGES, sql.END_DEGREES, sql.chunked(SMALL_CHUNK), "SELECT id, degree, chunk FROM chunked"
+    sql.WEB_EDGES,
+    sql.END_DEGREES,
+    sql.chunked(SMALL_CHUNK),
+    "SELECT id, degree, chunk FROM chunked",
 )
 
 

@@ -56,7 +56,8 @@ SAMPLED_VERTEX_TRIANGLES_SQL = _over_sampled_counters("SELECT * FROM counters")
 
 def sampled_vertex_triangles(spark: SparkSession, tables_path: str) -> DataFrame:
     """The exact counters and clustering coefficient of each vertex in the sampled blocks."""
-    return clustering.local_clustering(_sampled_counters(Tables(spark, tables_path))).drop("n_pairs")
+    counters = _sampled_counters(Tables(spark, tables_path))
+    return clustering.local_clustering(counters).drop("n_pairs")
 
 
 AVERAGE_CLUSTERING_SQL = _over_sampled_counters(
@@ -76,7 +77,7 @@ GLOBAL_CLUSTERING_SQL = _over_sampled_counters(
 
 
 def global_clustering(spark: SparkSession, tables_path: str) -> DataFrame:
-    """The share of the store's neighbour pairs that are linked, estimated from the sampled blocks."""
+    """The store's share of linked neighbour pairs, estimated from the sampled blocks."""
     vertices = clustering.local_clustering(_sampled_counters(Tables(spark, tables_path)))
     return vertices.agg(clustering.global_clustering().alias("global_clustering"))
 
@@ -152,7 +153,8 @@ TRIANGLES_AFTER_CHANGES_SQL = sql.with_(
     sql.STORED_LISTS,
     sql.EDGE_STATES,
     """stored AS (
-        SELECT DISTINCT least(id, neighbor) AS low_id, greatest(id, neighbor) AS high_id FROM entries
+        SELECT DISTINCT least(id, neighbor) AS low_id, greatest(id, neighbor) AS high_id
+        FROM entries
     )""",
     """versions AS (
         SELECT false AS changed, * FROM stored

@@ -23,7 +23,8 @@ ESTIMATE_JOINT_DEGREE_SQL = sql.with_(
     sql.sampled_store(RATIO),
     sql.DRAWS,
     """shares AS (
-        SELECT x, y, sum(degree) / sum(sum(degree)) OVER () AS p, (SELECT avg(degree) FROM core) AS m
+        SELECT x, y, sum(degree) / sum(sum(degree)) OVER () AS p,
+            (SELECT avg(degree) FROM core) AS m
         FROM draws GROUP BY x, y
     )""",
     """SELECT x, y, p AS probability,
@@ -129,7 +130,8 @@ RICH_CLUB_DENSITY_SQL = sql.with_(
     sql.SIMPLE_GRAPH,
     """clubs AS (
         SELECT min_degree, id
-        FROM (SELECT DISTINCT degree AS min_degree FROM degrees) JOIN degrees ON degree >= min_degree
+        FROM (SELECT DISTINCT degree AS min_degree FROM degrees)
+        JOIN degrees ON degree >= min_degree
     )""",
     """SELECT one.min_degree, count(DISTINCT one.id) AS n_vertices, count(other.id) // 2 AS n_edges,
         2 * n_edges / (n_vertices * (n_vertices - 1)) AS density

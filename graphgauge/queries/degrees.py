@@ -49,7 +49,8 @@ ESTIMATE_DEGREE_SQL = sql.with_(
 def estimate_degree(spark: SparkSession, tables_path: str) -> DataFrame:
     """Run the degree job on a fifth of the store's block files."""
     tables = Tables(spark, tables_path)
-    estimate = run_estimator(spark, "degree", tables.store_files(), tables.new_path("degree"), RATIO)
+    output = tables.new_path("degree")
+    estimate = run_estimator(spark, "degree", tables.store_files(), output, RATIO)
     return estimate.table("n_sampled", "avg_degree", "density", "power_law_exponent")
 
 
@@ -58,7 +59,8 @@ SAMPLE_SIZE_SQL = sql.with_(sql.sampled_store(RATIO), "SELECT count(*) AS n_samp
 
 def sample_size(spark: SparkSession, tables_path: str) -> DataFrame:
     """The number of vertices in the sampled blocks."""
-    return _sampled_histogram(Tables(spark, tables_path)).agg(degree.sample_size().alias("n_sampled"))
+    histogram = _sampled_histogram(Tables(spark, tables_path))
+    return histogram.agg(degree.sample_size().alias("n_sampled"))
 
 
 AVERAGE_DEGREE_SQL = sql.with_(
@@ -116,7 +118,7 @@ VERTEX_DEGREES_SQL = sql.with_(
         UNION ALL SELECT dst, src, false FROM edges
     )""",
     """partners AS (
-        SELECT id, other, count(*) FILTER (outgoing) AS n_out, count(*) FILTER (NOT outgoing) AS n_in
+        SELECT id, other, count(*) FILTER (outgoing) AS n_out, count(*) - n_out AS n_in
         FROM ends GROUP BY id, other
     )""",
     """SELECT id, sum(n_out)::BIGINT AS out_degree, sum(n_in)::BIGINT AS in_degree,
@@ -237,7 +239,8 @@ def approx_graph_size(spark: SparkSession, tables_path: str) -> DataFrame:
 
 def approx_degree_quantiles(spark: SparkSession, tables_path: str) -> DataFrame:
     """The quartiles and upper quantiles of the social graph's degrees, without sorting them."""
-    return approximate.approx_degree_quantiles(_follow_degrees(Tables(spark, tables_path)), QUANTILES)
+    vertices = _follow_degrees(Tables(spark, tables_path))
+    return approximate.approx_degree_quantiles(vertices, QUANTILES)
 
 
 def approx_degree_cdf(spark: SparkSession, tables_path: str) -> DataFrame:

@@ -47,7 +47,8 @@ def edge_list_audit(spark: SparkSession, tables_path: str) -> DataFrame:
 
 READ_ADJACENCY_SQL = sql.with_(
     sql.CHUNK_LISTS,
-    """SELECT id, coalesce(entry_no, 0)::INTEGER AS entry_no, neighbor, label AS direction, file_name
+    """SELECT id, coalesce(entry_no, 0)::INTEGER AS entry_no, neighbor, label AS direction,
+        file_name
     FROM lists LEFT JOIN entries USING (id)""",
 )
 

@@ -39,12 +39,14 @@ def triangle_scaling_fit(spark: SparkSession, tables_path: str) -> DataFrame:
 def link_prediction(spark: SparkSession, tables_path: str) -> DataFrame:
     """Score which pairs of stored vertices will link, and log the accuracy on a held-out fifth."""
     tables = Tables(spark, tables_path)
-    pairs = tables.read("vertex_pairs").selectExpr("*", f"pair_id % {HOLD_OUT_ONE_IN} = 0 AS held_out")
+    held_out = f"pair_id % {HOLD_OUT_ONE_IN} = 0 AS held_out"
+    pairs = tables.read("vertex_pairs").selectExpr("*", held_out)
     masked = pairs.selectExpr("*", "if(held_out, null, linked_later) AS known_label")
     scored = materialize(learning.predict_links(tables.stored_graph(), masked, "known_label"))
     area = learning.area_under_roc(scored.where("held_out"), "linked_later")
     logger.info("area under the ROC curve on the held-out pairs: %s", area)
-    return scored.select("pair_id", "held_out", "score").withMetadata("score", {"held_out_auc": area})
+    scores = scored.select("pair_id", "held_out", "score")
+    return scores.withMetadata("score", {"held_out_auc": area})
 
 
 def vertex_roles(spark: SparkSession, tables_path: str) -> DataFrame:

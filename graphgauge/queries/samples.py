@@ -19,7 +19,7 @@ EXTRACT_RATIO = 0.29
 
 SAMPLE_BLOCKS_SQL = sql.with_(
     sql.sampled_store(RATIO),
-    "SELECT block, count(id) AS n_vertices FROM sampled LEFT JOIN core USING (block) GROUP BY block",
+    "SELECT block, count(id) AS n_vertices FROM sampled LEFT JOIN core USING (block) GROUP BY ALL",
 )
 
 
@@ -59,7 +59,8 @@ def sample_edges(spark: SparkSession, tables_path: str) -> DataFrame:
         list_vertices(store.read_blocks()).select("id", "block", "degree"),
         coverage=F.avg(F.col("block").isin(drawn).cast("int")),
     )
-    draws = save(sampling.sample_edges(store.read_blocks(drawn), coverage=vertices.measured["coverage"] or 1.0))
+    coverage = vertices.measured["coverage"] or 1.0
+    draws = save(sampling.sample_edges(store.read_blocks(drawn), coverage=coverage))
     popular = HotKeys.of(draws.rows, "neighbor", n_rows=draws.n_rows)
     pairs = joint_degree.edge_degree_pairs(draws.rows, vertices.rows, popular)
     return unordered(pairs, "id", "neighbor").select(
@@ -152,7 +153,7 @@ PRUNE_BOUNDARY_EDGES_SQL = sql.with_(
 
 
 def prune_boundary_edges(spark: SparkSession, tables_path: str) -> DataFrame:
-    """The boundary edges of the sampled blocks that can shorten a path between two core vertices."""
+    """The boundary edges of the sampled blocks that the path search keeps."""
     around = sample_neighborhood(Tables(spark, tables_path).store(), RATIO)
     return neighborhood.prune_boundary_edges(neighborhood.boundary_edges(around))
 

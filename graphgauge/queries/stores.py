@@ -67,7 +67,7 @@ WRITE_BLOCKS_SQL = sql.with_(
 
 
 def write_blocks(spark: SparkSession, tables_path: str) -> DataFrame:
-    """Write a clean text copy of the blocks, with plain ids and no bad lines, and show its lines."""
+    """Write a clean text copy of the blocks, with plain ids and no bad lines, and show it."""
     store, folder = Tables(spark, tables_path).store(), scratch_folder(spark, "blocks")
     store_files.write_blocks(store.read_blocks(), store.blocks, folder, TEXT)
     return store_files.TextStore(folder).read_blocks().select("block", "line")
@@ -78,7 +78,8 @@ READ_VERTEX_INDEX_SQL = sql.with_(sql.CLAIMS, "SELECT id, block FROM claims")
 
 def read_vertex_index(spark: SparkSession, tables_path: str) -> DataFrame:
     """Load the index's text files as they are, stale claims included."""
-    return store_files.read_vertex_index(spark, Tables(spark, tables_path).text_files("index_lines"))
+    path = Tables(spark, tables_path).text_files("index_lines")
+    return store_files.read_vertex_index(spark, path)
 
 
 WRITE_VERTEX_INDEX_SQL = sql.with_(sql.STORED_LISTS, "SELECT id, block FROM lists")
@@ -130,7 +131,8 @@ def block_link_matrix(spark: SparkSession, tables_path: str) -> DataFrame:
 def merge_edge_changes(spark: SparkSession, tables_path: str) -> DataFrame:
     """Merge the pending edits into a new version of the store, and show its lists.
 
-    ``old_block`` is null for a new vertex, which is placed at random, and equals ``block`` otherwise.
+    ``old_block`` is null for a new vertex, which is placed at random, and equals ``block``
+    otherwise.
     """
     tables = Tables(spark, tables_path)
     merged = maintain.merge_edge_changes(tables.read("edge_changes"), tables.store_copy())

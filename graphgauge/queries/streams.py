@@ -44,7 +44,8 @@ STREAM_EDGE_STATE_SQL = sql.with_(
 def stream_edge_state(spark: SparkSession, tables_path: str) -> DataFrame:
     """Keep the state of every edited edge while additions and removals arrive out of order."""
     tables = Tables(spark, tables_path)
-    return edges.track_edge_states(_rows(tables, "edge_changes"), tables.new_path("stream")).result()
+    job = edges.track_edge_states(_rows(tables, "edge_changes"), tables.new_path("stream"))
+    return job.result()
 
 
 STREAM_DEGREE_DISTRIBUTION_SQL = sql.with_(

@@ -37,8 +37,8 @@ def sort_out_lines(lines: DataFrame) -> SortedLines:
     """Split numbered lines into one list per vertex, and the rest with the ``reason``.
 
     A vertex's list is its first valid line by ``file_name`` and ``line_no``. Its later ones are
-    ``repeated``, and invalid lines are ``malformed``. Only ids and line numbers are shuffled to find
-    the few vertices with several lines.
+    ``repeated``, and invalid lines are ``malformed``. Only ids and line numbers are shuffled to
+    find the few vertices with several lines.
     """
     valid, place = parse_lists(lines), "struct(file_name, line_no)"
     repeats = save(

@@ -38,7 +38,8 @@ def load_edge_list(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     """Parse the files once, into written edges and the malformed ``file_name, line_no, line``."""
     ends = F.when(formats.is_edge_line(), formats.edge_ends())
     malformed = ends.isNull() & formats.is_malformed_edge_line()
-    scanned = scan_once(spark, path, src=ends[0], dst=ends[1], line=F.when(malformed, F.col("line")))
+    line = F.when(malformed, F.col("line"))
+    scanned = scan_once(spark, path, src=ends[0], dst=ends[1], line=line)
     edges = scanned.where("src IS NOT NULL").select("src", "dst")
     return edges, number_lines(scanned).where("line IS NOT NULL").drop("src", "dst")
 

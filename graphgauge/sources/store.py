@@ -1,8 +1,9 @@
 """Block stores.
 
-A store is a folder that holds ``blocks``, each of which can be read alone, and the vertex ``index``.
-The native form is Parquet and adds a ``catalog`` of block sizes. In the text form, both parts have
-one file per block. A merge leaves the old content alone and adds a numbered version beside it.
+A store is a folder that holds ``blocks``, each of which can be read alone, and the vertex
+``index``. The native form is Parquet and adds a ``catalog`` of block sizes. In the text form, both
+parts have one file per block. A merge leaves the old content alone and adds a numbered version
+beside it.
 """
 
 from __future__ import annotations

@@ -29,7 +29,8 @@ def _file_name(path: str) -> Column:
     parent = f"substring_index(substring_index({path}, '/', -2), '/', 1)"
     in_subfolder = decoded(decoded(f"substr({parent}, {len(_NAME_PREFIX) + 1})"))
     plain = decoded(f"substring_index({path}, '/', -1)")
-    return F.expr(f"if(startswith({parent}, '{_NAME_PREFIX}'), {in_subfolder}, {plain}) AS file_name")
+    name = f"if(startswith({parent}, '{_NAME_PREFIX}'), {in_subfolder}, {plain})"
+    return F.expr(name).alias("file_name")
 
 
 def named_lines(text: DataFrame) -> DataFrame:
@@ -38,7 +39,8 @@ def named_lines(text: DataFrame) -> DataFrame:
 
 
 def _scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    return spark.read.text(paths if isinstance(paths, str) else list(paths), recursiveFileLookup=True)
+    listed = [paths] if isinstance(paths, str) else list(paths)
+    return spark.read.text(listed, recursiveFileLookup=True)
 
 
 def list_files(folder: Folder) -> dict[str, str]:

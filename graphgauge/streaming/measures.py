@@ -1,7 +1,7 @@
 """Graph measures that follow a stream.
 
-No row is ever too late, so there are no watermarks and the state grows with the graph. The jobs take
-the same arguments as those in ``graphgauge.streaming.edges``.
+No row is ever too late, so there are no watermarks and the state grows with the graph. The jobs
+take the same arguments as those in ``graphgauge.streaming.edges``.
 """
 
 from __future__ import annotations

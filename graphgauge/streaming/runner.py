@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,15 @@ from graphgauge.sources.files import Folder
 from graphgauge.sources.text import named_lines, read_lines
 from graphgauge.streaming.tables import UpsertTable
 
+# The state grows with the graph, so it has to live off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_settings_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -42,7 +53,22 @@ def start_batches(
 ) -> StreamingQuery:
     """Hand each micro-batch's new and changed rows to ``handle``."""
     writer = updates.writeStream.outputMode("update").foreachBatch(handle)
-    return _start(writer, job / "progress" / "table", every)
+    with _state_on_disk(updates.sparkSession):
+        return _start(writer, job / "progress" / "table", every)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session lacks, just while a stream copies them."""
+    with _settings_lock:
+        lacking = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in lacking:
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in lacking:
+                spark.conf.unset(key)
 
 
 def start_quarantine(rows: DataFrame, job: Folder, every: str | None) -> StreamingQuery:

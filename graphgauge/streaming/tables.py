@@ -18,7 +18,7 @@ SNAPSHOT_INTERVAL = 16
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Each batch writes the rows it changed to a folder of its own, and the newest row of a key wins.
+    """Each batch writes the rows it changed to a folder of its own; a key's newest row wins.
 
     A batch is visible only once it is complete. One that Spark repeats after a restart is not
     written twice, and sees the table as it was before it, so every row counts exactly once.

@@ -32,10 +32,10 @@ NOT_EDGES = [
     "1.0 2",
     "1 2x",
     "1e3 2",
-    "1 2",
+    "1\u00a02",
     "1 2\u0085",
-    "1 2 ",
-    "١ 2",
+    "1 2\u2028",
+    "\u0661 2",
     "+-1 2",
     "- 1 2",
     "1 #2",
@@ -180,7 +180,8 @@ def _list_lines(draw: random.Random, edges: list[tuple[int, int]], labels: str)
         if damage in (3, 4):
             entries = [(neighbor, draw.choice("oiu")) for neighbor, _ in reversed(entries)]
         width = "022" if damage == 5 else ""
-        lines.append(f"{vertex:{width}}:" + ",".join(f"{n:{width}}_{label}" for n, label in entries))
+        text = ",".join(f"{neighbor:{width}}_{label}" for neighbor, label in entries)
+        lines.append(f"{vertex:{width}}:{text}")
     return lines
 
 
@@ -192,11 +193,13 @@ def _adjacency_lines(draw: random.Random) -> list[tuple]:
 
 def _store(draw: random.Random, edges: list[tuple[int, int]]) -> tuple[list[tuple], list[tuple]]:
     """Blocks of very different sizes, some of them empty, and a stale index."""
-    homes = [_block_file(block) for block in range(N_BLOCKS) if block % 7 != 5 for _ in range(block)]
+    filled = [block for block in range(N_BLOCKS) if block % 7 != 5]
+    homes = [_block_file(block) for block in filled for _ in range(block)]
     homes += [_block_file(8)] * 80
     lines = [(draw.choice(homes), line) for line in _list_lines(draw, edges, "uu") + NOT_LISTS]
     index = [(name, line.partition(":")[0]) for name, line in lines[5:]]
-    stale = [(draw.choice(homes), str(vertex)) for vertex in (*draw.choices(IDS, k=15), GHOST, " 1")]
+    claimed = [*draw.choices(IDS, k=15), GHOST, " 1"]
+    stale = [(draw.choice(homes), str(vertex)) for vertex in claimed]
     return lines, index + index[:5] + stale
 
 
@@ -213,8 +216,8 @@ def _changes(draw: random.Random, stored: list[tuple[int, int]]) -> list[tuple]:
 def _order_lines(draw: random.Random) -> list[tuple]:
     """Many small orders, and three huge ones that overlap."""
     small = [
-        (draw.randrange(150), _or_null(draw, draw.randrange(330)), draw.choice([40.0, 41.0, 50.0, None]))
+        (draw.randrange(150), _or_null(draw, draw.randrange(330)), draw.choice([40, 41, 50, None]))
         for _ in range(900)
     ]
-    huge = [(1000 + first, part, 45.0) for first in (0, 50, 100) for part in range(first, first + 70)]
+    huge = [(1000 + first, first + step, 45) for first in (0, 50, 100) for step in range(70)]
     return small + huge + small[:30]

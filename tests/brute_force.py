@@ -1,4 +1,4 @@
-"""Checks for the queries whose result SQL cannot state. Each takes the rows and the tables folder."""
+"""Checks for the queries that SQL cannot state. Each takes the rows and the tables folder."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from statistics import fmean, pstdev
 import pytest
 from pyspark.sql import Row
 
-from graphgauge.queries import clustering, correlation, degrees, paths, sql, workflows
+from graphgauge.jobs.workflow import WorkflowSettings
+from graphgauge.queries import clustering, correlation, degrees, paths, sql
+from graphgauge.queries.tables import RATIO
 from tests import plain
 from tests.comparing import assert_rows, run_sql
 
@@ -190,7 +192,8 @@ def _assert_estimates(rows: list[Row], value: str, expected: dict[tuple, float |
 
 
 def edge_list_to_all_estimates(rows: list[Row], path: str) -> None:
-    chosen = workflows.FINE_SETTINGS
+    vertices = _select(path, sql.WEB_EDGES, sql.END_DEGREES, "SELECT id FROM degrees")
+    chosen = WorkflowSettings.sized_for(len(vertices), RATIO)
     lines = sql.with_(
         sql.WEB_EDGES,
         sql.END_DEGREES,

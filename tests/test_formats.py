@@ -39,7 +39,8 @@ def _assert_parsed_like_python(spark, lines):
 def test_ids_are_accepted_exactly_within_64_bits(spark):
     steps = [sign * 10**power for power in range(20) for sign in (-1, 0, 1)]
     numbers = [limit + step for limit in (LARGEST_ID, SMALLEST_ID) for step in steps]
-    _assert_parsed_like_python(spark, [f"{n:{form}} 1" for n in numbers for form in ("", "+", "030")])
+    lines = [f"{n:{form}} 1" for n in numbers for form in ("", "+", "030")]
+    _assert_parsed_like_python(spark, lines)
     lists = parse_lists(_lines(spark, [f"1:{n}_u" for n in numbers]))
     assert_rows(lists.selectExpr("neighbors[0]"), [(n,) for n in numbers if _as_id(str(n))])
 
@@ -72,7 +73,8 @@ def test_a_hubs_line_is_parsed_whole(spark):
 
 
 def test_seeded_hashes_agree_with_python(spark):
-    one = spark.range(1, 2).select(seeded_digest("block", 7, "id"), seeded_number("assign", 42, "id"))
+    hashes = seeded_digest("block", 7, "id"), seeded_number("assign", 42, "id")
+    one = spark.range(1, 2).select(*hashes)
     assert_rows(one, [(digest_of("block", 7, 1), 362619864271467773)])
 
 

@@ -64,9 +64,9 @@ def test_build_adjacency_writes_one_file_per_chunk(spark, edge_folder, tmp_path)
 
 
 @pytest.mark.parametrize(("directed", "lists_per_chunk"), [(2, 10), (-1, 10), ("1", 10), (0, 0)])
-def test_build_adjacency_rejects_bad_arguments(spark, edge_folder, tmp_path, directed, lists_per_chunk):
+def test_bad_arguments_are_rejected(spark, edge_folder, tmp_path, directed, lists_per_chunk):
     with pytest.raises(ValueError):
-        prepare.build_adjacency(spark, edge_folder, str(tmp_path / "out"), directed, lists_per_chunk)
+        prepare.build_adjacency(spark, edge_folder, f"{tmp_path}/out", directed, lists_per_chunk)
     assert not (tmp_path / "out").exists()
 
 
@@ -128,7 +128,8 @@ def test_estimators_write_their_reports(spark, text_store, tmp_path, name, lines
 
 
 def test_a_drawn_neighbour_without_a_list_is_reported(spark, tmp_path, caplog):
-    store, output = write_files(tmp_path / "store", {"0": "1:9_u\n2:9_u,9_u,9_u\n"}), tmp_path / "out"
+    store = write_files(tmp_path / "store", {"0": "1:9_u\n2:9_u,9_u,9_u\n"})
+    output = tmp_path / "out"
     estimate = run_estimator(spark, "joint_degree", store, str(output), 1)
     assert written_lines(output / "distribution") == ["((0,1),0.25)", "((0,3),0.75)"]
     assert_rows(estimate.unlisted, [(9,)])
@@ -153,7 +154,7 @@ def test_the_index_skips_blocks_but_never_hides_a_vertex(spark, text_store):
     assert blocks_read([(2, 1), (3, 0)]) == blocks_read([(2, 1)]) == {0, 1, 2}
 
 
-def test_an_import_survives_a_stop_and_exports_the_same_lists(spark, text_store, tmp_path, monkeypatch):
+def test_an_import_survives_a_stop_and_loses_nothing(spark, text_store, tmp_path, monkeypatch):
     path = tmp_path / "store"
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(store_files, "write_vertex_index", _stop)
@@ -221,12 +222,12 @@ def test_drift_shows_a_broken_triangle(spark, text_store, tmp_path):
     assert moved["path_lengths", "fraction", "hops=3"] == (0, 0.25, 0.25)
 
 
-def test_the_workflow_redoes_only_what_is_unfinished_or_changed(spark, edge_folder, tmp_path, monkeypatch):
+def test_the_workflow_redoes_only_what_it_must(spark, edge_folder, tmp_path, monkeypatch):
     work, settings = tmp_path / "work", workflow.WorkflowSettings(n_blocks=2, ratio=1.0)
 
     def run(chosen):
         found = workflow.estimate_from_edge_list(spark, edge_folder, str(work), chosen, ["degree"])
-        attempts = [len(list((work / stage).iterdir())) for stage in ("adjacency", "store", "degree")]
+        attempts = [len(list(work.glob(f"{name}/v*"))) for name in ("adjacency", "store", "degree")]
         return sorted(found["degree"].distribution.collect()), attempts
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -243,7 +244,7 @@ def test_known_estimates_for_parts_ordered_in_bulk(spark, sample_path, tmp_path)
     together = bulk.toDF("key", "src").join(bulk.toDF("key", "dst"), "key").where("src < dst")
     write_edge_list(together.drop("key").distinct(), str(tmp_path / "edges"))
     settings = workflow.WorkflowSettings(lists_per_chunk=200, n_blocks=10, ratio=0.3)
-    found = workflow.estimate_from_edge_list(spark, str(tmp_path / "edges"), str(tmp_path / "w"), settings)
+    found = workflow.estimate_from_edge_list(spark, f"{tmp_path}/edges", f"{tmp_path}/w", settings)
 
     figures = {name: value for each in found.values() for name, value in each.summary.items()}
     expected = {

@@ -150,7 +150,8 @@ def test_an_empty_block_counts_in_the_path_average(spark, tmp_path):
 
 def test_a_regular_graph_has_no_exponent_or_assortativity(spark, tmp_path):
     doubled_triangle = "1:2_u,2_u,3_u,3_u\n2:1_u,1_u,3_u,3_u\n3:1_u,1_u,2_u,2_u\n"
-    found = estimators.estimate_all(open_store(spark, write_files(tmp_path, {"0": doubled_triangle})), 1)
+    store = open_store(spark, write_files(tmp_path, {"0": doubled_triangle}))
+    found = estimators.estimate_all(store, 1)
     assert _figures(found["degree"], "avg_degree", "density", "power_law_exponent") == [4, 2, None]
     assert _figures(found["clustering"], "avg_clustering", "global_clustering") == [1, 1]
     assert found["joint_degree"].summary["assortativity"] is None

@@ -33,10 +33,14 @@ def test_pair_distances(strained, max_hops, landmark_degree):
     graph = plain.simple_graph(edges)
     asked = [(src, dst) for src in (-1, 3, 40, 41, 999) for dst in range(-2, 150, 2)]
     found = pair_distances(
-        Graph.simple(edge_table(strained, edges)), edge_table(strained, asked), max_hops, landmark_degree
+        Graph.simple(edge_table(strained, edges)),
+        edge_table(strained, asked),
+        max_hops,
+        landmark_degree,
     )
     true = [plain.distances(graph, src).get(dst, math.inf) for src, dst in asked]
-    assert_rows(found, [(*p, h if h <= max_hops else None) for p, h in zip(asked, true, strict=True)])
+    within = [hops if hops <= max_hops else None for hops in true]
+    assert_rows(found, [(*pair, hops) for pair, hops in zip(asked, within, strict=True)])
 
 
 def test_every_member_of_a_wide_team_keeps_its_own_distances(spark):
@@ -67,7 +71,8 @@ def test_cooccurrence_is_exact_for_any_size_limit(strained, largest_expanded):
     draw = random.Random(3)
     groups = [draw.sample(range(70), size) for size in [1, 2, 2, 3, 3, 4] * 12 + [6, 8, 12, 15, 30]]
     rows = [(group_id, v) for group_id, members in enumerate(groups) for v in members]
-    memberships = literal_table(strained, [*rows, rows[5], (None, 1), (1, None)], "group_id int, id int")
+    rows += [rows[5], (None, 1), (1, None)]
+    memberships = literal_table(strained, rows, "group_id int, id int")
     graph = plain.simple_graph(e for members in groups for e in itertools.combinations(members, 2))
     assert_rows(
         cooccurrence_counters(memberships, largest_expanded),
@@ -79,7 +84,8 @@ def test_tail_fit_over_several_tiles(spark):
     counts = {d: 1 + 10**6 // d**2 for d in range(1, 2300)}
     histogram = literal_table(spark, counts.items(), "degree bigint, n_vertices bigint")
     fits = {row.cutoff: row for row in degree.power_law_tail_fit(histogram).collect()}
-    tails = dict(zip(reversed(counts), itertools.accumulate(reversed(counts.values())), strict=True))
+    from_the_top = itertools.accumulate(reversed(counts.values()))
+    tails = dict(zip(reversed(counts), from_the_top, strict=True))
     for cutoff in (1, 251, 252, 1275, 1276, 2250):
         logs = sum(n * math.log(d / cutoff) for d, n in counts.items() if d >= cutoff)
         exponent = 1 + tails[cutoff] / logs
@@ -109,7 +115,8 @@ def test_link_scores_ignore_direction_and_fall_back_to_the_base_rate(spark):
     rows = [(v, v + step, step < 3) for v in range(60) for step in (1, 2, 30, 50)]
     swapped = [(dst, src, None) for src, dst, _ in rows]
     asked = literal_table(spark, rows + swapped, "src bigint, dst bigint, linked boolean")
-    scores = {row[:2]: row.score for row in learning.predict_links(graph, asked, "linked").collect()}
+    scored = learning.predict_links(graph, asked, "linked").collect()
+    scores = {(row.src, row.dst): row.score for row in scored}
     assert all(scores[src, dst] == scores[dst, src] for src, dst, _ in rows)
     assert len(set(scores.values())) > 10
 

@@ -7,7 +7,6 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from graphgauge.session import DEFAULT_SETTINGS
 from graphgauge.sources.files import Folder
 from graphgauge.sources.literals import literal_table
 from graphgauge.sources.schemas import CHANGES, EVENTS
@@ -40,8 +39,7 @@ DELIVERIES = [
 @pytest.fixture(scope="module")
 def session(spark):
     narrow = spark.newSession()
-    for key, value in {**DEFAULT_SETTINGS, "spark.sql.shuffle.partitions": "2"}.items():
-        narrow.conf.set(key, value)
+    narrow.conf.set("spark.sql.shuffle.partitions", "2")
     return narrow
 
 
@@ -63,7 +61,8 @@ def run_with_a_crash(session, tmp_path, monkeypatch):
                 literal_table(session, rows, schema).write.parquet(str(inbox), mode="append")
 
         def start():
-            source = stream_rows(session, str(inbox), schema) if schema else stream_lines(session, str(inbox))
+            path = str(inbox)
+            source = stream_rows(session, path, schema) if schema else stream_lines(session, path)
             return job(source, str(tmp_path / "job")).result()
 
         deliver(deliveries[0])
@@ -95,14 +94,16 @@ def test_daily_stats(run_with_a_crash):
 
 def test_edge_ingest(run_with_a_crash, session, tmp_path):
     files = [{"b.txt": "1 2\noops\n3 3\n"}, {"a.txt": "# note\n2 1\n1 x\n", "c.txt": "3 3\n"}]
-    assert_rows(run_with_a_crash(edges.ingest_edges, files), [(1, 2, 2, "a.txt"), (3, 3, 2, "b.txt")])
+    table = run_with_a_crash(edges.ingest_edges, files)
+    assert_rows(table, [(1, 2, 2, "a.txt"), (3, 3, 2, "b.txt")])
     rejected = session.read.parquet(str(tmp_path / "job" / "quarantine"))
     assert_rows(rejected, [("a.txt", "1 x"), ("b.txt", "oops")])
 
 
 def test_edge_states(run_with_a_crash, session, tmp_path):
     newer, tied = (5, 1, 2, "remove", _day(5)), (6, 3, 4, "remove", _day(1))
-    late = [newer, (9, 2, 1, "add", _day(1)), (7, 4, 3, " ADD", _day(1)), (8, 1, 2, "touch", _day(9))]
+    invalid = (8, 1, 2, "touch", _day(9))
+    late = [newer, (9, 2, 1, "add", _day(1)), (7, 4, 3, " ADD", _day(1)), invalid]
     states = run_with_a_crash(edges.track_edge_states, [[newer, tied], late], CHANGES)
     assert_rows(states, [(1, 2, False, 5, 2), (3, 4, True, 7, 2)])
     rejected = session.read.parquet(str(tmp_path / "job" / "quarantine"))
@@ -117,7 +118,7 @@ def test_block_estimates(run_with_a_crash):
 
 def test_a_backfill_runs_in_several_batches(session, tmp_path):
     events = session.range(60).selectExpr("id AS src", "id + 1 AS dst")
-    job = measures.track_degrees(replay_rows(events, str(tmp_path / "in"), 3), str(tmp_path / "job"))
+    job = measures.track_degrees(replay_rows(events, f"{tmp_path}/in", 3), f"{tmp_path}/job")
     assert job.result().count() == 61
     assert job.table.n_batches() == 3
 
