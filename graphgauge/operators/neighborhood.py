@@ -89,7 +89,7 @@ class Neighborhood:
     @classmethod
     def whole(cls, lists: DataFrame) -> Neighborhood:
         """All stored lists as the core. Only ids without a list are left for the boundary."""
-        return cls.around(lists, lists.limit(0))
+        return cls.around(lists, lists.where("false"))
 
     @property
     def unlisted(self) -> DataFrame:

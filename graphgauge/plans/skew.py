@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 HOT_ROWS_SETTING = "spark.graphgauge.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 BROADCAST_ROWS_SETTING = "spark.graphgauge.broadcastRows"
@@ -35,7 +36,8 @@ def hot_rows(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width of a shuffle that is not coalesced: as configured, or else one task per core."""
+    return int(spark.conf.get(PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism)
 
 
 class HotKeys:
@@ -57,7 +59,7 @@ class HotKeys:
             .orderBy(F.desc("n"))
             .take(MAX_HOT_KEYS)
         )
-        most = _PIECES_PER_PARTITION * shuffle_partitions(spark)
+        most = _PIECES_PER_PARTITION * int(spark.conf.get(PARTITIONS_SETTING))
         piece_rows = threshold / _PIECES_PER_THRESHOLD
         return cls({key: min(most, math.ceil(n / piece_rows)) for key, n in heaviest})
 

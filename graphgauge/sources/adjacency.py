@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphgauge.functions import formats
 from graphgauge.operators.adjacency import LIST_COLUMNS, LIST_SCHEMA, list_lines
 from graphgauge.plans.scratch import save
 from graphgauge.plans.skew import HotKeys
-from graphgauge.sources.text import read_lines, write_lines
+from graphgauge.sources.text import number_lines, read_lines, scan_once, write_lines
 
 TEXT = "text"
 PARQUET = "parquet"
@@ -40,7 +40,23 @@ def sort_out_lines(lines: DataFrame) -> SortedLines:
     ``repeated``, and invalid lines are ``malformed``. Only ids and line numbers are shuffled to
     find the few vertices with several lines.
     """
-    valid, place = parse_lists(lines), "struct(file_name, line_no)"
+    return _sort_out(lines.withColumns(_headers()))
+
+
+def load_adjacency(spark: SparkSession, path: str) -> SortedLines:
+    """``sort_out_lines`` for a folder of text files, which is read and checked only once."""
+    return _sort_out(number_lines(scan_once(spark, path, line=F.col("line"), **_headers())))
+
+
+def _headers() -> dict[str, Column]:
+    """``id``, which is null for a malformed line, and ``degree``."""
+    fields = formats.list_fields()
+    return {"id": F.when(formats.is_list_line(), fields["id"]), "degree": fields["degree"]}
+
+
+def _sort_out(lines: DataFrame) -> SortedLines:
+    entries = {name: x for name, x in formats.list_fields().items() if name not in lines.columns}
+    valid, place = lines.where("id IS NOT NULL"), "struct(file_name, line_no)"
     repeats = save(
         valid.groupBy("id")
         .agg(F.expr("count(1) AS n_lines"), F.expr(f"min({place}) AS first_place"))
@@ -49,10 +65,11 @@ def sort_out_lines(lines: DataFrame) -> SortedLines:
     )
     hot = HotKeys.from_counts(repeats.rows.select("id", "n_lines"), repeats.measured["most"] or 0)
     marked = hot.join(valid, repeats.rows.drop("n_lines"), "id", "left")
-    malformed = lines.where(~formats.is_list_line()).withColumn("reason", F.lit("malformed"))
-    repeated = marked.where(f"first_place < {place}").selectExpr(*lines.columns, "'repeated'")
-    lists = marked.where(f"first_place IS NULL OR first_place = {place}").drop("first_place")
-    return SortedLines(lists.drop("line"), malformed.union(repeated))
+    lists = marked.where(f"first_place IS NULL OR first_place = {place}").withColumns(entries)
+    source = ["file_name", "line_no", "line"]
+    malformed = lines.where("id IS NULL").selectExpr(*source, "'malformed' AS reason")
+    repeated = marked.where(f"first_place < {place}").selectExpr(*source, "'repeated' AS reason")
+    return SortedLines(lists.drop("line", "first_place"), malformed.union(repeated))
 
 
 def write_adjacency(lists: DataFrame, path: str, file_format: str = TEXT) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphgauge.plans.scratch import materialize, save
-from graphgauge.plans.skew import broadcast_if_few
+from graphgauge.plans.skew import broadcast_if_few, shuffle_partitions
 from graphgauge.sources.files import Folder
 
 _NAME_PREFIX = "file_name="
@@ -111,8 +111,6 @@ def add_empty_files(folder: Folder, file_names: Sequence[str]) -> None:
 
 def unpack_lines(lines: DataFrame, path: str) -> None:
     """Turn a table of lines back into the folder of text files that it was loaded from."""
-    if "line_no" in lines.columns:
-        order = ["file_name", "line_no"]
-        write_lines(lines.repartitionByRange(*order).sortWithinPartitions(*order), path)
-    else:
-        write_lines(lines.hint("rebalance", "file_name"), path)
+    order = ["file_name", "line_no" if "line_no" in lines.columns else F.xxhash64("line")]
+    ranges = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), *order)
+    write_lines(ranges.sortWithinPartitions(*order), path)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from graphgauge.plans.skew import shuffle_partitions
+from graphgauge.plans.skew import PARTITIONS_SETTING, shuffle_partitions
 from graphgauge.sources.files import Folder
 from graphgauge.sources.text import named_lines, read_lines
 from graphgauge.streaming.tables import UpsertTable
@@ -39,10 +39,11 @@ class RunningJob:
             query.stop()
 
     def result(self) -> DataFrame:
-        """Wait for the queries to end, and read the table."""
+        """Wait for the queries to end, and read the table. If one fails, all are stopped."""
+        running = self.queries
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
         return self.table.read()
@@ -53,17 +54,18 @@ def start_batches(
 ) -> StreamingQuery:
     """Hand each micro-batch's new and changed rows to ``handle``."""
     writer = updates.writeStream.outputMode("update").foreachBatch(handle)
-    with _state_on_disk(updates.sparkSession):
+    with _state_settings(updates.sparkSession):
         return _start(writer, job / "progress" / "table", every)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session lacks, just while a stream copies them."""
     with _settings_lock:
-        lacking = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        wanted = {**STATE_SETTINGS, PARTITIONS_SETTING: str(shuffle_partitions(spark))}
+        lacking = [key for key in wanted if spark.conf.get(key, None) is None]
         for key in lacking:
-            spark.conf.set(key, STATE_SETTINGS[key])
+            spark.conf.set(key, wanted[key])
         try:
             yield
         finally:

@@ -65,7 +65,8 @@ class UpsertTable:
             return
         batch = F.lit(batch_id).cast("bigint")
         if batch_id > 0 and batch_id % SNAPSHOT_INTERVAL == 0:
-            rows = self._newest(rows.withColumn("_batch", batch).unionByName(self.history(batch_id)))
+            earlier = self.history(batch_id)
+            rows = self._newest(earlier.unionByName(rows.withColumn("_batch", batch)))
         target = self._batch_folder(batch_id).next_version()
         rows.withColumn("_batch", batch).write.parquet(target.path)
 
