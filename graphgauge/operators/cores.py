@@ -29,9 +29,10 @@ def core_numbers(graph: Graph) -> DataFrame:
 
 
 def _support(graph: Graph, bounds: DataFrame) -> DataFrame:
-    """``id, level, support, next_level``: how many neighbours have a bound of ``level`` or more.
+    """``id, level, support``: how many neighbours have a bound of ``level`` or more.
 
-    Neighbours are counted per distinct bound first, so a hub's window stays small.
+    There is one row per distinct bound among the neighbours, so a hub's window stays small.
+    ``next_level`` is the next lower one, and ``is_top`` marks the highest.
     """
     downward = Window.partitionBy("id").orderBy(F.desc("level"))
     return (
@@ -43,6 +44,7 @@ def _support(graph: Graph, bounds: DataFrame) -> DataFrame:
             "level",
             F.sum("count").over(downward).alias("support"),
             F.lead("level", default=0).over(downward).alias("next_level"),
+            (F.row_number().over(downward) == 1).alias("is_top"),
         )
     )
 
@@ -79,12 +81,14 @@ def _peel(graph: Graph, bounds: DataFrame) -> DataFrame:
         "highest": F.expr(f"max(if({just_lost}, level, null))"),
     }
     merged = [F.expr("sum(slack) AS slack"), F.expr("max(announced) AS announced")]
+    highest_seat = "if(is_top, bound, least(level, bound))"
     seats = save(
         _support(graph, bounds)
         .join(bounds, "id")
         .where("next_level < bound")
-        .selectExpr("id", "support", "explode(sequence(next_level + 1, least(level, bound))) AS k")
-        .selectExpr("id", "k AS level", "support - k AS slack", "false AS announced"),
+        .selectExpr("*", f"explode(sequence(next_level + 1, {highest_seat})) AS k")
+        .selectExpr("id", "k AS level", "if(k <= level, support, 0) - k AS slack")
+        .selectExpr("*", "false AS announced"),
         **progress,
     )
     while seats.measured["n_lost"]:

@@ -66,6 +66,16 @@ def test_core_numbers_follow_a_long_cascade(spark):
     assert_rows(found.drop("degree"), list(plain.core_numbers(graph).items()))
 
 
+def test_core_numbers_when_a_bound_exceeds_those_of_all_neighbours(spark):
+    # The clique ends the full passes at once, which leaves the small graphs' bounds far too high.
+    draw = random.Random(5)
+    edges = list(itertools.combinations(range(-250, 0), 2))
+    for first in range(0, 3000, 20):
+        edges += [draw.sample(range(first, first + 20), 2) for _ in range(draw.randint(10, 60))]
+    found = core_numbers(Graph.simple(edge_table(spark, edges)))
+    assert_rows(found.drop("degree"), list(plain.core_numbers(plain.simple_graph(edges)).items()))
+
+
 @pytest.mark.parametrize("largest_expanded", [1, 4, 100])
 def test_cooccurrence_is_exact_for_any_size_limit(strained, largest_expanded):
     draw = random.Random(3)
