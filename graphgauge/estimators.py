@@ -14,13 +14,9 @@ from pyspark.sql import functions as F
 from graphgauge.functions.hashing import DEFAULT_SEED
 from graphgauge.operators import clustering, degree, joint_degree, paths
 from graphgauge.operators.adjacency import list_vertices
-from graphgauge.operators.neighborhood import (
-    Neighborhood,
-    boundary_vertices,
-    locate_blocks,
-    narrow_to,
-)
+from graphgauge.operators.neighborhood import Neighborhood, boundary_vertices, locate_blocks
 from graphgauge.operators.sampling import sample_edges
+from graphgauge.plans.broadcast import narrow_to
 from graphgauge.plans.concurrency import side_by_side
 from graphgauge.plans.scratch import materialize, save
 from graphgauge.sources.reports import Estimate

@@ -19,8 +19,8 @@ from graphgauge.operators.adjacency import (
 from graphgauge.operators.graph import Graph, both_ways, edge_vertices, unordered
 from graphgauge.operators.sampling import group_by_block
 from graphgauge.operators.triangles import triangle_corners, triangles
+from graphgauge.plans.broadcast import broadcast_if_few
 from graphgauge.plans.scratch import materialize, save
-from graphgauge.plans.skew import broadcast_if_few
 
 _OPERATION = "lower(trim(op))"
 

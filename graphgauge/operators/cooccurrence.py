@@ -8,17 +8,15 @@ their members are linked. Results are exact whatever the size limit is.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphgauge.functions import measures
 from graphgauge.operators.clustering import graph_counters
 from graphgauge.operators.graph import Graph, both_ways, simple_edges
 from graphgauge.operators.triangles import triangles
 from graphgauge.plans.scratch import materialize, save
 from graphgauge.plans.skew import HotKeys
+from graphgauge.plans.tallies import add_up
 
 LARGEST_EXPANDED_GROUP = 64
 
@@ -40,16 +38,12 @@ def cooccurrence_counters(
     listed = Graph(_clique_edges(hot.join(members, large.rows, "group_id", "left_anti")))
     cohorts = _Cohorts(in_large)
     loose = Graph(cohorts.edges_outside(listed))
-    parts = [
+    return add_up(
+        ["id"],
         graph_counters(loose),
         cohorts.inner_counters(),
         *cohorts.closed_with_one_loose_side(loose),
         cohorts.closed_with_two_loose_sides(loose),
-    ]
-    return (
-        reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-        .groupBy("id")
-        .agg(*(measures.total(name).alias(name) for name in ("n_neighbors", "n_closed")))
     )
 
 
@@ -121,13 +115,9 @@ class _Cohorts:
             )
         )
         across_three = triangles(between, "n_links").selectExpr(
-            "stack(3, a, 0L, bc, b, 0L, ac, c, 0L, ab) AS (cohort, n_neighbors, n_closed)"
-        )
-        return self._per_member(
-            within_two.unionByName(across_three)
-            .groupBy("cohort")
-            .agg(F.expr("sum(n_neighbors) AS n_neighbors"), F.expr("sum(n_closed) AS n_closed"))
+            "stack(3, a, bc, b, ac, c, ab) AS (cohort, n_closed)"
         )
+        return self._per_member(add_up(["cohort"], within_two, across_three))
 
     def closed_with_one_loose_side(self, loose: Graph) -> tuple[DataFrame, DataFrame]:
         """A loose edge makes a triangle with each member of a cohort that touches both its ends.

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from graphgauge.operators.adjacency import adjacency_to_arcs, list_hubs, list_vertices
 from graphgauge.operators.graph import unordered
-from graphgauge.plans.scratch import ScratchTable, materialize, save
-from graphgauge.plans.skew import HotKeys, are_few
+from graphgauge.plans.broadcast import narrow_to
+from graphgauge.plans.scratch import materialize, save
+from graphgauge.plans.skew import HotKeys
 
 NO_BLOCK = -1
 
@@ -30,16 +31,6 @@ def boundary_vertices(core: DataFrame, *by: str) -> DataFrame:
     return counted.join(list_vertices(core), [*by, "id"], "left_anti")
 
 
-def narrow_to(rows: DataFrame, wanted: ScratchTable, column: str = "id") -> DataFrame:
-    """Ahead of a lookup of few ids, drop the other rows while they are being scanned.
-
-    An outer join cannot broadcast the side that it keeps, and would shuffle all of ``rows``.
-    """
-    if not are_few(rows.sparkSession, wanted.n_rows):
-        return rows
-    return rows.join(F.broadcast(wanted.rows.select(column).toDF("id")), "id", "left_semi")
-
-
 def locate_blocks(wanted: DataFrame, index: DataFrame, *by: str) -> DataFrame:
     """Count the distinct wanted ids that the index places in each block.
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from graphgauge.operators.clustering import global_clustering, graph_counters, l
 from graphgauge.operators.graph import Graph, both_ways, unordered
 from graphgauge.operators.triangles import triangles
 from graphgauge.plans.ranking import summary_prefix
+from graphgauge.plans.tallies import add_up
 
 
 def graph_profile(graph: Graph) -> DataFrame:
@@ -67,9 +66,7 @@ def graph_growth_by_month(events: DataFrame, time: str = "created_at") -> DataFr
     so_far = summary_prefix("month_start")
     mean_degree = F.expr("2 * n_edges / n_vertices")
     return (
-        reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), births)
-        .groupBy("month_start")
-        .agg(*(measures.total(name).alias(name) for name in counts))
+        add_up(["month_start"], *births)
         .select("month_start", *(F.sum(name).over(so_far).alias(name) for name in counts))
         .withColumns(
             {

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphgauge.operators.graph import Graph
+from graphgauge.operators.graph import Graph, unordered
 from graphgauge.plans.scratch import materialize
+from graphgauge.plans.tallies import add_up
 
 
 def triangles(graph: Graph, tag: str | None = None) -> DataFrame:
@@ -56,38 +57,17 @@ def triangle_corners(found: DataFrame, *keep: str) -> DataFrame:
 
 def triangle_counts(graph: Graph) -> DataFrame:
     """``id, degree, n_triangles`` for every vertex."""
-    corners = triangle_corners(triangles(graph), "0L AS degree", "1L AS n_triangles")
-    return (
-        graph.degrees.selectExpr("id", "degree", "0L AS n_triangles")
-        .unionByName(corners)
-        .groupBy("id")
-        .agg(F.expr("sum(degree) AS degree"), F.expr("sum(n_triangles) AS n_triangles"))
-    )
+    return add_up(["id"], graph.degrees, triangle_corners(triangles(graph), "1 AS n_triangles"))
 
 
 def edge_common_neighbors(graph: Graph) -> DataFrame:
     """For every edge, the neighbours that its ends share, as a count and as Jaccard ``overlap``."""
-    sides = (
-        triangles(graph)
-        .selectExpr("stack(3, a, b, a, c, b, c) AS (one, other)")
-        .selectExpr(
-            "least(one, other) AS low_id",
-            "greatest(one, other) AS high_id",
-            "0L AS n_others",
-            "1L AS n_common",
-        )
-    )
-    edges = graph.edges_with(graph.degrees).selectExpr(
-        "low_id", "high_id", "low_degree + high_degree - 2 AS n_others", "0L AS n_common"
-    )
-    return (
-        edges.unionByName(sides)
-        .groupBy("low_id", "high_id")
-        .agg(F.expr("sum(n_common) AS n_common"), F.expr("sum(n_others) AS n_others"))
-        .selectExpr(
-            "low_id",
-            "high_id",
-            "n_common",
-            "coalesce(try_divide(n_common, n_others - n_common), 0D) AS overlap",
-        )
+    sides = triangles(graph).selectExpr("stack(3, a, b, a, c, b, c) AS (src, dst)")
+    pair = ["low_id", "high_id"]
+    counts = add_up(
+        pair,
+        unordered(sides).selectExpr(*pair, "1 AS n_common"),
+        graph.edges_with(graph.degrees).selectExpr(*pair, "low_degree + high_degree - 2 AS n_ends"),
     )
+    overlap = "coalesce(try_divide(n_common, n_ends - n_common), 0D) AS overlap"
+    return counts.selectExpr(*pair, "n_common", overlap)

@@ -14,11 +14,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphgauge.plans.broadcast import are_few
+
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 HOT_ROWS_SETTING = "spark.graphgauge.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
-BROADCAST_ROWS_SETTING = "spark.graphgauge.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
 # Only the heaviest keys are salted. Any other holds under a thousandth of the rows and is joined
 # the ordinary way, so this bounds the plan's size and never affects a result.
@@ -122,13 +122,3 @@ class HotKeys:
             many.withColumn(name, F.pmod(F.hash(*many.columns), pieces)),
             few.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
         )
-
-
-def are_few(spark: SparkSession, n_rows: int) -> bool:
-    """Whether that many narrow rows may be broadcast."""
-    return n_rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-
-
-def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Ask for narrow rows to be broadcast if their known number is small."""
-    return F.broadcast(rows) if are_few(rows.sparkSession, n_rows) else rows

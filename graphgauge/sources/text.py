@@ -12,8 +12,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from graphgauge.plans.broadcast import broadcast_if_few
 from graphgauge.plans.scratch import materialize, save
-from graphgauge.plans.skew import broadcast_if_few, shuffle_partitions
+from graphgauge.plans.skew import shuffle_partitions
 from graphgauge.sources.files import Folder
 
 _NAME_PREFIX = "file_name="

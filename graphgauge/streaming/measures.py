@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from graphgauge.functions import measures
 from graphgauge.operators.graph import Graph, both_ways, edge_vertices, simple_edges, unordered
 from graphgauge.operators.triangles import triangle_corners, triangles
+from graphgauge.plans.broadcast import are_few
+from graphgauge.plans.concurrency import side_by_side
 from graphgauge.plans.ranking import summary_prefix
-from graphgauge.plans.scratch import materialize, scratch_scope
+from graphgauge.plans.scratch import materialize, save, scratch_scope
 from graphgauge.plans.skew import HotKeys
+from graphgauge.plans.tallies import add_up
 from graphgauge.sources.files import Folder
 from graphgauge.sources.store import parse_block_lines
 from graphgauge.streaming.edges import PAIR, PAIR_SCHEMA
@@ -53,10 +56,11 @@ def _new_triangles(edges: DataFrame) -> DataFrame:
 
     All sides of such a triangle touch an end of the new one, so the other edges are left out.
     """
-    touched = materialize(edge_vertices(edges.where("new"), *PAIR)).withColumn("hit", F.lit(True))
-    hubs = HotKeys.of(edges, *PAIR)
+    touched = save(edge_vertices(edges.where("new"), *PAIR).selectExpr("id", "true AS hit"))
+    hubs = HotKeys() if are_few(edges.sparkSession, touched.n_rows) else HotKeys.of(edges, *PAIR)
     for end in ("low", "high"):
-        edges = hubs.join(edges, touched.toDF(f"{end}_id", f"{end}_hit"), f"{end}_id", "left")
+        ends = touched.rows.toDF(f"{end}_id", f"{end}_hit")
+        edges = hubs.join(edges, ends, f"{end}_id", "left", n_few=touched.n_rows)
     nearby = Graph(edges.where("low_hit OR high_hit").select(*PAIR, "new"))
     corners = triangle_corners(triangles(nearby, "new").where("ab OR ac OR bc"))
     return corners.groupBy("id").agg(F.expr("count(1) AS n_triangles"))
@@ -69,56 +73,55 @@ def track_daily_stats(events: DataFrame, path: str, every: str | None = None) ->
     edge, also the day that the edge was counted on before.
     """
     job = Folder(events.sparkSession, path)
+    active = UpsertTable(job / "active", ["event_date", "id"], "event_date date, id bigint")
     births = UpsertTable(job / "births", PAIR, f"{PAIR_SCHEMA}, born date")
     columns = ", ".join(f"{name} bigint" for name in _DAILY_COUNTS)
     days = UpsertTable(job / "days", ["event_date"], f"event_date date, {columns}")
-
-    # An event states four facts about its day, and one deduplication lets each through once.
-    facts = (
-        unordered(events.where("created_at IS NOT NULL"))
-        .selectExpr(
-            "date(created_at) AS event_date",
-            """stack(4,
-                if(loaded_at > created_at + INTERVAL 24 HOURS, 'late', 'timely'), event_id, 0L,
-                'active', src, 0L,
-                'active', dst, 0L,
-                'linked', low_id, high_id
-            ) AS (fact, one, other)""",
-        )
-        .distinct()
+    dated = unordered(events.where("created_at IS NOT NULL")).selectExpr(
+        "event_id",
+        *PAIR,
+        "date(created_at) AS event_date",
+        "loaded_at > created_at + INTERVAL 24 HOURS AS late",
     )
 
-    def add_batch(unseen_facts: DataFrame, batch_id: int) -> None:
+    def add_batch(unseen_events: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            fresh = materialize(unseen_facts)
-            sighted = (
-                fresh.where("fact = 'linked' AND one <> other")
-                .groupBy(F.expr("one AS low_id"), F.expr("other AS high_id"))
-                .agg(F.expr("min(event_date) AS born"))
+            fresh = materialize(unseen_events)
+            steps = add_up(
+                ["event_date"],
+                fresh.selectExpr("event_date", "1 AS n_events", "int(late) AS n_late"),
+                *side_by_side(
+                    fresh.sparkSession,
+                    lambda: _note_active(fresh, active, batch_id),
+                    lambda: _note_births(fresh, births, batch_id),
+                ),
             )
-            known = births.look_up(sighted, batch_id).withColumnRenamed("born", "was_born")
-            moved = materialize(
-                sighted.join(known, list(PAIR), "left").where("was_born IS NULL OR born < was_born")
-            )
-            births.upsert(moved.drop("was_born"), batch_id)
-            days.add(_daily_steps(fresh, moved), batch_id)
+            days.add(materialize(steps), batch_id)
 
-    return RunningJob(days, [start_batches(facts, add_batch, job, every)])
+    unseen = dated.dropDuplicates(["event_id"])
+    return RunningJob(days, [start_batches(unseen, add_batch, job, every)])
 
 
-def _daily_steps(facts: DataFrame, moved_edges: DataFrame) -> DataFrame:
-    """By how much a batch changes the counts of each day."""
-    edge_steps = moved_edges.selectExpr("stack(2, born, 1, was_born, -1) AS (event_date, step)")
-    return (
-        facts.unionByName(edge_steps.where("event_date IS NOT NULL"), allowMissingColumns=True)
-        .groupBy("event_date")
-        .agg(
-            F.expr("count_if(fact IN ('timely', 'late')) AS n_events"),
-            F.expr("count_if(fact = 'late') AS n_late"),
-            F.expr("count_if(fact = 'active') AS n_active"),
-            measures.total("step").alias("n_new_edges"),
-        )
+def _note_active(events: DataFrame, active: UpsertTable, batch_id: int) -> DataFrame:
+    """Record who is active on a day for the first time, and return the steps in ``n_active``."""
+    ends = materialize(both_ways(events, "event_date").select(*active.keys).distinct())
+    known = active.look_up(ends, batch_id)
+    newcomers = materialize(ends.join(known, list(active.keys), "left_anti"))
+    active.upsert(newcomers, batch_id)
+    return newcomers.selectExpr("event_date", "1 AS n_active")
+
+
+def _note_births(events: DataFrame, births: UpsertTable, batch_id: int) -> DataFrame:
+    """Record the edges that are new or older than known; return the steps in ``n_new_edges``."""
+    proper = events.where("low_id <> high_id")
+    sighted = proper.groupBy(*PAIR).agg(F.expr("min(event_date) AS born"))
+    known = births.look_up(sighted, batch_id).withColumnRenamed("born", "was_born")
+    moved = materialize(
+        sighted.join(known, list(PAIR), "left").where("was_born IS NULL OR born < was_born")
     )
+    births.upsert(moved.drop("was_born"), batch_id)
+    steps = moved.selectExpr("stack(2, born, 1, was_born, -1) AS (event_date, n_new_edges)")
+    return steps.where("event_date IS NOT NULL")
 
 
 def track_block_estimates(lines: DataFrame, path: str, every: str | None = None) -> RunningJob:

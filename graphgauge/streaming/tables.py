@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphgauge.plans.tallies import add_up
 from graphgauge.sources.files import Folder
 
 _BATCH_PREFIX = "batch-"
@@ -72,9 +73,7 @@ class UpsertTable:
 
     def add(self, steps: DataFrame, batch_id: int) -> None:
         """Upsert the sums of the stored values and ``steps``, in a table of counters."""
-        sums = [F.sum(name).alias(name) for name in steps.columns if name not in self.keys]
-        stored = self.look_up(steps, batch_id)
-        self.upsert(stored.unionByName(steps).groupBy(*self.keys).agg(*sums), batch_id)
+        self.upsert(add_up(self.keys, self.look_up(steps, batch_id), steps), batch_id)
 
     def _newest(self, history: DataFrame) -> DataFrame:
         values = [name for name in history.columns if name not in (*self.keys, "_batch")]

@@ -6,8 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from graphgauge.plans.broadcast import BROADCAST_ROWS_SETTING
 from graphgauge.plans.scratch import CHECKPOINT_SETTING
-from graphgauge.plans.skew import BROADCAST_ROWS_SETTING, HOT_ROWS_SETTING
+from graphgauge.plans.skew import HOT_ROWS_SETTING
 from graphgauge.session import build_session
 from tests.awkward import awkward_tables, empty_tables, write_tables
 

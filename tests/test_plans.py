@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from graphgauge.operators.adjacency import directed_adjacency, list_vertices
 from graphgauge.operators.degree import degree_distribution
 from graphgauge.plans import scratch
+from graphgauge.plans.broadcast import BROADCAST_ROWS_SETTING, narrow_to
 from graphgauge.plans.concurrency import side_by_side
 from graphgauge.plans.ranking import global_rank, running_total
 from graphgauge.plans.skew import HotKeys
@@ -76,6 +77,15 @@ def test_no_row_of_a_hubs_list_exceeds_a_segment(strained):
     assert [n for row in hub for n in row.neighbors] == [max(n, 600) for n in range(900)]
 
 
+@pytest.mark.parametrize(("n_wanted", "most_kept"), [(50, 50), (500, 2500), (5000, 20_000)])
+def test_a_lookup_is_narrowed_without_a_large_broadcast(spark, n_wanted, most_kept):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS_SETTING, "50")
+    wanted = scratch.save(session.range(0, 3 * n_wanted, 3))
+    kept = {row.id for row in narrow_to(session.range(20_000), wanted).collect()}
+    assert kept >= set(range(0, 3 * n_wanted, 3)) and len(kept) <= most_kept
+
+
 def test_the_block_filter_reaches_the_scan(spark, sample_path):
     plan = _plan(samples.sample_vertices(spark, sample_path))
     assert re.search(r"PushedFilters: .*In\(file_name", plan)
