@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from graphgauge.estimators import ESTIMATORS
@@ -149,8 +150,11 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="graphgauge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action: Callable, *paths: str, seeded: bool = False) -> ArgumentParser:
-        sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+    def command(
+        name: str, action: Callable, *paths: str, seeded: bool = False, about: str | None = None
+    ) -> ArgumentParser:
+        text = about or action.__doc__
+        sub = commands.add_parser(name, help=text.splitlines()[0], description=text)
         sub.set_defaults(action=action)
         for path in paths:
             sub.add_argument(path)
@@ -170,8 +174,8 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--store-format", choices=FILE_FORMATS, default=PARQUET)
 
     for name in ESTIMATORS:
-        dashed = name.replace("_", "-")
-        sub = command(f"estimate-{dashed}", _estimate, "store", "output", seeded=True)
+        dashed, about = name.replace("_", "-"), ESTIMATORS[name].__doc__
+        sub = command(f"estimate-{dashed}", _estimate, "store", "output", seeded=True, about=about)
         sub.set_defaults(estimator=name)
         sub.add_argument("ratio", type=float, help="the share of the blocks to sample")
         if name == "degree":
@@ -221,7 +225,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope():
             args.action(build_session(), args)
-    except (ValueError, FileExistsError, FileNotFoundError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         print(f"graphgauge: {error}", file=sys.stderr)
         return 1
     return 0

@@ -26,7 +26,7 @@ from graphgauge.sources.store import BlockStore
 def estimate_degree(
     store: BlockStore, ratio: float, seed: int = DEFAULT_SEED, n_vertices: int | None = None
 ) -> Estimate:
-    """The sample's degree histogram, mean degree, density and power-law exponent.
+    """Estimate the degree histogram, mean degree, density and power-law exponent.
 
     Density needs the graph's vertex count. A text store is scanned for it unless it is given.
     """
@@ -44,7 +44,7 @@ def estimate_degree(
 def estimate_clustering(
     store: BlockStore, ratio: float, seed: int = DEFAULT_SEED, index: DataFrame | None = None
 ) -> Estimate:
-    """The histogram of the sample's exact coefficients, with average and global clustering."""
+    """Estimate the histogram of clustering coefficients, and average and global clustering."""
     neighborhood = sample_neighborhood(store, ratio, seed, index)
     histogram = save(
         clustering.clustering_distribution(clustering.vertex_triangles(neighborhood)),
@@ -62,7 +62,7 @@ def estimate_clustering(
 def estimate_joint_degree(
     store: BlockStore, ratio: float, seed: int = DEFAULT_SEED, index: DataFrame | None = None
 ) -> Estimate:
-    """The joint-degree distribution and assortativity, from one random edge per sampled vertex.
+    """Estimate the joint degrees and assortativity from one random edge per sampled vertex.
 
     The graph's vertex count would scale all weights alike, so it is not needed.
     """
@@ -93,7 +93,7 @@ def estimate_path_lengths(
     max_hops: int = paths.MAX_HOPS,
     prune: bool = True,
 ) -> Estimate:
-    """The share of vertex pairs at each distance. Shares beyond three hops are biased.
+    """Estimate the share of vertex pairs at each distance; beyond three hops it is biased.
 
     Pairs that are farther apart or unconnected stay in the denominator, so the sum can be below 1.
     """

@@ -31,15 +31,18 @@ def vertex_triangles(neighborhood: Neighborhood) -> DataFrame:
     Repeated entries and self-loops do not count. Lists are taken at their word, so an edge that
     only one end records closes one ordered pair instead of two.
     """
-    arcs = adjacency_to_arcs(neighborhood.lists).where("id <> neighbor")
+    arcs = adjacency_to_arcs(neighborhood.lists, "is_core").where("id <> neighbor")
     members = list_vertices(neighborhood.lists).selectExpr("id AS neighbor")
     inside = neighborhood.hubs.join(arcs, members, "neighbor", "left_semi")
     graph = Graph(
         unordered(inside, "id", "neighbor")
         .groupBy("low_id", "high_id")
-        .agg(F.expr(f"bit_or({_direction_bit('id', 'neighbor')}) AS sides"))
+        .agg(
+            F.expr(f"bit_or({_direction_bit('id', 'neighbor')}) AS sides"),
+            F.expr("bool_or(is_core) AS from_core"),
+        )
     )
-    closed = triangles(graph, "sides").selectExpr(
+    closed = triangles(graph, "sides", focus="from_core").selectExpr(
         f"""stack(3,
             a, if({_lists("a", "b", "ab")} AND {_lists("a", "c", "ac")}, bit_count(bc), 0),
             b, if({_lists("b", "a", "ab")} AND {_lists("b", "c", "bc")}, bit_count(ac), 0),

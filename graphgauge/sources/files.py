@@ -51,10 +51,14 @@ class Folder:
         system.mkdirs(location)
 
     def fingerprint(self) -> dict[str, Any]:
-        """Path, file count and size: enough to notice that an input was replaced or has grown."""
+        """Changes whenever a file below the folder is added, removed or edited."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        (digest,) = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+        # A scan leaves out empty files, which still count as blocks.
         system, location = self.resolve()
-        content = system.getContentSummary(location)
-        return {"path": self.path, "files": content.getFileCount(), "bytes": content.getLength()}
+        return {"path": self.path, "files": digest, "children": len(system.listStatus(location))}
 
     def write_text(self, name: str, text: str) -> None:
         system, location = (self / name).resolve()
@@ -106,13 +110,14 @@ def new_output(spark: SparkSession, path: str) -> Iterator[Folder]:
 def build_once(stage: Folder, settings: Mapping[str, Any], build: Callable[[str], Any]) -> Folder:
     """Return a complete version of ``stage`` that was built with these settings.
 
-    The newest complete version is reused if its settings match. Otherwise ``build`` is called with
-    the path of a new version, which it has to write and mark complete.
+    If there is none yet, ``build`` is called with the path of a new version, which it has to write
+    and mark complete.
     """
     record, wanted = "_SETTINGS.json", json.dumps(settings, sort_keys=True)
-    version = stage.latest_version()
-    if version and (version / record).exists() and version.read_text(record) == wanted:
-        return version
+    for version in map(stage.version, reversed(stage.versions())):
+        recorded = version.is_complete() and (version / record).exists()
+        if recorded and version.read_text(record) == wanted:
+            return version
     version = stage.next_version()
     build(version.path)
     version.write_text(record, wanted)

@@ -52,6 +52,11 @@ def test_queries_by_name(run, sample_path):
     assert "no query is called" in run(f"query nonsense {sample_path}", status=1)
 
 
+@pytest.mark.parametrize("command", ["run @none @work", "build-adjacency @none @lists 0 4"])
+def test_a_missing_input_is_reported(run, command):
+    assert "does not exist" in run(command, status=1)
+
+
 def test_the_directed_flag_is_0_or_1(run):
     with pytest.raises(SystemExit):
         run("build-adjacency @edges @lists 2 4")

@@ -191,7 +191,7 @@ def test_a_merge_is_atomic_and_idempotent(spark, text_store, tmp_path, monkeypat
     changes = _changes(spark, (4, 3, "remove"), (9, 4, "remove"), (8, 1, "add"), (1, 2, "drop"))
     with pytest.raises(ValueError, match="import it"):
         maintain.merge_edge_changes(changes, text_store)
-    maintain.copy_store(open_store(spark, text_store), path)
+    maintain.import_block_store(spark, text_store, path)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(store_files, "write_vertex_index", _stop)
         maintain.merge_edge_changes(changes, path)
@@ -207,6 +207,8 @@ def test_a_merge_is_atomic_and_idempotent(spark, text_store, tmp_path, monkeypat
 
     maintain.merge_edge_changes(changes, path)
     assert _stored(spark, path) == once
+    maintain.import_block_store(spark, text_store, path)
+    assert _stored(spark, path) == once
 
 
 def test_drift_shows_a_broken_triangle(spark, text_store, tmp_path):
@@ -237,6 +239,8 @@ def test_the_workflow_redoes_only_what_it_must(spark, edge_folder, tmp_path, mon
     assert run(replace(settings, ratio=0.5))[1] == [1, 2, 2]
     write_files(tmp_path / "edges", {"more.txt": "4 5\n"})
     assert run(settings) == ([(1, 1), (2, 3), (3, 1)], [2, 3, 3])
+    write_files(tmp_path / "edges", {"more.txt": "6 5\n"})
+    assert run(settings) == ([(1, 3), (2, 2), (3, 1)], [3, 4, 4])
 
 
 def test_known_estimates_for_parts_ordered_in_bulk(spark, sample_path, tmp_path):
