@@ -35,7 +35,7 @@ STREAMS = {
     "daily-stats": (measures.track_daily_stats, schemas.EVENTS),
     "block-estimates": (measures.track_block_estimates, None),
 }
-_ESTIMATOR_OPTIONS = ("index_path", "n_vertices", "max_hops", "prune")
+_ESTIMATOR_OPTIONS = ("index_path", "n_vertices", "max_hops", "prune", "source_share")
 
 
 def _build_adjacency(spark: SparkSession, args: Namespace) -> None:
@@ -185,6 +185,7 @@ def build_parser() -> ArgumentParser:
         if name == "path_lengths":
             sub.add_argument("--max-hops", type=int, default=MAX_HOPS)
             sub.add_argument("--no-prune", dest="prune", action="store_false")
+            sub.add_argument("--source-share", type=float, default=1.0)
 
     sub = command("run", _run, "input", "work")
     for name, default in asdict(workflow.WorkflowSettings()).items():

@@ -92,14 +92,18 @@ def estimate_path_lengths(
     index: DataFrame | None = None,
     max_hops: int = paths.MAX_HOPS,
     prune: bool = True,
+    source_share: float = 1.0,
 ) -> Estimate:
     """Estimate the share of vertex pairs at each distance; beyond three hops it is biased.
 
     Pairs that are farther apart or unconnected stay in the denominator, so the sum can be below 1.
+    The work grows with the square of the block size. Searching from only a ``source_share`` of the
+    sampled vertices cuts it in proportion, and estimates the same shares.
     """
     n_blocks = len(store.sample_blocks(ratio, seed))
     neighborhood = sample_neighborhood(store, ratio, seed, index)
-    fractions = paths.measure_blocks(neighborhood, max_hops, prune)
+    teams = paths.core_teams(neighborhood.core, source_share, seed)
+    fractions = paths.measure_blocks(neighborhood, teams, max_hops, prune)
     return Estimate(
         materialize(paths.path_length_distribution(fractions, n_blocks)),
         {"n_blocks": n_blocks, "n_unlisted": neighborhood.n_unlisted},

@@ -1,4 +1,4 @@
-"""How good the block estimates are, to help choose a sampling ratio.
+"""How far the block estimates are from the true values, to help choose a sampling ratio.
 
 Every study summarises the store per block once. Samples are then unions of those summaries, so more
 ratios and seeds add no further pass over the graph.
@@ -30,16 +30,6 @@ from graphgauge.sources.store import BlockStore
 
 UNSEEN = -1
 
-# What is summed above and below the line for each measure.
-_RATIO_MEASURES = {
-    "n_vertices": ("n", "share"),
-    "n_edges": ("degree / 2", "share"),
-    "n_triangles": ("n_closed / 6", "share"),
-    "avg_degree": ("degree", "n"),
-    "avg_clustering": ("coefficient", "n"),
-    "global_clustering": ("n_closed", "n_pairs"),
-}
-
 
 def _ratio_table(store: BlockStore, ratios: Sequence[float]) -> DataFrame:
     """``ratio, n_blocks``."""
@@ -68,33 +58,32 @@ def _compare_with_whole(parts: DataFrame, by: str, whole: DataFrame) -> DataFram
     A part's cumulative share is flat between its own degrees while the whole's keeps rising, so the
     widest gap lies at or just below one of the part's degrees. No others need to be looked at.
     """
-
-    def shares(histogram: DataFrame, prefix: str, *keys: str) -> DataFrame:
-        below = Window.partitionBy(*keys).orderBy("degree") if keys else summary_prefix("degree")
-        everything = below.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        up_to, n_all = F.sum("n_vertices").over(below), F.sum("n_vertices").over(everything)
-        merged = histogram.groupBy(*keys, "degree").agg(F.expr("sum(n_vertices) AS n_vertices"))
-        return merged.withColumns(
-            {
-                f"{prefix}_at": up_to / n_all,
-                f"{prefix}_below": (up_to - F.col("n_vertices")) / n_all,
-            }
-        )
-
+    gap = "greatest(abs(up_to - whole_up_to), abs(below - whole_below))"
+    whole_shares = _cumulative_shares(whole).selectExpr(
+        "degree", "up_to AS whole_up_to", "below AS whole_below"
+    )
     return (
-        shares(parts, "part", by)
-        .join(shares(whole, "whole").drop("n_vertices"), "degree")
+        _cumulative_shares(parts, by)
+        .join(whole_shares, "degree")
         .groupBy(by)
         .agg(
             degree.sample_size().alias("n_vertices"),
             degree.average_degree().alias("avg_degree"),
-            F.expr("max(greatest(abs(part_at - whole_at), abs(part_below - whole_below)))").alias(
-                "cdf_gap"
-            ),
+            F.expr(f"max({gap}) AS cdf_gap"),
         )
     )
 
 
+def _cumulative_shares(histograms: DataFrame, *by: str) -> DataFrame:
+    """Merge histograms, and add the shares of the vertices ``up_to`` and ``below`` each degree."""
+    so_far = summary_prefix("degree").partitionBy(*by)
+    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    up_to, n_all = F.sum("n_vertices").over(so_far), F.sum("n_vertices").over(everything)
+    merged = histograms.groupBy(*by, "degree").agg(F.expr("sum(n_vertices) AS n_vertices"))
+    below = up_to - F.col("n_vertices")
+    return merged.withColumns({"up_to": up_to / n_all, "below": below / n_all})
+
+
 def block_representativeness(store: BlockStore) -> DataFrame:
     """``block, n_vertices, avg_degree, cdf_gap``: how far each block is from the whole graph."""
     histograms = materialize(_block_histograms(store))
@@ -127,9 +116,8 @@ def clustering_error_trials(
     store: BlockStore, ratios: Sequence[float], seeds: Sequence[int]
 ) -> DataFrame:
     """The mean and the relative error of the average-clustering estimate over many seeds."""
-    lists = store.read_blocks()
     per_block = save(
-        local_clustering(vertex_triangles(Neighborhood.whole(lists)))
+        local_clustering(vertex_triangles(Neighborhood.whole(store.read_blocks())))
         .groupBy("block")
         .agg(F.expr("sum(coefficient) AS summed"), F.expr("count(1) AS n_vertices")),
         truth=F.expr("sum(summed) / sum(n_vertices)"),
@@ -231,90 +219,3 @@ def path_estimate_bias(core: DataFrame, lists: DataFrame, max_hops: int = MAX_HO
         .agg(F.expr("sum(n) div 2 AS n_pairs"))
         .where("n_pairs > 0")
     )
-
-
-def estimates_with_errors(store: BlockStore, ratio: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``measure, estimate, std_error`` for the graph's size, mean degree and clustering.
-
-    Unlike the other studies, this needs no true values. Each measure is a ratio of two sums over
-    the sampled blocks, and how much the blocks disagree gives its standard error (Cochran, 1977).
-    """
-    drawn, n_blocks = store.sample_blocks(ratio, seed), len(store.blocks)
-    around = Neighborhood.around(store.read_blocks(drawn), store.read_blocks())
-    vertices = local_clustering(vertex_triangles(around)).unionByName(
-        list_vertices(around.core).selectExpr("block", "degree", "1 AS n"), allowMissingColumns=True
-    )
-    # An empty block counts too: each block stands for an equal share of the graph.
-    rows = [(block, 1 / n_blocks) for block in drawn]
-    shares = literal_table(store.spark, rows, "block int, share double")
-    ratios = ", ".join(
-        f"('{name}', double(coalesce(sum({top}), 0)), double(coalesce(sum({bottom}), 0)))"
-        for name, (top, bottom) in _RATIO_MEASURES.items()
-    )
-    all_blocks, k = Window.partitionBy("measure"), len(drawn)
-    spread = f"(1 - {k} / {n_blocks}) * try_divide({k}, {k - 1}) * sum(pow(y - estimate * x, 2))"
-    return (
-        vertices.unionByName(shares, allowMissingColumns=True)
-        .groupBy("block")
-        .agg(F.expr(f"array({ratios}) AS sums"))
-        .selectExpr("inline(sums) AS (measure, y, x)")
-        .withColumn("estimate", F.try_divide(*(F.sum(name).over(all_blocks) for name in "yx")))
-        .groupBy("measure", "estimate")
-        .agg(F.expr(f"try_divide(sqrt({spread}), sum(x)) AS std_error"))
-    )
-
-
-def progressive_degree_estimate(
-    store: BlockStore, tolerance: float, min_blocks: int = 5, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Add random blocks until the mean degree's standard error is within ``tolerance`` of it.
-
-    Blocks are read in waves that double in size, so at most twice the needed blocks are touched.
-    The result has one row per number of blocks, from 2 to the one that stopped the search.
-    """
-    order = store.sample_blocks(1.0, seed)
-    draws = block_draws(store.block_table(), [seed])
-    sizes, n_read = None, 0
-    while True:
-        wave = order[n_read : max(2 * n_read, 2 * min_blocks, 2)]
-        n_read += len(wave)
-        measured = materialize(
-            list_vertices(store.read_blocks(wave))
-            .groupBy("block")
-            .agg(F.expr("count(1) AS n"), F.expr("sum(degree) AS s"))
-        )
-        sizes = measured if sizes is None else sizes.unionByName(measured)
-        drawn = draws.where(f"draw_no <= {n_read}").join(sizes, "block", "left")
-        steps = _ratio_estimates(drawn.fillna(0, ["n", "s"]), len(order))
-        good = f"n_blocks >= {int(min_blocks)} AND std_error <= {float(tolerance)!r}D * avg_degree"
-        enough = steps.where(good).agg(F.min("n_blocks")).first()[0]
-        if enough or n_read == len(order):
-            return steps.where(f"n_blocks <= {enough or n_read}")
-
-
-def _ratio_estimates(drawn: DataFrame, n_blocks: int) -> DataFrame:
-    """The ratio estimate of cluster sampling and its standard error, after each drawn block.
-
-    Residuals are taken about the first block's ratio, which keeps the sums of squares from
-    cancelling when the blocks are large and alike.
-    """
-    so_far = summary_prefix("draw_no")
-    pilot = F.first(F.try_divide("s", "n"), ignorenulls=True).over(so_far)
-    terms = {"n": "n", "s": "s", "r": "r", "rr": "r * r", "rn": "r * n", "nn": "double(n) * n"}
-    shift = "try_divide(r, n)"
-    squares = f"greatest(rr - 2 * {shift} * rn + {shift} * {shift} * nn, 0)"
-    return (
-        drawn.withColumn("r", F.coalesce(F.col("s") - pilot * F.col("n"), F.lit(0.0)))
-        .select(
-            F.col("draw_no").alias("k"),
-            *(F.expr(f"sum({term})").over(so_far).alias(name) for name, term in terms.items()),
-        )
-        .where("k >= 2")
-        .selectExpr(
-            "k AS n_blocks",
-            "n AS n_sampled",
-            "try_divide(s, n) AS avg_degree",
-            f"try_divide(sqrt((1 - k / {n_blocks}) * try_divide(k, k - 1) * {squares}), n)"
-            " AS std_error",
-        )
-    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphgauge.functions import measures
+from graphgauge.functions.hashing import DEFAULT_SEED, is_drawn
 from graphgauge.operators.adjacency import list_vertices
 from graphgauge.operators.graph import both_ways
 from graphgauge.operators.neighborhood import Neighborhood, block_subgraph
@@ -22,13 +22,19 @@ from graphgauge.operators.traversal import (
     name_sources,
 )
 from graphgauge.plans.scratch import materialize
+from graphgauge.plans.tallies import add_up
 
 MAX_HOPS = 5
 
 
-def core_teams(core: DataFrame) -> DataFrame:
-    """The core vertices as search teams, block by block."""
-    return form_teams(list_vertices(core).select("block", "id"), TEAM_SIZE, ["block", "id"])
+def core_teams(core: DataFrame, source_share: float = 1.0, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The core vertices, or a random share of them, as search teams, block by block."""
+    if source_share <= 0:
+        raise ValueError(f"a share of {source_share} leaves no source to search from")
+    sources = list_vertices(core).select("block", "id")
+    if source_share < 1:
+        sources = sources.where(is_drawn(source_share, "source", seed, "id"))
+    return form_teams(sources, TEAM_SIZE, ["block", "id"])
 
 
 def bounded_distances(
@@ -36,7 +42,7 @@ def bounded_distances(
 ) -> DataFrame:
     """Search all blocks together, and keep the levels' rows that end at a vertex of the block."""
     hubs = neighborhood.hubs
-    core = teams.select("block", "id")
+    core = list_vertices(neighborhood.core).select("block", "id")
     edges = materialize(block_subgraph(neighborhood, prune))
     into_core = hubs.join(
         both_ways(edges.where("touches_core"), "block"),
@@ -60,11 +66,15 @@ def path_length_counts(distances: DataFrame) -> DataFrame:
     return count_pairs(distances, "block")
 
 
-def block_path_fractions(counts: DataFrame, teams: DataFrame) -> DataFrame:
-    """Add ``fraction``, the share of all the block's ordered pairs, reached or not."""
-    sizes = teams.groupBy("block").agg(F.expr("count(1) AS n_vertices"))
-    fraction = F.col("n_pairs") / measures.ordered_pairs("n_vertices")
-    return counts.join(sizes, "block").select(*counts.columns, fraction.alias("fraction"))
+def block_path_fractions(counts: DataFrame, teams: DataFrame, core: DataFrame) -> DataFrame:
+    """Add ``fraction``: the share of the block's pairs that start at a source, reached or not."""
+    sizes = add_up(
+        ["block"],
+        teams.selectExpr("block", "1 AS n_sources"),
+        list_vertices(core).selectExpr("block", "1 AS n_vertices"),
+    )
+    fraction = "n_pairs / (double(n_sources) * (n_vertices - 1)) AS fraction"
+    return counts.join(sizes, "block").selectExpr(*counts.columns, fraction)
 
 
 def path_length_distribution(fractions: DataFrame, n_blocks: int) -> DataFrame:
@@ -73,9 +83,8 @@ def path_length_distribution(fractions: DataFrame, n_blocks: int) -> DataFrame:
 
 
 def measure_blocks(
-    neighborhood: Neighborhood, max_hops: int = MAX_HOPS, prune: bool = True
+    neighborhood: Neighborhood, teams: DataFrame, max_hops: int = MAX_HOPS, prune: bool = True
 ) -> DataFrame:
     """``block, hops, n_pairs, fraction`` for every block of the core."""
-    teams = core_teams(neighborhood.core)
     distances = bounded_distances(neighborhood, teams, max_hops, prune)
-    return block_path_fractions(path_length_counts(distances), teams)
+    return block_path_fractions(path_length_counts(distances), teams, neighborhood.core)

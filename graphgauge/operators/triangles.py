@@ -10,12 +10,12 @@ from graphgauge.plans.scratch import materialize
 from graphgauge.plans.tallies import add_up
 
 
-def triangles(graph: Graph, tag: str | None = None, focus: str | None = None) -> DataFrame:
+def triangles(graph: Graph, tag: str = "true", focus: str = "true") -> DataFrame:
     """Each triangle of a simple graph once, as ``a, b, c``.
 
-    If ``tag`` names a column of the edges, its values on the three sides come as ``ab, ac, bc``.
-    If ``focus`` names a boolean one, triangles with fewer than two such sides may be left out, and
-    the work shrinks with their share.
+    ``tag`` is an expression over the edges, whose values on the three sides come as ``ab, ac, bc``.
+    ``focus`` is a condition on them: triangles with fewer than two sides in focus may be left out,
+    and the work shrinks with their share.
 
     Every edge is pointed at its end of higher degree (Schank and Wagner, 2005). Among ``m`` edges,
     no vertex then has more than ``sqrt(2m)`` neighbours ahead of it, and a hub has next to none.
@@ -23,36 +23,53 @@ def triangles(graph: Graph, tag: str | None = None, focus: str | None = None) ->
     """
     ahead = materialize(_neighbors_ahead(graph, tag, focus))
     # Where ab is out of focus, ac has to be in it.
-    tried = "if(place < n_focused, {0}, slice({0}, 1, n_focused)) AS a_{0}".format
-    tags_at_a, tags_at_b, sides = [], [], []
-    if tag is not None:
-        tags_at_a, tags_at_b = ["tags[place] AS ab", tried("tags")], ["tags AS b_tags"]
-        sides = ["ab", *(f"{v}_tags[int(array_position({v}_ids, c)) - 1] AS {v}c" for v in "ab")]
     from_a = (
         ahead.where("size(ids) >= 2 AND n_focused > 0")
         .selectExpr("*", "posexplode(ids) AS (place, b)")
-        .selectExpr("id AS a", "b", tried("ids"), *tags_at_a)
+        .selectExpr(
+            "id AS a",
+            "b",
+            "tags[place] AS ab",
+            "if(place < n_focused, ids, slice(ids, 1, n_focused)) AS a_ids",
+            "if(place < n_focused, tags, slice(tags, 1, n_focused)) AS a_tags",
+        )
     )
+    from_b = ahead.selectExpr("id AS b", "ids AS b_ids", "tags AS b_tags")
     return (
-        graph.hubs.join(from_a, ahead.selectExpr("id AS b", "ids AS b_ids", *tags_at_b), "b")
+        graph.hubs.join(from_a, from_b, "b")
         .selectExpr("*", "explode(array_intersect(b_ids, a_ids)) AS c")
-        .selectExpr("a", "b", "c", *sides)
+        .selectExpr(
+            "a",
+            "b",
+            "c",
+            "ab",
+            "a_tags[int(array_position(a_ids, c)) - 1] AS ac",
+            "b_tags[int(array_position(b_ids, c)) - 1] AS bc",
+        )
     )
 
 
-def _neighbors_ahead(graph: Graph, tag: str | None, focus: str | None) -> DataFrame:
-    """``id, ids, n_focused`` and maybe ``tags``, with the edges in focus first."""
+def _neighbors_ahead(graph: Graph, tag: str, focus: str) -> DataFrame:
+    """``id, ids, tags, n_focused``; the first ``n_focused`` entries are the edges in focus."""
     upward = "low_degree <= high_degree"
-    fields = {"ids": f"if({upward}, high_id, low_id)"} | ({"tags": tag} if tag else {})
-    side = f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
-    sides = f"collect_list({side})"
-    if focus is not None:
-        sides = f"concat({sides} FILTER (WHERE {focus}), {sides} FILTER (WHERE NOT {focus}))"
     return (
         graph.edges_with(graph.degrees.where("degree >= 2"))
-        .groupBy(F.expr(f"if({upward}, low_id, high_id) AS id"))
-        .agg(F.expr(f"{sides} AS sides"), F.expr(f"int(count_if({focus or 'true'})) AS n_focused"))
-        .select("id", "n_focused", *(f"sides.{name}" for name in fields))
+        .selectExpr(
+            f"if({upward}, low_id, high_id) AS id",
+            f"struct(if({upward}, high_id, low_id) AS id, {tag} AS tag) AS side",
+            f"{focus} AS focused",
+        )
+        .groupBy("id")
+        .agg(
+            F.expr("collect_list(side) FILTER (WHERE focused) AS front"),
+            F.expr("collect_list(side) FILTER (WHERE NOT focused) AS back"),
+        )
+        .selectExpr(
+            "id",
+            "concat(front.id, back.id) AS ids",
+            "concat(front.tag, back.tag) AS tags",
+            "size(front) AS n_focused",
+        )
     )
 
 

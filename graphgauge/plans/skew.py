@@ -118,7 +118,8 @@ class HotKeys:
         pieces = F.lit(1)
         if self:
             pieces = F.when(self.holds(key), self._pieces_by_value[F.col(key)]).otherwise(1)
+        scalars = [column for column, kind in many.dtypes if not kind.startswith("array")]
         return (
-            many.withColumn(name, F.pmod(F.hash(*many.columns), pieces)),
+            many.withColumn(name, F.pmod(F.hash(*scalars), pieces)),
             few.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
         )

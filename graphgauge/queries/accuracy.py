@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphgauge.operators import accuracy
+from graphgauge.operators import accuracy, uncertainty
 from graphgauge.operators.paths import MAX_HOPS
 from graphgauge.queries import sql
 from graphgauge.queries.tables import RATIO, Tables
@@ -166,7 +166,7 @@ ESTIMATES_WITH_ERRORS_SQL = sql.with_(
 
 def estimates_with_errors(spark: SparkSession, tables_path: str) -> DataFrame:
     """Estimate the store's size, mean degree and clustering, each with its standard error."""
-    return accuracy.estimates_with_errors(Tables(spark, tables_path).store(), RATIO)
+    return uncertainty.estimates_with_errors(Tables(spark, tables_path).store(), RATIO)
 
 
 PROGRESSIVE_DEGREE_ESTIMATE_SQL = sql.with_(
@@ -199,4 +199,4 @@ PROGRESSIVE_DEGREE_ESTIMATE_SQL = sql.with_(
 
 def progressive_degree_estimate(spark: SparkSession, tables_path: str) -> DataFrame:
     """Add random blocks until the mean degree is known to one percent."""
-    return accuracy.progressive_degree_estimate(Tables(spark, tables_path).store(), TOLERANCE)
+    return uncertainty.progressive_degree_estimate(Tables(spark, tables_path).store(), TOLERANCE)

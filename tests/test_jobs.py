@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from graphgauge import estimators
@@ -251,6 +252,8 @@ def test_known_estimates_for_parts_ordered_in_bulk(spark, sample_path, tmp_path)
     found = workflow.estimate_from_edge_list(spark, f"{tmp_path}/edges", f"{tmp_path}/w", settings)
 
     figures = {name: value for each in found.values() for name, value in each.summary.items()}
+    x, y, probability = zip(*found["joint_degree"].distribution.collect(), strict=True)
+    covariance = np.cov(x + y, y + x, aweights=probability + probability)
     expected = {
         "n_blocks": 3,
         "n_sampled": 576,
@@ -261,6 +264,7 @@ def test_known_estimates_for_parts_ordered_in_bulk(spark, sample_path, tmp_path)
         "avg_clustering": 0.162419,
         "global_clustering": 0.140417,
         "assortativity": 0.288538,
+        "symmetric_assortativity": covariance[0, 1] / covariance[0, 0],
     }
     assert figures == pytest.approx(expected, abs=1e-6)
     shares = [row.fraction for row in sorted(found["path_lengths"].distribution.collect())]

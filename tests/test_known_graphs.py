@@ -148,6 +148,14 @@ def test_an_empty_block_counts_in_the_path_average(spark, tmp_path):
     assert_rows(shares, [(1, 1 / 10), (2, 29 / 90), (3, 1 / 15), (4, 8 / 45)])
 
 
+def test_some_sources_see_the_same_shares_on_a_ring(spark, tmp_path):
+    ring = " ".join(f"{vertex}-{(vertex + 1) % 21}" for vertex in range(21))
+    store = open_store(spark, write_text_store(tmp_path, ring, [list(range(21))]))
+    assert 0 < paths.core_teams(store.read_blocks(), 0.3).count() < 21
+    estimate = estimators.estimate_path_lengths(store, 1, max_hops=2, source_share=0.3)
+    assert_rows(estimate.distribution, [(1, 0.1), (2, 0.1)])
+
+
 def test_a_regular_graph_has_no_exponent_or_assortativity(spark, tmp_path):
     doubled_triangle = "1:2_u,2_u,3_u,3_u\n2:1_u,1_u,3_u,3_u\n3:1_u,1_u,2_u,2_u\n"
     store = open_store(spark, write_files(tmp_path, {"0": doubled_triangle}))
