@@ -101,6 +101,11 @@ def _export_store(spark: SparkSession, args: Namespace) -> None:
     maintain.copy_store(open_store(spark, args.store), args.output, TEXT)
 
 
+def _redeal_store(spark: SparkSession, args: Namespace) -> None:
+    """Copy a store into another number of blocks."""
+    maintain.redeal_store(open_store(spark, args.store), args.output, args.n_blocks, args.seed)
+
+
 def _repair_index(spark: SparkSession, args: Namespace) -> None:
     """Write a correct vertex index, and count what was wrong with the old one."""
     lists, index = open_store(spark, args.store).read_blocks(), read_vertex_index(spark, args.index)
@@ -197,6 +202,8 @@ def build_parser() -> ArgumentParser:
     command("import-adjacency", _import_adjacency, "input", "output")
     command("import-store", _import_store, "input", "store")
     command("export-store", _export_store, "store", "output")
+    sub = command("redeal-store", _redeal_store, "store", "output", seeded=True)
+    sub.add_argument("n_blocks", type=int)
     command("repair-index", _repair_index, "store", "index", "output")
     command("merge-changes", _merge_changes, "changes", "store", seeded=True)
 

@@ -1,4 +1,4 @@
-"""Looking after a block store: converting it, repairing its index and merging changes."""
+"""Looking after a block store: converting, redealing, repairing and merging."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from graphgauge.functions.hashing import DEFAULT_SEED
 from graphgauge.jobs.prepare import QUARANTINE
+from graphgauge.operators.adjacency import LIST_COLUMNS
 from graphgauge.operators.audit import index_status
 from graphgauge.operators.changes import apply_changes, invalid_changes
+from graphgauge.operators.sampling import deal_lists
 from graphgauge.plans.scratch import scratch_scope
 from graphgauge.sources.adjacency import PARQUET
 from graphgauge.sources.files import Folder, build_once, new_output
@@ -50,6 +52,20 @@ def copy_store(store: BlockStore, output_path: str, file_format: str = PARQUET)
         write_store(store.read_blocks(), store.blocks, output, file_format)
 
 
+def redeal_store(
+    store: BlockStore, output_path: str, n_blocks: int, seed: int = DEFAULT_SEED
+) -> ParquetStore:
+    """Write a store's lists as a new store with another number of blocks.
+
+    Blocks grow with every merge, while the path estimator needs them small. Each old block serves
+    as a chunk, so the original edge list is not needed.
+    """
+    lists = store.read_blocks().selectExpr(*LIST_COLUMNS, "block AS chunk")
+    with new_output(store.spark, output_path) as output, scratch_scope():
+        write_store(deal_lists(lists, n_blocks, seed), range(n_blocks), output)
+    return ParquetStore(output)
+
+
 def repair_vertex_index(lists: DataFrame, index: DataFrame, output_path: str) -> DataFrame:
     """Write a correct ``index`` for the stored lists, and a ``report`` on the old one."""
     spark = lists.sparkSession

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphgauge.functions import measures
-from graphgauge.operators.graph import Graph
-from graphgauge.plans.scratch import save
+from graphgauge.operators.graph import Graph, both_ways
+from graphgauge.plans.scratch import materialize, save
 
 # Full passes go on while they lower the sum of the bounds by more than this share.
 _WORTHWHILE_FALL = 0.03
+# The edges are cut down to the open part of the graph whenever that has shrunk by this factor.
+_WORTHWHILE_SHRINKING = 2
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -91,10 +93,14 @@ def _peel(graph: Graph, bounds: DataFrame) -> DataFrame:
         .selectExpr("*", "false AS announced"),
         **progress,
     )
+    arcs, n_covered = graph.arcs, graph.n_vertices
     while seats.measured["n_lost"]:
+        if seats.n_rows * _WORTHWHILE_SHRINKING <= n_covered:
+            seated = seats.rows.select("id").distinct()
+            arcs, n_covered = both_ways(materialize(graph.edges_with(seated))), seats.n_rows
         n_lost, lowest, highest = (seats.measured[name] for name in progress)
         leaving = seats.rows.where(just_lost).select("id", "level")
-        costs = graph.hubs.join(graph.arcs, leaving, "id", n_few=n_lost).selectExpr(
+        costs = graph.hubs.join(arcs, leaving, "id", n_few=n_lost).selectExpr(
             "neighbor AS id", "level", "-1L AS slack", "boolean(null) AS announced"
         )
         open_or_lost = seats.rows.where(f"level BETWEEN {lowest} AND {highest} OR slack < 0")

@@ -13,14 +13,19 @@ from graphgauge.queries.tables import Tables
 from graphgauge.sources import store as store_files
 from graphgauge.sources.adjacency import TEXT
 
-_CATALOG = """
+N_NEW_BLOCKS = 100
+
+
+def _catalog(vertices: str = "lists") -> str:
+    return f"""
 catalog AS (
     SELECT block, count(id) AS n_vertices, coalesce(sum(degree), 0)::BIGINT AS n_entries,
         max(degree) AS max_degree, min(id) AS min_id, max(id) AS max_id
-    FROM blocks LEFT JOIN lists USING (block) GROUP BY block
+    FROM blocks LEFT JOIN {vertices} USING (block) GROUP BY block
 )"""
 
-BLOCK_CATALOG_SQL = sql.with_(sql.STORED_LISTS, sql.BLOCKS, _CATALOG, "SELECT * FROM catalog")
+
+BLOCK_CATALOG_SQL = sql.with_(sql.STORED_LISTS, sql.BLOCKS, _catalog(), "SELECT * FROM catalog")
 
 
 def block_catalog(spark: SparkSession, tables_path: str) -> DataFrame:
@@ -31,7 +36,7 @@ def block_catalog(spark: SparkSession, tables_path: str) -> DataFrame:
 IMPORT_BLOCK_STORE_SQL = sql.with_(
     sql.STORED_LISTS,
     sql.BLOCKS,
-    _CATALOG,
+    _catalog(),
     f"""SELECT block, n_vertices, n_entries,
         (SELECT count(*) FROM block_lines WHERE {sql.BLOCK_NUMBER} = block) - n_vertices
             AS n_skipped,
@@ -49,6 +54,21 @@ def import_block_store(spark: SparkSession, tables_path: str) -> DataFrame:
     )
 
 
+REDEAL_BLOCK_STORE_SQL = sql.with_(
+    sql.STORED_LISTS,
+    "chunked AS (SELECT id, degree, block AS chunk FROM lists)",
+    sql.dealt(N_NEW_BLOCKS),
+    _catalog("dealt"),
+    "SELECT * FROM catalog",
+)
+
+
+def redeal_block_store(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Deal the store into 100 smaller blocks, for cheaper path estimates, and show the catalog."""
+    tables = Tables(spark, tables_path)
+    return maintain.redeal_store(tables.store(), tables.new_path("store"), N_NEW_BLOCKS).catalog()
+
+
 READ_BLOCKS_SQL = sql.with_(sql.STORED_LISTS, "SELECT block, id, degree FROM lists")
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from graphgauge.cli import main
+from graphgauge.sources.literals import literal_table
+from graphgauge.sources.schemas import CHANGES
 from tests.comparing import assert_rows
 from tests.plain import write_files, written_lines
 
@@ -35,6 +37,30 @@ def test_one_job_after_the_other(run, tmp_path):
     assert "samples none" in run("estimate-degree @store @other 0.5", status=1)
 
 
+def test_looking_after_a_store(run, spark, tmp_path):
+    write_files(tmp_path / "text", {"part-0": "1:2_u\n2:1_u\n"})
+    write_files(tmp_path / "stale", {"part-0": "1\n9\n"})
+    change = literal_table(spark, [(1, 2, 3, "add", "2025-01-01T00:00:00")], CHANGES)
+    change.write.parquet(str(tmp_path / "changes"))
+    run("import-store @text @store")
+    run("merge-changes @changes @store")
+    assert "orphan" in run("repair-index @store @stale @repaired")
+    run("redeal-store @store @finer 3")
+    run("export-store @finer @export")
+    blocks = sorted(map(written_lines, (tmp_path / "export" / "blocks").glob("file_name=*")))
+    assert blocks == [["1:2_u"], ["2:1_u,3_u"], ["3:2_u"]]
+
+
+def test_text_into_tables(run, spark, tmp_path):
+    write_files(tmp_path / "chunks", {"a": "7:8_o\n"})
+    run("import-edges @edges @typed --strict")
+    run("import-adjacency @chunks @lists")
+    edges = spark.read.parquet(str(tmp_path / "typed" / "edges"))
+    assert_rows(edges.drop("file_name"), [(2, 1, 2), (3, 4, 1), (4, 1, 3)])
+    lists = spark.read.parquet(str(tmp_path / "lists" / "lists"))
+    assert_rows(lists.select("id", "neighbors", "labels"), [(7, [8], ["o"])])
+
+
 def test_all_stages_in_one_command(run):
     printed = run("run @edges @work --directed 1 --n-blocks 2 --ratio 1 --only degree")
     assert "degree.avg_degree=1.5" in printed
