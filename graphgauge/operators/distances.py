@@ -9,7 +9,8 @@ from graphgauge.functions import measures
 from graphgauge.functions.bitsets import WORD_BITS, BitSets
 from graphgauge.functions.hashing import DEFAULT_SEED, seeded_digest
 from graphgauge.operators.components import connected_components
-from graphgauge.operators.graph import Graph, attach_to_ends
+from graphgauge.operators.graph import Graph, both_ways
+from graphgauge.operators.pair_counts import count_pairs_around_hub, without_vertex
 from graphgauge.operators.traversal import (
     TEAM_SIZE,
     balls_around,
@@ -18,6 +19,7 @@ from graphgauge.operators.traversal import (
     distances_from,
     form_teams,
 )
+from graphgauge.plans.concurrency import side_by_side
 from graphgauge.plans.ranking import summary_prefix
 from graphgauge.plans.scratch import materialize, with_totals
 from graphgauge.plans.skew import HotKeys
@@ -28,10 +30,21 @@ LANDMARK_DEGREE = 1000
 def all_pairs_path_lengths(graph: Graph, max_hops: int) -> DataFrame:
     """The number and share of ordered vertex pairs at each distance up to ``max_hops``.
 
-    The work grows with the pairs found, which suits sparse graphs such as road networks.
+    The work grows with the pairs that are joined without the largest hub, which suits sparse graphs
+    such as road networks.
     """
     teams = form_teams(graph.degrees.select("id"), WORD_BITS)
-    counts = count_pairs(breadth_first(graph.arcs, teams, graph.hubs, max_hops))
+    if graph.hubs or graph.max_degree >= LANDMARK_DEGREE:
+        hub = _largest_hub(graph)
+        other_arcs = both_ways(without_vertex(graph.edges, hub.first().id))
+        avoiding, to_hub = side_by_side(
+            teams.sparkSession,
+            lambda: breadth_first(other_arcs, teams, graph.hubs, max_hops),
+            lambda: distances_from(graph.arcs, hub, graph.hubs, max_hops),
+        )
+        counts = count_pairs_around_hub(avoiding, teams, to_hub, max_hops)
+    else:
+        counts = count_pairs(breadth_first(graph.arcs, teams, graph.hubs, max_hops))
     return _with_fraction(counts, graph.n_vertices, graph.n_vertices)
 
 
@@ -61,10 +74,13 @@ def _with_fraction(counts: DataFrame, n_sources: int, n_vertices: int) -> DataFr
     return counts.withColumn("fraction", F.try_divide("n_pairs", n_all))
 
 
+def _largest_hub(graph: Graph) -> DataFrame:
+    return graph.degrees.orderBy(F.desc("degree"), "id").limit(1)
+
+
 def hub_distances(graph: Graph) -> DataFrame:
     """``id, hops, via``: the distance to the largest hub and the smallest neighbour on the way."""
-    hub = graph.degrees.orderBy(F.desc("degree"), "id").limit(1)
-    reached = distances_from(graph.arcs, hub, graph.hubs)
+    reached = distances_from(graph.arcs, _largest_hub(graph), graph.hubs)
     steps = (
         graph.edges_with(reached)
         .where("low_hops <> high_hops")
@@ -170,7 +186,7 @@ def _meet_halfway(
     sizes = balls.groupBy("centre").count().toDF("id", "size")
     # Only the smaller ball is copied for each pair; the larger one is probed.
     walks = materialize(
-        attach_to_ends(asked.edges, sizes, asked.hubs).selectExpr(
+        asked.edges_with(sizes).selectExpr(
             *pair,
             "if(low_size <= high_size, low_id, high_id) AS near",
             "if(low_size <= high_size, high_id, low_id) AS far",

@@ -14,13 +14,16 @@ from graphgauge.functions.hashing import DEFAULT_SEED, is_drawn
 from graphgauge.operators.adjacency import list_vertices
 from graphgauge.operators.graph import both_ways
 from graphgauge.operators.neighborhood import Neighborhood, block_subgraph
+from graphgauge.operators.pair_counts import count_pairs_around_hub, without_vertex
 from graphgauge.operators.traversal import (
     TEAM_SIZE,
     breadth_first,
     count_pairs,
+    distances_from,
     form_teams,
     name_sources,
 )
+from graphgauge.plans.concurrency import side_by_side
 from graphgauge.plans.scratch import materialize
 from graphgauge.plans.tallies import add_up
 
@@ -41,9 +44,14 @@ def bounded_distances(
     neighborhood: Neighborhood, teams: DataFrame, max_hops: int = MAX_HOPS, prune: bool = True
 ) -> DataFrame:
     """Search all blocks together, and keep the levels' rows that end at a vertex of the block."""
-    hubs = neighborhood.hubs
-    core = list_vertices(neighborhood.core).select("block", "id")
     edges = materialize(block_subgraph(neighborhood, prune))
+    return _search(edges, neighborhood, teams, max_hops)
+
+
+def _search(
+    edges: DataFrame, neighborhood: Neighborhood, teams: DataFrame, max_hops: int
+) -> DataFrame:
+    hubs, core = neighborhood.hubs, list_vertices(neighborhood.core).select("block", "id")
     into_core = hubs.join(
         both_ways(edges.where("touches_core"), "block"),
         core.toDF("block", "neighbor"),
@@ -61,9 +69,22 @@ def block_distances(distances: DataFrame, teams: DataFrame) -> DataFrame:
     return pairs.selectExpr("source AS low_id", "id AS high_id", "block", "hops")
 
 
-def path_length_counts(distances: DataFrame) -> DataFrame:
+def path_length_counts(
+    neighborhood: Neighborhood, teams: DataFrame, max_hops: int = MAX_HOPS, prune: bool = True
+) -> DataFrame:
     """``block, hops, n_pairs``: the ordered pairs of a block's vertices at each distance."""
-    return count_pairs(distances, "block")
+    hubs = neighborhood.hubs
+    if not hubs:
+        return count_pairs(bounded_distances(neighborhood, teams, max_hops, prune), "block")
+    edges = materialize(block_subgraph(neighborhood, prune))
+    hub = teams.select("block").distinct().withColumn("id", F.lit(hubs.heaviest).cast("bigint"))
+    avoiding, to_hub = side_by_side(
+        teams.sparkSession,
+        lambda: _search(without_vertex(edges, hubs.heaviest), neighborhood, teams, max_hops),
+        lambda: distances_from(both_ways(edges, "block"), hub, hubs, max_hops, ["block"]),
+    )
+    to_hub = to_hub.join(list_vertices(neighborhood.core), ["block", "id"], "left_semi")
+    return count_pairs_around_hub(avoiding, teams, to_hub, max_hops, ["block"])
 
 
 def block_path_fractions(counts: DataFrame, teams: DataFrame, core: DataFrame) -> DataFrame:
@@ -86,5 +107,5 @@ def measure_blocks(
     neighborhood: Neighborhood, teams: DataFrame, max_hops: int = MAX_HOPS, prune: bool = True
 ) -> DataFrame:
     """``block, hops, n_pairs, fraction`` for every block of the core."""
-    distances = bounded_distances(neighborhood, teams, max_hops, prune)
-    return block_path_fractions(path_length_counts(distances), teams, neighborhood.core)
+    counts = path_length_counts(neighborhood, teams, max_hops, prune)
+    return block_path_fractions(counts, teams, neighborhood.core)

@@ -79,10 +79,17 @@ def breadth_first(
     return start.union(read_together(levels)) if levels else start
 
 
-def distances_from(arcs: DataFrame, roots: DataFrame, hubs: HotKeys) -> DataFrame:
+def distances_from(
+    arcs: DataFrame,
+    roots: DataFrame,
+    hubs: HotKeys,
+    max_hops: int | None = None,
+    within: Sequence[str] = (),
+) -> DataFrame:
     """``id, hops``: the distance to the nearest root, for every vertex that can reach one."""
-    sources = roots.selectExpr("0L AS team", "id", f"{BitSets().single('0')} AS members")
-    return breadth_first(arcs, materialize(sources), hubs).select("id", "hops")
+    sources = roots.selectExpr(*within, "0L AS team", "id", f"{BitSets().single('0')} AS members")
+    levels = breadth_first(arcs, materialize(sources), hubs, max_hops, within)
+    return levels.select(*within, "id", "hops")
 
 
 def balls_around(arcs: DataFrame, centres: DataFrame, hubs: HotKeys, radius: int) -> DataFrame:

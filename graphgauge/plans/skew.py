@@ -76,6 +76,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
+    @property
+    def heaviest(self) -> Any:
+        return max(self.pieces, key=self.pieces.get)
+
     @cached_property
     def _values(self) -> list[Column]:
         return [F.lit(value) for value in self.pieces]

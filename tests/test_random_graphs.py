@@ -5,15 +5,18 @@ from __future__ import annotations
 import itertools
 import math
 import random
+from collections import Counter
 
 import pytest
 
-from graphgauge.operators import degree, learning
+from graphgauge.operators import degree, learning, paths
+from graphgauge.operators.adjacency import undirected_adjacency
 from graphgauge.operators.components import connected_components
 from graphgauge.operators.cooccurrence import cooccurrence_counters
 from graphgauge.operators.cores import core_numbers
 from graphgauge.operators.distances import pair_distances
 from graphgauge.operators.graph import Graph
+from graphgauge.operators.neighborhood import Neighborhood
 from graphgauge.operators.traversal import breadth_first, form_teams, name_sources
 from graphgauge.sources.literals import literal_table
 from tests import plain
@@ -52,6 +55,18 @@ def test_every_member_of_a_wide_team_keeps_its_own_distances(spark):
     assert_rows(found, [row for row in true if row[1] <= 3])
 
 
+def test_paths_around_a_hub_from_some_of_the_sources(strained):
+    edges = _sparse_graph_with_hubs(6)
+    lists = undirected_adjacency(edge_table(strained, edges), segment_size=4)
+    whole = Neighborhood.whole(lists.selectExpr("*", "0 AS block"))
+    teams = paths.core_teams(whole.core, source_share=0.4)
+    assert whole.hubs
+    graph = plain.simple_graph(edges)
+    true = Counter(h for row in teams.collect() for h in plain.distances(graph, row.id).values())
+    counts = paths.path_length_counts(whole, teams, max_hops=4)
+    assert_rows(counts, [(0, hops, true[hops]) for hops in range(1, 5)])
+
+
 def test_components_of_long_paths(spark):
     edges = spark.range(3000).where("id <> 999").selectExpr("id AS src", "id + 1 AS dst")
     expected = [(v, 0, 1000) if v < 1000 else (v, 1000, 2001) for v in range(3001)]
