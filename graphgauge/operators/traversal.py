@@ -46,7 +46,7 @@ def breadth_first(
     within: Sequence[str] = (),
     last_arcs: DataFrame | None = None,
 ) -> DataFrame:
-    """All levels of the search from a written table of ``team, id, members``, which is level 0.
+    """All levels of the search from ``sources(team, id, members)``, which are level 0.
 
     ``arcs`` must hold both directions of every edge. A vertex that is met again was then met on one
     of the last two levels, so older levels are written once and never read back.
@@ -56,27 +56,24 @@ def breadth_first(
     """
     keys, sets = [*within, "team", "id"], BitSets.like(sources, "members")
     # Hops are counted in the rows, so that every hop runs the same generated code.
-    merged = [F.expr(f"{sets.union_agg('members', barred='seen')} AS members"), F.max("hops")]
-    start = sources.selectExpr(*keys, "members", "0 AS hops")
-    frontier, recent, levels, n_words = start, start, [], None
+    merged = [
+        F.expr(f"{sets.union_agg('members', barred='seen')} AS members"),
+        F.expr("max(hops) AS hops"),
+    ]
+    levels = [save(sources.selectExpr(*keys, "members", "0 AS hops"))]
     for hops in count(1) if max_hops is None else range(1, max_hops + 1):
+        frontier = levels[-1]
+        if frontier.n_rows == 0:
+            break
         usable = last_arcs if last_arcs is not None and hops == max_hops else arcs
-        level = save(
-            hubs.join(usable, frontier, "id", also=within, n_few=n_words)
-            .selectExpr(*within, "team", "neighbor AS id", "members", "hops + 1 AS hops")
-            .selectExpr("*", "false AS seen")
-            .union(recent.selectExpr("*", "true AS seen"))
-            .groupBy(*keys)
-            .agg(*merged)
-            .toDF(*start.columns)
-            .where(f"{sets.size('members')} > 0")
+        n_values = frontier.n_rows * (len(keys) + sets.n_words)
+        arriving = hubs.join(usable, frontier.rows, "id", also=within, n_few=n_values).selectExpr(
+            *within, "team", "neighbor AS id", "members", "hops + 1 AS hops", "false AS seen"
         )
-        if level.n_rows == 0:
-            break
-        levels.append(level)
-        frontier, recent = level.rows, level.rows.union(frontier)
-        n_words = level.n_rows * (len(keys) + sets.n_words)
-    return start.union(read_together(levels)) if levels else start
+        seen = read_together(levels[-2:]).selectExpr("*", "true AS seen")
+        level = arriving.union(seen).groupBy(*keys).agg(*merged)
+        levels.append(save(level.where(f"{sets.size('members')} > 0")))
+    return read_together(levels)
 
 
 def distances_from(
@@ -88,12 +85,12 @@ def distances_from(
 ) -> DataFrame:
     """``id, hops``: the distance to the nearest root, for every vertex that can reach one."""
     sources = roots.selectExpr(*within, "0L AS team", "id", f"{BitSets().single('0')} AS members")
-    levels = breadth_first(arcs, materialize(sources), hubs, max_hops, within)
+    levels = breadth_first(arcs, sources, hubs, max_hops, within)
     return levels.select(*within, "id", "hops")
 
 
 def balls_around(arcs: DataFrame, centres: DataFrame, hubs: HotKeys, radius: int) -> DataFrame:
-    """``centre, id, hops`` for all that lies within ``radius`` of each of a written table's ids."""
+    """``centre, id, hops`` for all that lies within ``radius`` of each distinct ``id``."""
     sources = centres.selectExpr("id AS team", "id", f"{BitSets().single('0')} AS members")
     return breadth_first(arcs, sources, hubs, radius).selectExpr("team AS centre", "id", "hops")
 

@@ -19,6 +19,8 @@ STARTUP_SETTINGS = {
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark 4.1 can plan on a union keeping its inputs' partitioning, and then run it without.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
