@@ -148,7 +148,7 @@ def chunk_vertices(vertices: DataFrame, lists_per_chunk: int) -> DataFrame:
 def chunk_adjacency(edges: DataFrame, directed: bool, lists_per_chunk: int) -> DataFrame:
     """The lists of a written edge table with their ``chunk``, a run of vertices in id order.
 
-    Only the ids are ranked. The lists stay in the partitions in which they were gathered.
+    Only the ids are ranked, and then joined to the lists.
     """
     lists, chunks = side_by_side(
         edges.sparkSession,

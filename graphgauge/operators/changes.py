@@ -69,12 +69,10 @@ def apply_changes(
     Stored vertices keep their block, new ones go to a random one of ``blocks``, and a vertex left
     without entries goes. Lists that are untouched and in order pass straight through.
     """
-    table = save(edge_states(changes).select("low_id", "high_id", "present"))
-    states, n_ends = table.rows, 2 * table.n_rows
-    touched = edge_vertices(states, "low_id", "high_id").withColumn("touched", F.lit(True))
-    stored = lists.select(*LIST_COLUMNS, "block").join(
-        broadcast_if_few(touched, n_ends), "id", "left"
-    )
+    states = materialize(edge_states(changes).select("low_id", "high_id", "present"))
+    ends = save(edge_vertices(states, "low_id", "high_id").selectExpr("id", "true AS touched"))
+    touched = broadcast_if_few(ends.rows, ends.n_rows)
+    stored = lists.select(*LIST_COLUMNS, "block").join(touched, "id", "left")
     intact = "touched IS NULL AND neighbors = sort_array(neighbors)"
     stale = materialize(stored.where(f"NOT ({intact})"))
 

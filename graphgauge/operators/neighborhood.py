@@ -48,9 +48,15 @@ def locate_blocks(wanted: DataFrame, index: DataFrame, *by: str) -> DataFrame:
 
 
 def fetch_adjacency(wanted: DataFrame, lists: DataFrame) -> DataFrame:
-    """The lists of distinct wanted ids. An id without a list keeps one row, of null ``degree``."""
+    """The lists of distinct wanted ids. An id without a list keeps one row, of null ``degree``.
+
+    The later segments of long lists go through an inner join, because Spark cannot split a hub on
+    the optional side of an outer one.
+    """
     table = save(wanted)
-    return table.rows.join(narrow_to(lists, table), "id", "left").fillna(0, ["start"])
+    near = narrow_to(lists, table)
+    first = table.rows.join(near.where("start = 0"), "id", "left").fillna(0, ["start"])
+    return first.unionByName(near.where("start > 0").join(table.rows, "id"))
 
 
 def closed_neighborhood(core: DataFrame, lists: DataFrame) -> DataFrame:
@@ -133,7 +139,7 @@ def boundary_edges(neighborhood: Neighborhood) -> DataFrame:
     hubs = neighborhood.hubs
     boundaries = materialize(_anchored_boundaries(neighborhood))
     reach = boundaries.groupBy("id").agg(F.expr("count(1) AS reach"))
-    arcs = adjacency_to_arcs(neighborhood.lists.join(reach, "id"), "reach")
+    arcs = adjacency_to_arcs(hubs.join(neighborhood.lists, reach, "id"), "reach")
     id_is_rarer = "reach < far_reach OR (reach = far_reach AND id <= neighbor)"
     edges = (
         hubs.join(arcs, reach.toDF("neighbor", "far_reach"), "neighbor")

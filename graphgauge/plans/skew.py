@@ -1,7 +1,8 @@
 """Joins that stay balanced when a few keys hold much of a table.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle. Graph
-jobs join on vertex ids right before or after grouping by them, so hubs are salted explicitly.
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle, as they
+do where whole lists are joined by id. Most graph jobs join on vertex ids right before or after
+grouping by them, so there hubs are salted explicitly.
 """
 
 from __future__ import annotations

@@ -189,7 +189,7 @@ def write_blocks(
         _write_per_block(list_lines(lists, "block"), folder)
         text.add_empty_files(folder, [formats.NUMBERED_FILE % block for block in blocks])
         return
-    ordered = lists.select(*LIST_COLUMNS, "block").sortWithinPartitions("block", "id")
+    ordered = lists.select(*LIST_COLUMNS, "block").sortWithinPartitions("block", "start", "id")
     ordered.write.partitionBy("block").parquet(folder.path)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 
 from graphgauge.operators.adjacency import directed_adjacency, list_vertices
 from graphgauge.operators.degree import degree_distribution
+from graphgauge.operators.neighborhood import fetch_adjacency
+from graphgauge.operators.sampling import deal_lists
 from graphgauge.plans import scratch
 from graphgauge.plans.broadcast import BROADCAST_ROWS_SETTING, narrow_to
 from graphgauge.plans.concurrency import side_by_side
 from graphgauge.plans.ranking import global_rank, running_total
-from graphgauge.plans.skew import HotKeys
+from graphgauge.plans.skew import HOT_ROWS_SETTING, HotKeys
 from graphgauge.queries import samples
 from graphgauge.queries.tables import Tables
 from graphgauge.sources.store import open_store
@@ -77,6 +80,35 @@ def test_no_row_of_a_hubs_list_exceeds_a_segment(strained):
     assert [n for row in hub for n in row.neighbors] == [max(n, 600) for n in range(900)]
 
 
+@pytest.fixture(scope="module")
+def star(spark):
+    """One hub with most of the entries, in a session that counts a few kilobytes as skew."""
+    session = spark.newSession()
+    for key, value in {
+        HOT_ROWS_SETTING: "5000",
+        BROADCAST_ROWS_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }.items():
+        session.conf.set(key, value)
+    return session.range(40_000).selectExpr("0L AS src", "xxhash64(id) AS dst")
+
+
+@pytest.mark.parametrize("step", ["fetch", "deal"])
+def test_a_hubs_segments_do_not_meet_in_one_task(star, step):
+    lists = scratch.materialize(directed_adjacency(star).where("id % 100 = 0").repartition(8))
+    if step == "fetch":
+        result = fetch_adjacency(list_vertices(lists).select("id"), lists)
+    else:
+        result = deal_lists(lists.withColumn("chunk", F.lit(0)), 8)
+    placed = result.withColumn("task", F.spark_partition_id()).collect()
+    tasks = Counter(row.task for row in placed if row.id == 0)
+    assert tasks.total() == 40 and max(tasks.values()) <= 20
+
+
 @pytest.mark.parametrize(("n_wanted", "most_kept"), [(50, 50), (500, 2500), (5000, 20_000)])
 def test_a_lookup_is_narrowed_without_a_large_broadcast(spark, n_wanted, most_kept):
     session = spark.newSession()
