@@ -69,15 +69,21 @@ def blocks_in_sample(n_blocks: int, ratio: float) -> int:
     return max(0, int(n_blocks * min(ratio, 1.0)))
 
 
-def sample_blocks(blocks: Sequence[int], ratio: float, seed: int = DEFAULT_SEED) -> list[int]:
+def draw_blocks(blocks: Sequence[int], ratio: float, seed: int = DEFAULT_SEED) -> list[int]:
     """Draw blocks uniformly without replacement; a ratio above 1 takes them all.
 
     For one seed, a smaller ratio draws a subset of what a larger one draws.
     """
-    wanted = blocks_in_sample(len(blocks), ratio)
-    if wanted == 0:
+    order = sorted(blocks, key=lambda block: digest_of("block", seed, block))
+    return order[: blocks_in_sample(len(blocks), ratio)]
+
+
+def sample_blocks(blocks: Sequence[int], ratio: float, seed: int = DEFAULT_SEED) -> list[int]:
+    """``draw_blocks`` for an estimate, which needs at least one block."""
+    drawn = draw_blocks(blocks, ratio, seed)
+    if not drawn:
         raise ValueError(f"a ratio of {ratio} samples none of the {len(blocks)} blocks")
-    return sorted(blocks, key=lambda block: digest_of("block", seed, block))[:wanted]
+    return drawn
 
 
 def block_draws(blocks: DataFrame, seeds: Sequence[int]) -> DataFrame:

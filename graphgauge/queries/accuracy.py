@@ -130,8 +130,8 @@ PATH_ESTIMATE_BIAS_SQL = sql.with_(
 
 def path_estimate_bias(spark: SparkSession, tables_path: str) -> DataFrame:
     """Set the distances that the path estimator sees against the true ones; -1 is a missed pair."""
-    store = Tables(spark, tables_path).store()
-    return accuracy.path_estimate_bias(store.sample_vertices(PATH_RATIO), store.read_blocks())
+    tables = Tables(spark, tables_path)
+    return accuracy.path_estimate_bias(tables.core(PATH_RATIO), tables.stored_lists())
 
 
 ESTIMATES_WITH_ERRORS_SQL = sql.with_(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphgauge.estimators import sample_neighborhood
 from graphgauge.jobs.estimate import run_estimator
 from graphgauge.operators import approximate, changes, clustering, triangles
 from graphgauge.operators.neighborhood import Neighborhood
@@ -17,7 +16,7 @@ _SAMPLED_GLOBAL = "coalesce(sum(n_closed) / nullif(sum(n_neighbors * (n_neighbor
 
 
 def _sampled_counters(tables: Tables) -> DataFrame:
-    return clustering.vertex_triangles(sample_neighborhood(tables.store(), RATIO))
+    return clustering.vertex_triangles(tables.neighborhood())
 
 
 def _over_sampled_counters(select: str) -> str:

@@ -24,7 +24,7 @@ _SAMPLED_DENSITY = "avg(degree) / nullif((SELECT count(*) FROM lists) - 1, 0)"
 
 
 def _sampled_histogram(tables: Tables) -> DataFrame:
-    return degree.degree_distribution(list_vertices(tables.store().sample_vertices(RATIO)))
+    return degree.degree_distribution(list_vertices(tables.core()))
 
 
 def _follow_degrees(tables: Tables) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphgauge.estimators import sample_neighborhood
 from graphgauge.operators import joint_degree, neighborhood, sampling
 from graphgauge.operators.adjacency import list_vertices
 from graphgauge.operators.graph import both_ways, unordered
@@ -26,7 +25,7 @@ SAMPLE_BLOCKS_SQL = sql.with_(
 def sample_blocks(spark: SparkSession, tables_path: str) -> DataFrame:
     """The fifth of the blocks that the estimators draw, and how many vertices each brings."""
     store = Tables(spark, tables_path).store()
-    drawn = store.sample_blocks(RATIO)
+    drawn = sampling.draw_blocks(store.blocks, RATIO)
     blocks = store.block_table().where(F.col("block").isin(drawn))
     return sampling.block_catalog(blocks, store.read_blocks(drawn)).select("block", "n_vertices")
 
@@ -54,7 +53,7 @@ SAMPLE_EDGES_SQL = sql.with_(
 def sample_edges(spark: SparkSession, tables_path: str) -> DataFrame:
     """One random edge per sampled vertex, with its end degrees, probability and weight."""
     store = Tables(spark, tables_path).store()
-    drawn = store.sample_blocks(RATIO)
+    drawn = sampling.draw_blocks(store.blocks, RATIO)
     vertices = save(
         list_vertices(store.read_blocks()).select("id", "block", "degree"),
         coverage=F.avg(F.col("block").isin(drawn).cast("int")),
@@ -131,8 +130,8 @@ CLOSED_NEIGHBORHOOD_SQL = sql.with_(
 
 def closed_neighborhood(spark: SparkSession, tables_path: str) -> DataFrame:
     """The lists of the sampled vertices and of all their neighbours, tagged by role."""
-    store = Tables(spark, tables_path).store()
-    lists = neighborhood.closed_neighborhood(store.sample_vertices(RATIO), store.read_blocks())
+    tables = Tables(spark, tables_path)
+    lists = neighborhood.closed_neighborhood(tables.core(), tables.stored_lists())
     return lists.select("id", "is_core", "block", "degree", "line")
 
 
@@ -154,7 +153,7 @@ PRUNE_BOUNDARY_EDGES_SQL = sql.with_(
 
 def prune_boundary_edges(spark: SparkSession, tables_path: str) -> DataFrame:
     """The boundary edges of the sampled blocks that the path search keeps."""
-    around = sample_neighborhood(Tables(spark, tables_path).store(), RATIO)
+    around = Tables(spark, tables_path).neighborhood()
     return neighborhood.prune_boundary_edges(neighborhood.boundary_edges(around))
 
 
@@ -165,9 +164,7 @@ BLOCK_SUBGRAPH_SQL = sql.with_(
 
 def block_subgraph(spark: SparkSession, tables_path: str) -> DataFrame:
     """The graph in which each sampled block is searched, with every edge in both directions."""
-    edges = neighborhood.block_subgraph(
-        sample_neighborhood(Tables(spark, tables_path).store(), RATIO)
-    )
+    edges = neighborhood.block_subgraph(Tables(spark, tables_path).neighborhood())
     return both_ways(edges, "block", "touches_core").selectExpr(
         "block", "id AS src", "neighbor AS dst", "touches_core"
     )

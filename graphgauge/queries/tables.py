@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from graphgauge.jobs.maintain import copy_store
 from graphgauge.operators.adjacency import adjacency_to_arcs
 from graphgauge.operators.graph import Graph, event_edges
+from graphgauge.operators.neighborhood import Neighborhood
+from graphgauge.operators.sampling import draw_blocks
 from graphgauge.plans.scratch import scratch_folder
 from graphgauge.sources.edge_list import parse_edges
 from graphgauge.sources.schemas import CHANGES, EVENTS, LINES, NUMBERED_LINES
@@ -70,6 +72,14 @@ class Tables:
     def stored_lists(self) -> DataFrame:
         return parse_block_lines(self.read("block_lines"))
 
+    def core(self, ratio: float = RATIO) -> DataFrame:
+        """The lists of the sampled blocks; none if the store has too few blocks for the ratio."""
+        store = self.store()
+        return store.read_blocks(draw_blocks(store.blocks, ratio))
+
+    def neighborhood(self) -> Neighborhood:
+        return Neighborhood.around(self.core(), self.stored_lists())
+
     def stored_graph(self) -> Graph:
         """The store as a simple graph: two ids are linked if either lists the other."""
         return Graph.simple(adjacency_to_arcs(self.stored_lists()), "id", "neighbor")

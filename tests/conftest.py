@@ -12,6 +12,8 @@ from graphgauge.plans.skew import HOT_ROWS_SETTING
 from graphgauge.session import build_session
 from tests.awkward import awkward_tables, empty_tables, write_tables
 
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -20,6 +22,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "2g",
+            # Thousands of tiny tasks gain nothing from the optimising compiler or large pages.
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
