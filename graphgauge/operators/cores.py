@@ -75,6 +75,7 @@ def _peel(graph: Graph, bounds: DataFrame) -> DataFrame:
     A vertex holds a seat on each level up to its bound, and ``slack`` is by how much its seated
     neighbours exceed the level. A seat without enough is lost, which costs each neighbour one. All
     levels are peeled at once, and a level on which nothing was lost is final and leaves the table.
+    ``announced`` tells whether the neighbours have paid for a loss, and is null on a cost's row.
     """
     just_lost = "slack < 0 AND NOT announced"
     progress = {

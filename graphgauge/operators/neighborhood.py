@@ -55,7 +55,9 @@ def fetch_adjacency(wanted: DataFrame, lists: DataFrame) -> DataFrame:
     """
     table = save(wanted)
     near = narrow_to(lists, table)
-    first = table.rows.join(near.where("start = 0"), "id", "left").fillna(0, ["start"])
+    # Broadcast lists would end up in the few partitions that the bare ids take.
+    heads = near.where("start = 0").hint("merge")
+    first = table.rows.join(heads, "id", "left").fillna(0, ["start"])
     return first.unionByName(near.where("start > 0").join(table.rows, "id"))
 
 

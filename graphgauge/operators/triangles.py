@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphgauge.operators.graph import Graph, unordered
+from graphgauge.plans.broadcast import are_few
 from graphgauge.plans.scratch import materialize
 from graphgauge.plans.tallies import add_up
 
@@ -35,17 +36,18 @@ def triangles(graph: Graph, tag: str = "true", focus: str = "true") -> DataFrame
         )
     )
     from_b = ahead.selectExpr("id AS b", "ids AS b_ids", "tags AS b_tags")
-    return (
-        graph.hubs.join(from_a, from_b, "b")
-        .selectExpr("*", "explode(array_intersect(b_ids, a_ids)) AS c")
-        .selectExpr(
-            "a",
-            "b",
-            "c",
-            "ab",
-            "a_tags[int(array_position(a_ids, c)) - 1] AS ac",
-            "b_tags[int(array_position(b_ids, c)) - 1] AS bc",
-        )
+    # Spark does not see that from_a repeats each list per entry, and might broadcast that side.
+    if are_few(ahead.sparkSession, graph.n_pairs):
+        both = from_a.join(F.broadcast(from_b), "b")
+    else:
+        both = graph.hubs.join(from_a, from_b.hint("merge"), "b")
+    return both.selectExpr("*", "explode(array_intersect(b_ids, a_ids)) AS c").selectExpr(
+        "a",
+        "b",
+        "c",
+        "ab",
+        "a_tags[int(array_position(a_ids, c)) - 1] AS ac",
+        "b_tags[int(array_position(b_ids, c)) - 1] AS bc",
     )
 
 

@@ -46,13 +46,13 @@ def _scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def list_files(folder: Folder) -> dict[str, str]:
     """The path of each file by its name, empty files included and hidden ones left out."""
-    return {
-        unquote(name.removeprefix(_NAME_PREFIX)) if name.startswith(_NAME_PREFIX) else name: (
-            folder / name
-        ).path
-        for name in folder.names()
-        if not name.startswith(("_", "."))
-    }
+    paths = {}
+    for child in folder.names():
+        if child.startswith(_NAME_PREFIX):
+            paths[unquote(child.removeprefix(_NAME_PREFIX))] = (folder / child).path
+        elif not child.startswith(("_", ".")):
+            paths[child] = (folder / child).path
+    return paths
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

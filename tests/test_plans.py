@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from graphgauge.operators.adjacency import directed_adjacency, list_vertices
 from graphgauge.operators.degree import degree_distribution
+from graphgauge.operators.graph import Graph
 from graphgauge.operators.neighborhood import fetch_adjacency
 from graphgauge.operators.sampling import deal_lists
+from graphgauge.operators.triangles import triangles
 from graphgauge.plans import scratch
 from graphgauge.plans.broadcast import BROADCAST_ROWS_SETTING, narrow_to
 from graphgauge.plans.concurrency import side_by_side
@@ -118,6 +120,15 @@ def test_a_lookup_is_narrowed_without_a_large_broadcast(spark, n_wanted, most_ke
     assert kept >= set(range(0, 3 * n_wanted, 3)) and len(kept) <= most_kept
 
 
+def test_lists_that_are_repeated_per_entry_are_never_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS_SETTING, "0")
+    clique = session.range(100).selectExpr("id div 10 AS src", "id % 10 AS dst")
+    found = triangles(Graph.simple(clique))
+    assert "Broadcast" not in _plan(found)
+    assert found.count() == 120
+
+
 def test_the_block_filter_reaches_the_scan(spark, sample_path):
     plan = _plan(samples.sample_vertices(spark, sample_path))
     assert re.search(r"PushedFilters: .*In\(file_name", plan)
