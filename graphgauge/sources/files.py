@@ -35,6 +35,11 @@ class Folder:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        system, location = self.resolve()
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         system, location = self.resolve()
         return system.exists(location)
@@ -60,22 +65,28 @@ class Folder:
         system, location = self.resolve()
         return {"path": self.path, "files": digest, "children": len(system.listStatus(location))}
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         system, location = (self / name).resolve()
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         system, location = (self / name).resolve()
         stream = system.open(location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
     def is_complete(self) -> bool:
         return (self / COMPLETE_MARK).exists()
 
