@@ -61,22 +61,37 @@ class ScratchTable:
         system.delete(location, True)
 
 
-_scoped_tables: ContextVar[list[ScratchTable] | None] = ContextVar("scoped_tables", default=None)
+class Scope:
+    """The tables that were saved inside one ``scratch_scope``."""
+
+    def __init__(self, outer: Scope | None):
+        self.tables: list[ScratchTable] = []
+        self._outer = outer
+
+    def keep(self, table: ScratchTable) -> ScratchTable:
+        """Let a table outlive this scope. It passes to the enclosing one, if there is one."""
+        self.tables = [other for other in self.tables if other is not table]
+        if self._outer is not None:
+            self._outer.tables.append(table)
+        return table
+
+
+_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Scope]:
     """Drop the tables that are saved inside the block when it ends.
 
-    This is for work whose results are written elsewhere, such as one micro-batch of a stream.
+    This is for work whose results are written elsewhere, such as a job or one batch of a stream.
     """
-    tables: list[ScratchTable] = []
-    token = _scoped_tables.set(tables)
+    scope = Scope(_scope.get())
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _scoped_tables.reset(token)
-        for table in tables:
+        _scope.reset(token)
+        for table in scope.tables:
             table.drop()
 
 
@@ -95,8 +110,8 @@ def save(rows: DataFrame, repetitive: Sequence[str] = (), **aggregates: Column)
     n_rows = measured.pop("_rows")
     written = spark.read.schema(rows.schema).parquet(folder.path)
     table = ScratchTable(written, n_rows, measured, folder)
-    if (scope := _scoped_tables.get()) is not None:
-        scope.append(table)
+    if (scope := _scope.get()) is not None:
+        scope.tables.append(table)
     return table
 
 
