@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphgauge.llm.extraction import extract_main_text
+from graphgauge.llm.jaccard import JaccardJoin
+from graphgauge.llm.language import predict_language, train_language_model
 from graphgauge.llm.mixing import cycling_weights, plan_mix
 from graphgauge.llm.quality import apply_cascade, standard_rules, with_signals
+from graphgauge.llm.repeated_spans import remove_repeats
+from graphgauge.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from graphgauge.llm.shingles import Similarity
 from graphgauge.llm.token_counts import LengthHistogram
 from graphgauge.llm.token_files import read_token_files, write_token_files
 from graphgauge.llm.tokenizing import TextEncoder, vocabulary_path
 from graphgauge.plans.scratch import scratch_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
@@ -24,6 +31,12 @@ def _byte_encoder(spark: SparkSession) -> TextEncoder:
     return TextEncoder.load(spark, vocabulary_path(BYTE_VOCABULARY))
 
 
+def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing 90% of their three-word shingles."""
+    similarity = Similarity(shingle_words=3, percent=90)
+    return JaccardJoin(read_documents(spark, sf_dir), similarity).components()
+
+
 def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as token files, and read back each document's place and checksum."""
     path = scratch_folder(spark, "tokens").path
@@ -38,12 +51,38 @@ def token_length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     return LengthHistogram.of(read_documents(spark, sf_dir), _byte_encoder(spark)).by_length()
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extract_main_text(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+    return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words taken from each document when the sources weigh 5, 2 and 1 in turn."""
     mix = plan_mix(read_documents(spark, sf_dir), cycling_weights(SOURCE_WEIGHTS))
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier 100 bytes, and a checksum of the rest."""
+    return remove_repeats(read_documents(spark, sf_dir), min_length=100).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the held-out fifth."""
+    docs = read_documents(spark, sf_dir).withColumn(
+        "held_out", F.expr("crc32(string(doc_id)) % 5 <=> 0")
+    )
+    model = train_language_model(docs.where("NOT held_out AND doc_id IS NOT NULL"))
+    return predict_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
 QUALITY_SIGNALS_SQL = r"""
 WITH split AS (
     SELECT row_number() OVER () AS place, doc_id, coalesce(text, '') AS body,
@@ -84,3 +123,12 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
         (rules["too_short"] | rules["repeated_phrases"]).alias("base_failed"),
         "kept",
     )
+
+
+def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    model = PieceModel.load(spark, vocabulary_path(PIECE_VOCABULARY))
+    encoded = encode_pieces(read_documents(spark, sf_dir), model)
+    return decode_pieces(encoded, model, "decoded").selectExpr(
+        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded = nvl(text, '') AS round_trip"
+    )

@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from itertools import islice, pairwise
 from pathlib import Path
 from weakref import WeakSet
 
@@ -14,8 +16,10 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from graphgauge.llm.arrays import offsets_of, portions, run_starts
+from graphgauge.llm.arrays import offsets_of, portions, run_starts, values_of
 from graphgauge.plans.scratch import scratch_folder
 
 # The working arrays of this much text stay in the processor's cache.
@@ -23,6 +27,8 @@ PORTION_BYTES = 1 << 19
 # What a row counts for beyond its text, which bounds the rows of a portion too.
 ROW_BYTES = 64
 
+_ROWS_PER_BATCH = 512
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -43,9 +49,23 @@ def ship_package(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete a step's shuffle files as soon as its table is written, unless told otherwise."""
+    if spark.conf.get(_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_CLEANUP_SETTING)
+
+
 def text_portions(texts: pa.Array, most: int = PORTION_BYTES) -> Iterator[slice]:
-    """Slices of whole rows with about ``most`` bytes each; a longer text stands alone."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
+    """Slices of whole rows with about ``most`` bytes or ids each; a longer text stands alone."""
+    length = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
+    sizes = length(texts).fill_null(0).to_numpy().astype(np.int64)
     return (slice(*rows) for rows in portions(offsets_of(sizes + ROW_BYTES), most))
 
 
@@ -55,12 +75,12 @@ def text_function(
     """A column function that applies ``compute`` to Arrow arrays, the first of them texts."""
     ship_package(spark)
 
-    def apply(*columns):
+    def apply(*columns: pa.Array) -> pa.Array:
         parts = list(text_portions(columns[0], most)) or [slice(0, 0)]
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
     # The mark keeps Spark from evaluating the function once for a filter and again for the result.
-    return F.arrow_udf(apply, kind, F.ArrowUDFType.SCALAR).asNondeterministic()
+    return F.arrow_udf(apply, kind).asNondeterministic()
 
 
 def map_batches(
@@ -71,6 +91,36 @@ def map_batches(
     return rows.mapInArrow(compute, schema)
 
 
+def map_rows(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """``map_batches`` for a function that yields its rows one at a time."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = compute(batches)
+        while some := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return map_batches(rows, in_batches, schema)
+
+
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Each row by column name, with lists of numbers as NumPy arrays."""
+
+    def cells(column: pa.Array) -> list:
+        if not pa.types.is_list(column.type):
+            return column.to_pylist()
+        values, offsets = values_of(column)
+        return [values[start:end] for start, end in pairwise(offsets.tolist())]
+
+    for batch in batches:
+        names = batch.schema.names
+        for first in range(0, len(batch), _ROWS_PER_BATCH):
+            columns = batch.slice(first, _ROWS_PER_BATCH).columns
+            yield from (dict(zip(names, row)) for row in zip(*map(cells, columns)))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by a numeric ``key``, so that no group spans two of them."""
     pending = None
