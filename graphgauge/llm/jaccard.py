@@ -17,13 +17,10 @@ from graphgauge.llm.shingles import Similarity
 from graphgauge.llm.tasks import freeing_shuffles, text_function
 from graphgauge.llm.token_groups import TokenGroupMatrix
 from graphgauge.operators.components import component_labels
-from graphgauge.operators.graph import Graph
+from graphgauge.operators.graph import Graph, simple_edges
 from graphgauge.plans.broadcast import broadcast_if_few
 from graphgauge.plans.scratch import materialize, save
 
-# Tokens in this many groups mark a family that is worth connecting before the full search.
-_LONG_ROW = 8
-
 
 class JaccardJoin:
     """The links between the documents of a table.
@@ -83,21 +80,20 @@ class JaccardJoin:
         """``group_id, label`` of the groups that are connected with another."""
         matrix = self._matrix
 
-        def labels(links: DataFrame) -> DataFrame:
-            return component_labels(Graph.simple(links)).toDF("group_id", "label")
+        def links(candidates: DataFrame) -> DataFrame:
+            own_groups = matrix.membership.withColumnRenamed("group_id", "own")
+            found = matrix.open(candidates, best_only=True).join(own_groups, "set_id")
+            return simple_edges(found, "own", "group_id")
 
-        early = save(
-            matrix.open(matrix.shortcuts(_LONG_ROW), best_only=True).selectExpr(
-                "set_id AS src", "group_id AS dst"
-            )
-        )
-        candidates = matrix.candidates(labels(early.rows) if early.n_rows else None)
-        late = (
-            matrix.open(candidates, best_only=True)
-            .join(matrix.membership.withColumnRenamed("group_id", "src"), "set_id")
-            .selectExpr("src", "group_id AS dst")
-        )
-        return labels(late.unionByName(early.rows))
+        def labels(graph: Graph) -> DataFrame:
+            return component_labels(graph).toDF("group_id", "label")
+
+        if not matrix.needs_long_rows:
+            return labels(Graph(links(matrix.short_row_candidates())))
+        early = Graph(links(matrix.short_row_candidates().union(matrix.shortcuts())))
+        so_far = labels(early)
+        late = Graph(links(matrix.long_row_candidates(so_far)))
+        return labels(Graph(early.edges.union(late.edges))) if late.n_pairs else so_far
 
     @cached_property
     def _classes(self) -> DataFrame:
@@ -133,8 +129,9 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """``low_id, high_id, similarity`` for every linked pair of ``representatives``."""
         matrix = self._matrix
+        candidates = matrix.short_row_candidates().union(matrix.long_row_candidates())
         pairs = (
-            matrix.open(matrix.candidates().unionByName(matrix.membership), best_only=False)
+            matrix.open(candidates.union(matrix.membership), best_only=False)
             .where("set_id <> partner")
             .selectExpr("least(set_id, partner) AS a", "greatest(set_id, partner) AS b", "similarity")
             .distinct()

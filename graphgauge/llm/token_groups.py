@@ -2,8 +2,10 @@
 
 Similar sets are put into groups, and each group stores the union of its members' tokens. What a
 query shares with that union bounds what it shares with any member, so a group is opened only if the
-bound allows a link. The matrix is kept sparse, as one cell per token and group. A query looks up
-its rarest tokens there, just enough of them that no partner can lack them all.
+bound allows a link. The matrix is kept sparse, as one cell per token and group.
+
+The short rows of rare tokens are fetched whole and added up per query. The long rows of common
+tokens are consulted only by sets that have too few rare tokens to be told apart by them.
 """
 
 from __future__ import annotations
@@ -22,21 +24,23 @@ from graphgauge.llm import arrays
 from graphgauge.llm.shingles import Similarity
 from graphgauge.llm.tasks import map_rows, rows_of, whole_groups
 from graphgauge.plans.broadcast import broadcast_if_few
-from graphgauge.plans.scratch import save
+from graphgauge.plans.scratch import materialize, save
 from graphgauge.plans.skew import shuffle_partitions
 
 # The usual bounds of a block, within which groups are formed.
 _BLOCK_SETS = 256
 _BLOCK_TOKENS = 1 << 18
+# A token is rare if at most so many groups have it.
+_SHORT_ROW = 64
 # A task holds one shelf of groups in memory while that shelf's queries stream past.
 _SHELF_TOKENS = 1 << 20
 _QUERIES_PER_TILE = 256
 
 _GROUP = "group_id long, members array<long>, sizes array<long>, tokens array<long>, holds binary"
-_QUERY = "struct<set_id: long, size: long, query_reach: long, probes: array<long>>"
+_CELLS = "rare array<long>, common array<struct<token long, reach long>>"
 _COLUMN = (
-    "group_id long, n_members long, smallest long, largest long, reach long, "
-    f"shared array<long>, queries array<{_QUERY}>"
+    f"group_id long, n_members long, smallest long, largest long, {_CELLS}, "
+    f"queries array<struct<set_id long, size long, least_hits int, {_CELLS}>>"
 )
 _LINK = "set_id long, group_id long, partner long, similarity double"
 
@@ -66,43 +70,73 @@ class TokenGroupMatrix:
             .selectExpr("group_id", "found.token AS shared", "found.n AS row_lengths")
         )
         describe = partial(_describe_columns, similarity=similarity)
-        self._columns = save(map_rows(groups.join(lengths, "group_id"), describe, _COLUMN)).rows
+        columns = save(
+            map_rows(groups.join(lengths, "group_id"), describe, _COLUMN),
+            n_probing=F.expr("count_if(exists(queries, query -> size(query.common) > 0))"),
+        )
+        self._columns = columns.rows
+        self.needs_long_rows: bool = columns.measured["n_probing"] > 0
 
-    def shortcuts(self, least_groups: int) -> DataFrame:
-        """``set_id, group_id``: each leader, and the largest group in most of its long rows.
+    def short_row_candidates(self) -> DataFrame:
+        """``set_id, group_id`` where the rare tokens in common leave room for a partner.
+
+        Here and in the long rows, a set looks only for partners that are at least as large.
+        """
+        rows = (
+            self._columns.selectExpr("group_id", "explode(rare) AS token")
+            .groupBy("token")
+            .agg(F.expr("collect_list(group_id) AS row"))
+        )
+        often_enough = "filter(hits, (hit, at) -> hit <> own AND hit = get(hits, at + least_hits - 1))"
+        return (
+            self._columns.selectExpr("group_id AS own", "inline(queries)")
+            .selectExpr("own", "set_id", "least_hits", "explode(rare) AS token")
+            .join(rows.hint("merge"), "token")
+            .groupBy("own", "set_id", "least_hits")
+            .agg(F.expr("sort_array(flatten(collect_list(row))) AS hits"))
+            .selectExpr("set_id", f"explode(array_distinct({often_enough})) AS group_id")
+        )
+
+    def shortcuts(self) -> DataFrame:
+        """``set_id, group_id``: each leader, and the largest group in any of its long rows.
 
         These few trials connect most of a large family of near copies.
         """
-        cells = self._columns.selectExpr("group_id", "n_members", "explode(shared) AS token")
-        target = F.expr("max(struct(n_members, group_id)).group_id AS target")
-        rows = cells.groupBy("token").agg(target, F.expr("count(1) AS n"))
-        largest = save(rows.where(F.col("n") >= least_groups))
+        cells = self._columns.selectExpr("group_id", "n_members", "explode(common.token) AS token")
+        rows = cells.groupBy("token").agg(F.expr("max(struct(n_members, group_id)) AS largest"))
         return (
-            cells.join(broadcast_if_few(largest.rows, largest.n_rows), "token")
-            .where("group_id <> target")
+            cells.join(materialize(rows), "token")
             .groupBy(F.col("group_id").alias("set_id"))
-            .agg(F.mode("target", deterministic=True).alias("group_id"))
+            .agg(F.expr("max(largest).group_id AS group_id"))
+            .where("set_id <> group_id")
         )
 
-    def candidates(self, labels: DataFrame | None = None) -> DataFrame:
-        """``set_id, group_id`` for every other group that may hold a partner at least as large.
+    def long_row_candidates(self, labels: DataFrame | None = None) -> DataFrame:
+        """``set_id, group_id`` for the partners with which a set has no rare token in common.
 
         Groups with the same label in ``labels(group_id, label)`` are known to be connected. They are
         skipped without being listed, so a row that is one component costs only its length.
         """
         columns = self._columns.withColumn("label", F.col("group_id"))
         if labels is not None:
-            labelled = self._columns.join(labels, "group_id", "left")
-            columns = save(labelled.withColumn("label", F.coalesce("label", "group_id"))).rows
-        cells = columns.selectExpr("*", "explode(shared) AS token").drop("shared", "queries")
-        probes = columns.selectExpr("label AS own_label", "inline(queries)").selectExpr(
-            "own_label", "set_id", "size", "query_reach", "explode(probes) AS token"
+            labelled = self._columns.where("size(common) > 0").join(labels, "group_id", "left")
+            columns = materialize(labelled.withColumn("label", F.coalesce("label", "group_id")))
+        cells = columns.selectExpr("group_id", "label", "smallest", "largest", "inline(common)")
+        parts = cells.groupBy("token", "label").agg(
+            F.expr("min(smallest) AS smallest"),
+            F.expr("max(largest) AS largest"),
+            F.expr("max(reach) AS reach"),
+        )
+        probes = columns.selectExpr("label AS own", "inline(queries)").selectExpr(
+            "own", "set_id", "size", "inline(common) AS (token, own_reach)"
         )
+        sizes_fit = "size <= least(largest, reach) AND smallest <= own_reach"
         return (
-            probes.join(cells.select("token", "label").distinct(), "token")
-            .where("label <> own_label")
+            probes.join(parts, "token")
+            .where(f"label <> own AND {sizes_fit}")
+            .select(*probes.columns, "label")
             .join(cells, ["token", "label"])
-            .where("size <= least(largest, reach) AND smallest <= query_reach")
+            .where(sizes_fit)
             .select("set_id", "group_id")
             .distinct()
         )
@@ -182,26 +216,38 @@ def _holders(group: dict, places: np.ndarray) -> np.ndarray:
 
 
 def _describe_columns(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[dict]:
-    """Choose each member's probes. A token that only its own group has is a probe that is free."""
+    """Put each group's shared tokens in order of rarity, and see where a link could start.
+
+    If a token is the rarest that two sets have in common, they share at most what is left of either
+    from there on. That limits the size of the partner, which is the cell's ``reach``.
+    """
     for group in rows_of(batches):
-        rarest = group["shared"][np.lexsort((group["shared"], group["row_lengths"]))]
-        holds = _holders(group, np.searchsorted(group["tokens"], rarest))
-        sizes, n_shared = group["sizes"], holds.sum(axis=0)
-        reaches = similarity.reach(n_shared, sizes)
-        n_probes = n_shared - similarity.least_overlap_upward(sizes) + 1
+        tokens = group["shared"][np.lexsort((group["shared"], group["row_lengths"]))]
+        holds, sizes = _holders(group, np.searchsorted(group["tokens"], tokens)), group["sizes"]
+        n_shared, needed = holds.sum(axis=0), similarity.least_overlap_upward(sizes)
         if (n_shared < similarity.least_overlap(sizes)).all():
             continue
+        n_rare = np.count_nonzero(group["row_lengths"] <= _SHORT_ROW)
+        rare, common = tokens[:n_rare], tokens[n_rare:]
+        queries, farthest = [], np.zeros(len(common), np.int64)
+        for member, size in enumerate(sizes.tolist()):
+            own = np.flatnonzero(holds[n_rare:, member])
+            left = np.arange(len(own), similarity.least_overlap(size) - 1, -1)
+            starts, reaches = own[: len(left)], similarity.reach(left, size)
+            farthest[starts] = np.maximum(farthest[starts], reaches)
+            if n_shared[member] >= needed[member]:
+                probes = list(zip(common[starts].tolist(), reaches[reaches >= size].tolist()))
+                least_hits = max(1, int(needed[member]) - len(own))
+                own_rare = rare[holds[:n_rare, member]]
+                queries.append((group["members"][member], size, least_hits, own_rare, probes))
         yield {
             "group_id": group["group_id"],
             "n_members": len(sizes),
             "smallest": sizes.min(),
             "largest": sizes.max(),
-            "reach": reaches.max(),
-            "shared": rarest,
-            "queries": [
-                (group["members"][n], sizes[n], reaches[n], rarest[holds[:, n]][: n_probes[n]])
-                for n in np.flatnonzero(n_probes > 0)
-            ],
+            "rare": rare,
+            "common": list(zip(common[farthest > 0].tolist(), farthest[farthest > 0].tolist())),
+            "queries": queries,
         }
 
 
