@@ -73,7 +73,7 @@ class Lexicon:
 
         terms = text_function(spark, lambda texts: arrays.to_lists(*_terms(texts)), "array<long>")
         sign = text_function(
-            spark, lambda texts, own: _sign(texts, np.sort(arrays.values_of(own)[0])), "string"
+            spark, lambda texts, own: _sign(texts, np.unique(arrays.values_of(own)[0])), "string"
         )
         name, digest = unused_name(docs), F.unhex(F.md5(text))
         found = materialize(

@@ -86,6 +86,7 @@ class Element:
     role: Role = Role.PLAIN
     blocks: list[Block] = field(default_factory=list)
     children: list[Element] = field(default_factory=list)
+    is_repeated: bool = False
 
     def content(self) -> Iterator[Element]:
         """This element and those below it, without furniture."""
@@ -206,6 +207,7 @@ class _Builder:
             candidates = [] if label in ("div", "td", "table") else siblings[-1:]
         for sibling in reversed(candidates):
             if sibling.label == label and sibling.role is role:
+                sibling.is_repeated = True
                 return sibling
         siblings.append(Element(label, role))
         return siblings[-1]

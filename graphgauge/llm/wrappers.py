@@ -185,7 +185,8 @@ def _article_of(
     while element.role is not Role.ARTICLE and not any(b.is_title for b in varying[element]):
         heaviest = max(element.children, key=lambda child: weights.get(child, 0), default=None)
         weight = weights.get(heaviest, 0)
-        if 2 * weight <= weights[element] or 5 * slots[element].varying_chars > weight:
+        dominates = 2 * weight > weights[element] and weight >= 5 * slots[element].varying_chars
+        if not dominates or heaviest.is_repeated:
             break
         element = heaviest
     return element
