@@ -7,6 +7,8 @@ the last stage return the columns that they were given. An empty table stays emp
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from graphgauge.llm.sentence_pieces import PieceModel, encode_pieces
 from graphgauge.llm.shingles import Similarity
 from graphgauge.llm.tokenizing import vocabulary_path
 from graphgauge.plans.scratch import save, scratch_scope
+from graphgauge.session import build_session
 
 LEAST_LANGUAGE_SCORE = 0.5
 NEAR_COPY = Similarity(shingle_words=5, percent=80)
@@ -89,3 +92,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.drop()
         docs, previous = written.rows, written
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    with scratch_scope():
+        run(build_session("corpus-pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -34,7 +34,7 @@ def _alphabet() -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct features of each text, their counts and offsets. Without a letter, it has none."""
+    """The distinct features of each text, their counts and offsets; none without a letter."""
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.fill_null("")), " ", "")
     points = np.frombuffer(str(arrays.bytes_of(padded)[0], "utf-8").encode("utf-32-le"), "<u4")
     bounds = arrays.offsets_of(pc.utf8_length(padded).to_numpy())

@@ -26,6 +26,8 @@ LEXICON_SHARES = 2.0 ** (-np.arange(48) / 5)
 # A text with fewer terms from the lexicon is signed with all its terms.
 LEAST_TERMS = 5
 
+# In a sorted array, so many terms take the room of one row of a broadcast join.
+_TERMS_PER_ROW = 8
 _NO_TERMS = "0" * 16
 _SELECTORS = arrays.mix(np.arange(1, len(LEXICON_SHARES) + 1, dtype=np.uint64)) | np.uint64(1)
 _CUTOFFS = np.array([int(share * 2**64) - 1 for share in LEXICON_SHARES], np.uint64)
@@ -54,11 +56,13 @@ class Lexicon:
             )
         self.terms, self.n_terms = table.rows, table.n_rows
         self._shared = None
-        if are_few(spark, table.n_rows):
+        if are_few(spark, table.n_rows // _TERMS_PER_ROW):
             known = np.sort(table.rows.toArrow()["term"].to_numpy())
             self._shared = spark.sparkContext.broadcast(known)
 
-    def fingerprint(self, docs: DataFrame, text: str = "text", output: str = "fingerprint") -> DataFrame:
+    def fingerprint(
+        self, docs: DataFrame, text: str = "text", output: str = "fingerprint"
+    ) -> DataFrame:
         """Add the signatures of each whole text, in hexadecimal and joined by hyphens.
 
         Case of A-Z, ASCII punctuation, and the order and repetition of terms do not matter. A text
@@ -120,7 +124,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sign(texts: pa.Array, lexicon: np.ndarray) -> pa.Array:
     terms, offsets = _terms(texts)
     distinct, places = np.unique(terms, return_inverse=True)
-    listed = (np.searchsorted(lexicon, distinct, "right") - np.searchsorted(lexicon, distinct))[places]
+    found = np.searchsorted(lexicon, distinct, "right") - np.searchsorted(lexicon, distinct)
+    listed = found[places]
     too_few = arrays.list_sums(listed, offsets) < LEAST_TERMS
     kept = np.flatnonzero((listed > 0) | np.repeat(too_few, np.diff(offsets)))
     terms, offsets = terms[kept].view(np.uint64), np.searchsorted(kept, offsets)
@@ -132,4 +137,5 @@ def _sign(texts: pa.Array, lexicon: np.ndarray) -> pa.Array:
     bare = np.flatnonzero(np.diff(offsets) == 0)
     data, bounds = arrays.bytes_of(texts.take(bare))
     sums[bare, 0] = arrays.hash_spans(data, bounds[:-1], np.diff(bounds))
-    return pa.array([row.tobytes().hex("-", 8) for row in arrays.mix(sums).astype(">u8")], pa.string())
+    signatures = arrays.mix(sums).astype(">u8")
+    return pa.array([row.tobytes().hex("-", 8) for row in signatures], pa.string())

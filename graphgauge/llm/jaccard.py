@@ -26,9 +26,9 @@ class JaccardJoin:
     """The links between the documents of a table.
 
     A null text, or one without words, has an empty set and links with nothing. Rows with the same
-    id and text are one document that occurs several times. Null ids count as the largest, and a hash
-    of the text breaks a tie between equal ids. Other columns are ignored or passed through, and an
-    empty table gives empty results.
+    id and text are one document that occurs several times. Null ids count as the largest, and a
+    hash of the text breaks a tie between equal ids. Other columns are ignored or passed through,
+    and an empty table gives empty results.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
@@ -119,10 +119,12 @@ class JaccardJoin:
         The work grows about linearly even for a huge family of near copies, since links between
         documents that are already connected are not looked for.
         """
-        return self._classes.selectExpr("doc_id", "size AS n_shingles", "head.doc_id AS component_id")
+        return self._classes.selectExpr(
+            "doc_id", "size AS n_shingles", "head.doc_id AS component_id"
+        )
 
     def representatives(self) -> DataFrame:
-        """``doc_id, representative`` per row: the smallest id with the very same set of shingles."""
+        """``doc_id, representative`` per row: the smallest id with the same set of shingles."""
         copies = self._rows.select("doc_id", "digest").join(self._sets, "digest")
         return copies.selectExpr("doc_id", "first.doc_id AS representative")
 
@@ -133,11 +135,12 @@ class JaccardJoin:
         pairs = (
             matrix.open(candidates.union(matrix.membership), best_only=False)
             .where("set_id <> partner")
-            .selectExpr("least(set_id, partner) AS a", "greatest(set_id, partner) AS b", "similarity")
+            .select(F.least("set_id", "partner"), F.greatest("set_id", "partner"), "similarity")
+            .toDF("a", "b", "similarity")
             .distinct()
         )
         for end in "ab":
-            pairs = pairs.join(self._sets.selectExpr(f"set_id AS {end}", f"first AS {end}_doc"), end)
+            pairs = pairs.join(self._sets.select("set_id", "first").toDF(end, f"{end}_doc"), end)
         return pairs.selectExpr(
             "least(a_doc, b_doc).doc_id AS low_id",
             "greatest(a_doc, b_doc).doc_id AS high_id",
@@ -146,10 +149,9 @@ class JaccardJoin:
 
     def deduplicated(self) -> DataFrame:
         """The input's first row of each component, with all its columns."""
+        leads = F.expr("doc = head.doc AND version = head.version AS leads")
         doubtful = save(
-            self._classes.groupBy(*KEY, F.expr("doc = head.doc AND version = head.version AS leads"))
-            .count()
-            .where("NOT leads OR count > 1"),
+            self._classes.groupBy(*KEY, leads).count().where("NOT leads OR count > 1"),
             repeated=F.count_if("leads"),
         )
         name = unused_name(self._docs)

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphgauge.llm import arrays
@@ -58,7 +58,9 @@ class Training:
         shrunk = np.clip(drift, -self.l1, self.l1) - drift
         return shrunk / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def update(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+    def update(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Learn from one text. ``state`` has the drifts and the squared gradients per feature."""
         drift, squares = state[:, features]
         weights = self.weights(drift, squares)
@@ -118,8 +120,8 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its probability, from each whole ``text`` alone.
 
     A text that is null or has no letter gets ``und`` with score 0, as does every text if the model
-    knows no language. A tie goes to the language that sorts first. Other columns pass through unless
-    they are replaced.
+    knows no language. A tie goes to the language that sorts first. Other columns pass through
+    unless they are replaced.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
@@ -190,7 +192,9 @@ def _examples(sample: DataFrame, languages: list[str], idf: np.ndarray) -> DataF
     return materialize(examples.select("draw", "shard", "label", "vector.*"))
 
 
-def _run_epoch(examples: DataFrame, state: np.ndarray, epoch: int, training: Training) -> np.ndarray:
+def _run_epoch(
+    examples: DataFrame, state: np.ndarray, epoch: int, training: Training
+) -> np.ndarray:
     start = examples.sparkSession.sparkContext.broadcast(state)
 
     def learn(shard):

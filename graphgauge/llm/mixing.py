@@ -8,7 +8,6 @@ from each source and is itself close to the targets.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -23,7 +22,7 @@ from graphgauge.plans.scratch import ScratchTable, save
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix is ``share`` times as large as the corpus, and no word occurs over ``max_epochs`` times.
+    """The mix has ``share`` times the corpus's words, and none over ``max_epochs`` times.
 
     Blocks have ``block_words`` words, or fewer if the mix would have under ``min_blocks`` of them.
     """
@@ -108,10 +107,11 @@ def _targets(sized: DataFrame, weight: Column, budget: float, max_epochs: int) -
     Sources fill up in order of cap per weight. Supposing that the first few are full gives a level
     of words per weight for the others, and the true level is the highest of these.
     """
+    by_name = summary_prefix(F.asc_nulls_last("source"))
     ranked = (
         sized.groupBy("source")
         .agg(F.expr("sum(size) AS source_size"))
-        .withColumn("source_rank", F.count("*").over(summary_prefix(F.asc_nulls_last("source"))) - 1)
+        .withColumn("source_rank", F.count("*").over(by_name) - 1)
         .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
         .withColumn("cap", max_epochs * F.col("source_size"))
     )
@@ -127,7 +127,9 @@ def _targets(sized: DataFrame, weight: Column, budget: float, max_epochs: int) -
     )
 
 
-def _quotas(sources: ScratchTable, n_blocks: int, block_words: int, settings: MixSettings) -> DataFrame:
+def _quotas(
+    sources: ScratchTable, n_blocks: int, block_words: int, settings: MixSettings
+) -> DataFrame:
     # Rounding moves each source by half a block at most, which bounds what any source can win.
     margin = 1 + (sources.n_rows + 1) / max(n_blocks, 1)
     can_win = f"ceil(target / {block_words} * {margin}D) + 1"
@@ -151,9 +153,9 @@ def _quotas(sources: ScratchTable, n_blocks: int, block_words: int, settings: Mi
 
 def _pieces(laid_out: DataFrame, quotas: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
     """Fill each shard's quota with the next blocks of the source's shuffled stream."""
-    chosen = quotas.selectExpr(
-        "shard", "source_rank", "explode(sequence(first_block, first_block + n_blocks - 1)) AS block"
-    )
+    granted = "sequence(first_block, first_block + n_blocks - 1)"
+    chosen = quotas.selectExpr("shard", "source_rank", f"explode({granted}) AS block")
+    last_word = f"least((block + 1) * {block_words} - start, size)"
     touched = f"sequence(start DIV {block_words}, (start + size - 1) DIV {block_words})"
     return (
         laid_out.where("size > 0")
@@ -162,7 +164,7 @@ def _pieces(laid_out: DataFrame, quotas: DataFrame, block_words: int, max_epochs
         .selectExpr("*", f"explode({touched}) AS block")
         .join(chosen, ["source_rank", "block"])
         .selectExpr("*", f"greatest(block * {block_words} - start, 0) AS first_word")
-        .selectExpr("*", f"least((block + 1) * {block_words} - start, size) - first_word AS n_words")
+        .selectExpr("*", f"{last_word} - first_word AS n_words")
     )
 
 

@@ -135,7 +135,10 @@ def plan_cascade(
             .withColumn(name, F.explode(F.lit(list(rules)).cast("array<string>")))
             .select(F.col(name).alias("rule"), trial.alias("trial"))
             .groupBy("rule")
-            .agg(F.expr("avg(trial[2] - trial[0])"), F.expr("greatest(sum(trial[1]), 0.5D) / count(1)"))
+            .agg(
+                F.expr("avg(trial[2] - trial[0])"),
+                F.expr("greatest(sum(trial[1]), 0.5D) / count(1)"),
+            )
         )
         found = {rule: figures for rule, *figures in trials.collect()}
     estimates = [RuleEstimate(rule, *found.get(rule, (0.0, 0.0))) for rule in rules]

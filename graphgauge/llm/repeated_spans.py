@@ -6,10 +6,10 @@ the windows are first sorted into small families that can be indexed apart:
 1. Each window picks an *anchor*, a part of itself that is chosen by content alone. Equal windows
    pick equal anchors. Neighbouring windows mostly pick the same one, and form a *segment*.
 2. Only hashes of the segments are shuffled. A segment with a unique anchor repeats nothing, and
-   copies of a segment are represented by the earliest. What is left of an anchor are its *variants*.
+   copies of a segment are represented by the earliest. Those left are their anchor's *variants*.
 3. The variants' bytes are packed by anchor into Burrows-Wheeler transforms, where interval
    expansion up to the minimum length finds the equal windows.
-4. An anchor with too many variants for one index is split by cutting them again with longer anchors.
+4. If an anchor has too many variants for one index, they are cut again with longer anchors.
 
 Copies of a segment are recognised by two 64-bit hashes, one of the anchor and one of the whole.
 """
@@ -52,7 +52,9 @@ _INDEX_BYTES = 1 << 18
 _RUN = "doc long, version long, start int, n_windows int"
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 100, index_bytes: int = _INDEX_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 100, index_bytes: int = _INDEX_BYTES
+) -> DataFrame:
     """Remove each byte that lies in a string of ``min_length`` bytes which also starts earlier.
 
     Earlier means in a document with a smaller id, or further left in the same one. Strings are
@@ -95,7 +97,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, index_bytes: int = _I
 def _repeated_runs(pieces: DataFrame, window: int, index_bytes: int) -> Iterator[DataFrame]:
     """Runs of consecutive windows that occurred earlier. A piece starts at ``base`` in its text."""
     most_variants = index_bytes // (2 * window)
-    for anchor in sorted({max(_SHORTEST_ANCHOR, n) for n in (window // 3, window * 4 // 5, window)}):
+    anchors = {max(_SHORTEST_ANCHOR, length) for length in (window // 3, window * 4 // 5, window)}
+    for anchor in sorted(anchors):
         cut = partial(
             map_batches,
             compute=partial(_cut_segments, window=window, anchor=anchor),
@@ -203,7 +206,8 @@ def _copy_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         data, offsets = arrays.bytes_of(batch["bytes"])
         segments = batch["segments"].flatten()
         rows = batch["segments"].value_parent_indices().to_numpy()
-        starts = segments.field("start").to_numpy() + (offsets[:-1] - batch["base"].to_numpy())[rows]
+        shifts = offsets[:-1] - batch["base"].to_numpy()
+        starts = segments.field("start").to_numpy() + shifts[rows]
         lengths = segments.field("n_windows").to_numpy() + window - 1
         for bounds in arrays.portions(arrays.offsets_of(lengths), PORTION_BYTES):
             part = slice(*bounds)

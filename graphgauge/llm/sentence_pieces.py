@@ -1,13 +1,13 @@
 """SentencePiece encoding by suffix-array matching, and decoding.
 
-The distinct new words of a batch are concatenated and their suffixes sorted. Two binary searches per
-piece give all its occurrences. Each is an edge from its start to its end, and the edges are sorted
-by position and relaxed from left to right.
+The distinct new words of a batch are concatenated and their suffixes sorted. Two binary searches
+per piece give all its occurrences. Each is an edge from its start to its end, and the edges are
+sorted by position and relaxed from left to right.
 
 In a byte-pair model, scores order the merges and cannot be added up along a path. Instead, a row of
-pieces is the model's own result exactly if every two neighbours would stay apart when encoded alone.
-So an edge is relaxed if it may follow the edge that reached its start, which holds for exactly one
-edge into each position. The ids equal those of the ``sentencepiece`` library.
+pieces is the model's own result exactly if every two neighbours would stay apart when encoded
+alone. So an edge is relaxed if it may follow the edge that reached its start, which holds for
+exactly one edge into each position. The ids equal those of the ``sentencepiece`` library.
 """
 
 from __future__ import annotations
@@ -62,7 +62,8 @@ class PieceModel:
                 surfaces.append(self._pieces[piece_id].encode())
         self._surfaces = pa.array(surfaces, pa.binary())
         self._scores = {piece: library.get_score(n) for n, piece in self._pieces.items()}
-        self._opens_word = np.array([self._pieces.get(n, "")[:1] == " " for n in range(len(surfaces))])
+        self._opens_word = np.zeros(len(surfaces), bool)
+        self._opens_word[[n for n, piece in self._pieces.items() if piece.startswith(" ")]] = True
         self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
         self._memory = WordMemory(self._encode_words)
 
@@ -129,7 +130,8 @@ class PieceModel:
         suffixes = np.ndarray(len(order), highest.dtype, padded, strides=(1,))[order]
         begins = np.searchsorted(suffixes, lowest)
         counts = np.searchsorted(suffixes, highest, "right") - begins
-        found = np.sort(order[arrays.spans(begins, counts)] << 32 | np.repeat(np.arange(len(ids)), counts))
+        places = order[arrays.spans(begins, counts)]
+        found = np.sort(places << 32 | np.repeat(np.arange(len(ids)), counts))
         found = found[found >> 32 < min(_INDEX_BYTES, len(stretch))]
         starts, patterns = first + (found >> 32), found & 0xFFFFFFFF
         return starts, starts + lengths[patterns], ids[patterns]

@@ -29,7 +29,7 @@ class Similarity:
             raise ValueError("a shingle needs a word, and the percentage must be from 1 to 100")
 
     def reach(self, overlap, size):
-        """The size of the largest partner that a set links with if they share ``overlap`` tokens."""
+        """The largest size of a partner that shares ``overlap`` tokens with a set and links."""
         return overlap * (100 + self.percent) // self.percent - size
 
     def least_overlap(self, size):
@@ -70,9 +70,9 @@ class Similarity:
     def summaries(self, texts: pa.Array) -> pa.Array:
         """``size, digest, prefix, most_private`` of each text's set.
 
-        Of two linked sets, take the one whose prefix ends at the smaller token. Whatever this prefix
-        shares with the other set is in the other prefix too. So a set cannot link if more than
-        ``most_private`` tokens of its prefix are in no other prefix.
+        Of two linked sets, take the one whose prefix ends at the smaller token. Whatever this
+        prefix shares with the other set is in the other prefix too. So a set cannot link if more
+        than ``most_private`` tokens of its prefix are in no other prefix.
         """
         tokens, offsets = self.sets(texts)
         sizes = np.diff(offsets)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -13,14 +13,13 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from graphgauge.llm.arrays import offsets_of, portions, run_starts, values_of
-from graphgauge.plans.scratch import scratch_folder
 
 # The working arrays of this much text stay in the processor's cache.
 PORTION_BYTES = 1 << 19
@@ -38,14 +37,13 @@ def ship_package(spark: SparkSession) -> None:
     context = spark.sparkContext
     if context in _supplied or not _PACKAGE.is_dir():
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    # Spark serves this folder to every executor, also to later ones, and removes it at the end.
+    path = Path(SparkFiles.getRootDirectory()) / "archives" / f"{uuid.uuid4().hex}.zip"
+    path.parent.mkdir(exist_ok=True)
+    with zipfile.ZipFile(path, "w") as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    folder = scratch_folder(spark, "code")
-    name = f"{folder.path.rpartition('/')[2]}.zip"
-    folder.write_bytes(name, content.getvalue())
-    context.addPyFile((folder / name).uri())
+    context.addPyFile(str(path))
     _supplied.add(context)
 
 

@@ -87,7 +87,7 @@ class TokenGroupMatrix:
             .groupBy("token")
             .agg(F.expr("collect_list(group_id) AS row"))
         )
-        often_enough = "filter(hits, (hit, at) -> hit <> own AND hit = get(hits, at + least_hits - 1))"
+        often_enough = "filter(hits, (g, at) -> g <> own AND g = get(hits, at + least_hits - 1))"
         return (
             self._columns.selectExpr("group_id AS own", "inline(queries)")
             .selectExpr("own", "set_id", "least_hits", "explode(rare) AS token")
@@ -114,8 +114,8 @@ class TokenGroupMatrix:
     def long_row_candidates(self, labels: DataFrame | None = None) -> DataFrame:
         """``set_id, group_id`` for the partners with which a set has no rare token in common.
 
-        Groups with the same label in ``labels(group_id, label)`` are known to be connected. They are
-        skipped without being listed, so a row that is one component costs only its length.
+        Groups with the same label in ``labels(group_id, label)`` are known to be connected. They
+        are skipped without being listed, so a row that is one component costs only its length.
         """
         columns = self._columns.withColumn("label", F.col("group_id"))
         if labels is not None:
@@ -142,7 +142,7 @@ class TokenGroupMatrix:
         )
 
     def open(self, candidates: DataFrame, best_only: bool) -> DataFrame:
-        """``set_id, group_id, partner, similarity``: the links of each candidate, or its best one."""
+        """``set_id, group_id, partner, similarity``: each candidate's links, or its best one."""
         n_shelves = max(
             shuffle_partitions(candidates.sparkSession),
             math.ceil((self._groups.measured["tokens"] or 0) / _SHELF_TOKENS),

@@ -1,7 +1,7 @@
 """A host's wrapper: the union of its pages' trees, with what is constant and what varies in each.
 
-Trees are aligned by simple tree matching (Yang, 1991). A block that nearly all pages have in the same
-place is template. Of the slots whose text varies, the heaviest holds the article.
+Trees are aligned by simple tree matching (Yang, 1991). A block that nearly all pages have in the
+same place is template. Of the slots whose text varies, the heaviest holds the article.
 """
 
 from __future__ import annotations

@@ -18,6 +18,7 @@ from tests.comparing import assert_rows
 from tests.llm.corpus import documents, prose, sample_rows, with_clashes
 
 LEGAL = "All rights are reserved by the owner of this site. " * 20
+SCRAPS = '< > </ <div> </div> <p <nav> <h1> <!-- <script> =" &# x'.split()
 
 
 def _pages(spark, rows):
@@ -30,7 +31,7 @@ def _unmarked_page(draw: random.Random) -> tuple[str, str]:
     paragraphs = "".join(f"<p>{block}</p>" for block in blocks[2:])
     html = (
         f"{'<div>Sale today only</div>' * draw.randint(0, 1)}<div>Home News Contact</div>"
-        f"<div><h2>{blocks[0]}</h2><p>{blocks[1]}<p>Tell your friends about us</p>{paragraphs}</div>"
+        f"<div><h2>{blocks[0]}</h2><p>{blocks[1]}<p>Tell your friends</p>{paragraphs}</div>"
         f"<div>{LEGAL}</div><center>{prose(draw, 3)}</center>"
     )
     return html, "\n".join(blocks)
@@ -46,18 +47,18 @@ def _unmarked_page(draw: random.Random) -> tuple[str, str]:
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
         ("<div class=ad>a long advert</div><article>a<aside>b</aside>c</article>d", "a\nc"),
         ("<header><h1>site</h1></header><article><header><h1>t</h1></header>x</article>", "t\nx"),
-        ("<form><div class='x sidebar-left'><h1>t</h1><p>x</div><button>go</button></form>", "t\nx"),
+        ("<form><div class='sidebar-left'><h1>t</h1><p>x</div><button>go</button></form>", "t\nx"),
         ("<main><p>x<div id=comments><article>a longer comment</article></div></main>", "x"),
         ("<article>a <span hidden>b<span>c</span>d</span>e<ul><li><a>more</a></ul>", "a e"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", "a\nb\nc\nd\ne"),
-        ("<div><h1>title</h1></div><div><p>the body of it all</p></div>", "title\nthe body of it all"),
+        ("<div><h1>title</h1></div><div><p>the whole body</p></div>", "title\nthe whole body"),
     ],
 )
 def test_a_page_on_its_own(html, text):
     assert main_text(parse_page(html), None) == text
 
 
-@given(st.lists(st.sampled_from("< > </ <div> </div> <p <nav> <h1> <!-- <script> =\" &# x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_survives_a_round_trip_through_a_wrapper(parts):
     page = parse_page("".join(parts))
     wrapper = Slot.from_json(Slot.of(page).to_json())
@@ -86,7 +87,7 @@ def test_the_template_is_learned_from_the_hosts_other_pages(request, session, fa
 
 def test_odd_rows(spark):
     long = [prose(random.Random(n), 10) for n in range(20_000)]
-    rows = [(1, None, "<p>no address"), (2, "not a url", "<p>no host"), (3, "http://a.example", None)]
+    rows = [(1, None, "<p>no address"), (2, "no url", "<p>no host"), (3, "http://a.example", None)]
     texts = ["no address", "no host", ""]
     for n in (0, 0, 1, 2, 3, 4, 5):
         rows.append((None, f"http://copies.example/{n}", f"<nav>{n}</nav><div>one article</div>"))

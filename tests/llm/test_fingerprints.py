@@ -53,7 +53,8 @@ def test_odd_rows_with_a_broadcast_and_with_a_joined_lexicon(spark, strained):
         docs = with_clashes(documents(session, [(None, text) for text in texts]))
         signed = Lexicon(docs).fingerprint(docs)
         assert signed.columns == [*docs.columns, "fingerprint"]
-        return signed.select("text", "fingerprint", likeness("fingerprint", "fingerprint")).collect()
+        with_itself = likeness("fingerprint", "fingerprint")
+        return signed.select("text", "fingerprint", with_itself).collect()
 
     found = fingerprints(spark)
     assert_rows(fingerprints(strained), found)

@@ -52,8 +52,8 @@ def test_scores_are_calibrated_on_hard_texts(spark, model):
 
 
 def test_odd_rows(spark, model):
-    long = prose(random.Random(3), 200_000, ALPHABETS["ff"])
-    rows = [(1, None), (2, ""), (3, "12 ½ -- 🙂"), (None, "жаба"), (None, "ЖАБА"), (4, "aaa " + long)]
+    long = "aaa " + prose(random.Random(3), 200_000, ALPHABETS["ff"])
+    rows = [(1, None), (2, ""), (3, "12 ½ -- 🙂"), (None, "жаба"), (None, "ЖАБА"), (4, long)]
     found = predict_language(with_clashes(documents(spark, rows)), model)
     undetermined = [(doc_id, "und", 0) for doc_id in (1, 2, 3)]
     expected = [*undetermined, (None, "ru", 1), (None, "ru", 1), (4, "ff", 1)]
@@ -63,7 +63,8 @@ def test_odd_rows(spark, model):
 def test_training_ignores_the_layout_and_a_model_can_be_stored(
     strained, model, training_rows, tmp_path
 ):
-    train_language_model(documents(strained, training_rows[::-1], "lang")).write(strained, str(tmp_path))
+    backwards = documents(strained, training_rows[::-1], "lang")
+    train_language_model(backwards).write(strained, str(tmp_path))
     again = LanguageModel.read(strained, str(tmp_path))
     assert again.languages.tolist() == sorted(ALPHABETS)
     assert all(np.array_equal(part, vars(model)[name]) for name, part in vars(again).items())

@@ -55,8 +55,8 @@ def test_shards_follow_the_highest_quotients(strained, rows):
     taken = [(source, min(16 * winners.count(source), 3 * sizes[source])) for source in sizes]
     assert_rows(mix.documents.groupBy("source").sum("taken"), taken)
     assert mix.documents.where("taken <= 3 * size").count() == len(rows)
-    short_blocks = mix.pieces.groupBy("source", "block").sum("n_words").where("`sum(n_words)` <> 16")
-    assert all(row.block == most[row.source] - 1 for row in short_blocks.collect())
+    for source, block, n_words in mix.pieces.groupBy("source", "block").sum("n_words").collect():
+        assert n_words == 16 or block == most[source] - 1
 
 
 def test_the_mix_depends_on_the_seed_but_not_on_the_layout(spark, strained, rows):
@@ -69,7 +69,7 @@ def test_the_mix_depends_on_the_seed_but_not_on_the_layout(spark, strained, rows
 
 
 def test_whole_documents_are_repeated_or_left_out(spark):
-    rows = [(1, "a b", "rare"), (2, "c d " * 300_000, "common"), (3, "e f g h", None), (4, "", "rare")]
+    rows = [(1, "a b", "rare"), (2, "c d " * 300_000, "common"), (3, "e", None), (4, "", "rare")]
     docs = with_clashes(documents(spark, rows, "source"))
     mixed = repeat_documents(docs, plan_mix(docs, named_weights({"rare": 1, "common": 1})))
     assert mixed.columns == docs.columns

@@ -81,5 +81,6 @@ def test_the_sample_corpus(spark, sample_path):
     expected = []
     for doc_id, (spans, kept) in plain.repeats(sample_rows(sample_path), 100).items():
         removed = sum(end - start for start, end in spans)
-        expected.append((doc_id, removed + len(kept), removed, len(spans), sha256(kept).hexdigest()))
+        digest = sha256(kept).hexdigest()
+        expected.append((doc_id, removed + len(kept), removed, len(spans), digest))
     assert_rows(queries.repeated_passages(spark, sample_path), expected)
