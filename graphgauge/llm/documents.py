@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphgauge.plans.scratch import save
+from graphgauge.plans.scratch import ScratchTable, save
 from graphgauge.plans.skew import shuffle_partitions
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -17,6 +17,7 @@ LAST_ID = (1 << 63) - 1
 # The share of the rows that is searched for frequent keys.
 SAMPLE_SHARE = 0.02
 _FREQUENT_KEYS_PER_PARTITION = 16
+_ROWS_PER_FILE = 100_000
 
 
 def text_or_empty() -> Column:
@@ -59,6 +60,15 @@ def attach(docs: DataFrame, facts: DataFrame, name: str, how: str = "left") -> D
     return docs.join(facts.select(F.struct("*").alias(name)), matches, how)
 
 
+def save_compactly(rows: DataFrame, input_rows: int, **aggregates: Column) -> ScratchTable:
+    """Write a table in no more files than the cores or the narrow rows behind it call for.
+
+    The shuffle width suits whole texts, and would scatter bookkeeping over many tiny files.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return save(rows.coalesce(max(n_cores, input_rows // _ROWS_PER_FILE)), **aggregates)
+
+
 def rows_sharing(rows: DataFrame, key: str, sample: DataFrame) -> DataFrame:
     """The rows whose 64-bit hash ``key`` occurs more than once, found in one shuffle.
 

@@ -7,19 +7,22 @@ token-group matrix, which finds their links. No step caps a group or a list of c
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphgauge.llm.documents import KEY, attach, key_columns, unused_name
+from graphgauge.llm.documents import KEY, attach, key_columns, save_compactly, unused_name
 from graphgauge.llm.shingles import Similarity
-from graphgauge.llm.tasks import freeing_shuffles, text_function
+from graphgauge.llm.tasks import freeing_shuffles, map_batches, text_function
 from graphgauge.llm.token_groups import TokenGroupMatrix
 from graphgauge.operators.components import component_labels
 from graphgauge.operators.graph import Graph, simple_edges
 from graphgauge.plans.broadcast import broadcast_if_few
-from graphgauge.plans.scratch import materialize, save
+from graphgauge.plans.scratch import ScratchTable, save
 
 
 class JaccardJoin:
@@ -38,19 +41,19 @@ class JaccardJoin:
         summary = text_function(spark, similarity.summaries, kind)("text").alias("set")
         own_digest = "cast(concat(doc, ':', version) AS binary)"
         with freeing_shuffles(spark):
-            self._rows = materialize(
+            table = save(
                 docs.select("doc_id", *key_columns(), summary)
                 .select("doc_id", *KEY, "set.*", F.monotonically_increasing_id().alias("row_id"))
                 .withColumn("digest", F.expr(f"if(size > 0, digest, {own_digest})"))
             )
-            self._sets = materialize(
-                self._rows.groupBy("digest", "size", "most_private").agg(
-                    F.expr("min(row_id) AS set_id"), F.min(F.struct(*KEY, "doc_id")).alias("first")
-                )
+            self._rows, self._n_rows = table.rows, table.n_rows
+            sets = self._rows.groupBy("digest", "size", "most_private").agg(
+                F.expr("min(row_id) AS set_id"), F.min(F.struct(*KEY, "doc_id")).alias("first")
             )
+            self._sets = save_compactly(sets, self._n_rows).rows
             self._matrix = TokenGroupMatrix(self._linkable_sets(), similarity)
 
-    def _linkable_sets(self) -> DataFrame:
+    def _linkable_sets(self) -> ScratchTable:
         private = (
             self._rows.groupBy("digest")
             .agg(F.expr("min(row_id) AS set_id"), F.expr("first(prefix) AS prefix"))
@@ -61,10 +64,11 @@ class JaccardJoin:
             .groupBy("set_id")
             .agg(F.expr("count(1) AS n_private"))
         )
-        linkable = save(
+        linkable = save_compactly(
             self._sets.join(private, "set_id", "left")
             .where("size > 0 AND coalesce(n_private, 0) <= most_private")
-            .select("set_id", "first.doc", "first.version")
+            .select("set_id", "first.doc", "first.version"),
+            self._n_rows,
         )
         texts = (
             self._docs.select(*key_columns(), "text")
@@ -74,43 +78,44 @@ class JaccardJoin:
         kind = "tokens array<long>, sketch long"
         sketched = text_function(texts.sparkSession, self._similarity.sketched_sets, kind)
         sets = texts.select("set_id", sketched("text").alias("set"))
-        return materialize(sets.select("set_id", "set.*"))
+        return save(sets.select("set_id", "set.*"))
 
     def _group_labels(self) -> DataFrame:
         """``group_id, label`` of the groups that are connected with another."""
         matrix = self._matrix
 
-        def links(candidates: DataFrame) -> DataFrame:
+        def links(candidates: DataFrame) -> ScratchTable:
             own_groups = matrix.membership.withColumnRenamed("group_id", "own")
             found = matrix.open(candidates, best_only=True).join(own_groups, "set_id")
-            return simple_edges(found, "own", "group_id")
+            return save_compactly(simple_edges(found, "own", "group_id"), matrix.n_cells)
 
-        def labels(graph: Graph) -> DataFrame:
-            return component_labels(graph).toDF("group_id", "label")
+        def labels(edges: DataFrame) -> DataFrame:
+            return component_labels(Graph(edges), _finish_components).toDF("group_id", "label")
 
         if not matrix.needs_long_rows:
-            return labels(Graph(links(matrix.short_row_candidates())))
-        early = Graph(links(matrix.short_row_candidates().union(matrix.shortcuts())))
-        so_far = labels(early)
-        late = Graph(links(matrix.long_row_candidates(so_far)))
-        return labels(Graph(early.edges.union(late.edges))) if late.n_pairs else so_far
+            return labels(links(matrix.short_row_candidates()).rows)
+        early = links(matrix.short_row_candidates().union(matrix.shortcuts()))
+        so_far = labels(early.rows)
+        late = links(matrix.long_row_candidates(so_far))
+        return labels(early.rows.union(late.rows)) if late.n_rows else so_far
 
     @cached_property
     def _classes(self) -> DataFrame:
         """Every row, with the key and id of its component's first document as ``head``."""
         with freeing_shuffles(self._docs.sparkSession):
-            labelled = materialize(
+            labelled = save_compactly(
                 self._matrix.membership.join(self._group_labels(), "group_id", "left")
                 .join(self._sets, "set_id")
-                .selectExpr("digest", "first", "coalesce(label, group_id) AS label")
-            )
-            heads = save(labelled.groupBy("label").agg(F.expr("min(first) AS head")))
-            joined = labelled.join(broadcast_if_few(heads.rows, heads.n_rows), "label")
-            classes = materialize(
-                self._sets.join(joined.select("digest", "head"), "digest", "left").selectExpr(
-                    "digest", "coalesce(head, first) AS head"
-                )
+                .selectExpr("digest", "first", "coalesce(label, group_id) AS label"),
+                self._n_rows,
             )
+            firsts = labelled.rows.groupBy("label").agg(F.expr("min(first) AS head"))
+            heads = save_compactly(firsts, labelled.n_rows)
+            joined = labelled.rows.join(broadcast_if_few(heads.rows, heads.n_rows), "label")
+            everyone = self._sets.join(joined.select("digest", "head"), "digest", "left")
+            classes = save_compactly(
+                everyone.selectExpr("digest", "coalesce(head, first) AS head"), self._n_rows
+            ).rows
         return self._rows.select("doc_id", *KEY, "size", "digest").join(classes, "digest")
 
     def components(self) -> DataFrame:
@@ -150,8 +155,9 @@ class JaccardJoin:
     def deduplicated(self) -> DataFrame:
         """The input's first row of each component, with all its columns."""
         leads = F.expr("doc = head.doc AND version = head.version AS leads")
-        doubtful = save(
+        doubtful = save_compactly(
             self._classes.groupBy(*KEY, leads).count().where("NOT leads OR count > 1"),
+            self._n_rows,
             repeated=F.count_if("leads"),
         )
         name = unused_name(self._docs)
@@ -166,3 +172,20 @@ class JaccardJoin:
             .agg(F.expr("min_by(row, xxhash64(string(row))) AS row"))
         )
         return kept.union(one_each.select("row.*"))
+
+
+def _finish_components(edges: DataFrame) -> DataFrame:
+    """``id, label`` for the checked, small number of edges that contraction has left."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+        ids, ends = np.unique(np.hstack([np.zeros((2, 0), np.int64), *parts]), return_inverse=True)
+        roots = np.arange(len(ids))
+        while (pairs := roots[ends]).size:
+            np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+            ends = pairs[:, pairs[0] != pairs[1]]
+        yield pa.record_batch({"id": ids, "label": ids[roots]})
+
+    return map_batches(edges.coalesce(1), label, "id long, label long")

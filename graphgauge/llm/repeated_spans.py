@@ -31,6 +31,7 @@ from graphgauge.llm.documents import (
     attach,
     key_columns,
     rows_sharing,
+    save_compactly,
     text_or_empty,
     unused_name,
 )
@@ -105,15 +106,14 @@ def _repeated_runs(pieces: DataFrame, window: int, index_bytes: int) -> Iterator
             schema=f"{_RUN}, base int, anchor long, digest long",
         )
         sample = cut(pieces.sample(SAMPLE_SHARE, seed=0))
-        shared = save(rows_sharing(cut(pieces), "anchor", sample)).rows
-        earliest = save(
-            shared.groupBy("anchor", "digest")
-            .agg(F.min(F.struct(*KEY, "start", "n_windows", "base")).alias("first"))
-            .select("anchor", "first.*")
-        ).rows
-        yield shared.join(earliest, [*KEY, "start"], "left_anti").select(*KEY, "start", "n_windows")
+        shared = save(rows_sharing(cut(pieces), "anchor", sample))
+        first = F.min(F.struct(*KEY, "start", "n_windows", "base")).alias("first")
+        distinct = shared.rows.groupBy("anchor", "digest").agg(first).select("anchor", "first.*")
+        earliest = save_compactly(distinct, shared.n_rows)
+        copies = shared.rows.join(earliest.rows, [*KEY, "start"], "left_anti")
+        yield copies.select(*KEY, "start", "n_windows")
 
-        variants = _fetch_variants(pieces, earliest, window)
+        variants = _fetch_variants(pieces, earliest, window) if anchor < window else None
         if variants is None:
             return
         packed = (
@@ -183,22 +183,23 @@ def _segments(
     return starts[whole], counts[whole], (picks[starts[whole]] & _POSITION_MASK).astype(np.int64)
 
 
-def _fetch_variants(pieces: DataFrame, earliest: DataFrame, window: int) -> ScratchTable | None:
+def _fetch_variants(pieces: DataFrame, earliest: ScratchTable, window: int) -> ScratchTable | None:
     """The bytes of the distinct segments that share their anchor with another, if there are any."""
-    families = earliest.groupBy("anchor").agg(F.expr("count(1) AS n_variants"))
-    families = save(families.where("n_variants > 1"))
+    families = earliest.rows.groupBy("anchor").agg(F.expr("count(1) AS n_variants"))
+    families = save_compactly(families.where("n_variants > 1"), earliest.n_rows)
     if not families.n_rows:
         return None
-    wanted = save(
-        earliest.join(broadcast_if_few(families.rows, families.n_rows), "anchor")
+    wanted = save_compactly(
+        earliest.rows.join(broadcast_if_few(families.rows, families.n_rows), "anchor")
         .groupBy(*KEY, "base")
         .agg(F.expr("collect_list(struct(anchor, n_variants, start, n_windows)) AS segments")),
+        earliest.n_rows,
         segments=F.sum(F.size("segments")),
     )
     asked = pieces.join(broadcast_if_few(wanted.rows, wanted.measured["segments"]), [*KEY, "base"])
     schema = "doc long, version long, base int, bytes binary, anchor long, n_variants long"
     variants = map_batches(asked, partial(_copy_segments, window=window), schema)
-    return save(variants.distinct(), largest=F.max("n_variants"))
+    return save_compactly(variants.distinct(), earliest.n_rows, largest=F.max("n_variants"))
 
 
 def _copy_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

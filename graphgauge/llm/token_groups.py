@@ -10,7 +10,6 @@ tokens are consulted only by sets that have too few rare tokens to be told apart
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -21,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphgauge.llm import arrays
+from graphgauge.llm.documents import save_compactly
 from graphgauge.llm.shingles import Similarity
 from graphgauge.llm.tasks import map_rows, rows_of, whole_groups
 from graphgauge.plans.broadcast import broadcast_if_few
-from graphgauge.plans.scratch import materialize, save
+from graphgauge.plans.scratch import ScratchTable, save
 from graphgauge.plans.skew import shuffle_partitions
 
 # The usual bounds of a block, within which groups are formed.
@@ -51,18 +51,18 @@ class TokenGroupMatrix:
     A group is named after its leader, with which all other members link.
     """
 
-    def __init__(self, sets: DataFrame, similarity: Similarity):
-        self._sets, self._similarity = sets, similarity
+    def __init__(self, sets: ScratchTable, similarity: Similarity):
+        self._sets, self._similarity = sets.rows, similarity
         blocks = _in_blocks(sets).repartition("block").sortWithinPartitions("block", "set_id")
-        self._groups = save(
-            map_rows(blocks, partial(_form_groups, similarity=similarity), _GROUP),
-            tokens=F.sum(F.size("tokens")),
-        )
-        groups = self._groups.rows
+        formed = map_rows(blocks, partial(_form_groups, similarity=similarity), _GROUP)
+        table = save(formed, cells=F.sum(F.size("tokens")))
+        self._groups = groups = table.rows
+        self.n_cells: int = table.measured["cells"] or 0
         self.membership = groups.selectExpr("explode(members) AS set_id", "group_id")
 
         cells = groups.selectExpr("group_id", "explode(tokens) AS token")
-        shared = save(cells.groupBy("token").agg(F.expr("count(1) AS n")).where("n > 1"))
+        rows = cells.groupBy("token").agg(F.expr("count(1) AS n"))
+        shared = save_compactly(rows.where("n > 1"), self.n_cells)
         lengths = (
             cells.join(broadcast_if_few(shared.rows, shared.n_rows), "token")
             .groupBy("group_id")
@@ -105,7 +105,7 @@ class TokenGroupMatrix:
         cells = self._columns.selectExpr("group_id", "n_members", "explode(common.token) AS token")
         rows = cells.groupBy("token").agg(F.expr("max(struct(n_members, group_id)) AS largest"))
         return (
-            cells.join(materialize(rows), "token")
+            cells.join(save_compactly(rows, self.n_cells).rows, "token")
             .groupBy(F.col("group_id").alias("set_id"))
             .agg(F.expr("max(largest).group_id AS group_id"))
             .where("set_id <> group_id")
@@ -120,7 +120,8 @@ class TokenGroupMatrix:
         columns = self._columns.withColumn("label", F.col("group_id"))
         if labels is not None:
             labelled = self._columns.where("size(common) > 0").join(labels, "group_id", "left")
-            columns = materialize(labelled.withColumn("label", F.coalesce("label", "group_id")))
+            labelled = labelled.withColumn("label", F.coalesce("label", "group_id"))
+            columns = save_compactly(labelled, self.n_cells).rows
         cells = columns.selectExpr("group_id", "label", "smallest", "largest", "inline(common)")
         parts = cells.groupBy("token", "label").agg(
             F.expr("min(smallest) AS smallest"),
@@ -143,11 +144,9 @@ class TokenGroupMatrix:
 
     def open(self, candidates: DataFrame, best_only: bool) -> DataFrame:
         """``set_id, group_id, partner, similarity``: each candidate's links, or its best one."""
-        n_shelves = max(
-            shuffle_partitions(candidates.sparkSession),
-            math.ceil((self._groups.measured["tokens"] or 0) / _SHELF_TOKENS),
-        )
-        shelved = save(candidates.withColumn("shelf", F.pmod(F.hash("group_id"), F.lit(n_shelves))))
+        n_shelves = max(shuffle_partitions(candidates.sparkSession), self.n_cells // _SHELF_TOKENS)
+        shelf = F.pmod(F.hash("group_id"), F.lit(n_shelves))
+        shelved = save_compactly(candidates.withColumn("shelf", shelf), self.n_cells)
         # A shelf in high demand is copied to several tiles, which share its queries.
         demand = shelved.rows.groupBy("shelf").agg(
             F.expr(f"ceil(count(1) / {_QUERIES_PER_TILE}) AS n_tiles")
@@ -155,7 +154,7 @@ class TokenGroupMatrix:
         tiled = shelved.rows.join(broadcast_if_few(demand, n_shelves), "shelf").withColumn(
             "tile", F.expr("xxhash64(shelf, pmod(xxhash64(set_id), n_tiles))")
         )
-        groups = tiled.select("tile", "group_id").distinct().join(self._groups.rows, "group_id")
+        groups = tiled.select("tile", "group_id").distinct().join(self._groups, "group_id")
         queries = (
             tiled.groupBy("tile", "set_id")
             .agg(F.expr("collect_list(group_id) AS wanted"))
@@ -170,13 +169,14 @@ class TokenGroupMatrix:
         return map_rows(work, search, _LINK)
 
 
-def _in_blocks(sets: DataFrame) -> DataFrame:
+def _in_blocks(sets: ScratchTable) -> DataFrame:
     """Sets with the same sketch share a block, unless they are too many for one."""
     load = f"greatest(count(1) / {_BLOCK_SETS}, sum(size(tokens)) / {_BLOCK_TOKENS})"
-    crowded = save(sets.groupBy("sketch").agg(F.expr(f"ceil({load}) AS n")).where("n > 1"))
-    return sets.join(broadcast_if_few(crowded.rows, crowded.n_rows), "sketch", "left").selectExpr(
-        "xxhash64(sketch, pmod(xxhash64(set_id), n)) AS block", "set_id", "tokens"
-    )
+    loads = sets.rows.groupBy("sketch").agg(F.expr(f"ceil({load}) AS n"))
+    crowded = save_compactly(loads.where("n > 1"), sets.n_rows)
+    split = sets.rows.join(broadcast_if_few(crowded.rows, crowded.n_rows), "sketch", "left")
+    block = F.xxhash64("sketch", F.pmod(F.xxhash64("set_id"), "n"))
+    return split.select(block.alias("block"), "set_id", "tokens")
 
 
 def _form_groups(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[dict]:
