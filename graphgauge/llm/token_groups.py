@@ -64,7 +64,7 @@ class TokenGroupMatrix:
         rows = cells.groupBy("token").agg(F.expr("count(1) AS n"))
         shared = save_compactly(rows.where("n > 1"), self.n_cells)
         lengths = (
-            cells.join(broadcast_if_few(shared.rows, shared.n_rows), "token")
+            cells.join(shared.rows, "token")
             .groupBy("group_id")
             .agg(F.expr("collect_list(struct(token, n)) AS found"))
             .selectExpr("group_id", "found.token AS shared", "found.n AS row_lengths")
