@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphgauge.functions.formats import IN, OUT, UNDIRECTED, entries_text
 from graphgauge.operators.graph import complete_edges, edge_vertices, simple_edges
+from graphgauge.plans.broadcast import few_rows
 from graphgauge.plans.concurrency import side_by_side
 from graphgauge.plans.ranking import global_rank, sum_in_ranges, sum_within
 from graphgauge.plans.scratch import materialize
@@ -57,11 +60,11 @@ def gather_entries(entries: DataFrame, segment_size: int = SEGMENT_SIZE) -> Data
     than moved. ``entries`` are read more than once, so they should come from a written table.
     """
     hubs, order, copies = HotKeys.of(entries, "id"), ["neighbor", "tie"], F.col("copies")
-    ordinary = entries.where(~hubs.holds("id")).withColumn("copies", F.lit(1))
+    ordinary, of_hubs = hubs.split(entries, "id")
+    ordinary = ordinary.withColumn("copies", F.lit(1))
     lists = _segments(sum_within(ordinary, ["id"], order, copies), segment_size)
     if not hubs:
         return lists
-    of_hubs = entries.where(hubs.holds("id"))
     counted = of_hubs.groupBy(entries.columns).agg(F.expr("count(1) AS copies"))
     return lists.unionByName(_segments(sum_in_ranges(counted, "id", order, copies), segment_size))
 
@@ -89,6 +92,14 @@ def _unrolled(field: str) -> str:
     return f"if(longest = 1, runs.{field}, {repeated}) AS {field}s"
 
 
+def in_segments(lists: DataFrame, size: int = SEGMENT_SIZE) -> DataFrame:
+    """Cut the rows that hold more than ``size`` entries, as those parsed from text can."""
+    steps = F.expr(f"explode(sequence(0, greatest(size(neighbors) - 1, 0), {size}))")
+    parts = {name: F.slice(name, F.col("_step") + 1, size) for name in ("neighbors", "labels")}
+    cut = lists.withColumn("_step", steps).withColumns({"start": F.expr("start + _step"), **parts})
+    return cut.drop("_step")
+
+
 def list_vertices(lists: DataFrame) -> DataFrame:
     """One row per vertex, with everything but its entries."""
     return lists.where("start = 0").drop("start", "neighbors", "labels")
@@ -123,18 +134,18 @@ def list_hubs(lists: DataFrame, n_entries: int | None = None) -> HotKeys:
     return HotKeys.of(adjacency_to_arcs(lists), "id", "neighbor", n_rows=n_entries)
 
 
-def list_lines(lists: DataFrame, *keep: str) -> DataFrame:
+def list_lines(lists: DataFrame, *keep: str, together: str | None = None) -> DataFrame:
     """One ``id, degree, line`` row per vertex, with the list in text form.
 
     A line is a single record, so this is the one place where a hub's segments come together. Lists
-    beyond about a hundred million entries have to stay in Parquet.
+    beyond about a hundred million entries have to stay in Parquet. The lines with the same value
+    in the kept column ``together`` end up in one partition, without a second shuffle.
     """
     text = "array_join(sort_array(collect_list(struct(start, entries))).entries, ',')"
-    return (
-        lists.withColumn("entries", entries_text())
-        .groupBy("id", *keep, "degree")
-        .agg(F.expr(f"concat(id, ':', {text}) AS line"))
-    )
+    segments = lists.select("id", *keep, "degree", "start", entries_text().alias("entries"))
+    if together:
+        segments = segments.repartition(together)
+    return segments.groupBy("id", *keep, "degree").agg(F.expr(f"concat(id, ':', {text}) AS line"))
 
 
 def chunk_vertices(vertices: DataFrame, lists_per_chunk: int) -> DataFrame:
@@ -148,14 +159,24 @@ def chunk_vertices(vertices: DataFrame, lists_per_chunk: int) -> DataFrame:
 def chunk_adjacency(edges: DataFrame, directed: bool, lists_per_chunk: int) -> DataFrame:
     """The lists of a written edge table with their ``chunk``, a run of vertices in id order.
 
-    Only the ids are ranked, and then joined to the lists.
+    Only the ids are ranked. A list finds its chunk by a binary search among the chunks' first ids,
+    or by a join if those are too many to hand to every task.
     """
     lists, chunks = side_by_side(
         edges.sparkSession,
         lambda: directed_adjacency(edges) if directed else undirected_adjacency(edges),
         lambda: chunk_vertices(edge_vertices(complete_edges(edges)), lists_per_chunk),
     )
-    return lists.join(chunks.select("id", "chunk"), "id")
+    firsts = few_rows(chunks.where(F.col("id_rank") % lists_per_chunk == 0).select("id"))
+    if firsts is None:
+        return lists.join(chunks.select("id", "chunk"), "id")
+    bounds = F.from_json(F.lit(json.dumps(sorted(row.id for row in firsts))), "array<bigint>")
+    steps = F.lit([1 << bit for bit in range(len(firsts).bit_length(), -1, -1)])
+
+    def advance(chunk: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, chunk + step) <= F.col("id"), chunk + step).otherwise(chunk)
+
+    return lists.withColumn("chunk", F.aggregate(steps, F.lit(0), advance).cast("bigint"))
 
 
 def recorded_edges(lists: DataFrame) -> DataFrame:

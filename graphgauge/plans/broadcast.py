@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from graphgauge.functions.bitsets import WORD_BITS
@@ -29,6 +29,13 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if are_few(rows.sparkSession, n_rows) else rows
 
 
+def few_rows(rows: DataFrame) -> list[Row] | None:
+    """All the narrow rows of a written table if they may be broadcast, or else none."""
+    limit = _row_limit(rows.sparkSession)
+    found = rows.take(limit + 1)
+    return found if len(found) <= limit else None
+
+
 def narrow_to(rows: DataFrame, wanted: ScratchTable, column: str = "id") -> DataFrame:
     """Ahead of a lookup, drop rows whose ``id`` is not wanted while they are being scanned.
 

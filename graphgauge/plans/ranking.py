@@ -47,8 +47,9 @@ def running_total(
     """
     if not hot:
         return sum_within(rows, [key], order, weight)
-    ordinary = sum_within(rows.where(~hot.holds(key)), [key], order, weight)
-    return ordinary.unionByName(sum_in_ranges(rows.where(hot.holds(key)), key, order, weight))
+    ordinary, crowded = hot.split(rows, key)
+    in_ranges = sum_in_ranges(crowded, key, order, weight)
+    return sum_within(ordinary, [key], order, weight).unionByName(in_ranges)
 
 
 def sum_within(

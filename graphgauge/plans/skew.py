@@ -8,23 +8,22 @@ grouping by them, so there hubs are salted explicitly.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from functools import cached_property
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphgauge.plans.broadcast import are_few
+from graphgauge.sources.literals import literal_table
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 HOT_ROWS_SETTING = "spark.graphgauge.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 
-# Only the heaviest keys are salted. Any other holds under a thousandth of the rows and is joined
-# the ordinary way, so this bounds the plan's size and never affects a result.
-MAX_HOT_KEYS = 1000
-
+# So many of the heaviest keys are salted per shuffle partition. Any other key then holds less than
+# a sixteenth of one task's rows, however wide the cluster is.
+_HOT_KEYS_PER_PARTITION = 16
 _PIECES_PER_THRESHOLD = 4
 # Pieces are placed by hash, so it takes several per partition to fill the partitions evenly.
 _PIECES_PER_PARTITION = 8
@@ -54,13 +53,14 @@ class HotKeys:
         threshold = hot_rows(spark)
         if largest is not None and largest < threshold:
             return cls()
+        n_partitions = int(spark.conf.get(PARTITIONS_SETTING))
         heaviest = (
             counts.toDF("key", "n")
             .where(f"key IS NOT NULL AND n >= {threshold}")
             .orderBy(F.desc("n"))
-            .take(MAX_HOT_KEYS)
+            .take(_HOT_KEYS_PER_PARTITION * n_partitions)
         )
-        most = _PIECES_PER_PARTITION * int(spark.conf.get(PARTITIONS_SETTING))
+        most = _PIECES_PER_PARTITION * n_partitions
         piece_rows = threshold / _PIECES_PER_THRESHOLD
         return cls({key: min(most, math.ceil(n / piece_rows)) for key, n in heaviest})
 
@@ -74,25 +74,24 @@ class HotKeys:
         values = rows.select(*keys).sample(share, seed=0).select(F.explode(F.array(*keys)))
         return cls.from_counts(values.groupBy("col").agg(F.count("*") / share))
 
+    @classmethod
+    def spreading(cls, spark: SparkSession, keys: Iterable[Any]) -> HotKeys:
+        """Split each of a few known keys as widely as a shuffle is."""
+        return cls(dict.fromkeys(keys, shuffle_partitions(spark)))
+
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
-    @property
-    def heaviest(self) -> Any:
-        return max(self.pieces, key=self.pieces.get)
+    def _with_pieces(self, rows: DataFrame, key: str, how: str) -> DataFrame:
+        schema = f"_hot {dict(rows.dtypes)[key]}, _pieces int"
+        table = literal_table(rows.sparkSession, self.pieces.items(), schema)
+        return rows.join(F.broadcast(table), F.col(key) == F.col("_hot"), how)
 
-    @cached_property
-    def _values(self) -> list[Column]:
-        return [F.lit(value) for value in self.pieces]
-
-    @cached_property
-    def _pieces_by_value(self) -> Column:
-        counts = [F.lit(count) for count in self.pieces.values()]
-        return F.map_from_arrays(F.array(*self._values), F.array(*counts))
-
-    def holds(self, key: str) -> Column:
-        """True where the column has a hot value, false elsewhere and never null."""
-        return F.coalesce(F.col(key).isin(self._values), F.lit(False))
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows with an ordinary or null key, and those with a hot one."""
+        if not self:
+            return rows, rows.limit(0)
+        return self._with_pieces(rows, key, "left_anti"), self._with_pieces(rows, key, "left_semi")
 
     def join(
         self,
@@ -120,11 +119,18 @@ class HotKeys:
         self, many: DataFrame, few: DataFrame, key: str, name: str
     ) -> tuple[DataFrame, DataFrame]:
         """Add a salt column to both sides. Salting each way splits a key that is hot on both."""
-        pieces = F.lit(1)
-        if self:
-            pieces = F.when(self.holds(key), self._pieces_by_value[F.col(key)]).otherwise(1)
+        return self.scatter(many, key, name), self.copy(few, key, name)
+
+    def scatter(self, many: DataFrame, key: str, name: str) -> DataFrame:
+        """Add the salt that sends each row to one of its key's pieces."""
         scalars = [column for column, kind in many.dtypes if not kind.startswith("array")]
-        return (
-            many.withColumn(name, F.pmod(F.hash(*scalars), pieces)),
-            few.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
-        )
+        return self._salted(many, key, name, f"pmod(hash({', '.join(scalars)}), nvl(_pieces, 1))")
+
+    def copy(self, few: DataFrame, key: str, name: str) -> DataFrame:
+        """Repeat each row with the salt of every piece of its key."""
+        return self._salted(few, key, name, "explode(sequence(0, nvl(_pieces, 1) - 1))")
+
+    def _salted(self, rows: DataFrame, key: str, name: str, salt: str) -> DataFrame:
+        if not self:
+            return rows.withColumn(name, F.lit(0))
+        return self._with_pieces(rows, key, "left").selectExpr(*rows.columns, f"{salt} AS {name}")

@@ -74,22 +74,38 @@ def build_adjacency_directed(spark: SparkSession, tables_path: str) -> DataFrame
     return _build_web_adjacency(Tables(spark, tables_path), directed=1)
 
 
-UNDIRECTED_ADJACENCY_SQL = _chunk_lines(sql.ROAD_EDGES, "uu", SMALL_CHUNK, "id, degree, line")
+def _road_segments(labels: str) -> str:
+    size = adjacency.SEGMENT_SIZE
+    return sql.with_(
+        sql.ROAD_EDGES,
+        _labelled_lists(*labels),
+        """placed AS (
+            SELECT *, count(*) OVER (PARTITION BY id) AS degree,
+                row_number() OVER (PARTITION BY id ORDER BY neighbor, side) - 1 AS place
+            FROM labelled
+        )""",
+        f"""SELECT id, degree, place // {size} * {size} AS start,
+            string_agg(item, ',' ORDER BY place) AS entries
+        FROM placed GROUP BY ALL""",
+    )
+
+
+UNDIRECTED_ADJACENCY_SQL = _road_segments("uu")
 
 
 def undirected_adjacency(spark: SparkSession, tables_path: str) -> DataFrame:
-    """Each road junction's sorted list, straight from a typed edge table."""
-    roads = Tables(spark, tables_path).read("road_edges")
-    return adjacency.list_lines(adjacency.undirected_adjacency(roads))
+    """Each road junction's sorted list, in rows of bounded size, from a typed edge table."""
+    lists = adjacency.undirected_adjacency(Tables(spark, tables_path).read("road_edges"))
+    return lists.select("id", "degree", "start", entries_text().alias("entries"))
 
 
-DIRECTED_ADJACENCY_SQL = _chunk_lines(sql.ROAD_EDGES, "oi", SMALL_CHUNK, "id, degree, line")
+DIRECTED_ADJACENCY_SQL = _road_segments("oi")
 
 
 def directed_adjacency(spark: SparkSession, tables_path: str) -> DataFrame:
-    """Each road junction's list, labelled by the direction in which its segments were recorded."""
-    roads = Tables(spark, tables_path).read("road_edges")
-    return adjacency.list_lines(adjacency.directed_adjacency(roads))
+    """Each road junction's list in rows of bounded size, labelled by the recorded direction."""
+    lists = adjacency.directed_adjacency(Tables(spark, tables_path).read("road_edges"))
+    return lists.select("id", "degree", "start", entries_text().alias("entries"))
 
 
 CHUNK_ADJACENCY_SQL = sql.with_(

@@ -78,7 +78,7 @@ def write_adjacency(lists: DataFrame, path: str, file_format: str = TEXT) -> Non
     if file_format == PARQUET:
         lists.select(*LIST_COLUMNS, "chunk").write.parquet(path)
         return
-    lines = list_lines(lists.repartition("chunk"), "chunk")
+    lines = list_lines(lists, "chunk", together="chunk")
     named = lines.withColumn("file_name", formats.numbered_file("chunk"))
     write_lines(named.sortWithinPartitions("file_name", "id"), path)
 
