@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ UNDIRECTED = "u"
 NUMBERED_FILE = "part-%05d"
 
 _LARGEST_ID = 2**63 - 1
+_LARGEST_BLOCK = 2**31 - 1
+# What is left of a file's name without these parts is its number. The first is the job's id that
+# Spark puts after the number of a part file.
+_AROUND_NUMBER = "-[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}.*|[^0-9]"
+_NO_BLOCK = " does not name a block"
 
 
 def _numbers_up_to(limit: int) -> str:
@@ -111,8 +118,22 @@ def is_index_line(line: str = "line") -> Column:
 
 
 def file_number(file_name: str = "file_name") -> Column:
-    """The block or chunk number that the digits of a file's name spell."""
-    return F.regexp_replace(file_name, "[^0-9]+", "").try_cast("int")
+    """The block or chunk number in a file's name, or null if it has none."""
+    return F.regexp_replace(file_name, _AROUND_NUMBER, "").try_cast("int")
+
+
+def block_number(file_name: str = "file_name") -> Column:
+    """Like ``file_number``, but a name without a number fails the job."""
+    failure = F.raise_error(F.concat(F.col(file_name), F.lit(_NO_BLOCK)))
+    return F.coalesce(file_number(file_name), failure)
+
+
+def block_number_of(file_name: str) -> int:
+    """``block_number`` of a name in a folder's listing."""
+    digits = re.sub(_AROUND_NUMBER, "", file_name)
+    if not digits or int(digits) > _LARGEST_BLOCK:
+        raise ValueError(file_name + _NO_BLOCK)
+    return int(digits)
 
 
 def numbered_file(number: str) -> Column:

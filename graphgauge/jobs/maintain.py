@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from graphgauge.functions.hashing import DEFAULT_SEED
 from graphgauge.jobs.prepare import QUARANTINE
-from graphgauge.operators.adjacency import LIST_COLUMNS
+from graphgauge.operators.adjacency import LIST_COLUMNS, in_segments
 from graphgauge.operators.audit import index_status
 from graphgauge.operators.changes import apply_changes, invalid_changes
-from graphgauge.operators.sampling import deal_lists
+from graphgauge.operators.sampling import deal_evenly
 from graphgauge.plans.scratch import scratch_scope
 from graphgauge.sources.adjacency import PARQUET
 from graphgauge.sources.files import Folder, build_once, new_output
@@ -57,12 +57,12 @@ def redeal_store(
 ) -> ParquetStore:
     """Write a store's lists as a new store with another number of blocks.
 
-    Blocks grow with every merge, while the path estimator needs them small. Each old block serves
-    as a chunk, so the original edge list is not needed.
+    Blocks grow with every merge, while the path estimator needs them small. The original edge list
+    is not needed.
     """
-    lists = store.read_blocks().selectExpr(*LIST_COLUMNS, "block AS chunk")
+    lists = in_segments(store.read_blocks().select(*LIST_COLUMNS))
     with new_output(store.spark, output_path) as output, scratch_scope():
-        write_store(deal_lists(lists, n_blocks, seed), range(n_blocks), output)
+        write_store(deal_evenly(lists, n_blocks, seed), range(n_blocks), output)
     return ParquetStore(output)
 
 

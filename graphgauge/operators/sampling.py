@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from graphgauge.functions.hashing import DEFAULT_SEED, digest_of, seeded_digest, seeded_number
 from graphgauge.operators.adjacency import list_vertices
-from graphgauge.plans.ranking import running_total
+from graphgauge.plans.ranking import global_rank, running_total
 from graphgauge.plans.skew import HotKeys
 
 
@@ -43,6 +43,17 @@ def deal_lists(
     return group_by_block(lists.join(blocks.select("id", "block"), "id"))
 
 
+def deal_evenly(lists: DataFrame, n_blocks: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Shuffle all lists and deal them out in turn, so that blocks differ by one vertex at most."""
+    if n_blocks < 1:
+        raise ValueError(f"a store needs at least one block, not {n_blocks}")
+    shuffled = list_vertices(lists).select("id", seeded_digest("redeal", seed, "id").alias("draw"))
+    blocks = global_rank(shuffled, ["draw", "id"], "turn").selectExpr(
+        "id", f"int(turn % {int(n_blocks)}) AS block"
+    )
+    return group_by_block(lists.join(blocks, "id"))
+
+
 def group_by_block(rows: DataFrame) -> DataFrame:
     """Bring each block's rows together for writing. Several tasks share a block that is large."""
     return rows.hint("rebalance", "block")

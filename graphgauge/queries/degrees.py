@@ -49,8 +49,9 @@ ESTIMATE_DEGREE_SQL = sql.with_(
 def estimate_degree(spark: SparkSession, tables_path: str) -> DataFrame:
     """Run the degree job on a fifth of the store's block files."""
     tables = Tables(spark, tables_path)
-    output = tables.new_path("degree")
-    estimate = run_estimator(spark, "degree", tables.store_files(), output, RATIO)
+    files, output = scratch_folder(spark, "block_files"), tables.new_path("degree")
+    n_vertices = tables.store().unpack(files, counting=True)
+    estimate = run_estimator(spark, "degree", files.path, output, RATIO, n_vertices=n_vertices)
     return estimate.table("n_sampled", "avg_degree", "density", "power_law_exponent")
 
 

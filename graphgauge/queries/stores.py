@@ -56,8 +56,12 @@ def import_block_store(spark: SparkSession, tables_path: str) -> DataFrame:
 
 REDEAL_BLOCK_STORE_SQL = sql.with_(
     sql.STORED_LISTS,
-    "chunked AS (SELECT id, degree, block AS chunk FROM lists)",
-    sql.dealt(N_NEW_BLOCKS),
+    f"blocks AS (SELECT range::INTEGER AS block FROM range({N_NEW_BLOCKS}))",
+    f"""dealt AS (
+        SELECT id, degree,
+            (row_number() OVER (ORDER BY md5('redeal:42:' || id)) - 1) % {N_NEW_BLOCKS} AS block
+        FROM lists
+    )""",
     _catalog("dealt"),
     "SELECT * FROM catalog",
 )
@@ -149,7 +153,7 @@ def block_link_matrix(spark: SparkSession, tables_path: str) -> DataFrame:
 
 
 def merge_edge_changes(spark: SparkSession, tables_path: str) -> DataFrame:
-    """Merge the pending edits into a new version of the store, and show its lists.
+    """Merge the pending edits into a new version of the store, and show its non-empty lists.
 
     ``old_block`` is null for a new vertex, which is placed at random, and equals ``block``
     otherwise.
@@ -157,5 +161,5 @@ def merge_edge_changes(spark: SparkSession, tables_path: str) -> DataFrame:
     tables = Tables(spark, tables_path)
     merged = maintain.merge_edge_changes(tables.read("edge_changes"), tables.store_copy())
     homes = tables.stored_lists().selectExpr("id", "block AS old_block")
-    lines = list_lines(merged.read_blocks(), "block").join(homes, "id", "left")
+    lines = list_lines(merged.read_blocks().where("degree > 0"), "block").join(homes, "id", "left")
     return lines.select("id", "degree", "line", "old_block", "block")

@@ -119,16 +119,15 @@ def new_output(spark: SparkSession, path: str) -> Iterator[Folder]:
 
 
 def build_once(stage: Folder, settings: Mapping[str, Any], build: Callable[[str], Any]) -> Folder:
-    """Return a complete version of ``stage`` that was built with these settings.
+    """Make sure that the newest complete version of ``stage`` was built with these settings.
 
-    If there is none yet, ``build`` is called with the path of a new version, which it has to write
-    and mark complete.
+    If it was not, ``build`` is called with the path of a new version, which it has to write and
+    mark complete. An older version is never reused, because readers open the newest.
     """
     record, wanted = "_SETTINGS.json", json.dumps(settings, sort_keys=True)
-    for version in map(stage.version, reversed(stage.versions())):
-        recorded = version.is_complete() and (version / record).exists()
-        if recorded and version.read_text(record) == wanted:
-            return version
+    newest = stage.latest_version()
+    if newest and (newest / record).exists() and newest.read_text(record) == wanted:
+        return newest
     version = stage.next_version()
     build(version.path)
     version.write_text(record, wanted)

@@ -8,18 +8,23 @@ beside it.
 
 from __future__ import annotations
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from graphgauge.functions import formats
 from graphgauge.functions.hashing import DEFAULT_SEED
 from graphgauge.operators import sampling
-from graphgauge.operators.adjacency import LIST_COLUMNS, LIST_SCHEMA, list_lines, list_vertices
+from graphgauge.operators.adjacency import (
+    LIST_COLUMNS,
+    LIST_SCHEMA,
+    in_segments,
+    list_lines,
+    list_vertices,
+)
 from graphgauge.plans.concurrency import side_by_side
 from graphgauge.sources import text
 from graphgauge.sources.adjacency import PARQUET, TEXT, check_format, parse_lists
@@ -88,13 +93,12 @@ class ParquetStore(BlockStore):
 
 
 class LineStore(BlockStore):
-    """A store of list lines, in which the digits of a file's name are its block number."""
+    """A store of list lines, in which the number in a file's name is its block."""
 
     def __init__(self, spark: SparkSession, file_names: Iterable[str]):
         self.file_names: dict[int, str] = {}
         for name in file_names:
-            digits = re.sub("[^0-9]", "", name)
-            if not digits or self.file_names.setdefault(int(digits), name) != name:
+            if self.file_names.setdefault(formats.block_number_of(name), name) != name:
                 raise ValueError(f"{name!r} does not name a block of its own")
         super().__init__(spark, self.file_names)
 
@@ -109,7 +113,7 @@ class LineStore(BlockStore):
     def skipped_lines(self) -> DataFrame:
         """``file_name, line, block`` for the lines that are no list."""
         skipped = self._read_files(None).where(~formats.is_list_line())
-        return skipped.withColumn("block", formats.file_number())
+        return skipped.withColumn("block", formats.block_number())
 
 
 class TextStore(LineStore):
@@ -141,10 +145,13 @@ class TableStore(LineStore):
     def _read_files(self, names: Sequence[str] | None) -> DataFrame:
         return self._lines if names is None else self._lines.where(F.col("file_name").isin(names))
 
-    def unpack(self, folder: Folder) -> None:
-        """Restore the folder of text files."""
-        text.unpack_lines(self._lines, folder.path)
+    def unpack(self, folder: Folder, counting: bool = False) -> int | None:
+        """Restore the folder of text files. If asked, count the vertices in the same pass."""
+        counted, n_lists = Observation(), F.count_if(formats.is_list_line()).alias("n")
+        lines = self._lines.observe(counted, n_lists) if counting else self._lines
+        text.unpack_lines(lines, folder.path)
         text.add_empty_files(folder, list(self.file_names.values()))
+        return counted.get["n"] if counting else None
 
 
 def open_store(spark: SparkSession, path: str) -> BlockStore:
@@ -189,7 +196,8 @@ def write_blocks(
         _write_per_block(list_lines(lists, "block"), folder)
         text.add_empty_files(folder, [formats.NUMBERED_FILE % block for block in blocks])
         return
-    ordered = lists.select(*LIST_COLUMNS, "block").sortWithinPartitions("block", "start", "id")
+    segments = in_segments(lists.select(*LIST_COLUMNS, "block"))
+    ordered = segments.sortWithinPartitions("block", "start", "id")
     ordered.write.partitionBy("block").parquet(folder.path)
 
 
@@ -212,13 +220,13 @@ def read_vertex_index(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_block_lines(lines: DataFrame) -> DataFrame:
     """Stored lists, which also carry their unchanged ``line``. Malformed lines are skipped."""
-    return parse_lists(lines).withColumn("block", formats.file_number()).drop("file_name")
+    return parse_lists(lines).withColumn("block", formats.block_number()).drop("file_name")
 
 
 def parse_index(lines: DataFrame) -> DataFrame:
     """``id, block`` for the lines that are nothing but an id."""
     return lines.where(formats.is_index_line()).select(
-        F.expr("try_cast(line AS bigint) AS id"), formats.file_number().alias("block")
+        F.expr("try_cast(line AS bigint) AS id"), formats.block_number().alias("block")
     )
 
 

@@ -111,7 +111,13 @@ def add_empty_files(folder: Folder, file_names: Sequence[str]) -> None:
 
 
 def unpack_lines(lines: DataFrame, path: str) -> None:
-    """Turn a table of lines back into the folder of text files that it was loaded from."""
-    order = ["file_name", "line_no" if "line_no" in lines.columns else F.xxhash64("line")]
+    """Turn a table of lines back into the folder of text files that it was loaded from.
+
+    Lines without a ``line_no`` have no order to restore, and are written from where they are.
+    """
+    if "line_no" not in lines.columns:
+        write_lines(lines, path)
+        return
+    order = ["file_name", "line_no"]
     ranges = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), *order)
     write_lines(ranges.sortWithinPartitions(*order), path)
