@@ -39,11 +39,24 @@ class BitSets:
         bit = f"shiftleft(1L, int(({position}) % {WORD_BITS}))"
         return self._struct(lambda i: f"if(({position}) div {WORD_BITS} = {i}, {bit}, 0L)")
 
+    def contains(self, bits: str, position: str) -> str:
+        """Whether a set has the position, which is taken modulo ``capacity``."""
+        words = ", ".join(f"{bits}.w{i}" for i in range(self.n_words))
+        word = f"array({words})[int(({position}) % {self.capacity} div {WORD_BITS})]"
+        return f"getbit({word}, int(({position}) % {WORD_BITS})) = 1"
+
     def size(self, bits: str, *masks: str) -> str:
         """The number of positions in a set, or in its intersection with others."""
         words = (" & ".join(f"{name}.w{i}" for name in (bits, *masks)) for i in range(self.n_words))
         return f"({' + '.join(f'bit_count({word})' for word in words)})"
 
+    def first_at_agg(self, bits: str, step: str, value: int) -> str:
+        """Aggregate: the positions whose smallest ``step`` among the rows is ``value``."""
+        return self._struct(
+            lambda i: f"bit_or(if({step} = {value}, {bits}.w{i}, 0L))"
+            f" & ~bit_or(if({step} < {value}, {bits}.w{i}, 0L))"
+        )
+
     def union_agg(self, bits: str, barred: str | None = None) -> str:
         """Aggregate: the union of the sets, less that of the rows in which ``barred`` is true."""
         if barred is None:

@@ -19,9 +19,9 @@ from graphgauge.operators.clustering import local_clustering, vertex_triangles
 from graphgauge.operators.graph import Graph
 from graphgauge.operators.joint_degree import edge_degree_pairs, merge_alike
 from graphgauge.operators.neighborhood import Neighborhood
+from graphgauge.operators.pair_counts import Distances, choose_landmarks, weighted_levels
 from graphgauge.operators.paths import MAX_HOPS, bounded_distances, core_teams
 from graphgauge.operators.sampling import block_draws, blocks_in_sample, sample_edges
-from graphgauge.operators.traversal import breadth_first
 from graphgauge.plans.concurrency import side_by_side
 from graphgauge.plans.ranking import summary_prefix
 from graphgauge.plans.scratch import materialize, save
@@ -189,28 +189,35 @@ def path_estimate_bias(core: DataFrame, lists: DataFrame, max_hops: int = MAX_HO
     sets are compared directly and no pair is ever listed.
     """
     teams = core_teams(core)
-    sets, keys = BitSets.like(teams, "members"), ["block", "team", "id"]
+    sets = BitSets.like(teams, "members")
 
-    def search_whole_graph() -> DataFrame:
+    def search_whole_graph() -> Distances:
         graph = Graph.simple(adjacency_to_arcs(lists), "id", "neighbor")
+        landmarks = choose_landmarks(graph.degrees, graph.max_degree)
         into_core = graph.arcs_with(teams.select("id"))
-        levels = breadth_first(graph.arcs, teams, graph.hubs, max_hops, last_arcs=into_core)
-        return levels.where("hops > 0").join(teams.select("id", "block"), "id")
+        found = Distances.search(graph.arcs, teams, graph.hubs, landmarks, max_hops, (), into_core)
+        return found.to(teams.select("id", "block"))
 
-    true, seen = side_by_side(
+    searches = side_by_side(
         core.sparkSession,
         search_whole_graph,
         lambda: bounded_distances(Neighborhood.around(core, lists), teams, max_hops),
     )
+    true, seen = (
+        levels.where("hops > 0").withColumn("target", F.struct("zone", "id"))
+        for levels in weighted_levels(*searches)
+    )
     # A team can straddle two blocks, and only the members from the target's block count.
     own = teams.groupBy("block", "team").agg(F.expr(f"{sets.union_agg('members')} AS own"))
+    n_own, n_sighted = (f"weight * {sets.size('members', mask)}" for mask in ("own", "sighted"))
     all_pairs = true.join(own, ["block", "team"]).selectExpr(
-        "hops AS true_hops", f"{UNSEEN} AS seen_hops", f"{sets.size('members', 'own')} AS n"
+        "hops AS true_hops", f"{UNSEEN} AS seen_hops", f"{n_own} AS n"
     )
     # Every pair starts as unseen, and a sighting moves it to its distance.
+    keys = ["block", "team", "target", "weight"]
     sightings = (
         true.join(seen.selectExpr(*keys, "hops AS seen_at", "members AS sighted"), keys)
-        .selectExpr("hops AS true_hops", "seen_at", f"{sets.size('members', 'sighted')} AS moved")
+        .selectExpr("hops AS true_hops", "seen_at", f"{n_sighted} AS moved")
         .selectExpr("true_hops", f"stack(2, seen_at, moved, {UNSEEN}, -moved) AS (seen_hops, n)")
     )
     return (

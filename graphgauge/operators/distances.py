@@ -9,8 +9,8 @@ from graphgauge.functions import measures
 from graphgauge.functions.bitsets import WORD_BITS, BitSets
 from graphgauge.functions.hashing import DEFAULT_SEED, seeded_digest
 from graphgauge.operators.components import connected_components
-from graphgauge.operators.graph import Graph, both_ways
-from graphgauge.operators.pair_counts import count_pairs_around_hub, without_vertex
+from graphgauge.operators.graph import Graph
+from graphgauge.operators.pair_counts import LANDMARK_DEGREE, Distances, choose_landmarks
 from graphgauge.operators.traversal import (
     TEAM_SIZE,
     balls_around,
@@ -19,32 +19,20 @@ from graphgauge.operators.traversal import (
     distances_from,
     form_teams,
 )
-from graphgauge.plans.concurrency import side_by_side
 from graphgauge.plans.ranking import summary_prefix
 from graphgauge.plans.scratch import materialize, with_totals
 from graphgauge.plans.skew import HotKeys
 
-LANDMARK_DEGREE = 1000
-
 
 def all_pairs_path_lengths(graph: Graph, max_hops: int) -> DataFrame:
     """The number and share of ordered vertex pairs at each distance up to ``max_hops``.
 
-    The work grows with the pairs that are joined without the largest hub, which suits sparse graphs
-    such as road networks.
+    The work grows with the pairs that are joined without a hub, which suits sparse graphs such as
+    road networks.
     """
     teams = form_teams(graph.degrees.select("id"), WORD_BITS)
-    if graph.hubs or graph.max_degree >= LANDMARK_DEGREE:
-        hub = _largest_hub(graph)
-        other_arcs = both_ways(without_vertex(graph.edges, hub.first().id))
-        avoiding, to_hub = side_by_side(
-            teams.sparkSession,
-            lambda: breadth_first(other_arcs, teams, graph.hubs, max_hops),
-            lambda: distances_from(graph.arcs, hub, graph.hubs, max_hops),
-        )
-        counts = count_pairs_around_hub(avoiding, teams, to_hub, max_hops)
-    else:
-        counts = count_pairs(breadth_first(graph.arcs, teams, graph.hubs, max_hops))
+    landmarks = choose_landmarks(graph.degrees, graph.max_degree)
+    counts = Distances.search(graph.arcs, teams, graph.hubs, landmarks, max_hops).count_pairs()
     return _with_fraction(counts, graph.n_vertices, graph.n_vertices)
 
 

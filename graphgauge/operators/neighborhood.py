@@ -77,6 +77,7 @@ class Neighborhood:
             tagged_lists.select("id", "is_core", "block", "degree", "start", "neighbors"),
             n_entries=F.expr("coalesce(sum(array_size(neighbors)), 0)"),
             n_unlisted=F.expr("count_if(degree IS NULL)"),
+            max_degree=F.expr("coalesce(max(degree), 0)"),
         )
         self.lists = self._table.rows
         self.core = self.lists.where("is_core")
@@ -99,6 +100,10 @@ class Neighborhood:
     def n_unlisted(self) -> int:
         return self._table.measured["n_unlisted"]
 
+    @property
+    def max_degree(self) -> int:
+        return self._table.measured["max_degree"]
+
     @cached_property
     def hubs(self) -> HotKeys:
         return list_hubs(self.lists, self._table.measured["n_entries"])

@@ -1,64 +1,222 @@
-"""Counting vertex pairs by distance when one hub is close to nearly everything.
+"""Distances between many vertex pairs when hubs are close to nearly everything.
 
-A search that passes such a hub floods the graph from every source. But the way through the hub is
-as long as the two distances to it together, so those pairs can be counted from two histograms, and
-only the paths that avoid the hub have to be searched.
+A search that passes a hub floods the graph from every source. But a way through a hub is as long as
+the two distances to it together. So the hubs are searched from once, and the sources only search
+the graph without them. Targets that are equally far from every hub form one *zone*, and the ways
+through hubs are worked out per zone instead of per target.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphgauge.functions.bitsets import BitSets
-from graphgauge.operators.traversal import count_pairs
+from graphgauge.functions.bitsets import WORD_BITS, BitSets
+from graphgauge.operators.traversal import breadth_first, count_pairs
+from graphgauge.plans.concurrency import side_by_side
+from graphgauge.plans.scratch import materialize, save
+from graphgauge.plans.skew import HotKeys, hot_rows
 from graphgauge.plans.tallies import add_up
 
+LANDMARK_DEGREE = 1000
 
-def without_vertex(edges: DataFrame, vertex: int) -> DataFrame:
-    return edges.where((F.col("low_id") != vertex) & (F.col("high_id") != vertex))
 
+def least_landmark_degree(spark: SparkSession) -> int:
+    return min(LANDMARK_DEGREE, hot_rows(spark))
 
-def count_pairs_around_hub(
-    avoiding: DataFrame,
-    teams: DataFrame,
-    to_hub: DataFrame,
-    max_hops: int,
-    within: Sequence[str] = (),
-) -> DataFrame:
-    """What ``count_pairs`` would give for a search of the whole graph.
 
-    ``avoiding`` are the levels of the teams' search without the hub's edges, and ``to_hub`` has the
-    ``id, hops`` of a search from the hub. Both are cut down to the targets, which include the
-    sources.
+def choose_landmarks(degrees: DataFrame, largest: int | None = None) -> list[int]:
+    """The hubs in ``id, degree`` to search from, a word's worth at most. Any others are passed."""
+    least = least_landmark_degree(degrees.sparkSession)
+    if largest is not None and largest < least:
+        return []
+    heaviest = degrees.where(F.col("degree") >= least).orderBy(F.desc("degree"), "id")
+    return [row.id for row in heaviest.take(WORD_BITS)]
+
+
+@dataclass(frozen=True)
+class Distances:
+    """The distances from ``teams`` of sources to some targets, which include the sources.
+
+    ``avoiding`` has the levels of the search without the hubs. ``to_hubs`` has ``id, hub, hops``,
+    and is missing if there are no hubs. The ``within`` columns name separate graphs.
     """
-    sets, vertex = BitSets.like(teams, "members"), [*within, "id"]
-    targets = to_hub.selectExpr(*vertex, "hops AS outward")
-    sources = (
-        teams.join(to_hub.selectExpr(*vertex, "hops AS inward"), vertex)
-        .groupBy(*within, "team", "inward")
-        .agg(F.expr(f"{sets.union_agg('members')} AS equally_near"))
-    )
-    n_targets = targets.groupBy(*within, "outward").agg(F.expr("count(1) AS n_targets"))
-    through_hub = (
-        sources.groupBy(*within, "inward")
-        .agg(F.expr(f"sum({sets.size('equally_near')}) AS n_sources"))
-        .selectExpr("*", f"explode(sequence(0, {max_hops} - inward)) AS outward")
-        .join(n_targets, [*within, "outward"])
-        .selectExpr(*within, "inward + outward AS hops", "n_sources * n_targets AS n_pairs")
-    )
-    # A pair that is joined both ways has been counted twice, and the longer way is taken back.
-    counted_twice = (
-        avoiding.join(targets, vertex)
-        .join(sources, [*within, "team"])
-        .where(f"inward + outward <= {max_hops}")
-        .selectExpr(
-            *within,
-            "greatest(hops, inward + outward) AS hops",
-            f"-{sets.size('members', 'equally_near')} AS n_pairs",
+
+    teams: DataFrame
+    avoiding: DataFrame
+    to_hubs: DataFrame | None
+    max_hops: int
+    within: Sequence[str] = ()
+
+    @classmethod
+    def search(
+        cls,
+        arcs: DataFrame,
+        teams: DataFrame,
+        hot: HotKeys,
+        landmarks: Sequence[int],
+        max_hops: int,
+        within: Sequence[str] = (),
+        last_arcs: DataFrame | None = None,
+    ) -> Distances:
+        """Like ``breadth_first``, but no source passes one of the ``landmarks``."""
+        if not landmarks:
+            levels = breadth_first(arcs, teams, hot, max_hops, within, last_arcs)
+            return cls(teams, levels, None, max_hops, within)
+        word, hubs = BitSets(), F.lit(list(landmarks)).cast("array<bigint>")
+        roots = (
+            teams.selectExpr(*within, "0L AS team")
+            .distinct()
+            .select("*", F.posexplode(hubs).alias("hub", "id"))
+            .withColumn("members", F.expr(word.single("hub")))
+        )
+        free = ~F.col("id").isin(landmarks) & ~F.col("neighbor").isin(landmarks)
+        last_free = None if last_arcs is None else last_arcs.where(free)
+        avoiding, from_hubs = side_by_side(
+            teams.sparkSession,
+            lambda: breadth_first(arcs.where(free), teams, hot, max_hops, within, last_free),
+            lambda: breadth_first(arcs, roots, hot, max_hops, within, last_arcs),
+        )
+        to_hubs = (
+            from_hubs.selectExpr("*", f"explode(sequence(0, {len(landmarks) - 1})) AS hub")
+            .where(word.contains("members", "hub"))
+            .select(*within, "id", "hub", "hops")
         )
+        return cls(teams, avoiding, to_hubs, max_hops, within)
+
+    def to(self, targets: DataFrame) -> Distances:
+        """Only these distinct targets. Columns of theirs other than ``id`` become ``within``."""
+        vertex, within = [*self.within, "id"], targets.drop("id").columns
+        to_hubs = None if self.to_hubs is None else self.to_hubs.join(targets, vertex)
+        avoiding = self.avoiding.join(targets, vertex)
+        return Distances(self.teams, avoiding, to_hubs, self.max_hops, within)
+
+    def levels(self) -> DataFrame:
+        """What a search through the hubs would give. It has a row for every team and target."""
+        if self.to_hubs is None:
+            return self.avoiding
+        zones = _Zones([self])
+        through_hubs = zones.per_target(zones.through_hubs(self))
+        ways = through_hubs.drop("zone").unionByName(self.avoiding)
+        return _shortest(ways, [*self.within, "team", "id"], self.max_hops)
+
+    def count_pairs(self) -> DataFrame:
+        """``hops, n_pairs``: the pairs of a source and another target at each distance."""
+        if self.to_hubs is None:
+            return count_pairs(self.avoiding, *self.within)
+        (levels,) = weighted_levels(self)
+        return _add_counts(self.within, _counted(levels))
+
+    def count_per_target(self) -> DataFrame:
+        """``id, hops, n_pairs``: how many sources are so far from each target."""
+        vertex = [*self.within, "id"]
+        if self.to_hubs is None:
+            return count_pairs(self.avoiding, *vertex)
+        zones = _Zones([self])
+        through_hubs = zones.through_hubs(self)
+        usual = zones.per_target(count_pairs(through_hubs, *self.within, "zone"))
+        return _add_counts(vertex, usual, _counted(zones.corrections(self, through_hubs)))
+
+
+def weighted_levels(*searches: Distances) -> list[DataFrame]:
+    """The levels of searches by the same teams, in rows that each count ``weight`` times.
+
+    A row stands for a whole zone, or corrects one target in it. Rows of different searches describe
+    the same pairs if they agree in ``team, zone, id, weight``, nulls included.
+    """
+    if all(search.to_hubs is None for search in searches):
+        return [each.avoiding.selectExpr("*", "'' AS zone", "1L AS weight") for each in searches]
+    zones = _Zones(searches)
+    results = []
+    for search in searches:
+        through_hubs = zones.through_hubs(search)
+        whole_zones = through_hubs.join(zones.sizes, [*search.within, "zone"])
+        corrections = zones.corrections(search, through_hubs)
+        results.append(corrections.unionByName(whole_zones, allowMissingColumns=True))
+    return results
+
+
+class _Zones:
+    """The targets, grouped by their distances to the hubs of one or more searches."""
+
+    def __init__(self, searches: Sequence[Distances]):
+        self._within = within = list(searches[0].within)
+        marks = _together(
+            search.to_hubs.withColumn("search", F.lit(number))
+            for number, search in enumerate(searches)
+            if search.to_hubs is not None
+        )
+        # A 128-bit digest of the distances, which adds up without gathering them.
+        halves = [f"hex(bit_xor(xxhash64({half}, search, hub, hops)))" for half in (1, 2)]
+        zone = F.expr(f"concat_ws('-', {', '.join(halves)}) AS zone")
+        self.of_target = materialize(marks.groupBy(*within, "id").agg(zone))
+        self.sizes = self.of_target.groupBy(*within, "zone").agg(F.expr("count(1) AS weight"))
+        self._populous = HotKeys.of(self.of_target, "zone")
+        met = _together(search.avoiding.select(*within, "team", "id") for search in searches)
+        self._met_directly = met.distinct().join(self.of_target, [*within, "id"])
+
+    def per_target(self, per_zone: DataFrame) -> DataFrame:
+        return self._populous.join(self.of_target, per_zone, "zone", also=self._within)
+
+    def through_hubs(self, search: Distances) -> DataFrame:
+        """``team, zone, members, hops``: the shortest ways that touch a hub."""
+        within, sets = self._within, BitSets.like(search.teams, "members")
+        if search.to_hubs is None:
+            return search.avoiding.drop("id").withColumn("zone", F.lit("")).limit(0)
+        inward = (
+            search.teams.join(search.to_hubs, [*within, "id"])
+            .groupBy(*within, "team", "hub", F.col("hops").alias("inward"))
+            .agg(F.expr(f"{sets.union_agg('members')} AS members"))
+        )
+        outward = save(
+            search.to_hubs.join(self.of_target, [*within, "id"])
+            .selectExpr(*within, "zone", "hub", "hops AS outward")
+            .distinct()
+        )
+        every_hub = HotKeys.spreading(inward.sparkSession, range(WORD_BITS))
+        ways = (
+            every_hub.join(inward, outward.rows, "hub", also=within, n_few=outward.n_rows)
+            .withColumn("hops", F.expr("inward + outward"))
+            .where(F.col("hops") <= search.max_hops)
+        )
+        return materialize(_shortest(ways, [*within, "team", "zone"], search.max_hops))
+
+    def corrections(self, search: Distances, through_hubs: DataFrame) -> DataFrame:
+        """Where a team also meets a target without hubs, its true row replaces the zone's."""
+        within = self._within
+        assumed = materialize(self._met_directly.join(through_hubs, [*within, "team", "zone"]))
+        direct = search.avoiding.join(self.of_target, [*within, "id"], "left")
+        keys = [*within, "team", "zone", "id"]
+        true = _shortest(assumed.unionByName(direct), keys, search.max_hops)
+        taken_back = assumed.selectExpr("*", "-1L AS weight")
+        return true.selectExpr("*", "1L AS weight").unionByName(taken_back)
+
+
+def _together(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _shortest(ways: DataFrame, keys: Sequence[str], max_hops: int) -> DataFrame:
+    """Keep each member only at the fewest ``hops`` that it has among the rows of a key."""
+    sets = BitSets.like(ways, "members")
+    levels = ", ".join(sets.first_at_agg("members", "hops", n) for n in range(max_hops + 1))
+    return (
+        ways.groupBy(*keys)
+        .agg(F.expr(f"array({levels}) AS levels"))
+        .selectExpr(*keys, "posexplode(levels) AS (hops, members)")
+        .where(f"{sets.size('members')} > 0")
     )
-    counts = add_up([*within, "hops"], count_pairs(avoiding, *within), through_hub, counted_twice)
+
+
+def _counted(levels: DataFrame) -> DataFrame:
+    n_members = BitSets.like(levels, "members").size("members")
+    return levels.withColumn("n_pairs", F.expr(f"weight * {n_members}"))
+
+
+def _add_counts(by: Sequence[str], *parts: DataFrame) -> DataFrame:
+    counts = add_up([*by, "hops"], *(part.select(*by, "hops", "n_pairs") for part in parts))
     return counts.where("hops > 0 AND n_pairs > 0")

@@ -14,16 +14,8 @@ from graphgauge.functions.hashing import DEFAULT_SEED, is_drawn
 from graphgauge.operators.adjacency import list_vertices
 from graphgauge.operators.graph import both_ways
 from graphgauge.operators.neighborhood import Neighborhood, block_subgraph
-from graphgauge.operators.pair_counts import count_pairs_around_hub, without_vertex
-from graphgauge.operators.traversal import (
-    TEAM_SIZE,
-    breadth_first,
-    count_pairs,
-    distances_from,
-    form_teams,
-    name_sources,
-)
-from graphgauge.plans.concurrency import side_by_side
+from graphgauge.operators.pair_counts import Distances, choose_landmarks
+from graphgauge.operators.traversal import TEAM_SIZE, form_teams, name_sources
 from graphgauge.plans.scratch import materialize
 from graphgauge.plans.tallies import add_up
 
@@ -42,15 +34,10 @@ def core_teams(core: DataFrame, source_share: float = 1.0, seed: int = DEFAULT_S
 
 def bounded_distances(
     neighborhood: Neighborhood, teams: DataFrame, max_hops: int = MAX_HOPS, prune: bool = True
-) -> DataFrame:
-    """Search all blocks together, and keep the levels' rows that end at a vertex of the block."""
+) -> Distances:
+    """Search all blocks together for the distances to the vertices of the same block."""
     edges = materialize(block_subgraph(neighborhood, prune))
-    return _search(edges, neighborhood, teams, max_hops)
-
-
-def _search(
-    edges: DataFrame, neighborhood: Neighborhood, teams: DataFrame, max_hops: int
-) -> DataFrame:
+    arcs = both_ways(edges, "block")
     hubs, core = neighborhood.hubs, list_vertices(neighborhood.core).select("block", "id")
     into_core = hubs.join(
         both_ways(edges.where("touches_core"), "block"),
@@ -59,13 +46,14 @@ def _search(
         "left_semi",
         also=["block"],
     )
-    levels = breadth_first(both_ways(edges, "block"), teams, hubs, max_hops, ["block"], into_core)
-    return levels.join(core, ["block", "id"], "left_semi")
+    degrees = arcs.groupBy("block", "id").count().groupBy("id").agg(F.expr("max(count) AS degree"))
+    landmarks = choose_landmarks(degrees, None if hubs else neighborhood.max_degree)
+    return Distances.search(arcs, teams, hubs, landmarks, max_hops, ["block"], into_core).to(core)
 
 
-def block_distances(distances: DataFrame, teams: DataFrame) -> DataFrame:
+def block_distances(distances: Distances) -> DataFrame:
     """``low_id, high_id, block, hops`` for every pair that the search has joined."""
-    pairs = name_sources(distances, teams).where("source < id")
+    pairs = name_sources(distances.levels(), distances.teams).where("source < id")
     return pairs.selectExpr("source AS low_id", "id AS high_id", "block", "hops")
 
 
@@ -73,18 +61,7 @@ def path_length_counts(
     neighborhood: Neighborhood, teams: DataFrame, max_hops: int = MAX_HOPS, prune: bool = True
 ) -> DataFrame:
     """``block, hops, n_pairs``: the ordered pairs of a block's vertices at each distance."""
-    hubs = neighborhood.hubs
-    if not hubs:
-        return count_pairs(bounded_distances(neighborhood, teams, max_hops, prune), "block")
-    edges = materialize(block_subgraph(neighborhood, prune))
-    hub = teams.select("block").distinct().withColumn("id", F.lit(hubs.heaviest).cast("bigint"))
-    avoiding, to_hub = side_by_side(
-        teams.sparkSession,
-        lambda: _search(without_vertex(edges, hubs.heaviest), neighborhood, teams, max_hops),
-        lambda: distances_from(both_ways(edges, "block"), hub, hubs, max_hops, ["block"]),
-    )
-    to_hub = to_hub.join(list_vertices(neighborhood.core), ["block", "id"], "left_semi")
-    return count_pairs_around_hub(avoiding, teams, to_hub, max_hops, ["block"])
+    return bounded_distances(neighborhood, teams, max_hops, prune).count_pairs()
 
 
 def block_path_fractions(counts: DataFrame, teams: DataFrame, core: DataFrame) -> DataFrame:

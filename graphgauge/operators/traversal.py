@@ -8,14 +8,16 @@ Members that arrive together share a row, and rows merge before every shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import closing
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphgauge.functions.bitsets import BitSets
+from graphgauge.plans.broadcast import are_few
 from graphgauge.plans.scratch import materialize, read_together, save
-from graphgauge.plans.skew import HotKeys
+from graphgauge.plans.skew import HotKeys, shuffle_partitions
 
 # Suits searches that overlap a good deal, as they do in small-world graphs.
 TEAM_SIZE = 256
@@ -38,6 +40,30 @@ def form_teams(sources: DataFrame, team_size: int, order: Sequence[str] = ("id",
     )
 
 
+class _ReusedArcs:
+    """Arcs that are joined on every hop, but shuffled once at most."""
+
+    def __init__(self, arcs: DataFrame, hubs: HotKeys, within: Sequence[str]):
+        self._arcs, self._hubs, self._vertex = arcs, hubs, [*within, "id"]
+        self._partitioned: DataFrame | None = None
+
+    def leaving(self, frontier: DataFrame, n_values: int) -> DataFrame:
+        spark, hubs = frontier.sparkSession, self._hubs
+        if are_few(spark, n_values):
+            return self._arcs.join(F.broadcast(frontier), self._vertex)
+        arcs, keys = self._arcs, self._vertex
+        if hubs:
+            (arcs, frontier), keys = hubs.salt(arcs, frontier, "id", "_salt"), [*keys, "_salt"]
+        if self._partitioned is None:
+            dealt = arcs.repartition(shuffle_partitions(spark), *keys)
+            self._partitioned = dealt.sortWithinPartitions(*keys).persist()
+        return self._partitioned.join(frontier.hint("merge"), keys)
+
+    def close(self) -> None:
+        if self._partitioned is not None:
+            self._partitioned.unpersist()
+
+
 def breadth_first(
     arcs: DataFrame,
     sources: DataFrame,
@@ -61,18 +87,22 @@ def breadth_first(
         F.expr("max(hops) AS hops"),
     ]
     levels = [save(sources.selectExpr(*keys, "members", "0 AS hops"))]
-    for hops in count(1) if max_hops is None else range(1, max_hops + 1):
-        frontier = levels[-1]
-        if frontier.n_rows == 0:
-            break
-        usable = last_arcs if last_arcs is not None and hops == max_hops else arcs
-        n_values = frontier.n_rows * (len(keys) + sets.n_words)
-        arriving = hubs.join(usable, frontier.rows, "id", also=within, n_few=n_values).selectExpr(
-            *within, "team", "neighbor AS id", "members", "hops + 1 AS hops", "false AS seen"
-        )
-        seen = read_together(levels[-2:]).selectExpr("*", "true AS seen")
-        level = arriving.union(seen).groupBy(*keys).agg(*merged)
-        levels.append(save(level.where(f"{sets.size('members')} > 0")))
+    with closing(_ReusedArcs(arcs, hubs, within)) as reused:
+        for hops in count(1) if max_hops is None else range(1, max_hops + 1):
+            frontier = levels[-1]
+            if frontier.n_rows == 0:
+                break
+            n_values = frontier.n_rows * (len(keys) + sets.n_words)
+            if last_arcs is not None and hops == max_hops:
+                steps = hubs.join(last_arcs, frontier.rows, "id", also=within, n_few=n_values)
+            else:
+                steps = reused.leaving(frontier.rows, n_values)
+            arriving = steps.selectExpr(
+                *within, "team", "neighbor AS id", "members", "hops + 1 AS hops", "false AS seen"
+            )
+            seen = read_together(levels[-2:]).selectExpr("*", "true AS seen")
+            level = arriving.union(seen).groupBy(*keys).agg(*merged)
+            levels.append(save(level.where(f"{sets.size('members')} > 0")))
     return read_together(levels)
 
 

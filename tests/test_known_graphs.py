@@ -189,5 +189,5 @@ def test_the_two_assortativities_differ(spark):
 def test_limits_of_the_path_search(store_of, edges, core, options, expected):
     around = estimators.sample_neighborhood(store_of(edges, core), 0.5)
     teams = paths.core_teams(around.core)
-    found = paths.block_distances(paths.bounded_distances(around, teams, **options), teams)
+    found = paths.block_distances(paths.bounded_distances(around, teams, **options))
     assert_rows(found.drop("block"), expected)
