@@ -16,9 +16,9 @@ from graphgauge.operators.adjacency import (
     list_entries,
     list_vertices,
 )
-from graphgauge.operators.graph import Graph, both_ways, edge_vertices, unordered
+from graphgauge.operators.graph import both_ways, edge_vertices, mark_ends, unordered
 from graphgauge.operators.sampling import group_by_block
-from graphgauge.operators.triangles import triangle_corners, triangles
+from graphgauge.operators.triangles import triangle_corners, triangles_at, triangles_on
 from graphgauge.plans.broadcast import broadcast_if_few
 from graphgauge.plans.scratch import materialize, save
 
@@ -66,11 +66,12 @@ def apply_changes(
     """The stored lists after the changes. Applying the same changes again changes nothing.
 
     A changed pair loses all its entries, and gets one ``u`` entry at each end if it is present.
-    Stored vertices keep their block, new ones go to a random one of ``blocks``, and a vertex left
-    without entries goes. Lists that are untouched and in order pass straight through.
+    Stored vertices keep their block, new ones go to a random one of ``blocks``, and a changed
+    vertex without entries goes. Untouched lists that are in order, or empty, pass straight through.
     """
     states = materialize(edge_states(changes).select("low_id", "high_id", "present"))
-    ends = save(edge_vertices(states, "low_id", "high_id").selectExpr("id", "true AS touched"))
+    affected = both_ways(states).select("id").union(_unsorted_long_lists(lists)).distinct()
+    ends = save(affected.selectExpr("id", "true AS touched"))
     touched = broadcast_if_few(ends.rows, ends.n_rows)
     stored = lists.select(*LIST_COLUMNS, "block").join(touched, "id", "left")
     intact = "touched IS NULL AND neighbors = sort_array(neighbors)"
@@ -89,37 +90,50 @@ def apply_changes(
         .join(list_vertices(stale).select("id", "block"), "id", "left")
         .withColumn("block", F.coalesce("block", new_home))
     )
-    unchanged = stored.where(f"{intact} AND degree > 0").drop("touched")
+    unchanged = stored.where(intact).drop("touched")
     return unchanged.unionByName(group_by_block(rebuilt))
 
 
+def _unsorted_long_lists(lists: DataFrame) -> DataFrame:
+    """The ``id`` of lists in several segments that descend inside one, or from one to the next."""
+    seams = lists.where("degree > size(neighbors)").selectExpr(
+        "id",
+        "neighbors <> sort_array(neighbors) AS unsorted",
+        "stack(2, start, bigint(null), array_min(neighbors),"
+        " start + size(neighbors), array_max(neighbors), null) AS (seam, ending, opening)",
+    )
+    faulty = F.expr("bool_or(unsorted) OR max(ending) > max(opening) AS faulty")
+    return seams.groupBy("id", "seam").agg(faulty).where("faulty").select("id")
+
+
 def triangles_after_changes(lists: DataFrame, changes: DataFrame) -> DataFrame:
     """``id, triangles_before, triangles_after`` for the vertices whose count the changes move.
 
-    The two graphs share nearly all edges, so their union is searched once, with each edge marked by
-    the graphs that it is in.
+    The triangles on the changed edges give each corner's gain. Totals are then counted only around
+    the corners whose gain is not zero.
     """
-    before, after = 1, 2
-    stored = unordered(adjacency_to_arcs(lists), "id", "neighbor").selectExpr(
-        "low_id", "high_id", "true AS stored"
-    )
-    graph = Graph(
-        stored.unionByName(edge_states(changes), allowMissingColumns=True)
-        .where("low_id <> high_id")
+    before, after, proper = 1, 2, "low_id <> high_id"
+    arcs = unordered(adjacency_to_arcs(lists), "id", "neighbor")
+    stored = arcs.where(proper).select("low_id", "high_id")
+    states = materialize(edge_states(changes).where(proper))
+    ends = save(edge_vertices(states, "low_id", "high_id"))
+    graphs = f"if(max(stored), {before}, 0) + if(coalesce(max(present), true), {after}, 0)"
+    nearby = materialize(
+        mark_ends(stored, ends)
+        .where("low_hit OR high_hit")
+        .withColumn("stored", F.lit(True))
+        .unionByName(states, allowMissingColumns=True)
         .groupBy("low_id", "high_id")
-        .agg(
-            F.expr(
-                f"if(max(stored), {before}, 0) + if(coalesce(max(present), true), {after}, 0)"
-            ).alias("graphs")
-        )
+        .agg(F.expr(f"{graphs} AS graphs"))
         .where("graphs > 0")
     )
-    return (
-        triangle_corners(triangles(graph, "graphs"), "ab & ac & bc AS graphs")
+    changed = triangles_on(nearby, f"graphs <> {before | after}", tag="graphs")
+    gains = materialize(
+        triangle_corners(changed, "ab & ac & bc AS graphs")
         .groupBy("id")
-        .agg(
-            F.expr(f"count_if((graphs & {before}) <> 0) AS triangles_before"),
-            F.expr(f"count_if((graphs & {after}) <> 0) AS triangles_after"),
-        )
-        .where("triangles_before <> triangles_after")
+        .agg(F.expr(f"count_if(graphs = {after}) - count_if(graphs = {before}) AS gain"))
+        .where("gain <> 0")
+    )
+    return gains.join(triangles_at(stored, gains), "id").selectExpr(
+        "id", "n_triangles AS triangles_before", "n_triangles + gain AS triangles_after"
     )

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphgauge.plans.broadcast import are_few
 from graphgauge.plans.scratch import ScratchTable, save
 from graphgauge.plans.skew import HotKeys, hot_rows
 
@@ -128,5 +129,16 @@ def attach_to_ends(edges: DataFrame, values: DataFrame, hubs: HotKeys) -> DataFr
     return edges
 
 
+def mark_ends(edges: DataFrame, vertices: ScratchTable) -> DataFrame:
+    """Add ``low_hit`` and ``high_hit``: whether each end is among the distinct ``vertices``."""
+    hubs = HotKeys()
+    if not are_few(edges.sparkSession, vertices.n_rows):
+        hubs = HotKeys.of(edges, "low_id", "high_id")
+    hits = vertices.rows.selectExpr("id", "true AS hit")
+    for end in ("low", "high"):
+        edges = hubs.join(edges, _prefixed(hits, end), f"{end}_id", "left", n_few=vertices.n_rows)
+    return edges.fillna(False, ["low_hit", "high_hit"])
+
+
 def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:
     return rows.toDF(*(f"{prefix}_{name}" for name in rows.columns))

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphgauge.operators.graph import Graph, unordered
-from graphgauge.plans.broadcast import are_few
-from graphgauge.plans.scratch import materialize
+from graphgauge.operators.graph import Graph, both_ways, edge_vertices, mark_ends, unordered
+from graphgauge.plans.broadcast import are_few, broadcast_if_few
+from graphgauge.plans.scratch import materialize, save
+from graphgauge.plans.skew import HotKeys
 from graphgauge.plans.tallies import add_up
 
 
 def triangles(graph: Graph, tag: str = "true", focus: str = "true") -> DataFrame:
     """Each triangle of a simple graph once, as ``a, b, c``.
 
-    ``tag`` is an expression over the edges, whose values on the three sides come as ``ab, ac, bc``.
+    ``tag`` is an expression over the edges with few values, which come per side as ``ab, ac, bc``.
     ``focus`` is a condition on them: triangles with fewer than two sides in focus may be left out,
     and the work shrinks with their share.
 
@@ -23,58 +24,89 @@ def triangles(graph: Graph, tag: str = "true", focus: str = "true") -> DataFrame
     The triangles on an edge are the vertices ahead of both its ends.
     """
     ahead = materialize(_neighbors_ahead(graph, tag, focus))
-    # Where ab is out of focus, ac has to be in it.
     from_a = (
-        ahead.where("size(ids) >= 2 AND n_focused > 0")
-        .selectExpr("*", "posexplode(ids) AS (place, b)")
-        .selectExpr(
-            "id AS a",
-            "b",
-            "tags[place] AS ab",
-            "if(place < n_focused, ids, slice(ids, 1, n_focused)) AS a_ids",
-            "if(place < n_focused, tags, slice(tags, 1, n_focused)) AS a_tags",
-        )
+        ahead.where("n_ahead >= 2")
+        .selectExpr("id AS a", "lists", "inline(lists) AS (ab, ab_focused, ends)")
+        .selectExpr("a", "ab", "ab_focused", "ends", "inline(lists) AS (ac, ac_focused, a_ids)")
+        .where("ab_focused OR ac_focused")
+        .selectExpr("a", "ab", "ac", "a_ids", "explode(ends) AS b")
     )
-    from_b = ahead.selectExpr("id AS b", "ids AS b_ids", "tags AS b_tags")
+    from_b = ahead.selectExpr("id AS b", "inline(lists) AS (bc, focused, b_ids)").drop("focused")
     # Spark does not see that from_a repeats each list per entry, and might broadcast that side.
     if are_few(ahead.sparkSession, graph.n_pairs):
         both = from_a.join(F.broadcast(from_b), "b")
     else:
         both = graph.hubs.join(from_a, from_b.hint("merge"), "b")
-    return both.selectExpr("*", "explode(array_intersect(b_ids, a_ids)) AS c").selectExpr(
-        "a",
-        "b",
-        "c",
-        "ab",
-        "a_tags[int(array_position(a_ids, c)) - 1] AS ac",
-        "b_tags[int(array_position(b_ids, c)) - 1] AS bc",
-    )
+    third = "explode(array_intersect(b_ids, a_ids)) AS c"
+    return both.selectExpr("a", "b", third, "ab", "ac", "bc")
 
 
 def _neighbors_ahead(graph: Graph, tag: str, focus: str) -> DataFrame:
-    """``id, ids, tags, n_focused``; the first ``n_focused`` entries are the edges in focus."""
+    """``id, n_ahead, lists``, with one list of ids per value of the tag and the focus."""
     upward = "low_degree <= high_degree"
     return (
         graph.edges_with(graph.degrees.where("degree >= 2"))
         .selectExpr(
             f"if({upward}, low_id, high_id) AS id",
-            f"struct(if({upward}, high_id, low_id) AS id, {tag} AS tag) AS side",
+            f"if({upward}, high_id, low_id) AS neighbor",
+            f"{tag} AS tag",
             f"{focus} AS focused",
         )
+        .repartition("id")
+        .groupBy("id", "tag", "focused")
+        .agg(F.expr("collect_list(neighbor) AS ids"))
         .groupBy("id")
         .agg(
-            F.expr("collect_list(side) FILTER (WHERE focused) AS front"),
-            F.expr("collect_list(side) FILTER (WHERE NOT focused) AS back"),
-        )
-        .selectExpr(
-            "id",
-            "concat(front.id, back.id) AS ids",
-            "concat(front.tag, back.tag) AS tags",
-            "size(front) AS n_focused",
+            F.expr("sum(size(ids)) AS n_ahead"),
+            F.expr("collect_list(struct(tag, focused, ids)) AS lists"),
         )
     )
 
 
+def triangles_on(edges: DataFrame, given: str, tag: str = "true") -> DataFrame:
+    """Like ``triangles``, but only those with a side for which the condition ``given`` holds.
+
+    Each given edge walks the edges of its end of lower degree, and probes for the third side. The
+    table of simple ``edges`` is scanned a few times, but only what the walks meet is moved.
+    """
+    sides = edges.selectExpr("low_id", "high_id", f"{given} AS given", f"{tag} AS tag")
+    arcs, chosen = both_ways(sides, "given", "tag"), Graph(sides.where("given"))
+    ends = broadcast_if_few(chosen.degrees.select("id"), chosen.n_vertices)
+    degrees = save(arcs.join(ends, "id", "left_semi").groupBy("id").count(), most=F.max("count"))
+    hubs = HotKeys.from_counts(degrees.rows, degrees.measured["most"] or 0)
+    upward = "low_count <= high_count"
+    walks = chosen.edges_with(degrees.rows).selectExpr(
+        f"if({upward}, low_id, high_id) AS a", f"if({upward}, high_id, low_id) AS b", "tag AS ab"
+    )
+    # A triangle with several given sides is left to the one that faces its largest corner.
+    second = arcs.selectExpr("id AS a", "neighbor AS c", "tag AS ac", "given")
+    wedges = save(
+        hubs.join(second, walks, "a", n_few=chosen.n_pairs)
+        .where("c <> b AND NOT (given AND b > c)")
+        .drop("given")
+    )
+    return (
+        broadcast_if_few(unordered(wedges.rows, "b", "c"), wedges.n_rows)
+        .join(sides, ["low_id", "high_id"])
+        .where("NOT (given AND a > c)")
+        .selectExpr("a", "b", "c", "ab", "ac", "tag AS bc")
+    )
+
+
+def triangles_at(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``id, n_neighbors, n_triangles`` for the distinct ``vertices`` alone.
+
+    Only the edges among them and their neighbours are moved. ``edges`` may repeat a pair.
+    """
+    wanted, pairs = save(vertices.select("id")), edges.select("low_id", "high_id")
+    marked = mark_ends(pairs, wanted).selectExpr("low_id", "high_id", "low_hit OR high_hit AS own")
+    near = save(edge_vertices(marked.where("own"), "low_id", "high_id"))
+    graph = Graph(mark_ends(marked, near).where("low_hit AND high_hit").distinct())
+    corners = triangle_corners(triangles(graph, focus="own"), "1 AS n_triangles")
+    counts = add_up(["id"], wanted.rows, graph.degrees.toDF("id", "n_neighbors"), corners)
+    return counts.join(wanted.rows, "id", "left_semi")
+
+
 def triangle_corners(found: DataFrame, *keep: str) -> DataFrame:
     """Three ``id`` rows per triangle."""
     return found.selectExpr("explode(array(a, b, c)) AS id", *keep)

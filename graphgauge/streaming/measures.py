@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphgauge.functions import measures
-from graphgauge.operators.graph import Graph, both_ways, edge_vertices, simple_edges, unordered
-from graphgauge.operators.triangles import triangle_corners, triangles
-from graphgauge.plans.broadcast import are_few
+from graphgauge.operators.graph import both_ways, simple_edges, unordered
+from graphgauge.operators.triangles import triangle_corners, triangles_on
 from graphgauge.plans.concurrency import side_by_side
 from graphgauge.plans.ranking import summary_prefix
-from graphgauge.plans.scratch import materialize, save, scratch_scope
-from graphgauge.plans.skew import HotKeys
+from graphgauge.plans.scratch import materialize, scratch_scope
 from graphgauge.plans.tallies import add_up
 from graphgauge.sources.files import Folder
 from graphgauge.sources.store import parse_block_lines
@@ -44,28 +42,14 @@ def track_triangles(events: DataFrame, path: str, every: str | None = None) -> R
     def add_batch(unseen_edges: DataFrame, batch_id: int) -> None:
         edges.upsert(unseen_edges.selectExpr("*", f"{batch_id}L AS arrived"), batch_id)
         if not counts.has_batch(batch_id):
-            so_far = edges.history(batch_id + 1).selectExpr(*PAIR, f"arrived = {batch_id} AS new")
             with scratch_scope():
-                counts.add(materialize(_new_triangles(so_far)), batch_id)
+                closed = triangles_on(edges.history(batch_id + 1), f"arrived = {batch_id}")
+                gains = add_up(["id"], triangle_corners(closed, "1 AS n_triangles"))
+                counts.add(materialize(gains), batch_id)
 
     return RunningJob(counts, [start_batches(simple_edges(events), add_batch, job, every)])
 
 
-def _new_triangles(edges: DataFrame) -> DataFrame:
-    """``id, n_triangles`` over the triangles with a ``new`` side.
-
-    All sides of such a triangle touch an end of the new one, so the other edges are left out.
-    """
-    touched = save(edge_vertices(edges.where("new"), *PAIR).selectExpr("id", "true AS hit"))
-    hubs = HotKeys() if are_few(edges.sparkSession, touched.n_rows) else HotKeys.of(edges, *PAIR)
-    for end in ("low", "high"):
-        ends = touched.rows.toDF(f"{end}_id", f"{end}_hit")
-        edges = hubs.join(edges, ends, f"{end}_id", "left", n_few=touched.n_rows)
-    nearby = Graph(edges.where("low_hit OR high_hit").select(*PAIR, "new"))
-    corners = triangle_corners(triangles(nearby, "new").where("ab OR ac OR bc"))
-    return corners.groupBy("id").agg(F.expr("count(1) AS n_triangles"))
-
-
 def track_daily_stats(events: DataFrame, path: str, every: str | None = None) -> RunningJob:
     """Keep each day's events, late events, active vertices and first-seen edges.
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from graphgauge.plans.skew import PARTITIONS_SETTING, shuffle_partitions
 from graphgauge.sources.files import Folder
-from graphgauge.sources.text import named_lines, read_lines
+from graphgauge.sources.text import named_lines
 from graphgauge.streaming.tables import UpsertTable
 
 # The state grows with the graph, so it has to live off the heap.
@@ -99,7 +99,7 @@ def stream_rows(
 
 def replay_lines(spark: SparkSession, path: str, n_batches: int) -> DataFrame:
     """Stream a folder of text files that is already full, in about that many batches."""
-    n_files = len(read_lines(spark, path).inputFiles())
+    n_files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).count()
     return stream_lines(spark, path, math.ceil(n_files / n_batches))
 
 
