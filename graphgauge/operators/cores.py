@@ -3,7 +3,7 @@
 A vertex's core number is the largest ``k`` for which it lies in a set whose members all have ``k``
 neighbours inside the set. Upper bounds start at the degrees and fall until they are exact. At first
 most of them fall, and all are recomputed. Then come long cascades that move a few vertices at a
-time, and only those are followed.
+time, and only those are followed. A cascade along a chain is finished in one leap.
 """
 
 from __future__ import annotations
@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphgauge.functions import measures
+from graphgauge.operators.components import component_labels
 from graphgauge.operators.graph import Graph, both_ways
-from graphgauge.plans.scratch import materialize, save
+from graphgauge.plans.scratch import materialize, save, scratch_scope
+from graphgauge.plans.skew import HotKeys
 
 # Full passes go on while they lower the sum of the bounds by more than this share.
 _WORTHWHILE_FALL = 0.03
 # The edges are cut down to the open part of the graph whenever that has shrunk by this factor.
 _WORTHWHILE_SHRINKING = 2
+# A leap costs about as much as this many steps. One that saves fewer is tried ever more rarely.
+_STEPS_PER_LEAP = 8
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -95,7 +99,16 @@ def _peel(graph: Graph, bounds: DataFrame) -> DataFrame:
         **progress,
     )
     arcs, n_covered = graph.arcs, graph.n_vertices
-    while seats.measured["n_lost"]:
+    pause = steps_left = _STEPS_PER_LEAP
+    while n_lost := seats.measured["n_lost"]:
+        if not steps_left:
+            with scratch_scope() as scope:
+                leapt = scope.keep(save(_topple_chains(seats.rows, arcs, graph.hubs), **progress))
+            paid_off = leapt.measured["n_lost"] >= _STEPS_PER_LEAP * n_lost
+            pause = steps_left = 2 if paid_off else _STEPS_PER_LEAP * pause
+            seats.drop()
+            seats = leapt
+        steps_left -= 1
         if seats.n_rows * _WORTHWHILE_SHRINKING <= n_covered:
             seated = seats.rows.select("id").distinct()
             arcs, n_covered = both_ways(materialize(graph.edges_with(seated))), seats.n_rows
@@ -116,3 +129,24 @@ def _peel(graph: Graph, bounds: DataFrame) -> DataFrame:
         seats.drop()
         seats = following
     return seats.rows.where("slack < 0").select("id", "level")
+
+
+def _topple_chains(seats: DataFrame, arcs: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Mark as lost every seat that seats without slack connect with one that was just lost.
+
+    They would fall one after another, but their components take only logarithmically many passes.
+    """
+    shaky = materialize(
+        seats.where("slack <= 0 AND NOT announced").withColumn(
+            "seat", F.monotonically_increasing_id()
+        )
+    )
+    near = hubs.join(arcs.where("id < neighbor"), shaky.select("id", "level", "seat"), "id")
+    far = shaky.selectExpr("id AS neighbor", "level", "seat AS other")
+    links = Graph.simple(hubs.join(near, far, "neighbor", also=["level"]), "seat", "other")
+    chained = shaky.join(component_labels(links).toDF("seat", "chain"), "seat")
+    fallen = chained.where("slack < 0").select("chain").distinct()
+    toppled = chained.join(materialize(fallen), "chain").selectExpr("id", "level", "-1L AS lost")
+    return seats.join(toppled, ["id", "level"], "left").selectExpr(
+        "id", "level", "coalesce(lost, slack) AS slack", "announced"
+    )
