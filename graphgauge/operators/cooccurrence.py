@@ -2,8 +2,9 @@
 
 Every group is a clique, so one large group would swamp an edge list. Only small groups are turned
 into edges. Vertices that are in the same large groups are interchangeable as far as those go, and
-are counted together as one *cohort*. Two cohorts *touch* if they share a large group, and then all
-their members are linked. Results are exact whatever the size limit is.
+are counted together as one *cohort*. The members of its groups, its *reach*, are held as a bit set,
+and triangles are counted by intersecting such sets, never listed. Results are exact whatever the
+size limit is.
 """
 
 from __future__ import annotations
@@ -11,40 +12,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphgauge.operators.clustering import graph_counters
-from graphgauge.operators.graph import Graph, both_ways, simple_edges
-from graphgauge.operators.triangles import triangles
-from graphgauge.plans.scratch import materialize, save
-from graphgauge.plans.skew import HotKeys
+from graphgauge.functions.bitsets import BitSets
+from graphgauge.operators.graph import Graph, simple_edges
+from graphgauge.operators.triangles import triangles_at
+from graphgauge.plans.broadcast import broadcast_if_few
+from graphgauge.plans.ranking import global_rank
+from graphgauge.plans.scratch import ScratchTable, materialize, save
+from graphgauge.plans.skew import HotKeys, shuffle_partitions
 from graphgauge.plans.tallies import add_up
 
 LARGEST_EXPANDED_GROUP = 64
 
+# A set of vertices has one row of bits for each tile of consecutive places that it touches.
+_TILE = BitSets.holding(512)
+
+
+def linking_memberships(memberships: DataFrame) -> DataFrame:
+    """The distinct ``group_id, id`` rows of the groups with several members, and ``group_size``."""
+    members = materialize(memberships.select("group_id", "id").dropna().distinct())
+    sizes = members.groupBy("group_id").agg(F.expr("count(1) AS group_size"))
+    shared = save(sizes.where("group_size > 1"), largest=F.max("group_size"))
+    crowded = HotKeys.from_counts(shared.rows, shared.measured["largest"] or 0)
+    return materialize(crowded.join(members, shared.rows, "group_id"))
+
 
 def cooccurrence_counters(
-    memberships: DataFrame, largest_expanded: int = LARGEST_EXPANDED_GROUP
+    members: DataFrame, wanted: DataFrame, largest_expanded: int = LARGEST_EXPANDED_GROUP
 ) -> DataFrame:
-    """``id, n_neighbors, n_closed`` from ``group_id, id`` rows, for vertices with a neighbour."""
-    members = materialize(memberships.select("group_id", "id").dropna().distinct())
-    large = save(
-        members.groupBy("group_id").count().where(F.col("count") > largest_expanded),
-        largest=F.max("count"),
-    )
-    if large.n_rows == 0:
-        return graph_counters(Graph(_clique_edges(members)))
-
-    hot = HotKeys.from_counts(large.rows, large.measured["largest"])
-    in_large = materialize(hot.join(members, large.rows, "group_id", "left_semi"))
-    listed = Graph(_clique_edges(hot.join(members, large.rows, "group_id", "left_anti")))
-    cohorts = _Cohorts(in_large)
-    loose = Graph(cohorts.edges_outside(listed))
-    return add_up(
-        ["id"],
-        graph_counters(loose),
-        cohorts.inner_counters(),
-        *cohorts.closed_with_one_loose_side(loose),
-        cohorts.closed_with_two_loose_sides(loose),
+    """``id, n_neighbors, n_closed`` of the distinct ``wanted`` ids, from ``linking_memberships``.
+
+    Vertices that share no group with a wanted one are dropped first.
+    """
+    wanted = materialize(wanted.select("id"))
+    own_groups = materialize(members.join(wanted, "id").select("group_id").distinct())
+    near = materialize(members.join(own_groups, "group_id").select("id").distinct())
+    is_large = F.col("group_size") > largest_expanded
+    around = save(members.join(near, "id"), n_in_large=F.count_if(is_large))
+    loose, counters = Graph(_clique_edges(around.rows.where(~is_large))), []
+    if around.measured["n_in_large"]:
+        cohorts = _Cohorts(around.rows.where(is_large))
+        loose = Graph(cohorts.edges_outside(loose))
+        counters = cohorts.counters(loose, wanted)
+    among_loose = triangles_at(loose.edges, wanted).selectExpr(
+        "id", "n_neighbors", "2 * n_triangles AS n_closed"
     )
+    return add_up(["id"], among_loose, *counters).join(wanted, "id", "left_semi")
 
 
 def _clique_edges(small_groups: DataFrame) -> DataFrame:
@@ -57,100 +69,120 @@ def _clique_edges(small_groups: DataFrame) -> DataFrame:
     )
 
 
+def _bit_sets(rows: DataFrame, key: str, place: str) -> ScratchTable:
+    """``tile, bits``: the set of places of each key."""
+    single = _TILE.single(f"{place} % {_TILE.capacity}")
+    tiled = rows.selectExpr(key, f"{place} div {_TILE.capacity} AS tile", f"{single} AS bits")
+    return _united(tiled, key)
+
+
+def _united(sets: DataFrame, key: str) -> ScratchTable:
+    return save(sets.groupBy(key, "tile").agg(F.expr(f"{_TILE.union_agg('bits')} AS bits")))
+
+
+def _as(sets: ScratchTable, *names: str) -> DataFrame:
+    return broadcast_if_few(sets.rows.toDF(*names), sets.n_rows * _TILE.n_words)
+
+
+def _spread_join(rows: DataFrame, sets: ScratchTable, key: str) -> DataFrame:
+    """Give each row all tiles of its key's set, with the keys that make many rows salted."""
+    rows = materialize(rows)
+    both = add_up([key], rows.selectExpr(key, "1 AS n"), sets.rows.selectExpr(key, "1 AS n_tiles"))
+    heavy = HotKeys.from_counts(both.selectExpr(key, "n * n_tiles"))
+    return heavy.join(rows, sets.rows, key)
+
+
 class _Cohorts:
-    """The links that large groups make. The graph's remaining edges are called *loose*."""
+    """The links that large groups make. The graph's remaining edges are called *loose*.
+
+    The members of a cohort have consecutive places, and it is named after the first.
+    """
 
     def __init__(self, in_large: DataFrame):
         # A 128-bit digest of the set of groups, which adds up without gathering the set.
         halves = [f"hex(bit_xor(xxhash64({half}, group_id)))" for half in (1, 2)]
-        self.of_vertex = materialize(
-            in_large.groupBy("id").agg(F.expr(f"concat_ws('-', {', '.join(halves)}) AS cohort"))
+        signed = in_large.groupBy("id").agg(
+            F.expr("max(struct(group_size, group_id)) AS largest"),
+            F.expr(f"concat_ws('-', {', '.join(halves)}) AS digest"),
         )
-        self.sizes = materialize(self.of_vertex.groupBy("cohort").agg(F.expr("count(1) AS size")))
-        self.populous = HotKeys.from_counts(self.sizes)
-        in_group = HotKeys.of(in_large, "id").join(in_large, self.of_vertex, "id")
-        in_group = in_group.select("group_id", "cohort").distinct().join(self.sizes, "cohort")
-        # Both directions, and every cohort touches itself.
-        self.touching = materialize(
-            in_group.join(in_group.toDF("other", "group_id", "other_size"), "group_id")
-            .drop("group_id")
-            .distinct()
+        placed = global_rank(signed, ["largest", "digest", "id"], "place")
+        self._sizes = materialize(
+            placed.groupBy("digest").agg(F.expr("min(place) AS cohort"), F.expr("count(1) AS size"))
         )
-
-    def _per_member(self, per_cohort: DataFrame) -> DataFrame:
-        return self.populous.join(self.of_vertex, per_cohort, "cohort").drop("cohort")
-
-    def _touching(self, one: str, other: str) -> DataFrame:
-        return self.touching.select("cohort", "other").toDF(one, other)
+        populous = HotKeys.from_counts(self._sizes.select("digest", "size"))
+        self._of_vertex = materialize(
+            populous.join(placed, self._sizes, "digest").select("id", "place", "cohort")
+        )
+        seats = materialize(in_large.join(self._of_vertex, "id"))
+        groups = _bit_sets(seats, "group_id", "place")
+        firsts = seats.where("place = cohort").select("group_id", "cohort")
+        self._reach = _united(_spread_join(firsts, groups, "group_id"), "cohort")
 
     def edges_outside(self, graph: Graph) -> DataFrame:
         """The edges of ``graph`` that no large group makes as well."""
-        doubled = self.populous.join(
-            graph.edges_with(self.of_vertex),
-            self._touching("low_cohort", "high_cohort"),
-            "low_cohort",
-            "left_semi",
-            also=["high_cohort"],
+        doubled = (
+            graph.edges_with(self._of_vertex)
+            .withColumn("tile", F.expr(f"high_place div {_TILE.capacity}"))
+            .join(_as(self._reach, "low_cohort", "tile", "bits"), ["low_cohort", "tile"])
+            .where(_TILE.contains("bits", "high_place"))
         )
         return graph.edges.join(doubled, ["low_id", "high_id"], "left_anti")
 
-    def inner_counters(self) -> DataFrame:
-        """The counters of the graph that the large groups make on their own.
-
-        Two neighbours are linked if one is in the vertex's own cohort, if they share a cohort, or
-        if the three cohorts form a triangle.
-        """
-        near = self.touching.groupBy("cohort", "size").agg(
-            F.expr("sum(other_size) - size AS n_outside"),
-            F.expr("sum(if(other = cohort, 0, other_size * (other_size - 1))) AS n_alike"),
-        )
-        within_two = near.selectExpr(
-            "cohort",
-            "size - 1 + n_outside AS n_neighbors",
-            "(size - 1) * (size - 2) + 2 * (size - 1) * n_outside + n_alike AS n_closed",
-        )
-        between = Graph(
-            self.touching.where("cohort < other").selectExpr(
-                "cohort AS low_id", "other AS high_id", "2 * size * other_size AS n_links"
-            )
+    def counters(self, loose: Graph, wanted: DataFrame) -> list[DataFrame]:
+        """Terms of the wanted vertices' counters, for all triangles that have a side in a group."""
+        arcs = materialize(loose.arcs_with(self._of_vertex))
+        fans = _bit_sets(arcs, "id", "neighbor_place")
+        return [
+            self._inside_reach(self._of_vertex.join(wanted, "id"), fans),
+            self._with_one_loose_side(arcs.join(wanted, "id")),
+            self._with_two_loose_sides(arcs, fans),
+        ]
+
+    def _inside_reach(self, vertices: DataFrame, fans: ScratchTable) -> DataFrame:
+        """The neighbours in a vertex's reach, and the links of either kind between two of them."""
+        own = save(self._reach.rows.join(vertices, "cohort", "left_semi"))
+        by_tile = self._sizes.groupBy(F.expr(f"cohort div {_TILE.capacity} AS part"))
+        names = save(by_tile.agg(F.expr("collect_list(cohort) AS others")))
+        links = save(
+            self._reach.rows.join(self._sizes, "cohort")
+            .select("cohort", "tile", "bits", "size")
+            .union(fans.rows.join(self._of_vertex, "id").selectExpr("cohort", "tile", "bits", "1L"))
         )
-        across_three = triangles(between, "n_links").selectExpr(
-            "stack(3, a, bc, b, ac, c, ab) AS (cohort, n_closed)"
+        pairs = (
+            _spread_join(own.rows.toDF("cohort", "part", "reached"), own, "cohort")
+            .repartition(shuffle_partitions(vertices.sparkSession), "cohort", "part", "tile")
+            .join(broadcast_if_few(names.rows, names.n_rows * _TILE.capacity), "part")
+            .selectExpr("cohort", "tile", "bits", "reached", "explode(others) AS other")
+            .where(_TILE.contains("reached", "other"))
+            .join(_as(links, "other", "tile", "linked", "size"), ["other", "tile"])
+            .selectExpr("cohort", f"size * {_TILE.size('bits', 'linked')} AS n_pairs")
         )
-        return self._per_member(add_up(["cohort"], within_two, across_three))
-
-    def closed_with_one_loose_side(self, loose: Graph) -> tuple[DataFrame, DataFrame]:
-        """A loose edge makes a triangle with each member of a cohort that touches both its ends.
-
-        Returns the counts at the edge's ends and those at the third corners.
-        """
-        ends = ["low_cohort", "high_cohort"]
-        edges = materialize(loose.edges_with(self.of_vertex))
-        third = materialize(
-            edges.groupBy(*ends)
-            .count()
-            .join(self.touching.withColumnRenamed("cohort", "low_cohort"), "low_cohort")
-            .join(self._touching("high_cohort", "other"), ["high_cohort", "other"], "left_semi")
+        sizes = own.rows.selectExpr("cohort", f"{_TILE.size('bits')} AS n")
+        # Not counted are the n pairs of a vertex with itself, and the 2(n - 1) with the centre.
+        totals = materialize(add_up(["cohort"], pairs, sizes))
+        return vertices.join(totals, "cohort").selectExpr(
+            "id", "n - 1 AS n_neighbors", "n_pairs - 3 * n + 2 AS n_closed"
         )
-        per_edge = third.groupBy(*ends).agg(F.expr("2 * sum(other_size) AS n_closed"))
-        at_ends = self.populous.join(edges, per_edge, "low_cohort", also=["high_cohort"])
-        at_corners = third.groupBy(F.col("other").alias("cohort")).agg(
-            F.expr("2 * sum(count) AS n_closed")
-        )
-        return both_ways(at_ends, "n_closed").drop("neighbor"), self._per_member(at_corners)
-
-    def closed_with_two_loose_sides(self, loose: Graph) -> DataFrame:
-        """Two loose edges at a vertex make a triangle if the cohorts of their far ends touch."""
-        far_cohorts = loose.arcs_with(self.of_vertex)
-        arcs = materialize(far_cohorts.withColumnRenamed("neighbor_cohort", "cohort"))
-        fans = arcs.groupBy("id", "cohort").count()
-        touching = self._touching("cohort", "other")
-        reached = self.populous.join(fans.drop("count"), touching, "cohort")
-        partners = (
-            reached.join(fans.toDF("id", "other", "count"), ["id", "other"])
-            .groupBy("id", "cohort")
-            .agg(F.expr("sum(count) - 1 AS n_partners"))
+
+    def _shared(self, pairs: DataFrame, sets: ScratchTable, key: str) -> DataFrame:
+        """``n_shared``: how much of the key's set is in the reach of ``neighbor_cohort``."""
+        distinct = pairs.select(key, "neighbor_cohort").distinct()
+        return materialize(
+            _spread_join(distinct, sets, key)
+            .join(_as(self._reach, "neighbor_cohort", "tile", "far"), ["neighbor_cohort", "tile"])
+            .groupBy(key, "neighbor_cohort")
+            .agg(F.expr(f"sum({_TILE.size('bits', 'far')}) AS n_shared"))
         )
-        return loose.hubs.join(arcs, partners, "id", also=["cohort"]).selectExpr(
-            "stack(2, id, n_partners, neighbor, 2 * n_partners) AS (id, n_closed)"
+
+    def _with_one_loose_side(self, arcs: DataFrame) -> DataFrame:
+        """A loose edge makes a triangle with each vertex that both its ends reach."""
+        ends = arcs.join(self._of_vertex, "id")
+        shared = self._shared(ends, self._reach, "cohort")
+        both = ends.join(shared, ["cohort", "neighbor_cohort"])
+        return both.selectExpr("id", "2 * n_shared AS n_closed")
+
+    def _with_two_loose_sides(self, arcs: DataFrame, fans: ScratchTable) -> DataFrame:
+        """Two loose edges at a vertex make a triangle if their far ends reach each other."""
+        return arcs.join(self._shared(arcs, fans, "id"), ["id", "neighbor_cohort"]).selectExpr(
+            "stack(2, id, n_shared - 1, neighbor, 2 * (n_shared - 1)) AS (id, n_closed)"
         )
