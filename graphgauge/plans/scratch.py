@@ -6,9 +6,7 @@ broadcasts it only when it really is small.
 
 from __future__ import annotations
 
-import atexit
-import shutil
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -22,6 +20,8 @@ from pyspark.sql import functions as F
 from graphgauge.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Where that is unset, a session on one machine uses this variable's folder or else the warehouse.
+LOCAL_FOLDER_VARIABLE = "GRAPHGAUGE_SCRATCH_DIR"
 
 # Spark decides on a broadcast by file size. Dictionaries can shrink repetitive rows without limit,
 # whereas Snappy alone gains a factor of about 20 at the very most.
@@ -35,10 +35,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    temporary = tempfile.mkdtemp(prefix="graphgauge-")
-    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(f"file://{temporary}")
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession, purpose: str = "table") -> Folder:
