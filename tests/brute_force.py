@@ -7,11 +7,11 @@ from collections import Counter, defaultdict
 from statistics import fmean, pstdev
 
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import Row, SparkSession
 
-from graphgauge.jobs.workflow import WorkflowSettings
-from graphgauge.queries import clustering, correlation, degrees, paths, sql
-from graphgauge.queries.tables import RATIO
+from graphgauge.functions.hashing import DEFAULT_SEED, random_below
+from graphgauge.queries import clustering, correlation, degrees, paths, sql, workflows
+from graphgauge.sources.literals import literal_table
 from tests import plain
 from tests.comparing import assert_rows, run_sql
 
@@ -192,8 +192,8 @@ def _assert_estimates(rows: list[Row], value: str, expected: dict[tuple, float |
 
 
 def edge_list_to_all_estimates(rows: list[Row], path: str) -> None:
-    vertices = _select(path, sql.WEB_EDGES, sql.END_DEGREES, "SELECT id FROM degrees")
-    chosen = WorkflowSettings.sized_for(len(vertices), RATIO)
+    chosen = workflows.SMALL_BLOCKS
+    assert ("path_lengths", "n_blocks", "", 12) in rows
     lines = sql.with_(
         sql.WEB_EDGES,
         sql.END_DEGREES,
@@ -210,8 +210,26 @@ def edge_list_to_all_estimates(rows: list[Row], path: str) -> None:
     _assert_estimates(rows, "value", _estimates_by_sql(path, store))
 
 
+def _merged_store(path: str) -> str:
+    """SQL that redefines the store's lines as they are after the pending changes."""
+    lines = merged_lists(path)
+    homes = dict(_select(path, sql.STORED_LISTS, "SELECT id, block FROM lists"))
+    changed = _select(path, sql.EDGE_STATES, "SELECT unnest([low_id, high_id]) FROM states")
+    for vertex in homes.keys() - lines.keys() - {vertex for (vertex,) in changed}:
+        lines[vertex] = f"{vertex}:"
+    if not lines:
+        return ""
+    blocks = sorted(block for (block,) in _select(path, sql.BLOCKS, "SELECT block FROM blocks"))
+    new = literal_table(SparkSession.active(), [(v,) for v in lines.keys() - homes], "id bigint")
+    draws = new.select("id", random_below(len(blocks), "place", DEFAULT_SEED, "id")).collect()
+    homes |= {vertex: blocks[draw] for vertex, draw in draws}
+    values = ", ".join(f"('{homes[vertex]}', '{line}')" for vertex, line in lines.items())
+    return f"WITH block_lines(file_name, line) AS MATERIALIZED (VALUES {values})"
+
+
 def estimate_drift_after_changes(rows: list[Row], path: str) -> None:
     _assert_estimates(rows, "value_before", _estimates_by_sql(path))
+    _assert_estimates(rows, "value_after", _estimates_by_sql(path, _merged_store(path)))
     for row in rows:
         if None not in (row.value_before, row.value_after):
             assert row.drift == row.value_after - row.value_before

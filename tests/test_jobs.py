@@ -7,11 +7,13 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from graphgauge import estimators
 from graphgauge.jobs import maintain, prepare, workflow
 from graphgauge.jobs.estimate import run_estimator
-from graphgauge.operators.adjacency import list_lines
+from graphgauge.operators.adjacency import SEGMENT_SIZE, list_lines
+from graphgauge.plans import scratch
 from graphgauge.queries.tables import Tables
 from graphgauge.sources import store as store_files
 from graphgauge.sources.edge_list import MalformedLineError, read_edge_list, write_edge_list
@@ -174,6 +176,64 @@ def test_an_import_survives_a_stop_and_loses_nothing(spark, text_store, tmp_path
     assert open_store(spark, str(tmp_path / "export")).blocks == [0, 1, 2, 3]
 
 
+def test_the_store_that_was_imported_last_is_the_one_that_opens(spark, text_store, tmp_path):
+    other, path = write_files(tmp_path / "other", {"0": "8:9_u\n"}), str(tmp_path / "store")
+    for source in (text_store, other, text_store):
+        maintain.import_block_store(spark, source, path)
+        assert _stored(spark, path) == _stored(spark, source)
+
+
+def test_text_files_that_spark_has_named_are_blocks(spark, tmp_path):
+    lines = [("1:2_u,3_u",), ("2:1_u,3_u",), ("3:1_u,2_u",)]
+    literal_table(spark, lines, "line string").write.text(f"{tmp_path}/store")
+    found = estimators.estimate_all(open_store(spark, f"{tmp_path}/store"), 1.0)
+    assert found["clustering"].summary.items() >= {"n_sampled": 3, "global_clustering": 1}.items()
+    assert_rows(found["path_lengths"].distribution, [(1, 1.0)])
+
+
+@pytest.mark.parametrize("name", ["notes.txt", "part-20250101120000"])
+def test_a_name_without_a_block_number_is_an_error(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="does not name a block"):
+        open_store(spark, write_files(tmp_path, {name: "1:\n"}))
+    with pytest.raises(PySparkException, match="does not name a block"):
+        store_files.parse_block_lines(read_numbered_lines(spark, str(tmp_path))).collect()
+
+
+def test_a_hub_from_text_is_stored_in_segments(spark, tmp_path):
+    line = "0:" + ",".join(f"{neighbor}_u" for neighbor in range(1, 2 * SEGMENT_SIZE + 8))
+    text = write_files(tmp_path / "text", {"0": f"{line}\n"})
+    prepare.build_blocks(spark, text, f"{tmp_path}/built", 1)
+    maintain.import_block_store(spark, text, f"{tmp_path}/imported")
+    for path in (tmp_path / "built", tmp_path / "imported"):
+        sizes = open_store(spark, str(path)).read_blocks().selectExpr("size(neighbors)")
+        assert_rows(sizes, [(SEGMENT_SIZE,), (SEGMENT_SIZE,), (7,)])
+        assert _stored(spark, path) == [(line, 0)]
+
+
+def test_a_merge_sorts_long_lists_as_a_whole(spark, tmp_path):
+    ascending = list(range(10, 10 + 3 * SEGMENT_SIZE))
+    lists = {
+        1: ascending,
+        2: ascending[SEGMENT_SIZE:] + ascending[:SEGMENT_SIZE],
+        3: ascending[:-2] + ascending[:-3:-1],
+    }
+
+    def line(vertex, neighbors):
+        return f"{vertex}:{','.join(f'{neighbor}_u' for neighbor in neighbors)}"
+
+    text = write_files(tmp_path / "text", {"0": "\n".join(line(*item) for item in lists.items())})
+    maintain.import_block_store(spark, text, f"{tmp_path}/store")
+    maintain.merge_edge_changes(_changes(spark), f"{tmp_path}/store")
+    assert _stored(spark, tmp_path / "store") == [(line(v, ascending), 0) for v in lists]
+
+
+def test_redealt_blocks_differ_by_one_vertex_at_most(spark, tmp_path):
+    files = {str(block): "".join(f"{9 * block + n}:\n" for n in range(9)) for block in range(12)}
+    store = open_store(spark, write_files(tmp_path / "text", files))
+    catalog = maintain.redeal_store(store, f"{tmp_path}/redealt", 25).catalog()
+    assert_rows(catalog.groupBy("n_vertices").count(), [(4, 17), (5, 8)])
+
+
 def test_repair_writes_each_stored_vertex_once(spark, text_store, tmp_path):
     stale = write_files(tmp_path / "index", {"part-00000": "1\n1\n2\n8\n\n"})
     lists = open_store(spark, text_store).read_blocks()
@@ -200,7 +260,7 @@ def test_a_merge_is_atomic_and_idempotent(spark, text_store, tmp_path, monkeypat
 
     merged = maintain.merge_edge_changes(changes, path)
     once = _stored(spark, path)
-    assert [line for line, _ in once] == ["1:2_u,3_u,8_u", "2:1_u,3_u", "3:1_u,2_u", "8:1_u"]
+    assert [line for line, _ in once] == ["1:2_u,3_u,8_u", "2:1_u,3_u", "3:1_u,2_u", "7:", "8:1_u"]
     index = read_vertex_index(spark, (merged.folder / "index").path)
     assert_rows(index, [(int(line[0]), block) for line, block in once])
     rejected = spark.read.parquet((merged.folder / "quarantine").path)
@@ -208,8 +268,6 @@ def test_a_merge_is_atomic_and_idempotent(spark, text_store, tmp_path, monkeypat
 
     maintain.merge_edge_changes(changes, path)
     assert _stored(spark, path) == once
-    maintain.import_block_store(spark, text_store, path)
-    assert _stored(spark, path) == once
 
 
 def test_drift_shows_a_broken_triangle(spark, text_store, tmp_path):
@@ -217,14 +275,42 @@ def test_drift_shows_a_broken_triangle(spark, text_store, tmp_path):
     maintain.copy_store(open_store(spark, text_store), path)
     rows = workflow.estimate_drift(_changes(spark, (1, 3, "remove")), path, 1.0).collect()
     moved = {row[:3]: row[3:] for row in rows}
-    # The merge also drops vertex 7, whose list is empty.
-    assert moved["degree", "n_sampled", ""] == (5, 4, -1)
-    assert moved["degree", "avg_degree", ""] == pytest.approx((9 / 5, 7 / 4, -0.05))
+    assert moved["degree", "n_sampled", ""] == (5, 5, 0)
+    assert moved["degree", "avg_degree", ""] == pytest.approx((9 / 5, 7 / 5, -0.4))
     assert moved["clustering", "global_clustering", ""] == (0.5, 0, -0.5)
     assert moved["path_lengths", "fraction", "hops=2"] == (0.25, 0, -0.25)
     assert moved["path_lengths", "fraction", "hops=3"] == (0, 0.25, 0.25)
 
 
+def test_no_changes_give_no_drift(spark, text_store, tmp_path):
+    path = str(tmp_path / "store")
+    maintain.copy_store(open_store(spark, text_store), path)
+    rows = workflow.estimate_drift(_changes(spark), path, 1.0).collect()
+    assert rows and all(row.value_after == pytest.approx(row.value_before) for row in rows)
+
+
+def test_all_estimators_use_every_sampled_block(spark, tmp_path):
+    # In a star, each block of three has a known share of pairs at distance two.
+    write_edge_list(spark.range(1, 90).selectExpr("0L AS src", "id AS dst"), f"{tmp_path}/edges")
+    settings = workflow.WorkflowSettings(lists_per_chunk=90, n_blocks=30, ratio=1.0)
+    found = workflow.estimate_from_edge_list(spark, f"{tmp_path}/edges", f"{tmp_path}/w", settings)
+    paths = found.pop("path_lengths")
+    assert [estimate.summary["n_sampled"] for estimate in found.values()] == [90, 90, 90]
+    assert paths.summary["n_blocks"] == 30
+    assert_rows(paths.distribution, [(1, 2 / 90), (2, 88 / 90)])
+
+
+def test_a_finished_job_leaves_only_its_output(spark, edge_folder, tmp_path, monkeypatch):
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(shared))
+    prepare.build_adjacency(spark, edge_folder, f"{tmp_path}/lists", 0, 4)
+    placed = prepare.build_blocks(spark, f"{tmp_path}/lists/chunks", f"{tmp_path}/store", 2)
+    found = run_estimator(spark, "clustering", f"{tmp_path}/store", f"{tmp_path}/out", 1.0)
+    assert shared.exists() and not any(path.is_file() for path in shared.rglob("*"))
+    assert placed.count() == 4
+    assert_rows(found.distribution, [(0.0, 4)])
+
+
 def test_the_workflow_redoes_only_what_it_must(spark, edge_folder, tmp_path, monkeypatch):
     work, settings = tmp_path / "work", workflow.WorkflowSettings(n_blocks=2, ratio=1.0)
 

@@ -6,6 +6,7 @@ import contextlib
 import io
 import re
 from collections import Counter
+from itertools import combinations
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -13,12 +14,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from graphgauge.operators import traversal
 from graphgauge.operators.adjacency import directed_adjacency, list_vertices
 from graphgauge.operators.degree import degree_distribution
+from graphgauge.operators.distances import all_pairs_path_lengths
 from graphgauge.operators.graph import Graph
 from graphgauge.operators.neighborhood import fetch_adjacency
 from graphgauge.operators.sampling import deal_lists
-from graphgauge.operators.triangles import triangles
+from graphgauge.operators.triangles import triangles, triangles_on
 from graphgauge.plans import scratch
 from graphgauge.plans.broadcast import BROADCAST_ROWS_SETTING, narrow_to
 from graphgauge.plans.concurrency import side_by_side
@@ -28,6 +31,7 @@ from graphgauge.queries import samples
 from graphgauge.queries.tables import Tables
 from graphgauge.sources.store import open_store
 from tests.comparing import assert_rows
+from tests.plain import edge_table
 
 
 def _plan(rows):
@@ -62,6 +66,56 @@ def test_salting_does_not_change_a_join(strained, skewed, how):
     assert_rows(salted, many.join(few, "key", how).collect())
 
 
+def test_a_wider_shuffle_salts_more_keys(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    hot = HotKeys.from_counts(session.range(3000).selectExpr("id", "1000000 AS n"))
+    assert len(hot.pieces) == 3000
+    assert [part.count() for part in hot.split(session.range(3010), "id")] == [10, 3000]
+
+
+def test_a_search_shuffles_its_arcs_only_once(strained):
+    arcs = scratch.materialize(strained.range(100).selectExpr("id", "id + 1 AS neighbor"))
+    with contextlib.closing(traversal._ReusedArcs(arcs, HotKeys({0: 2}), ())) as reused:
+        for first in (0, 10):
+            steps = reused.leaving(strained.range(first, first + 10), 10)
+            assert len(steps.collect()) == 10
+    final = steps._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+    assert len(re.findall("Exchange hashpartitioning.*ENSURE_REQUIREMENTS", final)) == 1
+
+
+def _rows_written(work):
+    with scratch.scratch_scope() as scope:
+        return work(), sum(table.n_rows for table in scope.tables)
+
+
+@pytest.mark.parametrize("n_hubs", [2, 5])
+def test_search_state_grows_linearly_behind_several_hubs(spark, n_hubs):
+    def rows_written(n_leaves):
+        # Hubs that all know each other, each with leaves of its own.
+        leaves = spark.range(n_hubs * n_leaves).selectExpr("id", f"-1 - id % {n_hubs}")
+        among_hubs = edge_table(spark, combinations(range(-n_hubs, 0), 2))
+        graph = Graph.simple(among_hubs.union(leaves))
+        counts, n_rows = _rows_written(lambda: all_pairs_path_lengths(graph, 3).collect())
+        assert {row.hops: row.n_pairs for row in counts} == {
+            1: n_hubs * (2 * n_leaves + n_hubs - 1),
+            2: n_hubs * n_leaves * (n_leaves - 1 + 2 * (n_hubs - 1)),
+            3: n_hubs * (n_hubs - 1) * n_leaves**2,
+        }
+        return n_rows
+
+    assert rows_written(8000) < 4.5 * rows_written(2000)
+
+
+def test_new_edges_at_a_hub_meet_only_their_own_triangles(spark):
+    # A wheel of 5000 spokes, in which two neighbouring spokes and the rim between them are new.
+    wheel = spark.range(1, 5001).selectExpr("stack(2, 0L, id, id, id + 1) AS (low_id, high_id)")
+    new = "low_id IN (0, 70) AND high_id IN (70, 71)"
+    found, n_rows = _rows_written(lambda: triangles_on(wheel, new).collect())
+    assert sorted(sorted(row[:3]) for row in found) == [[0, 69, 70], [0, 70, 71], [0, 71, 72]]
+    assert n_rows < 30
+
+
 def test_running_total_of_a_hot_key(skewed):
     def totals(hot):
         return running_total(skewed, "key", ["value"], F.col("value"), hot)

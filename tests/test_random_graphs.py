@@ -7,12 +7,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from graphgauge.operators import degree, learning, paths
+from graphgauge.operators import cores, degree, learning, paths
 from graphgauge.operators.adjacency import undirected_adjacency
 from graphgauge.operators.components import connected_components
-from graphgauge.operators.cooccurrence import cooccurrence_counters
+from graphgauge.operators.cooccurrence import cooccurrence_counters, linking_memberships
 from graphgauge.operators.cores import core_numbers
 from graphgauge.operators.distances import pair_distances
 from graphgauge.operators.graph import Graph
@@ -81,6 +82,16 @@ def test_core_numbers_follow_a_long_cascade(spark):
     assert_rows(found.drop("degree"), list(plain.core_numbers(graph).items()))
 
 
+def test_core_numbers_leap_along_a_long_tail(spark, monkeypatch):
+    tail = spark.range(10_000).selectExpr("id AS src", "id + 1 AS dst")
+    edges = tail.union(edge_table(spark, itertools.combinations(range(-9, 1), 2)))
+    steps, save = [], cores.save
+    monkeypatch.setattr(cores, "save", lambda rows, **more: steps.append(1) or save(rows, **more))
+    found = core_numbers(Graph.simple(edges))
+    assert_rows(found.drop("degree"), [(v, 9 if v <= 0 else 1) for v in range(-9, 10_001)])
+    assert len(steps) < 20
+
+
 def test_core_numbers_when_a_bound_exceeds_those_of_all_neighbours(spark):
     # The clique ends the full passes at once, which leaves the small graphs' bounds far too high.
     draw = random.Random(5)
@@ -91,20 +102,38 @@ def test_core_numbers_when_a_bound_exceeds_those_of_all_neighbours(spark):
     assert_rows(found.drop("degree"), list(plain.core_numbers(plain.simple_graph(edges)).items()))
 
 
-@pytest.mark.parametrize("largest_expanded", [1, 4, 100])
-def test_cooccurrence_is_exact_for_any_size_limit(strained, largest_expanded):
+@pytest.mark.parametrize(("largest_expanded", "every"), [(1, 1), (4, 1), (100, 1), (4, 9)])
+def test_cooccurrence_is_exact_for_any_size_limit(strained, largest_expanded, every):
     draw = random.Random(3)
     groups = [draw.sample(range(70), size) for size in [1, 2, 2, 3, 3, 4] * 12 + [6, 8, 12, 15, 30]]
     rows = [(group_id, v) for group_id, members in enumerate(groups) for v in members]
     rows += [rows[5], (None, 1), (1, None)]
-    memberships = literal_table(strained, rows, "group_id int, id int")
+    members = linking_memberships(literal_table(strained, rows, "group_id int, id int"))
+    wanted = members.select("id").where(f"id % {every} = 0").distinct()
     graph = plain.simple_graph(e for members in groups for e in itertools.combinations(members, 2))
     assert_rows(
-        cooccurrence_counters(memberships, largest_expanded),
-        [(v, len(graph[v]), plain.closed_pairs(graph, v)) for v in graph],
+        cooccurrence_counters(members, wanted, largest_expanded),
+        [(v, len(graph[v]), plain.closed_pairs(graph, v)) for v in graph if v % every == 0],
     )
 
 
+def test_cooccurrence_in_large_overlapping_groups(spark):
+    draw, n_parts = random.Random(4), 5000
+    groups = [draw.sample(range(n_parts), draw.randint(500, 2000)) for _ in range(15)]
+    groups += [draw.sample(range(n_parts), 3) for _ in range(300)]
+    linked = np.zeros((n_parts, n_parts), np.float32)
+    for group in groups:
+        linked[np.ix_(group, group)] = 1
+    np.fill_diagonal(linked, 0)
+    wanted = [part for part in range(0, n_parts, 10) if linked[part].any()]
+    closed = (linked[wanted] @ linked * linked[wanted]).sum(axis=1, dtype=np.int64)
+
+    rows = [(group_id, part) for group_id, group in enumerate(groups) for part in group]
+    members = linking_memberships(literal_table(spark, rows, "group_id int, id int"))
+    found = cooccurrence_counters(members, members.where("id % 10 = 0").select("id").distinct())
+    assert_rows(found, list(zip(wanted, linked[wanted].sum(axis=1), closed, strict=True)))
+
+
 def test_tail_fit_over_several_tiles(spark):
     counts = {d: 1 + 10**6 // d**2 for d in range(1, 2300)}
     histogram = literal_table(spark, counts.items(), "degree bigint, n_vertices bigint")
