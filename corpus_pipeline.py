@@ -66,10 +66,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, lang, source, ids, n_tokens`` for each row of the mix."""
+    """``doc_id, lang, source, ids, n_tokens, round_trip`` for each row of the mix."""
     model = PieceModel.load(spark, vocabulary_path(PIECE_VOCABULARY))
     return encode_pieces(docs, model).selectExpr(
-        "doc_id", "lang", "source", "ids", "bigint(size(ids)) AS n_tokens"
+        "doc_id", "lang", "source", "ids", "bigint(size(ids)) AS n_tokens", "round_trip"
     )
 
 

@@ -11,7 +11,7 @@ from graphgauge.llm.language import predict_language, train_language_model
 from graphgauge.llm.mixing import cycling_weights, plan_mix
 from graphgauge.llm.quality import apply_cascade, standard_rules, with_signals
 from graphgauge.llm.repeated_spans import remove_repeats
-from graphgauge.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from graphgauge.llm.sentence_pieces import PieceModel, encode_pieces
 from graphgauge.llm.shingles import Similarity
 from graphgauge.llm.token_counts import LengthHistogram
 from graphgauge.llm.token_files import read_token_files, write_token_files
@@ -129,6 +129,4 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     model = PieceModel.load(spark, vocabulary_path(PIECE_VOCABULARY))
     encoded = encode_pieces(read_documents(spark, sf_dir), model)
-    return decode_pieces(encoded, model, "decoded").selectExpr(
-        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded = nvl(text, '') AS round_trip"
-    )
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "round_trip")

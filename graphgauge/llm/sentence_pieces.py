@@ -13,7 +13,7 @@ exactly one edge into each position. The ids equal those of the ``sentencepiece`
 from __future__ import annotations
 
 import re
-from functools import cached_property, lru_cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from graphgauge.llm import arrays
+from graphgauge.llm.documents import with_fields
 from graphgauge.llm.suffixes import sort_suffixes
-from graphgauge.llm.tasks import text_function
+from graphgauge.llm.tasks import text_function, text_portions
 from graphgauge.llm.tokenizing import ENCODING_BYTES, WordMemory, read_vocabulary
 
 _SPACE_MARK = "▁"
 # Neither byte occurs in UTF-8. The first ends each word, and the second sorts after everything.
 _WORD_END, _HIGHEST = 0xFE, b"\xff"
 _INDEX_BYTES = 1 << 18
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 21
+# Further into a word, there are too few edges per offset to relax them side by side.
+_COMMON_OFFSETS = 64
+_FIELD_BITS = 20
 _NO_PIECE = -1
 # Spaces, controls, a ligature, a wide digit and a combining accent, which normalisers would change.
 _PROBE = " A  b\t\nﬁ１é "
@@ -64,7 +68,7 @@ class PieceModel:
         self._scores = {piece: library.get_score(n) for n, piece in self._pieces.items()}
         self._opens_word = np.zeros(len(surfaces), bool)
         self._opens_word[[n for n, piece in self._pieces.items() if piece.startswith(" ")]] = True
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._verdicts = np.array([np.iinfo(np.int64).max])
         self._memory = WordMemory(self._encode_words)
 
     @classmethod
@@ -95,15 +99,12 @@ class PieceModel:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         data, offsets = arrays.bytes_of(words)
         text = np.insert(data, offsets[1:], _WORD_END)
-        reached_by, may_follow = [_NO_PIECE] * (len(text) + 1), self._may_follow
+        reached_by = np.full(len(text) + 1, _NO_PIECE, np.int32)
         for first in range(0, len(text), _INDEX_BYTES):
-            for start, end, piece in zip(*map(memoryview, self._edges(text, first))):
-                if reached_by[end] == _NO_PIECE and may_follow(reached_by[start], piece):
-                    reached_by[end] = piece
+            self._relax(reached_by[first:], *self._edges(text[first:]))
 
         # No edge enters a word's end mark or a character that the model lacks; they go by bytes.
-        last = np.array(reached_by[1:], np.int32)
-        last = np.where(last == _NO_PIECE, self._byte_ids[text], last)
+        last = np.where(reached_by[1:] == _NO_PIECE, self._byte_ids[text], reached_by[1:])
         steps = memoryview(pc.binary_length(self._surfaces).to_numpy()[last])
         on_path, place = bytearray(len(text)), len(text) - 1
         while place >= 0:
@@ -120,21 +121,51 @@ class PieceModel:
         highest = np.array([piece.ljust(lengths.max(), _HIGHEST) for piece in pieces])
         return np.array(ids), lengths, np.array(pieces, highest.dtype), highest
 
-    def _edges(self, text: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and piece of the occurrences that start in one stretch, in order of start."""
+    def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The occurrences that start in the first stretch of a text, in order of offset in a word.
+
+        Returns the offsets, and three rows with the starts, ends and pieces.
+        """
         ids, lengths, lowest, highest = self._patterns
         depth = highest.itemsize
-        stretch = text[first : first + _INDEX_BYTES + depth]
+        stretch = text[: _INDEX_BYTES + depth]
         order = sort_suffixes(stretch, depth)
         padded = np.append(stretch, np.zeros(depth, np.uint8))
         suffixes = np.ndarray(len(order), highest.dtype, padded, strides=(1,))[order]
         begins = np.searchsorted(suffixes, lowest)
         counts = np.searchsorted(suffixes, highest, "right") - begins
-        places = order[arrays.spans(begins, counts)]
-        found = np.sort(places << 32 | np.repeat(np.arange(len(ids)), counts))
-        found = found[found >> 32 < min(_INDEX_BYTES, len(stretch))]
-        starts, patterns = first + (found >> 32), found & 0xFFFFFFFF
-        return starts, starts + lengths[patterns], ids[patterns]
+        starts, patterns = order[arrays.spans(begins, counts)], np.arange(len(ids)).repeat(counts)
+
+        word_lengths = np.diff(np.flatnonzero(np.append(stretch == _WORD_END, True)), prepend=-1)
+        offsets = arrays.spans(np.zeros_like(word_lengths), word_lengths)[starts]
+        keys = (offsets << _FIELD_BITS | starts) << _FIELD_BITS | patterns
+        keys, mask = np.sort(keys[starts < _INDEX_BYTES]), (1 << _FIELD_BITS) - 1
+        starts, patterns = keys >> _FIELD_BITS & mask, keys & mask
+        edges = np.stack([starts, starts + lengths[patterns], ids[patterns]])
+        return keys >> 2 * _FIELD_BITS, edges
+
+    def _relax(self, reached_by: np.ndarray, offsets: np.ndarray, edges: np.ndarray) -> None:
+        """Note at each position the piece that ends there in the encoding of its word so far."""
+        *levels, rest = np.hsplit(edges, np.searchsorted(offsets, np.arange(1, _COMMON_OFFSETS)))
+        for starts, ends, pieces in filter(np.size, levels):
+            valid = self._may_follow(reached_by[starts], pieces)
+            reached_by[ends[valid]] = pieces[valid]
+        reached, stay_apart = memoryview(reached_by), cache(self._stay_apart)
+        for start, end, piece in zip(*map(memoryview, rest)):
+            if reached[end] == _NO_PIECE and stay_apart(reached[start], piece):
+                reached[end] = piece
+
+    def _may_follow(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """``_stay_apart`` for many pairs. Those seen are kept sorted, with the verdict in bit 0."""
+        pairs, places = np.unique(lefts.astype(np.int64) << 32 | rights << 1, return_inverse=True)
+        if len(self._verdicts) > _REMEMBERED_PAIRS:
+            self._verdicts = self._verdicts[-1:]
+        at = np.searchsorted(self._verdicts, pairs)
+        found = self._verdicts[at]
+        new = np.flatnonzero(found & ~1 != pairs)
+        found[new] = [p | self._stay_apart(p >> 32, p % 2**32 >> 1) for p in pairs[new].tolist()]
+        self._verdicts = np.insert(self._verdicts, at[new], found[new])
+        return (found & 1).astype(bool)[places]
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the characters of two pieces, best score first, gives just these two."""
@@ -165,16 +196,22 @@ class PieceModel:
             return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, output: str = "ids") -> DataFrame:
-    """Add the ids of each whole ``text``, without begin or end marks.
+def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Add the ``ids`` of each whole ``text``, and ``round_trip``: whether they decode to it again.
 
-    A null or empty text has no ids. Each row is encoded on its own, repeated or not, and other
-    columns pass through unless they are replaced.
+    There are no begin or end marks, so a null or empty text has no ids. Each row is encoded on its
+    own, repeated or not, and other columns pass through unless they are replaced.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    encode = text_function(spark, lambda t: shared.value.encode(t), "array<int>", ENCODING_BYTES)
-    return docs.withColumn(output, encode("text"))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        decoded = pa.concat_arrays([shared.value.decode(ids[part]) for part in text_portions(ids)])
+        return arrays.to_struct(ids=ids, round_trip=pc.equal(decoded, texts.fill_null("")))
+
+    encoded = text_function(spark, encode, "ids array<int>, round_trip boolean", ENCODING_BYTES)
+    return with_fields(docs, encoded("text"))
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, output: str = "text") -> DataFrame:
