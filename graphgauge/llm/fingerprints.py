@@ -60,21 +60,26 @@ class Lexicon:
             known = np.sort(table.rows.toArrow()["term"].to_numpy())
             self._shared = spark.sparkContext.broadcast(known)
 
-    def fingerprint(
-        self, docs: DataFrame, text: str = "text", output: str = "fingerprint"
-    ) -> DataFrame:
-        """Add the signatures of each whole text, in hexadecimal and joined by hyphens.
+    def fingerprint(self, docs: DataFrame, **more: str) -> DataFrame:
+        """Add ``fingerprint``: the signatures of the whole ``text``, in hexadecimal with hyphens.
+
+        Each keyword names a further result column, and gives the column of texts to sign for it.
 
         Case of A-Z, ASCII punctuation, and the order and repetition of terms do not matter. A text
         without terms is signed by its bytes, and a null like an empty text. Equal texts get equal
         fingerprints. Other columns pass through unless they are replaced. A lexicon that is too
         large to broadcast is joined instead, with the same result.
         """
-        spark, shared = docs.sparkSession, self._shared
-        if shared is not None:
-            sign = text_function(spark, lambda texts: _sign(texts, shared.value), "string")
-            return docs.withColumn(output, sign(text))
-
+        columns, shared = {"fingerprint": "text", **more}, self._shared
+        if shared is None:
+            for output, text in columns.items():
+                docs = self._sign_by_join(docs, text, output)
+            return docs
+        sign = text_function(docs.sparkSession, lambda texts: _sign(texts, shared.value), "string")
+        return docs.withColumns({output: sign(text) for output, text in columns.items()})
+
+    def _sign_by_join(self, docs: DataFrame, text: str, output: str) -> DataFrame:
+        spark = docs.sparkSession
         terms = text_function(spark, lambda texts: arrays.to_lists(*_terms(texts)), "array<long>")
         sign = text_function(
             spark, lambda texts, own: _sign(texts, np.unique(arrays.values_of(own)[0])), "string"

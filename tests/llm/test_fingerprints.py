@@ -40,7 +40,7 @@ def test_likeness_falls_as_more_is_changed(spark):
         for text, other in zip(TEXTS, TEXTS[1:60])
         for n_changed in (0, 3, 60, 122)
     ]
-    signed = lexicon.fingerprint(lexicon.fingerprint(documents(spark, rows, "b")), "b", "other")
+    signed = lexicon.fingerprint(documents(spark, rows, "edited"), other="edited")
     found = signed.select("doc_id", likeness("fingerprint", "other")).collect()
     same, near, half, apart = (fmean(x for n, x in found if n == k) for k in (0, 3, 60, 122))
     assert same == 1 and near > 0.5 > half > 0.02 and half > 5 * apart
