@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import io
 from dataclasses import dataclass, replace
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -199,7 +200,7 @@ def _run_epoch(
 
     def learn(shard):
         own = start.value.copy()
-        for row in rows_of(shard.sort_by("turn").to_batches()):
+        for row in sorted(rows_of(shard.to_batches()), key=itemgetter("turn")):
             training.update(own, row["features"], row["values"], row["label"])
         seen = np.flatnonzero(own[1].any(axis=1))
         return pa.table({"features": [seen.tobytes()], "state": [own[:, seen].tobytes()]})

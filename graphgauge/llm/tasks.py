@@ -27,14 +27,21 @@ PORTION_BYTES = 1 << 19
 ROW_BYTES = 64
 
 _ROWS_PER_BATCH = 512
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep batches small, unless the session says otherwise, as each is buffered many times."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_package(spark.sparkContext)
+
+
+def _ship_package(context: SparkContext) -> None:
     """Let the executors import this library, unless ``--py-files`` already gave it to them."""
-    context = spark.sparkContext
     if context in _supplied or not _PACKAGE.is_dir():
         return
     # Spark serves this folder to every executor, also to later ones, and removes it at the end.
@@ -71,10 +78,10 @@ def text_function(
     spark: SparkSession, compute: Callable[..., pa.Array], kind: str, most: int = PORTION_BYTES
 ) -> Callable[..., Column]:
     """A column function that applies ``compute`` to Arrow arrays, the first of them texts."""
-    ship_package(spark)
+    _prepare_workers(spark)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = list(text_portions(columns[0], most)) or [slice(0, 0)]
+        parts = text_portions(columns[0], most)
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
     # The mark keeps Spark from evaluating the function once for a filter and again for the result.
@@ -85,7 +92,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator], schema: str
 ) -> DataFrame:
     """``mapInArrow`` with a function from this library."""
-    ship_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 
