@@ -89,10 +89,11 @@ def standard_rules(measured: bool = False) -> dict[str, Column]:
     """
     signal = {name: F.col(name) for name in SIGNALS} if measured else signals()
     text, n_words, n_lines = text_or_empty(), signal["n_words"], signal["n_lines"]
+    repeated = 100 * signal["n_repeat_words"]
     return {
         "too_short": n_words < 50,
-        "repeated_phrases": 100 * signal["n_repeat_words"] > 50 * n_words,
-        "repeated_lines": 100 * signal["n_dup_lines"] > 30 * n_lines,
+        "repeated_phrases": repeated > 50 * n_words,
+        "repeated_lines": (100 * signal["n_dup_lines"] > 30 * n_lines) & (repeated > 30 * n_words),
         "odd_word_length": ~F.try_divide(signal["word_chars"], n_words).between(2, 15),
         "symbols": 100 * signal["n_symbols"] > 10 * n_words,
         "capitals": 100 * _matches(text, r"\p{Lu}{2,}") > 50 * n_words,

@@ -27,10 +27,10 @@ def test_each_standard_rule_catches_its_own_junk(spark):
     draw = random.Random(2)
     clean = prose(draw, 200)
     texts = {
-        None: clean,
+        None: f"menu\n{clean}\nmenu",
         "too_short": None,
         "repeated_phrases": f"{clean} {clean}",
-        "repeated_lines": f"{clean}\nmenu\nmenu\nmenu",
+        "repeated_lines": clean + "\nback to the menu" * 30,
         "odd_word_length": clean.replace(" ", "", 140),
         "symbols": clean.replace(" ", "# ", 40),
         "capitals": clean.upper(),
