@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from argparse import ArgumentParser
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphgauge.llm.jaccard import JaccardJoin
+from graphgauge.llm.jaccard import without_near_copies
 from graphgauge.llm.language import UNDETERMINED, predict_language, train_language_model
 from graphgauge.llm.mixing import cycling_weights, plan_mix, repeat_documents
 from graphgauge.llm.queries import PIECE_VOCABULARY, SOURCE_WEIGHTS, read_documents
@@ -28,9 +28,16 @@ NEAR_COPY = Similarity(shingle_words=5, percent=80)
 SHORTEST_REPEAT_BYTES = 100
 
 
-def _with_row(docs: DataFrame) -> DataFrame:
-    """The id and text, beside the whole row, whose columns an operator then cannot replace."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+def _packed(docs: DataFrame) -> DataFrame:
+    """The id and text, beside the rest of the row, whose columns an operator cannot replace."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
+def _unpacked(docs: DataFrame, **fields: Column) -> DataFrame:
+    row = F.col("row")
+    for name, value in fields.items():
+        row = row.withField(name, value)
+    return docs.select(row.alias("row")).select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,26 +45,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A text that is null or has no letter goes. A null ``lang`` is filled in with the prediction.
     """
-    predicted = predict_language(_with_row(docs), train_language_model(docs))
+    predicted = predict_language(_packed(docs), train_language_model(docs))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
-    return predicted.where(known).select(labelled.alias("row")).select("row.*")
+    lang = F.coalesce("row.lang", "lang_pred")
+    return _unpacked(predicted.where(known), text=F.col("text"), lang=lang)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies, and a repeated row once."""
-    return JaccardJoin(docs, NEAR_COPY).deduplicated()
+    return without_near_copies(docs, NEAR_COPY)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that occurred earlier, and drop the documents with no text left."""
-    cut = remove_repeats(_with_row(docs), SHORTEST_REPEAT_BYTES).where("kept_text <> ''")
-    shortened = (
-        F.col("row")
-        .withField("text", F.col("kept_text"))
-        .withField("n_chars", F.length("kept_text").cast("long"))
-    )
-    return cut.select(shortened.alias("row")).select("row.*")
+    cut = remove_repeats(_packed(docs), SHORTEST_REPEAT_BYTES).where("kept_text <> ''")
+    return _unpacked(cut, text=F.col("kept_text"), n_chars=F.length("kept_text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

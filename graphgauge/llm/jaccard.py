@@ -22,7 +22,7 @@ from graphgauge.llm.token_groups import TokenGroupMatrix
 from graphgauge.operators.components import component_labels
 from graphgauge.operators.graph import Graph, simple_edges
 from graphgauge.plans.broadcast import broadcast_if_few
-from graphgauge.plans.scratch import ScratchTable, save
+from graphgauge.plans.scratch import ScratchTable, save, scratch_scope
 
 
 class JaccardJoin:
@@ -152,26 +152,29 @@ class JaccardJoin:
             "similarity",
         )
 
-    def deduplicated(self) -> DataFrame:
-        """The input's first row of each component, with all its columns."""
+    def surplus(self) -> ScratchTable:
+        """The keys of the documents that do not lead their component, or occur more than once."""
         leads = F.expr("doc = head.doc AND version = head.version AS leads")
-        doubtful = save_compactly(
-            self._classes.groupBy(*KEY, leads).count().where("NOT leads OR count > 1"),
-            self._n_rows,
-            repeated=F.count_if("leads"),
-        )
-        name = unused_name(self._docs)
-        marked = attach(self._docs, broadcast_if_few(doubtful.rows, doubtful.n_rows), name)
-        kept = marked.where(F.isnull(name)).drop(name)
-        if not doubtful.measured["repeated"]:
-            return kept
-        rows = marked.where(F.col(name)["leads"]).drop(name)
-        one_each = (
-            rows.select(*key_columns(), F.struct("*").alias("row"))
-            .groupBy(*KEY)
-            .agg(F.expr("min_by(row, xxhash64(string(row))) AS row"))
-        )
-        return kept.union(one_each.select("row.*"))
+        found = self._classes.groupBy(*KEY, leads).count().where("NOT leads OR count > 1")
+        return save_compactly(found, self._n_rows, n_leading=F.count_if("leads"))
+
+
+def without_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row per component of the ``JaccardJoin``: its first document, with all columns."""
+    with scratch_scope() as scope:
+        surplus = scope.keep(JaccardJoin(docs, similarity).surplus())
+    name = unused_name(docs)
+    marked = attach(docs, broadcast_if_few(surplus.rows, surplus.n_rows), name)
+    kept = marked.where(F.isnull(name)).drop(name)
+    if not surplus.measured["n_leading"]:
+        return kept
+    repeated = marked.where(F.col(name)["leads"]).drop(name)
+    one_each = (
+        repeated.select(*key_columns(), F.struct("*").alias("row"))
+        .groupBy(*KEY)
+        .agg(F.expr("min_by(row, xxhash64(string(row))) AS row"))
+    )
+    return kept.union(one_each.select("row.*"))
 
 
 def _finish_components(edges: DataFrame) -> DataFrame:

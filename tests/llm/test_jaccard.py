@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from graphgauge.llm import queries
-from graphgauge.llm.jaccard import JaccardJoin
+from graphgauge.llm.jaccard import JaccardJoin, without_near_copies
 from graphgauge.llm.shingles import Similarity
 from graphgauge.plans.scratch import scratch_scope
 from tests.comparing import assert_rows
@@ -68,14 +68,14 @@ def test_odd_rows(spark):
     join = JaccardJoin(docs)
     components = [(5, 4), (4, 4), *[(7, 7)] * 3, (None, 7), (8, 8), (8, 8), (9, 9), (None, None)]
     assert_rows(join.components().drop("n_shingles"), components)
-    kept = join.deduplicated()
+    kept = without_near_copies(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [rows[n] for n in (1, 2, 5, 6, 8, 9)])
 
 
 def test_an_empty_table(spark):
     join = JaccardJoin(documents(spark, []))
-    assert join.components().count() == join.links().count() == join.deduplicated().count() == 0
+    assert join.components().count() == join.links().count() == join.surplus().n_rows == 0
 
 
 def test_the_sample_corpus(spark, sample_path):
