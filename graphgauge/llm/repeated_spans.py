@@ -43,7 +43,6 @@ from graphgauge.llm.tasks import (
     text_function,
     whole_groups,
 )
-from graphgauge.plans.broadcast import broadcast_if_few
 from graphgauge.plans.scratch import ScratchTable, save, scratch_scope
 
 _SHORTEST_ANCHOR = 8
@@ -78,7 +77,7 @@ def remove_repeats(
         removed = scope.keep(_merge_runs(runs, min_length))
 
     found = unused_name(docs)
-    marked = attach(docs, broadcast_if_few(removed.rows, removed.measured["spans"] or 0), found)
+    marked = attach(docs, removed.rows, found)
     starts, ends = F.col(found)["starts"], F.col(found)["ends"]
     cut_out = text_function(spark, _cut_out, "bytes binary, text string")
     left = unused_name(marked)
@@ -190,13 +189,12 @@ def _fetch_variants(pieces: DataFrame, earliest: ScratchTable, window: int) -> S
     if not families.n_rows:
         return None
     wanted = save_compactly(
-        earliest.rows.join(broadcast_if_few(families.rows, families.n_rows), "anchor")
+        earliest.rows.join(families.rows, "anchor")
         .groupBy(*KEY, "base")
         .agg(F.expr("collect_list(struct(anchor, n_variants, start, n_windows)) AS segments")),
         earliest.n_rows,
-        segments=F.sum(F.size("segments")),
     )
-    asked = pieces.join(broadcast_if_few(wanted.rows, wanted.measured["segments"]), [*KEY, "base"])
+    asked = pieces.join(wanted.rows, [*KEY, "base"])
     schema = "doc long, version long, base int, bytes binary, anchor long, n_variants long"
     variants = map_batches(asked, partial(_copy_segments, window=window), schema)
     return save_compactly(variants.distinct(), earliest.n_rows, largest=F.max("n_variants"))
@@ -261,8 +259,7 @@ def _merge_runs(runs: DataFrame, window: int) -> ScratchTable:
             *KEY,
             "filter(runs, (r, i) -> (get(runs, i - 1).end >= r.start) IS NOT TRUE).start AS starts",
             "filter(runs, (r, i) -> (get(runs, i + 1).start <= r.end) IS NOT TRUE).end AS ends",
-        ),
-        spans=F.sum(F.size("starts")),
+        )
     )
 
 
