@@ -105,7 +105,8 @@ def _targets(sized: DataFrame, weight: Column, budget: float, max_epochs: int) -
     """Share the budget by weight, and reshare whatever exceeds a source's cap.
 
     Sources fill up in order of cap per weight. Supposing that the first few are full gives a level
-    of words per weight for the others, and the true level is the highest of these.
+    of words per weight for the others, and the true level is the highest of these. The windows
+    here run over one row per source.
     """
     by_name = summary_prefix(F.asc_nulls_last("source"))
     ranked = (

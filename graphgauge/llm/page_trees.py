@@ -86,6 +86,7 @@ class Element:
     role: Role = Role.PLAIN
     blocks: list[Block] = field(default_factory=list)
     children: list[Element] = field(default_factory=list)
+    classes: str = ""
     is_repeated: bool = False
 
     def content(self) -> Iterator[Element]:
@@ -113,23 +114,27 @@ def parse_page(html: str) -> Element:
 
 
 @lru_cache(1024)
-def _describe(tag: str, attributes: str) -> tuple[str, Role]:
-    """An element's label, which is its tag and first class or id without digits, and its role."""
+def _describe(tag: str, attributes: str) -> tuple[str, Role, str]:
+    """An element's label, role and classes. The label is its tag and first name, without digits."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = _STATE_CLASS.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
     label = ".".join([tag, *re.sub(r"\d+", "", names).split()[:1]])
-    marks = _FURNITURE_WORDS.intersection(re.findall("[a-z]+", names))
+    marks = _FURNITURE_WORDS.intersection(re.findall("[a-z0-9]+", names))
+    return label, _role(tag, values, marks), values.get("class", "")
+
+
+def _role(tag: str, values: dict[str, str], marks: set[str]) -> Role:
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return label, Role.FURNITURE
+        return Role.FURNITURE
     if tag == "header" or marks & _HEADER_WORDS:
-        return label, Role.HEADER
+        return Role.HEADER
     if tag in _FURNITURE and tag != "form":
-        return label, Role.FURNITURE
+        return Role.FURNITURE
     if marks or tag == "form":
-        return label, Role.DOUBTFUL
+        return Role.DOUBTFUL
     if tag == "article" or values.get("itemprop") == "articlebody":
-        return label, Role.ARTICLE
-    return label, Role.MAIN if "main" in (tag, values.get("role")) else Role.PLAIN
+        return Role.ARTICLE
+    return Role.MAIN if "main" in (tag, values.get("role")) else Role.PLAIN
 
 
 class _Builder:
@@ -173,14 +178,14 @@ class _Builder:
             return
         while self._open and self._open[-1][0] in ("p", *_ENDED_BY.get(tag, ())):
             self.close(self._open[-1][0])
-        label, role = _describe(tag, attributes)
+        label, role, classes = _describe(tag, attributes)
         if tag == "h1" or role is Role.MAIN:
             self._trust_path()
         self._open.append((tag, len(self._path)))
         self._n_open[tag] += 1
         is_furniture = role not in CONTENT_ROLES
         if (is_furniture or tag not in _PARAGRAPHS) and len(self._path) < _DEEPEST + is_furniture:
-            self._path.append(self._child(label, role))
+            self._path.append(self._child(label, role, classes))
 
     def _open_inline(self, tag: str, attributes: str) -> None:
         self._in_link |= tag == "a"
@@ -198,18 +203,20 @@ class _Builder:
                 element.role = Role.PLAIN
             in_article |= element.role in (Role.ARTICLE, Role.MAIN)
 
-    def _child(self, label: str, role: Role) -> Element:
-        """A run of records with the same label is one element; bare cells and boxes stay apart."""
+    def _child(self, label: str, role: Role, classes: str) -> Element:
+        """A run of records with the same classes is one element, as are a table's bare rows."""
         siblings = self._path[-1].children
         if len(siblings) >= WIDEST:
             candidates = siblings[-WIDEST:]
+        elif classes or label == "tr":
+            candidates = [last for last in siblings[-1:] if last.classes == classes]
         else:
-            candidates = [] if label in ("div", "td", "table") else siblings[-1:]
+            candidates = []
         for sibling in reversed(candidates):
             if sibling.label == label and sibling.role is role:
-                sibling.is_repeated = True
+                sibling.is_repeated = label != "tr"
                 return sibling
-        siblings.append(Element(label, role))
+        siblings.append(Element(label, role, classes=classes))
         return siblings[-1]
 
     def close(self, tag: str) -> None:

@@ -98,7 +98,7 @@ class Slot:
         """The constant blocks of a finished wrapper, each with its length summed over the pages."""
         least = max(2, _CONSTANT_SHARE * self.pages)
         constant = {digest: n * size for digest, (n, size) in self.blocks.items() if n >= least}
-        convincing = self.pages >= _CONVINCING_PAGES or len(constant) == len(self.blocks)
+        convincing = self.pages >= _CONVINCING_PAGES or sum(constant.values()) == self.chars
         return constant if convincing else {}
 
     @cached_property
@@ -179,14 +179,25 @@ def _article_of(
     weights: dict[Element, float],
     varying: dict[Element, list[Block]],
 ) -> Element:
-    """The heaviest declared article, or else the deepest element with most of the varying text."""
+    """The heaviest declared article, or else the deepest element with most of the varying text.
+
+    A part that has the title and much text wins even against a longer one, such as the comments.
+    """
     declared = [element for element in page.content() if element.role is not Role.PLAIN]
     element = max(declared, key=lambda e: (e.role is Role.ARTICLE, weights[e]), default=page)
-    while element.role is not Role.ARTICLE and not any(b.is_title for b in varying[element]):
-        heaviest = max(element.children, key=lambda child: weights.get(child, 0), default=None)
-        weight = weights.get(heaviest, 0)
-        dominates = 2 * weight > weights[element] and weight >= 5 * slots[element].varying_chars
-        if not dominates or heaviest.is_repeated:
+
+    def has_title(part: Element) -> bool:
+        return any(block.is_title for block in varying[part])
+
+    while element.role is not Role.ARTICLE and not has_title(element):
+        parts = [child for child in element.children if weights.get(child)]
+        most = max(map(weights.get, parts), default=0)
+        heavy = [part for part in parts if 2 * weights[part] >= most]
+        titled = [part for part in heavy if any(map(has_title, part.content()))]
+        best = max(titled or heavy, key=weights.get, default=None)
+        if best is None or weights[best] < 5 * slots[element].varying_chars:
+            break
+        if not titled and (best.is_repeated or 2 * most <= weights[element]):
             break
-        element = heaviest
+        element = best
     return element

@@ -85,6 +85,27 @@ def test_the_template_is_learned_from_the_hosts_other_pages(request, session, fa
     assert_rows(found, [(n, text) for n, (_, text) in enumerate(made)])
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<table><tr><td>{short}<td>{article}<tr><td>{short}</table>",
+        "<div class=c1>{short}</div><div class=c2>{article}</div><div class=c3>{long}</div>",
+        "<section>{short}</section><section class='x7ad3'>{article}</section><p>{short}",
+    ],
+)
+def test_varying_parts_without_telling_names_are_left_out(layout):
+    draw, pages = random.Random(2), {}
+    for _ in range(6):
+        title, body = prose(draw, 4), prose(draw, 80)
+        article = f"<h1>{title}</h1><p>{body}"
+        html = layout.format(short=prose(draw, 6), long=prose(draw, 120), article=article)
+        pages[f"{title}\n{body}"] = parse_page(html)
+    wrapper, *others = map(Slot.of, pages.values())
+    for other in others:
+        wrapper.absorb(other)
+    assert [main_text(page, wrapper) for page in pages.values()] == list(pages)
+
+
 def test_odd_rows(spark):
     long = [prose(random.Random(n), 10) for n in range(20_000)]
     rows = [(1, None, "<p>no address"), (2, "no url", "<p>no host"), (3, "http://a.example", None)]
