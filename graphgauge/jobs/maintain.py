@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from graphgauge.functions.hashing import DEFAULT_SEED
 from graphgauge.jobs.prepare import QUARANTINE
-from graphgauge.operators.adjacency import LIST_COLUMNS, in_segments
+from graphgauge.operators.adjacency import LIST_COLUMNS
 from graphgauge.operators.audit import index_status
 from graphgauge.operators.changes import apply_changes, invalid_changes
 from graphgauge.operators.sampling import deal_evenly
@@ -60,7 +60,7 @@ def redeal_store(
     Blocks grow with every merge, while the path estimator needs them small. The original edge list
     is not needed.
     """
-    lists = in_segments(store.read_blocks().select(*LIST_COLUMNS))
+    lists = store.read_blocks().select(*LIST_COLUMNS)
     with new_output(store.spark, output_path) as output, scratch_scope():
         write_store(deal_evenly(lists, n_blocks, seed), range(n_blocks), output)
     return ParquetStore(output)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphgauge.functions.hashing import DEFAULT_SEED, digest_of, seeded_digest, seeded_number
-from graphgauge.operators.adjacency import list_vertices
+from graphgauge.operators.adjacency import in_segments, list_vertices
 from graphgauge.plans.ranking import global_rank, running_total
 from graphgauge.plans.skew import HotKeys
 
@@ -38,9 +38,9 @@ def assign_blocks(
 def deal_lists(
     lists: DataFrame, n_blocks: int, seed: int = DEFAULT_SEED, chunk: str = "chunk"
 ) -> DataFrame:
-    """``assign_blocks`` for whole lists, which come out grouped by block."""
+    """``assign_blocks`` for whole lists, which come out in segments and grouped by block."""
     blocks = assign_blocks(list_vertices(lists).select("id", chunk), n_blocks, seed, chunk)
-    return group_by_block(lists.join(blocks.select("id", "block"), "id"))
+    return group_by_block(in_segments(lists).join(blocks.select("id", "block"), "id"))
 
 
 def deal_evenly(lists: DataFrame, n_blocks: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -51,7 +51,7 @@ def deal_evenly(lists: DataFrame, n_blocks: int, seed: int = DEFAULT_SEED) -> Da
     blocks = global_rank(shuffled, ["draw", "id"], "turn").selectExpr(
         "id", f"int(turn % {int(n_blocks)}) AS block"
     )
-    return group_by_block(lists.join(blocks, "id"))
+    return group_by_block(in_segments(lists).join(blocks, "id"))
 
 
 def group_by_block(rows: DataFrame) -> DataFrame:

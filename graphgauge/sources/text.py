@@ -18,6 +18,7 @@ from graphgauge.plans.skew import shuffle_partitions
 from graphgauge.sources.files import Folder
 
 _NAME_PREFIX = "file_name="
+_SPLITS_PER_PART = 16
 _POSITION = ("_path", "_first_byte", "_serial")
 
 
@@ -113,11 +114,14 @@ def add_empty_files(folder: Folder, file_names: Sequence[str]) -> None:
 def unpack_lines(lines: DataFrame, path: str) -> None:
     """Turn a table of lines back into the folder of text files that it was loaded from.
 
-    Lines without a ``line_no`` have no order to restore, and are written from where they are.
+    Lines without a ``line_no`` have no order to restore. They are only gathered by file, from a
+    bounded number of input splits at a time.
     """
+    width = shuffle_partitions(lines.sparkSession)
     if "line_no" not in lines.columns:
-        write_lines(lines, path)
+        group = F.floor(F.spark_partition_id() / _SPLITS_PER_PART)
+        write_lines(lines.repartition(width, "file_name", group), path)
         return
     order = ["file_name", "line_no"]
-    ranges = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), *order)
+    ranges = lines.repartitionByRange(width, *order)
     write_lines(ranges.sortWithinPartitions(*order), path)
