@@ -32,7 +32,7 @@ def library():
     return SentencePieceProcessor(model_file=vocabulary_path(queries.PIECE_VOCABULARY))
 
 
-@settings(deadline=None, max_examples=150)
+@settings(max_examples=150)
 @given(texts=st.lists(st.sampled_from(ODD_TEXTS) | RUNS | st.text()))
 def test_any_text_gets_the_librarys_ids(model, library, texts):
     ids = model.encode(pa.array(texts, pa.string()))

@@ -35,7 +35,7 @@ def true_ids():
     return lambda text: library.encode(text or "", add_special_tokens=False).ids
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(texts=st.lists(st.sampled_from(ODD_TEXTS) | TRICKY | st.text()))
 def test_encoding_word_by_word_changes_nothing(encoder, true_ids, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == list(map(true_ids, texts))
