@@ -25,12 +25,14 @@ from graphgauge.llm import arrays
 from graphgauge.llm.documents import with_fields
 from graphgauge.llm.suffixes import sort_suffixes
 from graphgauge.llm.tasks import text_function, text_portions
-from graphgauge.llm.tokenizing import ENCODING_BYTES, WordMemory, read_vocabulary
+from graphgauge.llm.tokenizing import WordMemory, read_vocabulary
 
 _SPACE_MARK = "▁"
 # Neither byte occurs in UTF-8. The first ends each word, and the second sorts after everything.
 _WORD_END, _HIGHEST = 0xFE, b"\xff"
-_INDEX_BYTES = 1 << 18
+_PORTION_BYTES = 1 << 21
+_INDEX_BYTES = 1 << 17
+_REMEMBERED_BYTES = 1 << 21
 _REMEMBERED_PAIRS = 1 << 21
 # Further into a word, there are too few edges per offset to relax them side by side.
 _COMMON_OFFSETS = 64
@@ -69,7 +71,7 @@ class PieceModel:
         self._opens_word = np.zeros(len(surfaces), bool)
         self._opens_word[[n for n, piece in self._pieces.items() if piece.startswith(" ")]] = True
         self._verdicts = np.array([np.iinfo(np.int64).max])
-        self._memory = WordMemory(self._encode_words)
+        self._memory = WordMemory(_REMEMBERED_BYTES)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PieceModel:
@@ -94,7 +96,8 @@ class PieceModel:
         led = pc.binary_join_element_wise(self._prefix, spaced, "")
         data, offsets = arrays.bytes_of(pc.if_else(pc.equal(texts, ""), texts, led))
         is_space = data == ord(" ")
-        return self._memory.encode(data, offsets, np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1)
+        cuts = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
+        return self._memory.encode(data, offsets, cuts, self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         data, offsets = arrays.bytes_of(words)
@@ -210,7 +213,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
         decoded = pa.concat_arrays([shared.value.decode(ids[part]) for part in text_portions(ids)])
         return arrays.to_struct(ids=ids, round_trip=pc.equal(decoded, texts.fill_null("")))
 
-    encoded = text_function(spark, encode, "ids array<int>, round_trip boolean", ENCODING_BYTES)
+    encoded = text_function(spark, encode, "ids array<int>, round_trip boolean", _PORTION_BYTES)
     return with_fields(docs, encoded("text"))
 
 

@@ -67,6 +67,12 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_CLEANUP_SETTING)
 
 
+def _return_free_memory() -> None:
+    """Workers outlive their jobs, and would otherwise stay as large as the hungriest made them."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_portions(texts: pa.Array, most: int = PORTION_BYTES) -> Iterator[slice]:
     """Slices of whole rows with about ``most`` bytes or ids each; a longer text stands alone."""
     length = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
@@ -82,7 +88,9 @@ def text_function(
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = text_portions(columns[0], most)
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+        results = [compute(*(column[part] for column in columns)) for part in parts]
+        _return_free_memory()
+        return pa.concat_arrays(results)
 
     # The mark keeps Spark from evaluating the function once for a filter and again for the result.
     return F.arrow_udf(apply, kind).asNondeterministic()
@@ -93,7 +101,12 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` with a function from this library."""
     _prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        _return_free_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_rows(

@@ -42,12 +42,18 @@ def read_vocabulary(spark: SparkSession, path: str) -> bytes:
 class WordMemory:
     """The ids of the words that a worker met first, which include nearly all frequent ones."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
-        self._encode_words = encode_words
+    def __init__(self, most_bytes: int):
+        self._most_bytes = most_bytes
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    def encode(
+        self,
+        data: np.ndarray,
+        offsets: np.ndarray,
+        cuts: np.ndarray,
+        encode_words: Callable[[pa.Array], pa.Array],
+    ) -> pa.Array:
         """The ids of each text, given positions in ``data`` that no token crosses."""
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[cuts] = is_bound[offsets] = True
@@ -55,8 +61,8 @@ class WordMemory:
         n_known = len(self._words)
         coded = pa.concat_arrays([self._words, to_binary(data, bounds)]).dictionary_encode()
         new = coded.dictionary[n_known:]
-        ids = pa.concat_arrays([self._ids, self._encode_words(new)]) if len(new) else self._ids
-        n_kept = int(np.searchsorted(bytes_of(coded.dictionary)[1], _REMEMBERED_BYTES, "right")) - 1
+        ids = pa.concat_arrays([self._ids, encode_words(new)]) if len(new) else self._ids
+        n_kept = int(np.searchsorted(bytes_of(coded.dictionary)[1], self._most_bytes, "right")) - 1
         self._words, self._ids = coded.dictionary[:n_kept], ids[:n_kept]
         values, word_offsets = values_of(ids.take(coded.indices[n_known:]))
         return to_lists(values, word_offsets[np.searchsorted(bounds, offsets)])
@@ -91,7 +97,7 @@ class TextEncoder:
 
     @cached_property
     def _memory(self) -> WordMemory:
-        return WordMemory(self._encode_words)
+        return WordMemory(_REMEMBERED_BYTES)
 
     @property
     def largest_id(self) -> int:
@@ -106,7 +112,7 @@ class TextEncoder:
         data, offsets = bytes_of(texts)
         cuts = np.flatnonzero(is_space(data[2:]) & (data[1:-1] > 0x20)) + 2
         cuts = cuts[~_ENDS_WIDE_SPACE[data[cuts - 2], data[cuts - 1]]]
-        return self._memory.encode(data, offsets, cuts)
+        return self._memory.encode(data, offsets, cuts, self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         parts = []
