@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -14,12 +15,15 @@ from pyspark.sql import functions as F
 from graphgauge.llm.documents import unused_name
 from graphgauge.llm.page_trees import parse_page
 from graphgauge.llm.tasks import ROW_BYTES, map_rows, rows_of, text_function
-from graphgauge.llm.wrappers import Slot, main_text
+from graphgauge.llm.wrappers import CONSTANT_PAGES, CONSTANT_SHARE, Slot, main_text, tally
 from graphgauge.plans.broadcast import are_few, broadcast_if_few
 from graphgauge.plans.scratch import ScratchTable, save, scratch_scope
 from graphgauge.plans.skew import HotKeys
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
+_PARTS = "host string, digest long, n_pages long, wrapper string"
+# Block digests are unsigned, and are shifted by this much to fit Spark's signed integers.
+_SIGN = 1 << 63
 
 _read_wrapper = lru_cache(128)(Slot.from_json)
 
@@ -32,31 +36,75 @@ def host_of(url: str = "url") -> Column:
 def induce_wrappers(pages: DataFrame, fan_in: int = 128) -> ScratchTable:
     """``host, n_pages, wrapper`` from every page of a table with ``url`` and ``html``.
 
-    Only outlines are shuffled, and copies of an article count once. A task merges about ``fan_in``
-    outlines of a host, so a large host takes several passes and never meets in one task.
+    Only outlines are shuffled, and copies of an article count once. The outlines are first merged
+    into one layout per host. A task merges about ``fan_in`` of them, so a large host takes several
+    passes and never meets in one task. Every block of every outline is then counted in its slot.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
-    schema = "host string, digest long, n_pages long, wrapper string"
     hosted = pages.select(host_of().alias("host"), "html").dropna()
     with scratch_scope() as scope:
-        merged = save(
-            map_rows(hosted, _outline_pages, schema)
+        outlines = save(
+            map_rows(hosted, _outline_pages, _PARTS)
             .groupBy("host", "digest")
             .agg(F.expr("sum(n_pages) AS n_pages"), F.expr("min(wrapper) AS wrapper"))
+        ).rows
+        layouts = _layouts(outlines, fan_in)
+        counted = layouts.rows.join(_sums(outlines, layouts), "host")
+        wrappers = map_rows(counted, _fill_layouts, "host string, n_pages long, wrapper string")
+        return scope.keep(_save_wrappers(wrappers))
+
+
+def _save_wrappers(wrappers: DataFrame) -> ScratchTable:
+    return save(wrappers, chars=F.sum(F.length("wrapper")))
+
+
+def _with_wrappers(hosted: DataFrame, wrappers: ScratchTable) -> DataFrame:
+    known = wrappers.rows.select("host", "wrapper")
+    n_narrow_rows = wrappers.n_rows + (wrappers.measured["chars"] or 0) // ROW_BYTES
+    if are_few(hosted.sparkSession, n_narrow_rows):
+        return hosted.join(F.broadcast(known), "host", "left")
+    return HotKeys.of(hosted, "host").join(hosted, known, "host", "left")
+
+
+def _layouts(merged: DataFrame, fan_in: int) -> ScratchTable:
+    """One settled wrapper per host, in which nothing is counted yet."""
+    while True:
+        sizes = merged.groupBy("host").agg(F.expr(f"ceil(count(1) / {fan_in}) AS n_parts"))
+        crowded = save(sizes.where("n_parts > 1"))
+        parts = (
+            merged.join(broadcast_if_few(crowded.rows, crowded.n_rows), "host", "left")
+            .withColumn("part", F.expr("coalesce(pmod(digest, n_parts), 0)"))
+            .repartition("host", "part")
+            .sortWithinPartitions("host", "part", "digest")
         )
-        while True:
-            sizes = merged.rows.groupBy("host").agg(F.expr(f"ceil(count(1) / {fan_in}) AS n_parts"))
-            crowded = save(sizes.where("n_parts > 1"))
-            parts = (
-                merged.rows.join(broadcast_if_few(crowded.rows, crowded.n_rows), "host", "left")
-                .withColumn("part", F.expr("coalesce(pmod(digest, n_parts), 0)"))
-                .repartition("host", "part")
-                .sortWithinPartitions("host", "part", "digest")
-            )
-            merged = save(map_rows(parts, _merge_parts, schema), chars=F.sum(F.length("wrapper")))
-            if not crowded.n_rows:
-                return scope.keep(merged)
+        is_last = not crowded.n_rows
+        layouts = _save_wrappers(map_rows(parts, partial(_merge_parts, is_last=is_last), _PARTS))
+        if is_last:
+            return layouts
+        merged = layouts.rows
+
+
+def _sums(outlines: DataFrame, layouts: ScratchTable) -> DataFrame:
+    """``host, sums``: the pages and lengths of all slots, and of the blocks that are constant."""
+    aligned = _with_wrappers(outlines.selectExpr("host", "wrapper AS outline"), layouts)
+    schema = "host string, slot int, block long, chars long, link_chars long"
+    figures = "count(1) AS pages", "sum(chars) AS chars", "sum(link_chars) AS link_chars"
+    sums = save(
+        map_rows(aligned, _tally_outlines, schema)
+        .groupBy("host", "slot", "block")
+        .agg(*map(F.expr, figures))
+        .where(f"block IS NULL OR pages >= {CONSTANT_PAGES}"),
+        n_slots=F.count_if(F.isnull("block")),
+    )
+    slots = sums.rows.where("block IS NULL").selectExpr("host", "slot", "pages AS slot_pages")
+    return (
+        sums.rows.join(broadcast_if_few(slots, sums.measured["n_slots"] or 0), ["host", "slot"])
+        .where(F.col("pages") >= CONSTANT_SHARE * F.col("slot_pages"))
+        .groupBy("host")
+        .agg(F.expr("collect_list(array(slot, block, pages, chars, link_chars)) AS sums"))
+        .selectExpr("host", "to_json(sort_array(sums)) AS sums")
+    )
 
 
 def _outline_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -67,16 +115,40 @@ def _outline_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         yield {"host": row["host"], "digest": digest % (1 << 63), "n_pages": 1, "wrapper": outline}
 
 
-def _merge_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _merge_parts(batches: Iterator[pa.RecordBatch], is_last: bool) -> Iterator[dict]:
     for (host, part), rows in groupby(rows_of(batches), itemgetter("host", "part")):
         first = next(rows)
         wrapper, n_pages = Slot.from_json(first["wrapper"]), first["n_pages"]
         for row in rows:
             wrapper.absorb(Slot.from_json(row["wrapper"]))
             n_pages += row["n_pages"]
+        wrapper.reduce_to_layout()
+        if is_last:
+            wrapper.settle()
         yield {"host": host, "digest": part, "n_pages": n_pages, "wrapper": wrapper.to_json()}
 
 
+def _tally_outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for row in rows_of(batches):
+        host, outline = row["host"], Slot.from_json(row["outline"])
+        for slot, digest, chars, linked in tally(outline, _read_wrapper(row["wrapper"])):
+            block = None if digest is None else digest - _SIGN
+            yield {"host": host, "slot": slot, "block": block, "chars": chars, "link_chars": linked}
+
+
+def _fill_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for row in rows_of(batches):
+        wrapper = Slot.from_json(row["wrapper"])
+        slots = list(wrapper.walk())
+        for number, block, pages, chars, link_chars in json.loads(row["sums"]):
+            slot = slots[number]
+            if block is None:
+                slot.pages, slot.chars, slot.link_chars = pages, chars, link_chars
+            else:
+                slot.blocks[block + _SIGN] = pages, chars
+        yield {"host": row["host"], "n_pages": row["n_pages"], "wrapper": wrapper.to_json()}
+
+
 def extract_main_text(pages: DataFrame, wrappers: ScratchTable | None = None) -> DataFrame:
     """Add ``text``: the article's blocks in page order, one per line, with white space collapsed.
 
@@ -89,11 +161,7 @@ def extract_main_text(pages: DataFrame, wrappers: ScratchTable | None = None) ->
     wrappers = wrappers or induce_wrappers(pages)
     row = unused_name(pages)
     hosted = pages.select(F.struct("*").alias(row), F.coalesce(host_of(), F.lit("")).alias("host"))
-    known = wrappers.rows.select("host", "wrapper")
-    if are_few(spark, wrappers.n_rows + (wrappers.measured["chars"] or 0) // ROW_BYTES):
-        joined = hosted.join(F.broadcast(known), "host", "left")
-    else:
-        joined = HotKeys.of(hosted, "host").join(hosted, known, "host", "left")
+    joined = _with_wrappers(hosted, wrappers)
     extract = text_function(spark, _extract, "string")
     flat = joined.select(f"{row}.*", F.col("wrapper").alias(row))
     return flat.withColumn("text", extract("html", row)).drop(row)

@@ -7,17 +7,18 @@ same place is template. Of the slots whose text varies, the heaviest holds the a
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 from graphgauge.llm.page_trees import CONTENT_ROLES, WIDEST, Block, Element, Role
 
-# A wrapper forgets its rarest slots and blocks beyond these numbers. They then count as varying.
+# A wrapper forgets its rarest slots beyond this number. They then count as varying.
 _MOST_SLOTS = 512
-_MOST_BLOCKS = 32
-_CONSTANT_SHARE = 0.9
+# A block is constant if this share of its slot's pages have it, and at least so many.
+CONSTANT_SHARE = 0.9
+CONSTANT_PAGES = 2
 # With fewer pages, a block amid varying text may be shared by chance.
 _CONVINCING_PAGES = 5
 
@@ -26,7 +27,8 @@ _CONVINCING_PAGES = 5
 class Slot:
     """A place in the layout, summed over the ``pages`` that have it.
 
-    ``blocks`` gives the number of pages and the unlinked length of its most frequent blocks.
+    ``blocks`` gives each block's number of pages, and its unlinked length summed over them. Once
+    the layout is settled, the slot is recognised by its ``landmarks``, whatever is counted later.
     """
 
     label: str
@@ -35,35 +37,46 @@ class Slot:
     link_chars: int
     blocks: dict[int, tuple[int, int]]
     children: list[Slot]
+    landmarks: frozenset[int] | None = None
 
     @classmethod
     def of(cls, element: Element) -> Slot:
         """The wrapper of a single page."""
         if element.role not in CONTENT_ROLES:
             return cls(element.label, 1, 0, 0, {}, [])
-        found, half = element.blocks, _MOST_BLOCKS // 2
-        link_chars = sum(block.link_chars for block in found)
-        chars = sum(len(block.text) for block in found) - link_chars
-        ends = found[:half] + found[half:][-half:]
-        blocks = {block.digest: (1, len(block.text) - block.link_chars) for block in ends}
+        blocks: dict[int, tuple[int, int]] = {}
+        for block in element.blocks:
+            _, earlier = blocks.get(block.digest, (0, 0))
+            blocks[block.digest] = (1, earlier + len(block.text) - block.link_chars)
+        chars = sum(length for _, length in blocks.values())
+        link_chars = sum(block.link_chars for block in element.blocks)
         children = [cls.of(child) for child in element.children[:WIDEST]]
         return cls(element.label, 1, chars, link_chars, blocks, children)
 
     def to_json(self) -> str:
         def fields(slot: Slot) -> list:
+            sums = slot.pages, slot.chars, slot.link_chars
             blocks = [[digest, *figures] for digest, figures in slot.blocks.items()]
-            return [slot.label, slot.pages, slot.chars, slot.link_chars, blocks, slot.children]
+            marks = None if slot.landmarks is None else sorted(slot.landmarks)
+            return [slot.label, *sums, blocks, slot.children, marks]
 
         return json.dumps(self, default=fields, separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> Slot:
-        def build(label, pages, chars, link_chars, blocks, children) -> Slot:
+        def build(label, pages, chars, link_chars, blocks, children, marks) -> Slot:
             counted = {digest: (count, length) for digest, count, length in blocks}
-            return cls(label, pages, chars, link_chars, counted, [build(*c) for c in children])
+            below = [build(*child) for child in children]
+            landmarks = None if marks is None else frozenset(marks)
+            return cls(label, pages, chars, link_chars, counted, below, landmarks)
 
         return build(*json.loads(text))
 
+    @property
+    def known_by(self) -> Set[int]:
+        """The blocks that tell this slot from others with its label."""
+        return self.blocks.keys() if self.landmarks is None else self.landmarks
+
     def walk(self) -> Iterator[Slot]:
         yield self
         for child in self.children:
@@ -83,9 +96,8 @@ class Slot:
         self.chars += other.chars
         self.link_chars += other.link_chars
         for digest, (count, length) in other.blocks.items():
-            self.blocks[digest] = (count + self.blocks.pop(digest, (0, 0))[0], length)
-        if len(self.blocks) > _MOST_BLOCKS:
-            self.blocks = dict(sorted(self.blocks.items(), key=lambda b: b[1][0])[-_MOST_BLOCKS:])
+            own_count, own_length = self.blocks.get(digest, (0, 0))
+            self.blocks[digest] = (own_count + count, own_length + length)
         children, mine, theirs = [], 0, 0
         for i, j, below in match.pairs:
             self.children[i]._merge(other.children[j], below)
@@ -93,11 +105,25 @@ class Slot:
             mine, theirs = i + 1, j + 1
         self.children = children + self.children[mine:] + other.children[theirs:]
 
+    def reduce_to_layout(self) -> None:
+        """Keep what pages are aligned by: in each slot, the blocks that most of its pages have.
+
+        The template cannot be read from a layout. It takes a ``tally`` of every page against it.
+        """
+        for slot in self.walk():
+            slot.blocks = {b: sums for b, sums in slot.blocks.items() if 2 * sums[0] > slot.pages}
+
+    def settle(self) -> None:
+        """Fix how pages align with this layout, and clear its sums so that they can be tallied."""
+        for slot in self.walk():
+            slot.landmarks, slot.blocks = frozenset(slot.blocks), {}
+            slot.pages = slot.chars = slot.link_chars = 0
+
     @cached_property
     def template(self) -> dict[int, int]:
         """The constant blocks of a finished wrapper, each with its length summed over the pages."""
-        least = max(2, _CONSTANT_SHARE * self.pages)
-        constant = {digest: n * size for digest, (n, size) in self.blocks.items() if n >= least}
+        least = max(CONSTANT_PAGES, CONSTANT_SHARE * self.pages)
+        constant = {digest: size for digest, (n, size) in self.blocks.items() if n >= least}
         convincing = self.pages >= _CONVINCING_PAGES or sum(constant.values()) == self.chars
         return constant if convincing else {}
 
@@ -135,16 +161,32 @@ def match_trees(first: Slot, second: Slot) -> Match:
         else:
             i, j = i - 1, j - 1
             pairs.append((i, j, below[i, j]))
-    share_text = not first.blocks.keys().isdisjoint(second.blocks)
+    share_text = not first.known_by.isdisjoint(second.known_by)
     return Match(1 + share_text + best[-1][-1], pairs[::-1])
 
 
+def tally(outline: Slot, layout: Slot) -> Iterator[tuple[int, int | None, int, int]]:
+    """``slot, block, chars, link_chars`` for every block of a page, and without one for its slot.
+
+    Slots are numbered in the order of the layout's ``walk``.
+    """
+    numbers = {slot: number for number, slot in enumerate(layout.walk())}
+    pending = [(layout, outline, match_trees(layout, outline))]
+    while pending:
+        slot, own, match = pending.pop()
+        yield numbers[slot], None, own.chars, own.link_chars
+        for digest, (_, length) in own.blocks.items():
+            yield numbers[slot], digest, length, 0
+        pending += [(slot.children[i], own.children[j], below) for i, j, below in match.pairs]
+
+
 def main_text(page: Element, wrapper: Slot | None) -> str:
     """The article's blocks, one per line. What the wrapper does not know is judged on its own."""
     slots: dict[Element, Slot] = {}
 
     def assign(element: Element, slot: Slot, match: Match) -> None:
-        slots[element] = slot
+        if slot.pages:
+            slots[element] = slot
         for i, j, below in match.pairs:
             assign(element.children[j], slot.children[i], below)
 

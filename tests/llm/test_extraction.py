@@ -106,6 +106,33 @@ def test_varying_parts_without_telling_names_are_left_out(layout):
     assert [main_text(page, wrapper) for page in pages.values()] == list(pages)
 
 
+def _assert_extracted(session, made: list[tuple[str, str]], fan_in: int = 4):
+    rows = [(n, f"https://site.example/{n}", html) for n, (html, _) in enumerate(made)]
+    pages = _pages(session, rows)
+    wrappers = induce_wrappers(pages, fan_in)
+    found = extract_main_text(pages, wrappers).select("page_id", "text")
+    assert_rows(found, [(n, text) for n, (_, text) in enumerate(made)])
+    return wrappers
+
+
+@pytest.mark.parametrize("n_distinct", [100, 3])
+def test_a_constant_box_of_many_lines_is_template(spark, n_distinct):
+    draw = random.Random(3)
+    box = "".join(f"<p>Clause {n % n_distinct} of the terms of this site" for n in range(100))
+    made = [_unmarked_page(draw) for _ in range(12)]
+    _assert_extracted(spark, [(html.replace(LEGAL, box), text) for html, text in made])
+
+
+def test_a_notice_amid_long_articles_is_template_from_nine_pages_in_ten(strained):
+    draw, made = random.Random(4), []
+    for n in range(20):
+        blocks = [prose(draw, 8) for _ in range(120)]
+        blocks[70:70] = ["On seventeen pages"] * (n < 17)
+        shown = blocks[:50] + ["On eighteen pages"] * (n >= 2) + blocks[50:]
+        made.append((f"<article><p>{'<p>'.join(shown)}</article>", "\n".join(blocks)))
+    assert _assert_extracted(strained, made).measured["chars"] < 500
+
+
 def test_odd_rows(spark):
     long = [prose(random.Random(n), 10) for n in range(20_000)]
     rows = [(1, None, "<p>no address"), (2, "no url", "<p>no host"), (3, "http://a.example", None)]
