@@ -17,9 +17,8 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-# Deeper containers are merged into their parent, and further siblings into one with their label.
+# Deeper containers are merged into their parent.
 _DEEPEST = 64
-WIDEST = 48
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _MARKUP = re.compile(
@@ -206,16 +205,11 @@ class _Builder:
     def _child(self, label: str, role: Role, classes: str) -> Element:
         """A run of records with the same classes is one element, as are a table's bare rows."""
         siblings = self._path[-1].children
-        if len(siblings) >= WIDEST:
-            candidates = siblings[-WIDEST:]
-        elif classes or label == "tr":
-            candidates = [last for last in siblings[-1:] if last.classes == classes]
-        else:
-            candidates = []
-        for sibling in reversed(candidates):
-            if sibling.label == label and sibling.role is role:
-                sibling.is_repeated = label != "tr"
-                return sibling
+        if siblings and (classes or label == "tr"):
+            last = siblings[-1]
+            if (last.label, last.role, last.classes) == (label, role, classes):
+                last.is_repeated = label != "tr"
+                return last
         siblings.append(Element(label, role, classes=classes))
         return siblings[-1]
 

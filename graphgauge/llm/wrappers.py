@@ -10,12 +10,11 @@ import json
 from collections.abc import Iterator, Set
 from dataclasses import dataclass
 from functools import cached_property
+from heapq import heappop, heappush
 from typing import NamedTuple
 
-from graphgauge.llm.page_trees import CONTENT_ROLES, WIDEST, Block, Element, Role
+from graphgauge.llm.page_trees import CONTENT_ROLES, Block, Element, Role
 
-# A wrapper forgets its rarest slots beyond this number. They then count as varying.
-_MOST_SLOTS = 512
 # A block is constant if this share of its slot's pages have it, and at least so many.
 CONSTANT_SHARE = 0.9
 CONSTANT_PAGES = 2
@@ -50,7 +49,7 @@ class Slot:
             blocks[block.digest] = (1, earlier + len(block.text) - block.link_chars)
         chars = sum(length for _, length in blocks.values())
         link_chars = sum(block.link_chars for block in element.blocks)
-        children = [cls.of(child) for child in element.children[:WIDEST]]
+        children = [cls.of(child) for child in element.children]
         return cls(element.label, 1, chars, link_chars, blocks, children)
 
     def to_json(self) -> str:
@@ -85,11 +84,6 @@ class Slot:
     def absorb(self, other: Slot) -> None:
         """Add the pages of another wrapper of the same host."""
         self._merge(other, match_trees(self, other))
-        slots = list(self.walk())
-        if len(slots) > _MOST_SLOTS:
-            kept = set(sorted(slots, key=lambda slot: -slot.pages)[:_MOST_SLOTS])
-            for slot in kept:
-                slot.children = [child for child in slot.children if child in kept]
 
     def _merge(self, other: Slot, match: Match) -> None:
         self.pages += other.pages
@@ -114,8 +108,14 @@ class Slot:
             slot.blocks = {b: sums for b, sums in slot.blocks.items() if 2 * sums[0] > slot.pages}
 
     def settle(self) -> None:
-        """Fix how pages align with this layout, and clear its sums so that they can be tallied."""
+        """Fix how pages align with this layout, and clear its sums so that they can be tallied.
+
+        A label that no two pages have in the same place needs no slot: such a part could only be
+        compared with itself, just as when it is judged on its own.
+        """
         for slot in self.walk():
+            shared = {child.label for child in slot.children if child.pages > 1}
+            slot.children = [child for child in slot.children if child.label in shared]
             slot.landmarks, slot.blocks = frozenset(slot.blocks), {}
             slot.pages = slot.chars = slot.link_chars = 0
 
@@ -143,26 +143,67 @@ def match_trees(first: Slot, second: Slot) -> Match:
 
     A pair that has a block in common counts twice, which tells unnamed boxes apart.
     """
-    best = [[0] * (len(second.children) + 1) for _ in range(len(first.children) + 1)]
-    below: dict[tuple[int, int], Match] = {}
-    for i, mine in enumerate(first.children):
-        for j, theirs in enumerate(second.children):
-            size = max(best[i][j + 1], best[i + 1][j])
-            if mine.label == theirs.label:
-                below[i, j] = match_trees(mine, theirs)
-                size = max(size, best[i][j] + below[i, j].size)
-            best[i + 1][j + 1] = size
-    pairs, i, j = [], len(first.children), len(second.children)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((i, j, below[i, j]))
+    mine, theirs = list(first.walk()), list(second.walk())
+    offered = set().union(*(slot.known_by for slot in theirs))
+    common = set().union(*(slot.known_by & offered for slot in mine))
+    worth: dict[Slot, int] = {}
+    for slot in reversed(mine + theirs):
+        may_share_text = not slot.known_by.isdisjoint(common)
+        worth[slot] = 1 + may_share_text + sum(map(worth.get, slot.children))
+    return _match(first, second, worth)
+
+
+def _match(first: Slot, second: Slot, worth: dict[Slot, int]) -> Match:
+    pairs = _align(first.children, second.children, worth)
     share_text = not first.known_by.isdisjoint(second.known_by)
-    return Match(1 + share_text + best[-1][-1], pairs[::-1])
+    return Match(1 + share_text + sum(below.size for _, _, below in pairs), pairs)
+
+
+def _align(
+    first: list[Slot], second: list[Slot], worth: dict[Slot, int]
+) -> list[tuple[int, int, Match]]:
+    """The best pairs of two rows of siblings, given the most that each could add to a match.
+
+    The largest match is the one that loses the least of that ``worth``. An A* search finds it
+    without trying all pairs, so the work grows with the rows' length times their difference.
+    """
+    if not first or not second:
+        return []
+    labels = {slot.label for slot in first} & {slot.label for slot in second}
+    mine = [place for place, slot in enumerate(first) if slot.label in labels]
+    theirs = [place for place, slot in enumerate(second) if slot.label in labels]
+    # The worth that one row has left beyond the other's is sure to be lost.
+    excess = sum(worth[first[i]] for i in mine) - sum(worth[second[j]] for j in theirs)
+    queue: list[tuple] = []
+    least: dict[tuple[int, int], int] = {}
+
+    def reach(i: int, j: int, lost: int, excess: int, trail: tuple | None) -> None:
+        if lost < least.get((i, j), lost + 1):
+            least[i, j] = lost
+            heappush(queue, (lost + abs(excess), -i - j, i, j, lost, excess, trail))
+
+    reach(0, 0, 0, excess, None)
+    while True:
+        _, _, i, j, lost, excess, trail = heappop(queue)
+        if i == len(mine) or j == len(theirs):
+            break
+        if lost > least[i, j]:
+            continue
+        a, b = first[mine[i]], second[theirs[j]]
+        if a.label == b.label:
+            below = _match(a, b, worth)
+            missed = worth[a] + worth[b] - 2 * below.size
+            paired = (mine[i], theirs[j], below), trail
+            reach(i + 1, j + 1, lost + missed, excess - worth[a] + worth[b], paired)
+            if not missed:
+                continue
+        reach(i + 1, j, lost + worth[a], excess - worth[a], trail)
+        reach(i, j + 1, lost + worth[b], excess + worth[b], trail)
+    pairs = []
+    while trail:
+        pair, trail = trail
+        pairs.append(pair)
+    return pairs[::-1]
 
 
 def tally(outline: Slot, layout: Slot) -> Iterator[tuple[int, int | None, int, int]]:

@@ -133,6 +133,57 @@ def test_a_notice_amid_long_articles_is_template_from_nine_pages_in_ten(strained
     assert _assert_extracted(strained, made).measured["chars"] < 500
 
 
+def test_a_layout_of_many_containers_is_learned_whole(spark):
+    draw = random.Random(5)
+    boxes = "".join(
+        f"<section>{''.join(f'<div>Offer {n} of shop {shop}</div>' for n in range(30))}</section>"
+        for shop in range(20)
+    )
+    made = [_unmarked_page(draw) for _ in range(12)]
+    _assert_extracted(spark, [(boxes + html, text) for html, text in made])
+
+
+def test_bare_boxes_stay_apart_after_many_siblings(spark):
+    draw, made = random.Random(6), []
+    boxes = "".join(f"<div>Offer {n} of the shop</div>" for n in range(60))
+    for _ in range(12):
+        body = prose(draw, 80)
+        made.append((f"{boxes}<div>{body}</div><div>{prose(draw, 6)}</div><div>{LEGAL}", body))
+    _assert_extracted(spark, made)
+
+
+def test_labels_of_single_pages_do_not_grow_the_wrapper(spark):
+    draw = random.Random(7)
+    texts = {"x" * n: prose(draw, 30) for n in range(1, 41)}
+    made = [(f"<div id={name}>{text}</div><div>{LEGAL}", text) for name, text in texts.items()]
+    assert _assert_extracted(spark, made, 16).measured["chars"] < 500
+
+
+def test_very_wide_pages_are_aligned_whole():
+    first, second = (
+        Slot.of(parse_page("".join(f"<div>{n}/{width}</div>" for n in range(width)) + "<div>end"))
+        for width in (20_000, 15_000)
+    )
+    pairs = match_trees(first, second).pairs
+    assert len(pairs) == 15_001 and pairs[-1][:2] == (20_000, 15_000)
+
+
+@given(st.randoms(use_true_random=True))
+def test_no_mapping_is_larger_than_the_match(draw):
+    def largest(first, second):
+        best = [0] * (len(second.children) + 1)
+        for mine in first.children:
+            above = best[:]
+            for j, theirs in enumerate(second.children):
+                size = largest(mine, theirs) if mine.label == theirs.label else 0
+                best[j + 1] = max(best[j], above[j + 1], above[j] + size)
+        return 1 + bool(first.blocks.keys() & second.blocks.keys()) + best[-1]
+
+    parts = "<div> <div> </div> </div> <ul> </ul> <dl></dl> <p>a <p>b <p>c".split()
+    first, second = (Slot.of(parse_page("".join(draw.choices(parts, k=60)))) for _ in range(2))
+    assert match_trees(first, second).size == largest(first, second)
+
+
 def test_odd_rows(spark):
     long = [prose(random.Random(n), 10) for n in range(20_000)]
     rows = [(1, None, "<p>no address"), (2, "no url", "<p>no host"), (3, "http://a.example", None)]
