@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphgauge.llm import arrays
-from graphgauge.llm.documents import unused_name
+from graphgauge.llm.documents import text_or_empty, unused_name
 from graphgauge.llm.tasks import freeing_shuffles, map_batches, text_function, text_portions
 from graphgauge.plans.broadcast import are_few
 from graphgauge.plans.scratch import materialize, save
@@ -38,20 +38,21 @@ _IN_TERM = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 class Lexicon:
     """The terms of a corpus whose normalised inverse document frequency lies within ``band``.
 
-    That frequency is ``ln(n / df) / ln(n)`` for a term in ``df`` of all ``n`` rows, repeated rows
-    included. The lexicon of an empty table is empty.
+    That frequency is ``ln(n / df) / ln(n)`` for a term in ``df`` of all ``n`` distinct texts, so
+    copies of a text cannot push its terms out of the band. The lexicon of an empty table is empty.
     """
 
     def __init__(self, docs: DataFrame, band: tuple[float, float] = (0.2, 0.8)):
         if not 0 <= band[0] <= band[1] <= 1:
             raise ValueError("the band must be an interval between 0 and 1")
-        spark, n_docs = docs.sparkSession, docs.count()
+        spark = docs.sparkSession
         with freeing_shuffles(spark):
+            texts, n_texts = _distinct_texts(docs)
             table = save(
-                map_batches(docs.select("text"), _count_terms, "term long, n long")
+                map_batches(texts, _count_terms, "term long, n long")
                 .groupBy("term")
                 .agg(F.expr("sum(n) AS n"))
-                .where(F.col("n").between(n_docs ** (1 - band[1]), n_docs ** (1 - band[0])))
+                .where(F.col("n").between(n_texts ** (1 - band[1]), n_texts ** (1 - band[0])))
                 .select("term")
             )
         self.terms, self.n_terms = table.rows, table.n_rows
@@ -111,6 +112,20 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     )
 
 
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``text`` once, and their number. While few texts have copies, only they are shuffled."""
+    texts, digest = docs.select(text_or_empty().alias("text")), F.unhex(F.md5("text"))
+    digests = save(
+        texts.groupBy(digest.alias("digest")).agg(F.expr("count(1) > 1 AS is_copied")),
+        n_copied=F.count_if("is_copied"),
+    )
+    if not are_few(docs.sparkSession, digests.measured["n_copied"] or 0):
+        return texts.distinct(), digests.n_rows
+    copied, matches = F.broadcast(digests.rows.where("is_copied")), digest == F.col("digest")
+    single, repeated = (texts.join(copied, matches, how) for how in ("left_anti", "left_semi"))
+    return single.union(repeated.distinct()), digests.n_rows
+
+
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct terms, ascending, and their offsets."""
     data, offsets = arrays.bytes_of(texts)

@@ -46,6 +46,22 @@ def test_likeness_falls_as_more_is_changed(spark):
     assert same == 1 and near > 0.5 > half > 0.02 and half > 5 * apart
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_a_text_that_fills_a_third_of_the_rows_is_like_its_near_copy(request, session):
+    session = request.getfixturevalue(session)
+    added = [term for term in TEXTS[1].split() if term not in TEXTS[0].split()][:6]
+    pair = documents(session, [(0, TEXTS[0], " ".join([TEXTS[0], *added]))], "edited")
+
+    def compared(texts):
+        signed = Lexicon(documents(session, enumerate(texts))).fingerprint(pair, other="edited")
+        return signed.select("fingerprint", likeness("fingerprint", "other").alias("near")).first()
+
+    found = compared([*TEXTS, *TEXTS[1:4], *[TEXTS[0]] * 150])
+    without_copies = compared(TEXTS)
+    assert found.near == without_copies.near > 0
+    assert found.fingerprint == without_copies.fingerprint
+
+
 def test_odd_rows_with_a_broadcast_and_with_a_joined_lexicon(spark, strained):
     texts = [*ODD_TEXTS, "?!", "...", " ".join(TEXTS * 5), *TEXTS, TEXTS[0]]
 
