@@ -3,7 +3,8 @@
 Each source's documents are shuffled by a seed, laid end to end once per epoch, and cut into blocks
 of equal length. Block ``k`` of a source bids ``target / (2k + 1)``, and the highest bids win. Taken
 in that order, the winners fill one shard after another, so every shard has a whole number of blocks
-from each source and is itself close to the targets.
+from each source and is itself close to the targets. A source whose target is less than a block does
+not bid. It gets one short block of that many words, which follows the winners.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ def plan_mix(docs: DataFrame, weight: Column, settings: MixSettings = MixSetting
     sources = _targets(sized.rows, weight, budget, settings.max_epochs)
     total = sources.measured["words"] or 0.0
     block_words = min(settings.block_words, max(1, round(total) // settings.min_blocks))
-    quotas = _quotas(sources, round(round(total) / block_words), block_words, settings)
+    quotas = _quotas(sources.rows, block_words, settings)
 
     known = broadcast_if_few(sources.rows.withColumnRenamed("source", "name"), sources.n_rows)
     shuffled = sized.rows.join(known, F.expr("source <=> name")).withColumn(
@@ -128,25 +129,30 @@ def _targets(sized: DataFrame, weight: Column, budget: float, max_epochs: int) -
     )
 
 
-def _quotas(
-    sources: ScratchTable, n_blocks: int, block_words: int, settings: MixSettings
-) -> DataFrame:
+def _quotas(sources: DataFrame, block_words: int, settings: MixSettings) -> DataFrame:
+    bidders = save(sources.where(f"target >= {block_words}"), words=F.sum("target"))
+    n_blocks = round(round(bidders.measured["words"] or 0.0) / block_words)
     # Rounding moves each source by half a block at most, which bounds what any source can win.
-    margin = 1 + (sources.n_rows + 1) / max(n_blocks, 1)
+    margin = 1 + (bidders.n_rows + 1) / max(n_blocks, 1)
     can_win = f"ceil(target / {block_words} * {margin}D) + 1"
     exist = f"({settings.max_epochs} * source_size + {block_words - 1}) DIV {block_words}"
     run = settings.shard_blocks
     bids = (
-        sources.rows.where("target > 0")
-        .selectExpr("source", "source_rank", "target", f"least({can_win}, {exist}) - 1 AS last")
+        bidders.rows.selectExpr("*", f"least({can_win}, {exist}) - 1 AS last")
         .selectExpr("*", f"explode(sequence(0, last, {run})) AS first")
         .repartition("source_rank", "first")
         .selectExpr("*", f"explode(sequence(first, least(first + {run - 1}, last))) AS block")
         .selectExpr("source", "source_rank", "block", "-target / (2 * block + 1) AS priority")
     )
+    last_seats = n_blocks + F.count("*").over(summary_prefix(F.col("source_rank"))) - 1
+    short = sources.where(f"target < {block_words} AND round(target) > 0").select(
+        "source", "source_rank", F.lit(0).alias("block"), last_seats.alias("seat")
+    )
     return save(
         global_rank(bids, ["priority", "source_rank", "block"], "seat")
         .where(f"seat < {n_blocks}")
+        .select(*short.columns)
+        .union(short)
         .groupBy(F.expr(f"seat DIV {settings.shard_blocks} AS shard"), "source", "source_rank")
         .agg(F.expr("min(block) AS first_block"), F.expr("count(1) AS n_blocks"))
     ).rows
@@ -156,7 +162,8 @@ def _pieces(laid_out: DataFrame, quotas: DataFrame, block_words: int, max_epochs
     """Fill each shard's quota with the next blocks of the source's shuffled stream."""
     granted = "sequence(first_block, first_block + n_blocks - 1)"
     chosen = quotas.selectExpr("shard", "source_rank", f"explode({granted}) AS block")
-    last_word = f"least((block + 1) * {block_words} - start, size)"
+    length = f"least({block_words}, bigint(round(target)))"
+    last_word = f"least(block * {block_words} + {length} - start, size)"
     touched = f"sequence(start DIV {block_words}, (start + size - 1) DIV {block_words})"
     return (
         laid_out.where("size > 0")
@@ -166,6 +173,7 @@ def _pieces(laid_out: DataFrame, quotas: DataFrame, block_words: int, max_epochs
         .join(chosen, ["source_rank", "block"])
         .selectExpr("*", f"greatest(block * {block_words} - start, 0) AS first_word")
         .selectExpr("*", f"{last_word} - first_word AS n_words")
+        .where("n_words > 0")
     )
 
 

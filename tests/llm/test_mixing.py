@@ -76,6 +76,20 @@ def test_whole_documents_are_repeated_or_left_out(spark):
     assert_rows(mixed.select("doc_id"), [(1,), (1,), (1,), (2,)])
 
 
+def test_a_source_with_a_target_below_one_block_gets_a_short_block(spark):
+    sources = ["large"] * 300 + ["light"] * 100 + ["middling"] * 20 + ["tiny"] * 2
+    docs = documents(spark, [(n, "w " * 100, source) for n, source in enumerate(sources)], "source")
+    weights = named_weights({"large": 398, "light": 3, "middling": 15, "tiny": 400})
+    mix = plan_mix(docs, weights, MixSettings(min_blocks=1))
+    assert mix.block_words == 2048
+    taken = {"large": 19 * 2048, "light": 300, "middling": 1500, "tiny": 600}
+    assert_rows(mix.documents.groupBy("source").sum("taken"), list(taken.items()))
+    assert_rows(mix.quotas, [(0, source, 0, -(-n // 2048)) for source, n in taken.items()])
+    assert mix.pieces.where("n_words <= 0").count() == 0
+    copies = repeat_documents(docs, mix).groupBy("source").count()
+    assert_rows(copies, [(source, round(n / 100)) for source, n in taken.items()])
+
+
 @pytest.mark.parametrize("few", [[], [(1, None, None)]])
 def test_a_table_without_words(spark, few):
     mix = plan_mix(documents(spark, few, "source"), cycling_weights([5, 2, 1]))
