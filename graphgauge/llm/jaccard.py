@@ -7,17 +7,14 @@ token-group matrix, which finds their links. No step caps a group or a list of c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphgauge.llm.documents import KEY, attach, key_columns, save_compactly, unused_name
 from graphgauge.llm.shingles import Similarity
-from graphgauge.llm.tasks import freeing_shuffles, map_batches, text_function
+from graphgauge.llm.tasks import freeing_shuffles, text_function
 from graphgauge.llm.token_groups import TokenGroupMatrix
 from graphgauge.operators.components import component_labels
 from graphgauge.operators.graph import Graph, simple_edges
@@ -90,7 +87,7 @@ class JaccardJoin:
             return save_compactly(simple_edges(found, "own", "group_id"), matrix.n_cells)
 
         def labels(edges: DataFrame) -> DataFrame:
-            return component_labels(Graph(edges), _finish_components).toDF("group_id", "label")
+            return component_labels(Graph(edges)).toDF("group_id", "label")
 
         if not matrix.needs_long_rows:
             return labels(links(matrix.short_row_candidates()).rows)
@@ -175,20 +172,3 @@ def without_near_copies(docs: DataFrame, similarity: Similarity = Similarity())
         .agg(F.expr("min_by(row, xxhash64(string(row))) AS row"))
     )
     return kept.union(one_each.select("row.*"))
-
-
-def _finish_components(edges: DataFrame) -> DataFrame:
-    """``id, label`` for the checked, small number of edges that contraction has left."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        ids, ends = np.unique(np.hstack([np.zeros((2, 0), np.int64), *parts]), return_inverse=True)
-        roots = np.arange(len(ids))
-        while (pairs := roots[ends]).size:
-            np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
-            ends = pairs[:, pairs[0] != pairs[1]]
-        yield pa.record_batch({"id": ids, "label": ids[roots]})
-
-    return map_batches(edges.coalesce(1), label, "id long, label long")

@@ -2,33 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphgauge.operators.graph import Graph, attach_to_ends, simple_edges
-from graphgauge.plans.broadcast import are_few
 from graphgauge.plans.scratch import materialize, save
 from graphgauge.plans.skew import HotKeys
 
 
-def component_labels(
-    graph: Graph, finish: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
+def component_labels(graph: Graph) -> DataFrame:
     """``id, label``, where the label is some member of the vertex's component.
 
     Each pass merges every vertex into a nearby leader and keeps only the edges between different
     leaders. Leaders follow a hashed order, so even a path of ascending ids shrinks by a constant
     factor per pass (Bögeholz, Brand and Todor, 2020). The merges are then undone from last to
-    first. If given, ``finish`` labels what is left once its edges are few.
+    first.
     """
     merges: list[tuple[DataFrame, HotKeys]] = []
     edges, previous = graph.edges, None
     while previous is None or previous.n_rows:
-        if finish and are_few(edges.sparkSession, previous.n_rows if previous else graph.n_pairs):
-            merges.append((finish(edges), HotKeys()))
-            break
         leaders, hubs = _choose_leaders(edges)
         merges.append((leaders, hubs))
         merged = attach_to_ends(edges, leaders, hubs).select("low_label", "high_label")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from graphgauge.llm import queries
 from graphgauge.llm.jaccard import JaccardJoin, without_near_copies
 from graphgauge.llm.shingles import Similarity
+from graphgauge.operators.components import _choose_leaders
 from graphgauge.plans.scratch import scratch_scope
 from tests.comparing import assert_rows
 from tests.llm import plain
@@ -59,6 +61,18 @@ def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark):
         assert max(table.n_rows for table in scope.tables) < 10_000
 
 
+def test_even_a_few_links_are_contracted_in_spark(spark):
+    draw = random.Random(4)
+    texts = [prose(draw, 150)]
+    for _ in range(80):
+        texts.append(edited(draw, texts[-1], 2))
+    rows = list(enumerate(texts))
+    with patch("graphgauge.operators.components._choose_leaders", wraps=_choose_leaders) as passes:
+        found = JaccardJoin(documents(spark, rows), Similarity(3, 90)).components()
+    assert_rows(found, plain.components(rows, 3, 90))
+    assert passes.call_count > 1
+
+
 def test_odd_rows(spark):
     draw = random.Random(3)
     long, short = prose(draw, 200_000), prose(draw, 30)
