@@ -201,7 +201,7 @@ def path_estimate_bias(core: DataFrame, lists: DataFrame, max_hops: int = MAX_HO
     searches = side_by_side(
         core.sparkSession,
         search_whole_graph,
-        lambda: bounded_distances(Neighborhood.around(core, lists), teams, max_hops),
+        lambda: bounded_distances(Neighborhood.around(core, lists), teams, max_hops, by_joins=True),
     )
     true, seen = (
         levels.where("hops > 0").withColumn("target", F.struct("zone", "id"))

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from graphgauge.operators.block_search import SUBGRAPH_ROWS_SETTING
 from graphgauge.plans.broadcast import BROADCAST_ROWS_SETTING
 from graphgauge.plans.scratch import CHECKPOINT_SETTING
 from graphgauge.plans.skew import HOT_ROWS_SETTING
@@ -44,6 +45,7 @@ def strained(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set(HOT_ROWS_SETTING, "12")
     session.conf.set(BROADCAST_ROWS_SETTING, "2")
+    session.conf.set(SUBGRAPH_ROWS_SETTING, "2")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
