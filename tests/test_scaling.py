@@ -7,12 +7,15 @@ from collections import Counter
 
 import pytest
 
-from graphgauge.operators import paths
+from graphgauge.operators import balls, paths
 from graphgauge.operators.adjacency import undirected_adjacency
+from graphgauge.operators.approximate import approx_hop_plot
 from graphgauge.operators.block_search import SUBGRAPH_ROWS_SETTING
+from graphgauge.operators.graph import Graph
 from graphgauge.operators.neighborhood import Neighborhood
 from graphgauge.operators.pair_counts import Distances
 from graphgauge.plans.scratch import scratch_scope
+from graphgauge.plans.skew import HOT_ROWS_SETTING
 from graphgauge.queries.catalog import all_queries
 from tests import brute_force, plain
 from tests.comparing import assert_matches_sql, assert_rows
@@ -69,3 +72,20 @@ def test_block_paths_write_no_search_levels(spark, awkward_path, name):
         else:
             assert_matches_sql(result, query.sql, awkward_path)
         assert not any({"members", "hops"} <= set(table.rows.columns) for table in scope.tables)
+
+
+def _saved_by(module, monkeypatch):
+    tables, save = [], module.save
+    monkeypatch.setattr(module, "save", lambda *a, **k: tables.append(save(*a, **k)) or tables[-1])
+    return tables
+
+
+def test_sketches_that_the_largest_hub_covers_are_not_sent(spark, monkeypatch):
+    edges = _random_edges(3000, 6000, hubs=[1500, 400]) + [(v, v + 1) for v in range(5000, 5010)]
+    everything_sent = sorted(approx_hop_plot(Graph.simple(edge_table(spark, edges)), 5).collect())
+    tables = _saved_by(balls, monkeypatch)
+    graph = Graph.simple(edge_table(_session(spark, {HOT_ROWS_SETTING: 300}), edges))
+    found = [row.n_pairs for row in sorted(approx_hop_plot(graph, 5).collect())]
+    assert found == pytest.approx([row.n_pairs for row in everything_sent], rel=0.02)
+    assert found[-1] == pytest.approx(everything_sent[-1].n_pairs, rel=0.001)
+    assert tables[-2].n_rows < graph.n_vertices * 0.6
