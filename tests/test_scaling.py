@@ -24,6 +24,7 @@ from tests.plain import edge_table
 BLOCK_PATH_QUERIES = [
     "edge_list_to_all_estimates",
     "block_path_fractions",
+    "estimate_drift_after_changes",
 ]
 
 
