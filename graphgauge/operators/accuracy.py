@@ -7,6 +7,7 @@ ratios and seeds add no further pass over the graph.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from graphgauge.functions.bitsets import BitSets
 from graphgauge.functions.hashing import DEFAULT_SEED
 from graphgauge.operators import degree
 from graphgauge.operators.adjacency import adjacency_to_arcs, list_vertices
+from graphgauge.operators.block_search import BlockSearch
 from graphgauge.operators.clustering import local_clustering, vertex_triangles
 from graphgauge.operators.graph import Graph
 from graphgauge.operators.joint_degree import edge_degree_pairs, merge_alike
@@ -22,6 +24,7 @@ from graphgauge.operators.neighborhood import Neighborhood
 from graphgauge.operators.pair_counts import Distances, choose_landmarks, weighted_levels
 from graphgauge.operators.paths import MAX_HOPS, bounded_distances, core_teams
 from graphgauge.operators.sampling import block_draws, blocks_in_sample, sample_edges
+from graphgauge.operators.traversal import arcs_towards
 from graphgauge.plans.concurrency import side_by_side
 from graphgauge.plans.ranking import summary_prefix
 from graphgauge.plans.scratch import materialize, save
@@ -194,25 +197,28 @@ def path_estimate_bias(core: DataFrame, lists: DataFrame, max_hops: int = MAX_HO
     def search_whole_graph() -> Distances:
         graph = Graph.simple(adjacency_to_arcs(lists), "id", "neighbor")
         landmarks = choose_landmarks(graph.degrees, graph.max_degree)
-        into_core = graph.arcs_with(teams.select("id"))
-        found = Distances.search(graph.arcs, teams, graph.hubs, landmarks, max_hops, (), into_core)
-        return found.to(teams.select("id", "block"))
-
-    searches = side_by_side(
-        core.sparkSession,
-        search_whole_graph,
-        lambda: bounded_distances(Neighborhood.around(core, lists), teams, max_hops, by_joins=True),
-    )
+        arcs, hubs, targets = graph.arcs, graph.hubs, teams.select("block", "id")
+        last_arcs = arcs_towards(arcs, targets, hubs)
+        found = Distances.search(arcs, teams, hubs, landmarks, max_hops, ["block"], last_arcs)
+        found = found.to(targets)
+        return replace(found, avoiding=materialize(found.avoiding))
+
+    def search_blocks() -> Distances:
+        around = Neighborhood.around(core, lists)
+        # A very large hub joins nearly all pairs, and only the search by joins puts them in zones.
+        found = bounded_distances(around, teams, max_hops, by_joins=bool(around.hubs))
+        if isinstance(found, BlockSearch):
+            return Distances(teams, materialize(found.levels()), None, max_hops, ["block"])
+        return found
+
+    searches = side_by_side(core.sparkSession, search_whole_graph, search_blocks)
     true, seen = (
         levels.where("hops > 0").withColumn("target", F.struct("zone", "id"))
         for levels in weighted_levels(*searches)
     )
-    # A team can straddle two blocks, and only the members from the target's block count.
-    own = teams.groupBy("block", "team").agg(F.expr(f"{sets.union_agg('members')} AS own"))
-    n_own, n_sighted = (f"weight * {sets.size('members', mask)}" for mask in ("own", "sighted"))
-    all_pairs = true.join(own, ["block", "team"]).selectExpr(
-        "hops AS true_hops", f"{UNSEEN} AS seen_hops", f"{n_own} AS n"
-    )
+    n_all = f"weight * {sets.size('members')}"
+    n_sighted = f"weight * {sets.size('members', 'sighted')}"
+    all_pairs = true.selectExpr("hops AS true_hops", f"{UNSEEN} AS seen_hops", f"{n_all} AS n")
     # Every pair starts as unseen, and a sighting moves it to its distance.
     keys = ["block", "team", "target", "weight"]
     sightings = (

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from graphgauge.operators import balls, paths
+from graphgauge.operators.accuracy import path_estimate_bias
 from graphgauge.operators.adjacency import undirected_adjacency
 from graphgauge.operators.approximate import approx_hop_plot
 from graphgauge.operators.block_search import SUBGRAPH_ROWS_SETTING
@@ -91,3 +92,12 @@ def test_sketches_that_the_largest_hub_covers_are_not_sent(spark, monkeypatch):
     assert found == pytest.approx([row.n_pairs for row in everything_sent], rel=0.02)
     assert found[-1] == pytest.approx(everything_sent[-1].n_pairs, rel=0.001)
     assert tables[-2].n_rows < graph.n_vertices * 0.6
+
+
+def test_true_distances_are_not_followed_away_from_the_block(spark):
+    # The ends of a path of five hops are the block. A broom hangs on its middle.
+    edges = plain.pairs("0-1 1-2 2-3 3-4 4-5 2-6") + [(6, leaf) for leaf in range(10, 500)]
+    lists = undirected_adjacency(edge_table(spark, edges)).selectExpr("*", "0 AS block")
+    with scratch_scope() as scope:
+        assert_rows(path_estimate_bias(lists.where("id IN (0, 5)"), lists), [(5, -1, 1)])
+        assert sum(table.n_rows for table in scope.tables if "hops" in table.rows.columns) < 50
