@@ -8,14 +8,20 @@ time, and only those are followed. A cascade along a chain is finished in one le
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from contextlib import ExitStack
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphgauge.functions import measures
 from graphgauge.operators.components import component_labels
 from graphgauge.operators.graph import Graph, both_ways
-from graphgauge.plans.scratch import materialize, save, scratch_scope
+from graphgauge.operators.traversal import reused_arcs
+from graphgauge.plans.scratch import materialize, read_together, save, scratch_scope
+from graphgauge.plans.sizing import small_tasks
 from graphgauge.plans.skew import HotKeys
+from graphgauge.plans.tallies import add_up
 
 # Full passes go on while they lower the sum of the bounds by more than this share.
 _WORTHWHILE_FALL = 0.03
@@ -23,28 +29,42 @@ _WORTHWHILE_FALL = 0.03
 _WORTHWHILE_SHRINKING = 2
 # A leap costs about as much as this many steps. One that saves fewer is tried ever more rarely.
 _STEPS_PER_LEAP = 8
+# Rewriting the seats costs about as much as scanning them this often.
+_SCANS_PER_REWRITE = 16
+
+_SEAT = ["id", "level"]
+_JUST_LOST = "slack < 0 AND NOT announced"
 
 
 def core_numbers(graph: Graph) -> DataFrame:
     """``id, degree, core_number`` for every vertex of a simple graph."""
-    bounds = _tighten(graph)
-    lost = _peel(graph, bounds).groupBy("id").agg(F.expr("min(level) - 1 AS highest_kept"))
+    spark = graph.edges.sparkSession
+    with small_tasks(spark, graph.n_pairs), reused_arcs(graph.arcs, graph.hubs) as arcs:
+        bounds = _tighten(graph, arcs.leaving)
+        seats = _Seats(_first_seats(_support(graph, arcs.leaving, bounds), bounds))
+        lost = _peel(graph, arcs.leaving, seats)
+    lost = lost.groupBy("id").agg(F.expr("min(level) - 1 AS highest_kept"))
     return bounds.join(lost, "id", "left").selectExpr(
         "id", "degree", "int(least(bound, highest_kept)) AS core_number"
     )
 
 
-def _support(graph: Graph, bounds: DataFrame) -> DataFrame:
+def _support(graph: Graph, send: Callable, bounds: DataFrame) -> DataFrame:
     """``id, level, support``: how many neighbours have a bound of ``level`` or more.
 
     There is one row per distinct bound among the neighbours, so a hub's window stays small.
-    ``next_level`` is the next lower one, and ``is_top`` marks the highest.
+    ``next_level`` is the next lower one, and ``is_top`` marks the highest. ``send`` joins a table
+    to the arcs that leave its vertices.
     """
     downward = Window.partitionBy("id").orderBy(F.desc("level"))
+    sent = send(bounds.select("id", "bound"), 2 * graph.n_vertices)
+    ordinary, of_hubs = graph.hubs.split(sent.selectExpr("neighbor AS id", "bound AS level"), "id")
     return (
-        graph.arcs_with(bounds.select("id", "bound"))
-        .groupBy("id", F.expr("neighbor_bound AS level"))
-        .count()
+        ordinary.selectExpr("*", "1L AS count")
+        .union(of_hubs.groupBy(*_SEAT).count())
+        .repartition("id")
+        .groupBy(*_SEAT)
+        .agg(F.expr("sum(count) AS count"))
         .select(
             "id",
             "level",
@@ -55,13 +75,13 @@ def _support(graph: Graph, bounds: DataFrame) -> DataFrame:
     )
 
 
-def _tighten(graph: Graph) -> DataFrame:
+def _tighten(graph: Graph, send: Callable) -> DataFrame:
     """Keep replacing every bound by the h-index of its neighbours' bounds (Lü et al., 2016)."""
     bounds = graph.degrees.selectExpr("id", "degree AS bound")
     total, previous = 2 * graph.n_pairs, None
     while True:
         table = save(
-            _support(graph, bounds)
+            _support(graph, send, bounds)
             .groupBy("id")
             .agg(F.expr("max(support) AS degree"), F.expr("max(least(level, support)) AS bound")),
             total=measures.total("bound"),
@@ -73,62 +93,119 @@ def _tighten(graph: Graph) -> DataFrame:
         bounds, total, previous = table.rows, table.measured["total"], table
 
 
-def _peel(graph: Graph, bounds: DataFrame) -> DataFrame:
-    """``id, level`` for the cores that a vertex is not in although its bound allows it.
-
-    A vertex holds a seat on each level up to its bound, and ``slack`` is by how much its seated
-    neighbours exceed the level. A seat without enough is lost, which costs each neighbour one. All
-    levels are peeled at once, and a level on which nothing was lost is final and leaves the table.
-    ``announced`` tells whether the neighbours have paid for a loss, and is null on a cost's row.
-    """
-    just_lost = "slack < 0 AND NOT announced"
-    progress = {
-        "n_lost": F.expr(f"count_if({just_lost})"),
-        "lowest": F.expr(f"min(if({just_lost}, level, null))"),
-        "highest": F.expr(f"max(if({just_lost}, level, null))"),
-    }
-    merged = [F.expr("sum(slack) AS slack"), F.expr("max(announced) AS announced")]
+def _first_seats(support: DataFrame, bounds: DataFrame) -> DataFrame:
     highest_seat = "if(is_top, bound, least(level, bound))"
-    seats = save(
-        _support(graph, bounds)
-        .join(bounds, "id")
+    return (
+        support.join(bounds, "id")
         .where("next_level < bound")
         .selectExpr("*", f"explode(sequence(next_level + 1, {highest_seat})) AS k")
-        .selectExpr("id", "k AS level", "if(k <= level, support, 0) - k AS slack")
-        .selectExpr("*", "false AS announced"),
-        **progress,
+        .where("k > 1")
+        .selectExpr("id", "k AS level", "degree", "if(k <= level, support, 0) - k AS slack")
+        .selectExpr("*", "false AS announced")
     )
+
+
+def _progress() -> dict[str, Column]:
+    return {
+        "n_lost": F.expr(f"count_if({_JUST_LOST})"),
+        "n_costs": F.expr(f"sum(if({_JUST_LOST}, degree, 0))"),
+        "lowest": F.expr(f"min(if({_JUST_LOST}, level, null))"),
+        "highest": F.expr(f"max(if({_JUST_LOST}, level, null))"),
+    }
+
+
+class _Seats:
+    """``id, level, degree, slack, announced``, in two tables so that a step writes little.
+
+    ``whole`` has all seats as they once were, and ``latest`` those that have changed since. Slack
+    only falls, so the lower of a seat's two rows is the current one.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self.whole = self.latest = save(rows, **_progress())
+        self._wasted_rows = 0
+        self._cleanup = ExitStack()
+        held = self.whole.rows.where("slack >= 0")
+        self._held = self._cleanup.enter_context(reused_arcs(held, HotKeys(), ["level"]))
+
+    def close(self) -> None:
+        self._cleanup.close()
+
+    @property
+    def n_lost(self) -> int:
+        return self.latest.measured["n_lost"]
+
+    @property
+    def worth_merging(self) -> bool:
+        return self._wasted_rows > self.whole.n_rows
+
+    def charge(self, costs: DataFrame) -> None:
+        """Announce the last losses, which lower the slack by ``costs(id, level, cost)``."""
+        whole, latest = self.whole, self.latest
+        charged = self._held.leaving(add_up(_SEAT, costs), latest.measured["n_costs"])
+        changed = latest.rows.where(_JUST_LOST) if latest is whole else latest.rows
+        self.latest = save(
+            changed.withColumns({"announced": F.expr("slack < 0"), "cost": F.lit(0)})
+            .unionByName(charged)
+            .groupBy(*_SEAT, "degree")
+            .agg(F.expr("min(slack) - sum(cost) AS slack"), F.expr("max(announced) AS announced")),
+            **_progress(),
+        )
+        if latest is not whole:
+            latest.drop()
+        self._wasted_rows += self.latest.n_rows
+        if any(self.latest.measured[end] != whole.measured[end] for end in ("lowest", "highest")):
+            self._wasted_rows += whole.n_rows // _SCANS_PER_REWRITE
+
+    def merged(self) -> _Seats:
+        """Move the seats to one table. A level on which nothing was lost is final, and leaves."""
+        if self.latest is self.whole:
+            return self
+        lowest, highest = self.latest.measured["lowest"], self.latest.measured["highest"]
+        seats = _Seats(
+            read_together([self.whole, self.latest])
+            .where(f"level BETWEEN {lowest} AND {highest} OR slack < 0")
+            .groupBy(*_SEAT, "degree")
+            .agg(F.expr("min(slack) AS slack"), F.expr("max(announced) AS announced"))
+        )
+        self.close()
+        self.whole.drop()
+        self.latest.drop()
+        return seats
+
+
+def _peel(graph: Graph, send: Callable, seats: _Seats) -> DataFrame:
+    """``id, level`` for the cores that a vertex is not in although its bound allows it.
+
+    A vertex holds a seat on each level from 2 up to its bound, and ``slack`` is by how much its
+    seated neighbours exceed the level. A seat without enough is lost, which costs each neighbour
+    one. All levels are peeled at once. ``announced`` tells whether the neighbours have paid.
+    """
     arcs, n_covered = graph.arcs, graph.n_vertices
     pause = steps_left = _STEPS_PER_LEAP
-    while n_lost := seats.measured["n_lost"]:
+    while seats.n_lost:
+        if seats.worth_merging or not steps_left:
+            seats = seats.merged()
         if not steps_left:
             with scratch_scope() as scope:
-                leapt = scope.keep(save(_topple_chains(seats.rows, arcs, graph.hubs), **progress))
-            paid_off = leapt.measured["n_lost"] >= _STEPS_PER_LEAP * n_lost
+                leapt = _Seats(_topple_chains(seats.whole.rows, arcs, graph.hubs))
+                scope.keep(leapt.whole)
+            paid_off = leapt.n_lost >= _STEPS_PER_LEAP * seats.n_lost
             pause = steps_left = 2 if paid_off else _STEPS_PER_LEAP * pause
-            seats.drop()
+            seats.whole.drop()
             seats = leapt
         steps_left -= 1
-        if seats.n_rows * _WORTHWHILE_SHRINKING <= n_covered:
-            seated = seats.rows.select("id").distinct()
-            arcs, n_covered = both_ways(materialize(graph.edges_with(seated))), seats.n_rows
-        n_lost, lowest, highest = (seats.measured[name] for name in progress)
-        leaving = seats.rows.where(just_lost).select("id", "level")
-        costs = graph.hubs.join(arcs, leaving, "id", n_few=n_lost).selectExpr(
-            "neighbor AS id", "level", "-1L AS slack", "boolean(null) AS announced"
-        )
-        open_or_lost = seats.rows.where(f"level BETWEEN {lowest} AND {highest} OR slack < 0")
-        following = save(
-            open_or_lost.selectExpr("id", "level", "slack", "slack < 0 AS announced")
-            .union(costs)
-            .groupBy("id", "level")
-            .agg(*merged)
-            .where("announced IS NOT NULL"),
-            **progress,
-        )
-        seats.drop()
-        seats = following
-    return seats.rows.where("slack < 0").select("id", "level")
+        if seats.whole.n_rows * _WORTHWHILE_SHRINKING <= n_covered:
+            seated = seats.whole.rows.select("id").distinct()
+            arcs, n_covered = both_ways(materialize(graph.edges_with(seated))), seats.whole.n_rows
+        leaving = seats.latest.rows.where(_JUST_LOST).select(*_SEAT)
+        if arcs is graph.arcs:
+            told = send(leaving, seats.n_lost)
+        else:
+            told = graph.hubs.join(arcs, leaving, "id", n_few=seats.n_lost)
+        seats.charge(told.selectExpr("neighbor AS id", "level", "1L AS cost"))
+    seats.close()
+    return seats.whole.rows.union(seats.latest.rows).where("slack < 0").select(*_SEAT)
 
 
 def _topple_chains(seats: DataFrame, arcs: DataFrame, hubs: HotKeys) -> DataFrame:
@@ -148,5 +225,5 @@ def _topple_chains(seats: DataFrame, arcs: DataFrame, hubs: HotKeys) -> DataFram
     fallen = chained.where("slack < 0").select("chain").distinct()
     toppled = chained.join(materialize(fallen), "chain").selectExpr("id", "level", "-1L AS lost")
     return seats.join(toppled, ["id", "level"], "left").selectExpr(
-        "id", "level", "coalesce(lost, slack) AS slack", "announced"
+        "id", "level", "degree", "coalesce(lost, slack) AS slack", "announced"
     )

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from graphgauge.operators import balls, paths
+from graphgauge.operators import balls, cores, paths
 from graphgauge.operators.accuracy import path_estimate_bias
 from graphgauge.operators.adjacency import undirected_adjacency
 from graphgauge.operators.approximate import approx_hop_plot
@@ -101,3 +101,14 @@ def test_true_distances_are_not_followed_away_from_the_block(spark):
     with scratch_scope() as scope:
         assert_rows(path_estimate_bias(lists.where("id IN (0, 5)"), lists), [(5, -1, 1)])
         assert sum(table.n_rows for table in scope.tables if "hops" in table.rows.columns) < 50
+
+
+def test_a_cascade_does_not_rewrite_the_vertices_that_it_leaves_alone(spark, monkeypatch):
+    cliques = [(v, w) for v in range(100, 2100) for w in range(v + 1, v // 4 * 4 + 4)]
+    strip = [(v, v + step) for v in range(14) for step in (1, 2)]
+    tables = _saved_by(cores, monkeypatch)
+    found = cores.core_numbers(Graph.simple(edge_table(spark, cliques + strip)))
+    true = plain.core_numbers(plain.simple_graph(cliques + strip))
+    assert_rows(found.drop("degree"), list(true.items()))
+    sizes = [table.n_rows for table in tables if "slack" in table.rows.columns]
+    assert len(sizes) > 4 and max(sizes[1:]) < 50
