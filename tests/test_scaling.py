@@ -26,6 +26,7 @@ BLOCK_PATH_QUERIES = [
     "edge_list_to_all_estimates",
     "block_path_fractions",
     "estimate_drift_after_changes",
+    "bounded_distances",
 ]
 
 
