@@ -28,6 +28,7 @@ BLOCK_PATH_QUERIES = [
     "estimate_drift_after_changes",
     "bounded_distances",
     "estimate_path_lengths",
+    "path_length_counts",
 ]
 
 
