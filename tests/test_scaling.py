@@ -29,6 +29,7 @@ BLOCK_PATH_QUERIES = [
     "bounded_distances",
     "estimate_path_lengths",
     "path_length_counts",
+    "block_distances",
 ]
 
 
