@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from graphgauge.operators.graph import Graph, both_ways, edge_vertices, mark_ends, unordered
 from graphgauge.plans.broadcast import are_few, broadcast_if_few
 from graphgauge.plans.scratch import materialize, save
+from graphgauge.plans.sizing import small_tasks
 from graphgauge.plans.skew import HotKeys
 from graphgauge.plans.tallies import add_up
 
+# Vertices below this degree are ranked by id alone, so that only few degrees are looked up.
+_RANKED_DEGREE = 64
+# Walking from one edge costs about as much as listing the triangles of so many.
+_EDGES_PER_WALK = 4
+
 
 def triangles(graph: Graph, tag: str = "true", focus: str = "true") -> DataFrame:
     """Each triangle of a simple graph once, as ``a, b, c``.
@@ -21,40 +27,54 @@ def triangles(graph: Graph, tag: str = "true", focus: str = "true") -> DataFrame
 
     Every edge is pointed at its end of higher degree (Schank and Wagner, 2005). Among ``m`` edges,
     no vertex then has more than ``sqrt(2m)`` neighbours ahead of it, and a hub has next to none.
-    The triangles on an edge are the vertices ahead of both its ends.
+    The triangles on an edge are the vertices ahead of both its ends, so only the part of a list
+    that lies ahead of an entry is sent to it. Small degrees count as equal.
     """
-    ahead = materialize(_neighbors_ahead(graph, tag, focus))
+    with small_tasks(graph.edges.sparkSession, graph.n_pairs):
+        table = save(_neighbors_ahead(graph, tag, focus), n_wedges=F.expr("sum(n_ahead * n_ahead)"))
+    ahead = table.rows
+    beyond = "if(is_own, slice(a_ids, place + 2, size(a_ids)), a_ids) AS a_ids"
     from_a = (
         ahead.where("n_ahead >= 2")
         .selectExpr("id AS a", "lists", "inline(lists) AS (ab, ab_focused, ends)")
         .selectExpr("a", "ab", "ab_focused", "ends", "inline(lists) AS (ac, ac_focused, a_ids)")
         .where("ab_focused OR ac_focused")
-        .selectExpr("a", "ab", "ac", "a_ids", "explode(ends) AS b")
+        .selectExpr("a", "ab", "ac", "a_ids", "ends", "ends[0] = a_ids[0] AS is_own")
+        .selectExpr("a", "ab", "ac", "a_ids", "is_own", "posexplode(ends) AS (place, b)")
+        .where("NOT is_own OR place + 1 < size(a_ids)")
+        .selectExpr("a", "ab", "ac", beyond, "b")
     )
     from_b = ahead.selectExpr("id AS b", "inline(lists) AS (bc, focused, b_ids)").drop("focused")
     # Spark does not see that from_a repeats each list per entry, and might broadcast that side.
     if are_few(ahead.sparkSession, graph.n_pairs):
         both = from_a.join(F.broadcast(from_b), "b")
     else:
-        both = graph.hubs.join(from_a, from_b.hint("merge"), "b")
+        # Half of the wedges are sent, and four entries take the room of a narrow row.
+        n_rows = graph.n_pairs + (table.measured["n_wedges"] or 0) // 8
+        both = graph.hubs.merge_join(from_a, from_b, "b", n_rows)
     third = "explode(array_intersect(b_ids, a_ids)) AS c"
     return both.selectExpr("a", "b", third, "ab", "ac", "bc")
 
 
 def _neighbors_ahead(graph: Graph, tag: str, focus: str) -> DataFrame:
-    """``id, n_ahead, lists``, with one list of ids per value of the tag and the focus."""
-    upward = "low_degree <= high_degree"
+    """``id, n_ahead, lists``, with one list of ids by rank per value of the tag and the focus."""
+    edges, heavy = graph.edges, save(graph.degrees.where(F.col("degree") >= _RANKED_DEGREE))
+    for end in ("low", "high"):
+        ranks = heavy.rows.toDF(f"{end}_id", f"{end}_rank")
+        edges = graph.hubs.join(edges, ranks, f"{end}_id", "left", n_few=heavy.n_rows)
+    upward = "low_rank <= high_rank"
     return (
-        graph.edges_with(graph.degrees.where("degree >= 2"))
+        edges.fillna(0, ["low_rank", "high_rank"])
         .selectExpr(
             f"if({upward}, low_id, high_id) AS id",
             f"if({upward}, high_id, low_id) AS neighbor",
+            "greatest(low_rank, high_rank) AS rank",
             f"{tag} AS tag",
             f"{focus} AS focused",
         )
         .repartition("id")
         .groupBy("id", "tag", "focused")
-        .agg(F.expr("collect_list(neighbor) AS ids"))
+        .agg(F.expr("sort_array(collect_list(struct(rank, neighbor))).neighbor AS ids"))
         .groupBy("id")
         .agg(
             F.expr("sum(size(ids)) AS n_ahead"),
@@ -67,9 +87,17 @@ def triangles_on(edges: DataFrame, given: str, tag: str = "true") -> DataFrame:
     """Like ``triangles``, but only those with a side for which the condition ``given`` holds.
 
     Each given edge walks the edges of its end of lower degree, and probes for the third side. The
-    table of simple ``edges`` is scanned a few times, but only what the walks meet is moved.
+    table of simple ``edges`` is scanned a few times, but only what the walks meet is moved. If a
+    large share of the edges is given, listing all triangles moves less.
     """
     sides = edges.selectExpr("low_id", "high_id", f"{given} AS given", f"{tag} AS tag")
+    n_given, n_edges = sides.selectExpr("count_if(given)", "count(1)").first()
+    if n_given * _EDGES_PER_WALK > n_edges:
+        return (
+            triangles(Graph(sides), "struct(given, tag)")
+            .where("ab.given OR ac.given OR bc.given")
+            .selectExpr("a", "b", "c", "ab.tag AS ab", "ac.tag AS ac", "bc.tag AS bc")
+        )
     arcs, chosen = both_ways(sides, "given", "tag"), Graph(sides.where("given"))
     ends = broadcast_if_few(chosen.degrees.select("id"), chosen.n_vertices)
     degrees = save(arcs.join(ends, "id", "left_semi").groupBy("id").count(), most=F.max("count"))

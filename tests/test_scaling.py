@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
-from graphgauge.operators import balls, cores, paths
+from graphgauge.operators import balls, cores, paths, triangles
 from graphgauge.operators.accuracy import path_estimate_bias
 from graphgauge.operators.adjacency import undirected_adjacency
 from graphgauge.operators.approximate import approx_hop_plot
@@ -116,3 +117,12 @@ def test_a_cascade_does_not_rewrite_the_vertices_that_it_leaves_alone(spark, mon
     assert_rows(found.drop("degree"), list(true.items()))
     sizes = [table.n_rows for table in tables if "slack" in table.rows.columns]
     assert len(sizes) > 4 and max(sizes[1:]) < 50
+
+
+def test_a_large_batch_of_new_edges_writes_no_wedges(spark):
+    square = spark.range(900).selectExpr("id div 30 AS low_id", "id % 30 AS high_id")
+    with scratch_scope() as scope:
+        found = triangles.triangles_on(square.where("low_id < high_id"), "high_id >= 20").collect()
+        assert max(table.n_rows for table in scope.tables) <= 435
+    true = [corners for corners in combinations(range(30), 3) if corners[2] >= 20]
+    assert sorted(tuple(sorted(row[:3])) for row in found) == true
