@@ -13,6 +13,7 @@ from graphgauge.operators.accuracy import path_estimate_bias
 from graphgauge.operators.adjacency import undirected_adjacency
 from graphgauge.operators.approximate import approx_hop_plot
 from graphgauge.operators.block_search import SUBGRAPH_ROWS_SETTING
+from graphgauge.operators.distances import pair_distances
 from graphgauge.operators.graph import Graph
 from graphgauge.operators.neighborhood import Neighborhood
 from graphgauge.operators.pair_counts import Distances
@@ -126,3 +127,11 @@ def test_a_large_batch_of_new_edges_writes_no_wedges(spark):
         assert max(table.n_rows for table in scope.tables) <= 435
     true = [corners for corners in combinations(range(30), 3) if corners[2] >= 20]
     assert sorted(tuple(sorted(row[:3])) for row in found) == true
+
+
+def test_near_pairs_grow_no_large_balls(spark):
+    star = Graph.simple(spark.range(1, 401).selectExpr("0L AS src", "id AS dst"))
+    asked = spark.range(1, 400).selectExpr("id AS src", "id + 1 AS dst")
+    with scratch_scope() as scope:
+        assert_rows(pair_distances(star, asked, 5), [(v, v + 1, 2) for v in range(1, 400)])
+        assert max(table.n_rows for table in scope.tables) == star.n_vertices
