@@ -13,17 +13,20 @@ from graphgauge.operators.accuracy import path_estimate_bias
 from graphgauge.operators.adjacency import undirected_adjacency
 from graphgauge.operators.approximate import approx_hop_plot
 from graphgauge.operators.block_search import SUBGRAPH_ROWS_SETTING
-from graphgauge.operators.distances import pair_distances
+from graphgauge.operators.distances import all_pairs_path_lengths, pair_distances
 from graphgauge.operators.graph import Graph
 from graphgauge.operators.neighborhood import Neighborhood
 from graphgauge.operators.pair_counts import Distances
+from graphgauge.plans.broadcast import BROADCAST_ROWS_SETTING
 from graphgauge.plans.scratch import scratch_scope
+from graphgauge.plans.sizing import TASK_ROWS_SETTING
 from graphgauge.plans.skew import HOT_ROWS_SETTING
 from graphgauge.queries.catalog import all_queries
 from tests import brute_force, plain
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.plain import edge_table
 
+TINY_TASKS = {TASK_ROWS_SETTING: 200, "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1}
 BLOCK_PATH_QUERIES = [
     "edge_list_to_all_estimates",
     "block_path_fractions",
@@ -135,3 +138,12 @@ def test_near_pairs_grow_no_large_balls(spark):
     with scratch_scope() as scope:
         assert_rows(pair_distances(star, asked, 5), [(v, v + 1, 2) for v in range(1, 400)])
         assert max(table.n_rows for table in scope.tables) == star.n_vertices
+
+
+def test_a_wide_frontier_takes_more_tasks_than_the_session_has_partitions(spark):
+    session = _session(spark, {**TINY_TASKS, BROADCAST_ROWS_SETTING: 0})
+    n = 200 * max(8, spark.sparkContext.defaultParallelism)
+    ring = Graph.simple(session.range(n).selectExpr("id AS src", f"(id + 1) % {n} AS dst"))
+    with scratch_scope() as scope:
+        assert_rows(all_pairs_path_lengths(ring, 2).drop("fraction"), [(1, 2 * n), (2, 2 * n)])
+        assert len(scope.tables[-1].rows.inputFiles()) > 8
