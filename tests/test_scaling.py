@@ -147,3 +147,25 @@ def test_a_wide_frontier_takes_more_tasks_than_the_session_has_partitions(spark)
     with scratch_scope() as scope:
         assert_rows(all_pairs_path_lengths(ring, 2).drop("fraction"), [(1, 2 * n), (2, 2 * n)])
         assert len(scope.tables[-1].rows.inputFiles()) > 8
+
+
+def _shuffled_rows(result):
+    """Run a query, and count the rows that each of its shuffles wrote."""
+    result.collect()
+    counts, nodes = [], [result._jdf.queryExecution().executedPlan().finalPhysicalPlan()]
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = node.children()
+        nodes += [children.apply(n) for n in range(children.size())]
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+    return counts
+
+
+def test_a_list_is_not_sent_to_its_last_entry(spark):
+    session = _session(spark, {BROADCAST_ROWS_SETTING: 0})
+    apart = session.range(300).selectExpr("id AS src", "id div 3 * 3 + (id + 1) % 3 AS dst")
+    found = triangles.triangles(Graph.simple(apart))
+    assert sorted(_shuffled_rows(found)) == [100, 200]
+    assert found.count() == 100
