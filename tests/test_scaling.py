@@ -169,3 +169,14 @@ def test_a_list_is_not_sent_to_its_last_entry(spark):
     found = triangles.triangles(Graph.simple(apart))
     assert sorted(_shuffled_rows(found)) == [100, 200]
     assert found.count() == 100
+
+
+def test_lists_are_intersected_in_more_tasks_as_the_graph_grows(spark):
+    session = _session(spark, {TASK_ROWS_SETTING: 200, BROADCAST_ROWS_SETTING: 10})
+    n_tasks = 2 * max(8, spark.sparkContext.defaultParallelism)
+    edges = _random_edges(100 * n_tasks, 200 * n_tasks, hubs=[70, 300, 500])
+    neighbors, graph = plain.simple_graph(edges), Graph.simple(edge_table(session, edges))
+    assert triangles.triangles(graph).rdd.getNumPartitions() > n_tasks
+    shared = triangles.edge_common_neighbors(graph).collect()
+    assert len(shared) == graph.n_pairs
+    assert all(row.n_common == len(neighbors[row[0]] & neighbors[row[1]]) for row in shared)
