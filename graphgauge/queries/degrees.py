@@ -9,7 +9,8 @@ from graphgauge.jobs.estimate import run_estimator
 from graphgauge.operators import approximate, cores, degree
 from graphgauge.operators.adjacency import list_vertices
 from graphgauge.operators.graph import Graph
-from graphgauge.plans.scratch import scratch_folder
+from graphgauge.plans.scratch import materialize, scratch_folder
+from graphgauge.plans.sizing import small_tasks
 from graphgauge.queries import sql
 from graphgauge.queries.tables import RATIO, Tables
 from graphgauge.sources import reports
@@ -131,7 +132,9 @@ VERTEX_DEGREES_SQL = sql.with_(
 
 def vertex_degrees(spark: SparkSession, tables_path: str) -> DataFrame:
     """Every account's follows given and received, and its distinct and mutual contacts."""
-    return degree.vertex_degrees(Tables(spark, tables_path).follow_edges())
+    tables = Tables(spark, tables_path)
+    with small_tasks(spark, tables.read("follow_events").count()):
+        return materialize(degree.vertex_degrees(tables.follow_edges()))
 
 
 DEGREE_DISTRIBUTION_SQL = sql.with_(

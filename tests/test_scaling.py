@@ -19,7 +19,7 @@ from graphgauge.operators.neighborhood import Neighborhood
 from graphgauge.operators.pair_counts import Distances
 from graphgauge.plans.broadcast import BROADCAST_ROWS_SETTING
 from graphgauge.plans.scratch import scratch_scope
-from graphgauge.plans.sizing import TASK_ROWS_SETTING
+from graphgauge.plans.sizing import TASK_ROWS_SETTING, small_tasks
 from graphgauge.plans.skew import HOT_ROWS_SETTING
 from graphgauge.queries.catalog import all_queries
 from tests import brute_force, plain
@@ -180,3 +180,24 @@ def test_lists_are_intersected_in_more_tasks_as_the_graph_grows(spark):
     shared = triangles.edge_common_neighbors(graph).collect()
     assert len(shared) == graph.n_pairs
     assert all(row.n_common == len(neighbors[row[0]] & neighbors[row[1]]) for row in shared)
+
+
+def test_degrees_of_a_long_log_are_summed_in_more_tasks(spark, tmp_path):
+    session = _session(spark, TINY_TASKS)
+    n = 600 * max(8, spark.sparkContext.defaultParallelism)
+    ring = session.range(n).selectExpr("id AS event_id", "id AS src", f"(id + 1) % {n} AS dst")
+    ring.write.parquet(f"{tmp_path}/follow_events.parquet")
+    found = all_queries()["vertex_degrees"].run(session, str(tmp_path))
+    assert_rows(found, [(v, 1, 1, 2, 2, 0) for v in range(n)])
+    assert len(found.inputFiles()) > n // 600
+
+
+def test_overlapping_steps_leave_the_settings_as_they_were(spark):
+    own = "spark.sql.files.minPartitionNum"
+    session = _session(spark, {own: 3})
+    settings = session.conf.getAll
+    with small_tasks(session, 10**10):
+        with small_tasks(session, 10**11):
+            assert session.conf.get(own) == "3"
+        assert session.conf.getAll != settings
+    assert session.conf.getAll == settings
