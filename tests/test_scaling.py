@@ -201,3 +201,9 @@ def test_overlapping_steps_leave_the_settings_as_they_were(spark):
             assert session.conf.get(own) == "3"
         assert session.conf.getAll != settings
     assert session.conf.getAll == settings
+
+
+def test_edges_are_pointed_in_one_shuffle_however_many_vertices_there_are(spark):
+    settings = {BROADCAST_ROWS_SETTING: 10, "spark.sql.autoBroadcastJoinThreshold": -1}
+    graph = Graph.simple(edge_table(_session(spark, settings), _random_edges(500, 900, hubs=[200])))
+    assert _shuffled_rows(triangles._neighbors_ahead(graph, "true", "true")) == [graph.n_pairs]
