@@ -2,6 +2,7 @@
 
 Only the degree estimator can do with the sampled blocks alone. The others also look up the lists of
 the sample's neighbours; given a vertex ``index``, they skip the blocks that hold none of them.
+Clustering and path lengths can share a ``neighborhood`` that was fetched for the same sample.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from graphgauge.operators.sampling import sample_edges
 from graphgauge.plans.broadcast import narrow_to
 from graphgauge.plans.concurrency import side_by_side
 from graphgauge.plans.scratch import materialize, save
+from graphgauge.plans.sizing import small_tasks
 from graphgauge.sources.reports import Estimate
 from graphgauge.sources.store import BlockStore
 
@@ -42,16 +44,21 @@ def estimate_degree(
 
 
 def estimate_clustering(
-    store: BlockStore, ratio: float, seed: int = DEFAULT_SEED, index: DataFrame | None = None
+    store: BlockStore,
+    ratio: float,
+    seed: int = DEFAULT_SEED,
+    index: DataFrame | None = None,
+    neighborhood: Neighborhood | None = None,
 ) -> Estimate:
     """Estimate the histogram of clustering coefficients, and average and global clustering."""
-    neighborhood = sample_neighborhood(store, ratio, seed, index)
-    histogram = save(
-        clustering.clustering_distribution(clustering.vertex_triangles(neighborhood)),
-        n_sampled=degree.sample_size(),
-        avg_clustering=clustering.average_clustering(),
-        global_clustering=clustering.global_clustering(),
-    )
+    neighborhood = neighborhood or sample_neighborhood(store, ratio, seed, index)
+    with small_tasks(store.spark, neighborhood.n_entries):
+        histogram = save(
+            clustering.clustering_distribution(clustering.vertex_triangles(neighborhood)),
+            n_sampled=degree.sample_size(),
+            avg_clustering=clustering.average_clustering(),
+            global_clustering=clustering.global_clustering(),
+        )
     return Estimate(
         histogram.rows.select("coefficient", "n_vertices"),
         {**histogram.measured, "n_unlisted": neighborhood.n_unlisted},
@@ -93,6 +100,7 @@ def estimate_path_lengths(
     max_hops: int = paths.MAX_HOPS,
     prune: bool = True,
     source_share: float = 1.0,
+    neighborhood: Neighborhood | None = None,
 ) -> Estimate:
     """Estimate the share of vertex pairs at each distance; beyond three hops it is biased.
 
@@ -101,7 +109,7 @@ def estimate_path_lengths(
     sampled vertices cuts it in proportion, and estimates the same shares.
     """
     n_blocks = len(store.sample_blocks(ratio, seed))
-    neighborhood = sample_neighborhood(store, ratio, seed, index)
+    neighborhood = neighborhood or sample_neighborhood(store, ratio, seed, index)
     teams = paths.core_teams(neighborhood.core, source_share, seed)
     fractions = paths.measure_blocks(neighborhood, teams, max_hops, prune)
     return Estimate(
@@ -121,8 +129,19 @@ ESTIMATORS = {
 
 def estimate_all(store: BlockStore, ratio: float, seed: int = DEFAULT_SEED) -> dict[str, Estimate]:
     """Run all estimators at the same time, on the same sampled blocks."""
-    runs = [partial(estimator, store, ratio, seed) for estimator in ESTIMATORS.values()]
-    return dict(zip(ESTIMATORS, side_by_side(store.spark, *runs), strict=True))
+
+    def run(*names: str, **shared: Neighborhood) -> dict[str, Estimate]:
+        runs = [partial(ESTIMATORS[name], store, ratio, seed, **shared) for name in names]
+        return dict(zip(names, side_by_side(store.spark, *runs), strict=True))
+
+    def run_around_sample() -> dict[str, Estimate]:
+        around = sample_neighborhood(store, ratio, seed)
+        return run("clustering", "path_lengths", neighborhood=around)
+
+    light, heavy = side_by_side(
+        store.spark, partial(run, "degree", "joint_degree"), run_around_sample
+    )
+    return {name: (light | heavy)[name] for name in ESTIMATORS}
 
 
 def sample_neighborhood(

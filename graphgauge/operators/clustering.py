@@ -32,16 +32,19 @@ def vertex_triangles(neighborhood: Neighborhood) -> DataFrame:
     only one end records closes one ordered pair instead of two.
     """
     arcs = adjacency_to_arcs(neighborhood.lists, "is_core").where("id <> neighbor")
-    members = list_vertices(neighborhood.lists).selectExpr("id AS neighbor")
-    inside = neighborhood.hubs.join(arcs, members, "neighbor", "left_semi")
-    graph = Graph(
-        unordered(inside, "id", "neighbor")
+    members = list_vertices(neighborhood.lists).selectExpr("id AS end_id")
+    edges = (
+        unordered(arcs, "id", "neighbor")
         .groupBy("low_id", "high_id")
         .agg(
             F.expr(f"bit_or({_direction_bit('id', 'neighbor')}) AS sides"),
             F.expr("bool_or(is_core) AS from_core"),
         )
     )
+    # An edge that both ends list cannot leave the neighbourhood, and needs no lookup.
+    one_sided = edges.where("sides < 3").selectExpr("*", "if(sides = 1, high_id, low_id) AS end_id")
+    inside = neighborhood.hubs.join(one_sided, members, "end_id", "left_semi").drop("end_id")
+    graph = Graph(edges.where("sides = 3").unionByName(inside))
     closed = triangles(graph, "sides", focus="from_core").selectExpr(
         f"""stack(3,
             a, if({_lists("a", "b", "ab")} AND {_lists("a", "c", "ac")}, bit_count(bc), 0),

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from graphgauge.estimators import ESTIMATORS, estimate_all
 from graphgauge.operators import balls, cores, paths, triangles
 from graphgauge.operators.accuracy import path_estimate_bias
 from graphgauge.operators.adjacency import undirected_adjacency
@@ -22,6 +23,7 @@ from graphgauge.plans.scratch import scratch_scope
 from graphgauge.plans.sizing import TASK_ROWS_SETTING, small_tasks
 from graphgauge.plans.skew import HOT_ROWS_SETTING
 from graphgauge.queries.catalog import all_queries
+from graphgauge.queries.tables import Tables
 from tests import brute_force, plain
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.plain import edge_table
@@ -207,3 +209,15 @@ def test_edges_are_pointed_in_one_shuffle_however_many_vertices_there_are(spark)
     settings = {BROADCAST_ROWS_SETTING: 10, "spark.sql.autoBroadcastJoinThreshold": -1}
     graph = Graph.simple(edge_table(_session(spark, settings), _random_edges(500, 900, hubs=[200])))
     assert _shuffled_rows(triangles._neighbors_ahead(graph, "true", "true")) == [graph.n_pairs]
+
+
+def test_estimators_that_run_together_fetch_one_neighborhood(spark, awkward_path):
+    store = Tables(spark, awkward_path).store()
+    with scratch_scope() as scope:
+        together = estimate_all(store, 0.5)
+        assert sum("is_core" in table.rows.columns for table in scope.tables) == 1
+        assert list(together) == list(ESTIMATORS)
+        for name in ("clustering", "path_lengths"):
+            alone = ESTIMATORS[name](store, 0.5)
+            assert together[name].summary == pytest.approx(alone.summary)
+            assert_rows(together[name].distribution, list(map(tuple, alone.distribution.collect())))
