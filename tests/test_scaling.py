@@ -221,3 +221,15 @@ def test_estimators_that_run_together_fetch_one_neighborhood(spark, awkward_path
             alone = ESTIMATORS[name](store, 0.5)
             assert together[name].summary == pytest.approx(alone.summary)
             assert_rows(together[name].distribution, list(map(tuple, alone.distribution.collect())))
+
+
+def test_a_larger_core_is_fetched_and_tallied_in_more_tasks(spark):
+    session, n_tasks = _session(spark, TINY_TASKS), max(8, spark.sparkContext.defaultParallelism)
+    n = 100 * n_tasks
+    ring = session.range(2 * n).selectExpr("id AS src", f"(id + 1) % {2 * n} AS dst")
+    lists = undirected_adjacency(ring).selectExpr("*", "0 AS block")
+    around = Neighborhood.around(lists.where("id % 2 = 0"), lists)
+    assert len(around.lists.inputFiles()) > 2 * n_tasks
+    counts = paths.bounded_distances(around, paths.core_teams(around.core)).count_per_target()
+    assert counts.rdd.getNumPartitions() > 2 * n_tasks
+    assert_rows(counts, [(0, 2 * v, hops, 2) for v in range(n) for hops in (2, 4)])
