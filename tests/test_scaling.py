@@ -16,7 +16,7 @@ from graphgauge.operators.approximate import approx_hop_plot
 from graphgauge.operators.block_search import SUBGRAPH_ROWS_SETTING
 from graphgauge.operators.distances import all_pairs_path_lengths, pair_distances
 from graphgauge.operators.graph import Graph
-from graphgauge.operators.neighborhood import Neighborhood
+from graphgauge.operators.neighborhood import Neighborhood, _anchored_boundaries
 from graphgauge.operators.pair_counts import Distances
 from graphgauge.plans.broadcast import BROADCAST_ROWS_SETTING
 from graphgauge.plans.scratch import scratch_scope
@@ -233,3 +233,14 @@ def test_a_larger_core_is_fetched_and_tallied_in_more_tasks(spark):
     counts = paths.bounded_distances(around, paths.core_teams(around.core)).count_per_target()
     assert counts.rdd.getNumPartitions() > 2 * n_tasks
     assert_rows(counts, [(0, 2 * v, hops, 2) for v in range(n) for hops in (2, 4)])
+
+
+@pytest.mark.parametrize("broadcast_rows", [10, 1000])
+def test_anchors_are_found_without_shuffling_every_entry(spark, broadcast_rows):
+    settings = {BROADCAST_ROWS_SETTING: broadcast_rows, "spark.sql.autoBroadcastJoinThreshold": -1}
+    edges = [(v, 100 + v) for v in range(20)] + [(100 + v % 20, v) for v in range(1000, 3000)]
+    lists = undirected_adjacency(edge_table(_session(spark, settings), edges))
+    lists = lists.selectExpr("*", "0 AS block")
+    found = _anchored_boundaries(Neighborhood.around(lists.where("id < 20"), lists))
+    assert max(_shuffled_rows(found)) < 100
+    assert_rows(found, [(0, 100 + v, v) for v in range(20)])
