@@ -16,7 +16,7 @@ from graphgauge.operators.approximate import approx_hop_plot
 from graphgauge.operators.block_search import SUBGRAPH_ROWS_SETTING
 from graphgauge.operators.distances import all_pairs_path_lengths, pair_distances
 from graphgauge.operators.graph import Graph
-from graphgauge.operators.neighborhood import Neighborhood, _anchored_boundaries
+from graphgauge.operators.neighborhood import Neighborhood, _anchored_boundaries, boundary_edges
 from graphgauge.operators.pair_counts import Distances
 from graphgauge.plans.broadcast import BROADCAST_ROWS_SETTING
 from graphgauge.plans.scratch import scratch_scope
@@ -244,3 +244,16 @@ def test_anchors_are_found_without_shuffling_every_entry(spark, broadcast_rows):
     found = _anchored_boundaries(Neighborhood.around(lists.where("id < 20"), lists))
     assert max(_shuffled_rows(found)) < 100
     assert_rows(found, [(0, 100 + v, v) for v in range(20)])
+
+
+def test_edges_between_different_boundaries_are_shuffled_only_once(spark):
+    settings = {BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    left, right = range(100, 130), range(200, 230)
+    edges = [(0, v) for v in left] + [(1, w) for w in right] + [(v, w) for v in left for w in right]
+    # Blocks 0 and 64 share a mark, but 100-300 lies inside the boundary of neither.
+    edges += plain.pairs("100-101 64-300 64-301 64-301 300-301 100-300")
+    lists = undirected_adjacency(edge_table(_session(spark, settings), edges))
+    lists = lists.selectExpr("*", "int(id) AS block")
+    found = boundary_edges(Neighborhood.around(lists.where("id < 100"), lists))
+    assert sum(n_rows >= 900 for n_rows in _shuffled_rows(found)) == 1
+    assert_rows(found, [(0, 100, 101, True), (64, 300, 301, False)])
