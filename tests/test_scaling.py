@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 
 from graphgauge.estimators import ESTIMATORS, estimate_all
@@ -257,3 +258,19 @@ def test_edges_between_different_boundaries_are_shuffled_only_once(spark):
     found = boundary_edges(Neighborhood.around(lists.where("id < 100"), lists))
     assert sum(n_rows >= 900 for n_rows in _shuffled_rows(found)) == 1
     assert_rows(found, [(0, 100, 101, True), (64, 300, 301, False)])
+
+
+def _is_written_in_order(rows, *columns):
+    files = [pq.read_table(path, columns=list(columns)) for path in rows.inputFiles()]
+    return all(file == file.sort_by([(name, "ascending") for name in columns]) for file in files)
+
+
+def test_subgraphs_are_put_in_order_before_they_are_copied(spark):
+    edges = _random_edges(300, 400)
+    graph = plain.simple_graph(edges)
+    true = [(s, v, 0, n) for s in graph for v, n in plain.distances(graph, s).items() if n <= 5]
+    with scratch_scope() as scope:
+        found = paths.block_distances(_search_as_one_block(spark, edges))
+        assert_rows(found, [row for row in true if row[0] < row[1]])
+        (subgraphs,) = (each.rows for each in scope.tables if "touches_core" in each.rows.columns)
+        assert _is_written_in_order(subgraphs, "block", "low_id", "high_id")
