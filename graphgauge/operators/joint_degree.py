@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from graphgauge.functions import measures
 from graphgauge.operators.graph import Graph
+from graphgauge.plans.broadcast import are_few
 from graphgauge.plans.ranking import summary_prefix
 from graphgauge.plans.scratch import with_totals
 from graphgauge.plans.skew import HotKeys
@@ -84,10 +85,17 @@ def degree_assortativity(distribution: DataFrame, mean_degree: float | None) ->
 
 def neighbor_degrees(graph: Graph) -> DataFrame:
     """``id, degree, neighbor_degree``: the mean degree of each vertex's neighbours."""
-    return (
-        graph.arcs_with(graph.degrees)
-        .groupBy("id")
-        .agg(F.expr("count(1) AS degree"), F.expr("avg(neighbor_degree) AS neighbor_degree"))
+    if are_few(graph.edges.sparkSession, graph.n_pairs):
+        arcs = graph.arcs_with(graph.degrees)
+    else:
+        # Each edge is shuffled in one direction only, and then serves both its ends.
+        far = graph.degrees.toDF("neighbor", "far_degree")
+        edges = graph.hubs.merge_join(graph.arcs_ahead, far, "neighbor", graph.n_pairs)
+        arcs = edges.selectExpr(
+            "stack(2, id, far_degree, neighbor, degree) AS (id, neighbor_degree)"
+        )
+    return arcs.groupBy("id").agg(
+        F.expr("count(1) AS degree"), F.expr("avg(neighbor_degree) AS neighbor_degree")
     )
 
 

@@ -15,6 +15,7 @@ from graphgauge.operators.graph import Graph, unordered
 from graphgauge.operators.joint_degree import neighbor_degrees
 from graphgauge.operators.triangles import triangle_counts
 from graphgauge.plans.scratch import save, with_totals
+from graphgauge.plans.sizing import small_tasks
 from graphgauge.plans.skew import HotKeys
 
 _LINK_FEATURES = (
@@ -121,7 +122,8 @@ def vertex_roles(graph: Graph, n_roles: int, seed: int = DEFAULT_SEED) -> DataFr
     )
     means = ", ".join(f"avg({x})" for x in _ROLE_FEATURES)
     scales = ", ".join(f"if(min({x}) < max({x}), 1 / stddev_pop({x}), 0)" for x in _ROLE_FEATURES)
-    table = save(described, means=F.expr(f"array({means})"), scales=F.expr(f"array({scales})"))
+    with small_tasks(described.sparkSession, graph.n_pairs):
+        table = save(described, means=F.expr(f"array({means})"), scales=F.expr(f"array({scales})"))
     if not any(table.measured["scales"]):
         return table.rows.withColumn("role_no", F.lit(0))
     standardised = [

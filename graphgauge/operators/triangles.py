@@ -12,8 +12,6 @@ from graphgauge.plans.sizing import small_tasks
 from graphgauge.plans.skew import HotKeys
 from graphgauge.plans.tallies import add_up
 
-# Vertices below this degree are ranked by id alone, so that only few degrees are looked up.
-_RANKED_DEGREE = 64
 # Walking from one edge costs about as much as listing the triangles of so many.
 _EDGES_PER_WALK = 4
 
@@ -30,9 +28,14 @@ def triangles(graph: Graph, tag: str = "true", focus: str = "true") -> DataFrame
     The triangles on an edge are the vertices ahead of both its ends, so only the part of a list
     that lies ahead of an entry is sent to it. Small degrees count as equal.
     """
-    with small_tasks(graph.edges.sparkSession, graph.n_pairs):
-        table = save(_neighbors_ahead(graph, tag, focus), n_wedges=F.expr("sum(n_ahead * n_ahead)"))
-    ahead = table.rows
+    if tag == focus == "true":
+        table, lists = graph.ahead, "array(struct(true, true, ids)) AS lists"
+        ahead = table.rows.selectExpr("id", "size(ids) AS n_ahead", lists)
+    else:
+        with small_tasks(graph.edges.sparkSession, graph.n_pairs):
+            n_wedges = F.expr("sum(n_ahead * n_ahead)")
+            table = save(_neighbors_ahead(graph, tag, focus), n_wedges=n_wedges)
+        ahead = table.rows
     beyond = "if(is_own, slice(a_ids, place + 2, size(a_ids)), a_ids) AS a_ids"
     from_a = (
         ahead.where("n_ahead >= 2")
@@ -58,20 +61,8 @@ def triangles(graph: Graph, tag: str = "true", focus: str = "true") -> DataFrame
 
 def _neighbors_ahead(graph: Graph, tag: str, focus: str) -> DataFrame:
     """``id, n_ahead, lists``, with one list of ids by rank per value of the tag and the focus."""
-    edges, heavy = graph.edges, save(graph.degrees.where(F.col("degree") >= _RANKED_DEGREE))
-    for end in ("low", "high"):
-        ranks = heavy.rows.toDF(f"{end}_id", f"{end}_rank")
-        edges = graph.hubs.join(edges, ranks, f"{end}_id", "left", n_few=heavy.n_rows)
-    upward = "low_rank <= high_rank"
     return (
-        edges.fillna(0, ["low_rank", "high_rank"])
-        .selectExpr(
-            f"if({upward}, low_id, high_id) AS id",
-            f"if({upward}, high_id, low_id) AS neighbor",
-            "greatest(low_rank, high_rank) AS rank",
-            f"{tag} AS tag",
-            f"{focus} AS focused",
-        )
+        graph.pointed(f"{tag} AS tag", f"{focus} AS focused")
         .repartition("id")
         .groupBy("id", "tag", "focused")
         .agg(F.expr("sort_array(collect_list(struct(rank, neighbor))).neighbor AS ids"))

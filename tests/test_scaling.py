@@ -17,6 +17,7 @@ from graphgauge.operators.approximate import approx_hop_plot
 from graphgauge.operators.block_search import SUBGRAPH_ROWS_SETTING
 from graphgauge.operators.distances import all_pairs_path_lengths, pair_distances
 from graphgauge.operators.graph import Graph
+from graphgauge.operators.joint_degree import neighbor_degrees
 from graphgauge.operators.neighborhood import Neighborhood, _anchored_boundaries, boundary_edges
 from graphgauge.operators.pair_counts import Distances
 from graphgauge.plans.broadcast import BROADCAST_ROWS_SETTING
@@ -30,6 +31,7 @@ from tests.comparing import assert_matches_sql, assert_rows
 from tests.plain import edge_table
 
 TINY_TASKS = {TASK_ROWS_SETTING: 200, "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1}
+NO_BROADCASTS = {BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 BLOCK_PATH_QUERIES = [
     "edge_list_to_all_estimates",
     "block_path_fractions",
@@ -274,3 +276,16 @@ def test_subgraphs_are_put_in_order_before_they_are_copied(spark):
         assert_rows(found, [row for row in true if row[0] < row[1]])
         (subgraphs,) = (each.rows for each in scope.tables if "touches_core" in each.rows.columns)
         assert _is_written_in_order(subgraphs, "block", "low_id", "high_id")
+
+
+def test_neighbor_degrees_share_the_triangle_lists_and_move_each_edge_once(spark):
+    edges = _random_edges(300, 2000, hubs=[200])
+    session, true = _session(spark, NO_BROADCASTS), plain.simple_graph(edges)
+    graph = Graph.simple(edge_table(session, edges))
+    triangles.triangles(graph)
+    with scratch_scope() as scope:
+        found = neighbor_degrees(graph)
+        assert not scope.tables
+    assert max(_shuffled_rows(found)) == graph.n_pairs
+    totals = {v: sum(len(true[w]) for w in true[v]) for v in true}
+    assert_rows(found, [(v, len(true[v]), totals[v] / len(true[v])) for v in true])
