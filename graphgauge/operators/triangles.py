@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from graphgauge.operators.graph import Graph, both_ways, edge_vertices, mark_ends, unordered
 from graphgauge.plans.broadcast import are_few, broadcast_if_few
 from graphgauge.plans.scratch import materialize, save
-from graphgauge.plans.sizing import small_tasks
+from graphgauge.plans.sizing import small_tasks, split_by
 from graphgauge.plans.skew import HotKeys
 from graphgauge.plans.tallies import add_up
 
@@ -138,12 +138,17 @@ def triangle_counts(graph: Graph) -> DataFrame:
 
 def edge_common_neighbors(graph: Graph) -> DataFrame:
     """For every edge, the neighbours that its ends share, as a count and as Jaccard ``overlap``."""
-    sides = triangles(graph).selectExpr("stack(3, a, b, a, c, b, c) AS (src, dst)")
-    pair = ["low_id", "high_id"]
-    counts = add_up(
-        pair,
-        unordered(sides).selectExpr(*pair, "1 AS n_common"),
-        graph.edges_with(graph.degrees).selectExpr(*pair, "low_degree + high_degree - 2 AS n_ends"),
-    )
-    overlap = "coalesce(try_divide(n_common, n_ends - n_common), 0D) AS overlap"
-    return counts.selectExpr(*pair, "n_common", overlap)
+    # The sides of a triangle point the same way as the graph's edges.
+    sides = triangles(graph).selectExpr("stack(3, a, b, a, c, b, c) AS (id, neighbor)")
+    with small_tasks(sides.sparkSession, graph.n_pairs):
+        closed = materialize(sides.groupBy("id", "neighbor").agg(F.expr("count(1) AS n_common")))
+    near = graph.arcs_ahead.unionByName(closed, allowMissingColumns=True)
+    far, keys = graph.degrees.toDF("neighbor", "far_degree"), ["neighbor"]
+    if graph.hubs:
+        near = graph.hubs.scatter(near, "neighbor", "piece", by=["id"])
+        far, keys = graph.hubs.copy(far, "neighbor", "piece"), [*keys, "piece"]
+    # One shuffle takes an edge both to its count and to the degree of its far end.
+    near, far = (split_by(rows, keys, graph.n_pairs) for rows in (near, far))
+    counts = add_up([*keys, "id"], near).join(far.hint("shuffle_hash"), keys)
+    overlap = "coalesce(try_divide(n_common, degree + far_degree - 2 - n_common), 0D) AS overlap"
+    return unordered(counts, "id", "neighbor").selectExpr("low_id", "high_id", "n_common", overlap)

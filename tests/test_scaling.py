@@ -289,3 +289,16 @@ def test_neighbor_degrees_share_the_triangle_lists_and_move_each_edge_once(spark
     assert max(_shuffled_rows(found)) == graph.n_pairs
     totals = {v: sum(len(true[w]) for w in true[v]) for v in true}
     assert_rows(found, [(v, len(true[v]), totals[v] / len(true[v])) for v in true])
+
+
+@pytest.mark.parametrize("hot_rows", [100, 10_000])
+def test_edges_meet_their_counts_and_degrees_in_one_shuffle(spark, hot_rows):
+    session = _session(spark, {**NO_BROADCASTS, **TINY_TASKS, HOT_ROWS_SETTING: hot_rows})
+    n_tasks = max(8, spark.sparkContext.defaultParallelism)
+    edges = _random_edges(100 * n_tasks, 200 * n_tasks, hubs=[200, 300])
+    true, graph = plain.simple_graph(edges), Graph.simple(edge_table(session, edges))
+    found = triangles.edge_common_neighbors(graph)
+    assert sum(n_rows >= graph.n_pairs for n_rows in _shuffled_rows(found)) == 1
+    assert found.rdd.getNumPartitions() > n_tasks
+    shared = [(v, w, len(true[v] & true[w])) for v in true for w in true[v] if v < w]
+    assert_rows(found, [(v, w, n, n / max(len(true[v] | true[w]) - 2, 1)) for v, w, n in shared])
