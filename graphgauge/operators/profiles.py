@@ -10,13 +10,15 @@ from graphgauge.operators.clustering import global_clustering, graph_counters, l
 from graphgauge.operators.graph import Graph, both_ways, unordered
 from graphgauge.operators.triangles import triangles
 from graphgauge.plans.ranking import summary_prefix
+from graphgauge.plans.scratch import materialize
+from graphgauge.plans.sizing import small_tasks
 from graphgauge.plans.tallies import add_up
 
 
 def graph_profile(graph: Graph) -> DataFrame:
     """One row of size, degree and clustering measures of a simple graph; none without edges."""
     mean_degree = F.avg("n_neighbors")
-    return (
+    profile = (
         local_clustering(graph_counters(graph))
         .agg(
             F.expr("count(1) AS n_vertices"),
@@ -30,6 +32,8 @@ def graph_profile(graph: Graph) -> DataFrame:
         )
         .where("n_vertices > 0")
     )
+    with small_tasks(profile.sparkSession, graph.n_pairs):
+        return materialize(profile)
 
 
 def graph_growth_by_month(events: DataFrame, time: str = "created_at") -> DataFrame:

@@ -20,6 +20,7 @@ from graphgauge.operators.graph import Graph
 from graphgauge.operators.joint_degree import neighbor_degrees
 from graphgauge.operators.neighborhood import Neighborhood, _anchored_boundaries, boundary_edges
 from graphgauge.operators.pair_counts import Distances
+from graphgauge.operators.profiles import graph_profile
 from graphgauge.plans.broadcast import BROADCAST_ROWS_SETTING
 from graphgauge.plans.scratch import scratch_scope
 from graphgauge.plans.sizing import TASK_ROWS_SETTING, small_tasks
@@ -302,3 +303,15 @@ def test_edges_meet_their_counts_and_degrees_in_one_shuffle(spark, hot_rows):
     assert found.rdd.getNumPartitions() > n_tasks
     shared = [(v, w, len(true[v] & true[w])) for v in true for w in true[v] if v < w]
     assert_rows(found, [(v, w, n, n / max(len(true[v] | true[w]) - 2, 1)) for v, w, n in shared])
+
+
+def test_a_larger_graph_is_built_in_more_tasks_and_in_order(spark, tmp_path):
+    session = _session(spark, {**NO_BROADCASTS, **TINY_TASKS})
+    n_tasks = max(8, spark.sparkContext.defaultParallelism)
+    n = 900 * n_tasks
+    apart = session.range(n).selectExpr("id AS src", "id div 3 * 3 + (id + 1) % 3 AS dst")
+    apart.write.parquet(f"{tmp_path}/road_edges.parquet")
+    graph = Tables(session, str(tmp_path)).road_graph()
+    assert min(len(graph.edges.inputFiles()), len(graph.degrees.inputFiles())) > n_tasks
+    assert _is_written_in_order(graph.edges, "low_id", "high_id")
+    assert_rows(graph_profile(graph), [(n, n, n // 3, 2, 2.0, 2 / (n - 1), 1.0, 1.0)])
