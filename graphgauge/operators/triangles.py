@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphgauge.operators.graph import Graph, both_ways, edge_vertices, mark_ends, unordered
+from graphgauge.operators.graph import (
+    Graph,
+    WrittenGraph,
+    both_ways,
+    edge_vertices,
+    mark_ends,
+    unordered,
+)
 from graphgauge.plans.broadcast import are_few, broadcast_if_few
 from graphgauge.plans.scratch import materialize, save
 from graphgauge.plans.sizing import small_tasks, split_by
@@ -74,18 +81,22 @@ def _neighbors_ahead(graph: Graph, tag: str, focus: str) -> DataFrame:
     )
 
 
-def triangles_on(edges: DataFrame, given: str, tag: str = "true") -> DataFrame:
+def triangles_on(
+    edges: DataFrame, given: str, tag: str = "true", sizes: tuple[int, int] | None = None
+) -> DataFrame:
     """Like ``triangles``, but only those with a side for which the condition ``given`` holds.
 
     Each given edge walks the edges of its end of lower degree, and probes for the third side. The
     table of simple ``edges`` is scanned a few times, but only what the walks meet is moved. If a
     large share of the edges is given, listing all triangles moves less.
+
+    ``sizes`` are the numbers of given and of all edges. Knowing them saves one scan.
     """
     sides = edges.selectExpr("low_id", "high_id", f"{given} AS given", f"{tag} AS tag")
-    n_given, n_edges = sides.selectExpr("count_if(given)", "count(1)").first()
+    n_given, n_edges = sizes or sides.selectExpr("count_if(given)", "count(1)").first()
     if n_given * _EDGES_PER_WALK > n_edges:
         return (
-            triangles(Graph(sides), "struct(given, tag)")
+            triangles(WrittenGraph(sides, n_edges), "struct(given, tag)")
             .where("ab.given OR ac.given OR bc.given")
             .selectExpr("a", "b", "c", "ab.tag AS ab", "ac.tag AS ac", "bc.tag AS bc")
         )

@@ -42,8 +42,10 @@ def track_triangles(events: DataFrame, path: str, every: str | None = None) -> R
     def add_batch(unseen_edges: DataFrame, batch_id: int) -> None:
         edges.upsert(unseen_edges.selectExpr("*", f"{batch_id}L AS arrived"), batch_id)
         if not counts.has_batch(batch_id):
+            stored, n_stored = edges.history(batch_id + 1), edges.n_rows(batch_id + 1)
+            n_new = n_stored - edges.n_rows(batch_id)
             with scratch_scope():
-                closed = triangles_on(edges.history(batch_id + 1), f"arrived = {batch_id}")
+                closed = triangles_on(stored, f"arrived = {batch_id}", sizes=(n_new, n_stored))
                 gains = add_up(["id"], triangle_corners(closed, "1 AS n_triangles"))
                 counts.add(materialize(gains), batch_id)
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from graphgauge.plans.tallies import add_up
 from graphgauge.sources.files import Folder
 
 _BATCH_PREFIX = "batch-"
+_ROW_COUNT = "_ROW_COUNT"
 
 # Every so many batches the whole table is written, so a reader never merges more than this many.
 SNAPSHOT_INTERVAL = 16
@@ -45,10 +46,11 @@ class UpsertTable:
 
     def history(self, before: int | None = None) -> DataFrame:
         """All rows since the last snapshot, with ``_batch``; the table itself if no key recurs."""
-        last = (self.n_batches() if before is None else before) - 1
-        batches = range(last - last % SNAPSHOT_INTERVAL, last + 1) if last >= 0 else ()
-        paths = [self._batch_folder(batch_id).latest_version().path for batch_id in batches]
-        return self.folder.spark.read.schema(f"{self.schema}, _batch bigint").parquet(*paths)
+        return self._scan(self._since_snapshot(before))
+
+    def n_rows(self, before: int | None = None) -> int:
+        """The number of rows in ``history``, as counted while they were written."""
+        return sum(map(self._row_count, self._since_snapshot(before)))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a batch."""
@@ -68,13 +70,29 @@ class UpsertTable:
         if batch_id > 0 and batch_id % SNAPSHOT_INTERVAL == 0:
             earlier = self.history(batch_id)
             rows = self._newest(earlier.unionByName(rows.withColumn("_batch", batch)))
-        target = self._batch_folder(batch_id).next_version()
-        rows.withColumn("_batch", batch).write.parquet(target.path)
+        target, written = self._batch_folder(batch_id).next_version(), Observation()
+        rows = rows.withColumn("_batch", batch).observe(written, F.expr("count(1) AS n_rows"))
+        rows.write.parquet(target.path)
+        target.write_text(_ROW_COUNT, str(written.get["n_rows"]))
 
     def add(self, steps: DataFrame, batch_id: int) -> None:
         """Upsert the sums of the stored values and ``steps``, in a table of counters."""
         self.upsert(add_up(self.keys, self.look_up(steps, batch_id), steps), batch_id)
 
+    def _since_snapshot(self, before: int | None) -> list[Folder]:
+        last = (self.n_batches() if before is None else before) - 1
+        batches = range(last - last % SNAPSHOT_INTERVAL, last + 1) if last >= 0 else ()
+        return [self._batch_folder(batch_id).latest_version() for batch_id in batches]
+
+    def _scan(self, batches: Sequence[Folder]) -> DataFrame:
+        paths = [batch.path for batch in batches]
+        return self.folder.spark.read.schema(f"{self.schema}, _batch bigint").parquet(*paths)
+
+    def _row_count(self, batch: Folder) -> int:
+        # A job can stop between writing a batch and noting its count.
+        noted = batch.read_text(_ROW_COUNT) if (batch / _ROW_COUNT).exists() else ""
+        return int(noted) if noted else self._scan([batch]).count()
+
     def _newest(self, history: DataFrame) -> DataFrame:
         values = [name for name in history.columns if name not in (*self.keys, "_batch")]
         if not values:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import combinations
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -133,3 +134,59 @@ def test_a_table_reads_only_from_its_last_snapshot(session, tmp_path, monkeypatc
     assert_rows(table.read(), [(-1, 5), *((batch_id, 10) for batch_id in range(5))])
     assert_rows(table.read(before=2), [(-1, 2), (0, 10), (1, 10)])
     assert {row._batch for row in table.history().collect()} == {3, 4}
+
+
+def _rows_read(session, run):
+    """Call ``run``, and count the rows that its stages read from files."""
+    context = session.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    run()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+@pytest.fixture
+def feed(session, tmp_path):
+    """Deliver events as the next batch of a job, and return the job's table."""
+    inbox = str(tmp_path / "inbox")
+
+    def run(job, events):
+        literal_table(session, events, EVENTS).write.parquet(inbox, mode="append")
+        return job(stream_rows(session, inbox, EVENTS), str(tmp_path / "job")).result()
+
+    return run
+
+
+def _events(pairs, day=1):
+    return [(10_000 * day + n, *pair, _day(day), _day(day)) for n, pair in enumerate(pairs)]
+
+
+def test_a_table_knows_its_size_and_recounts_only_what_a_stop_left_unnoted(session, tmp_path):
+    table = UpsertTable(Folder(session, str(tmp_path)), ["id"], "id bigint")
+    table.upsert(session.range(100), 0)
+    for batch_id in (1, 2):
+        unnoted = tmp_path / f"batch-{batch_id:010d}" / "v00001"
+        session.range(batch_id).write.parquet(str(unnoted))
+    (unnoted / "_ROW_COUNT").touch()
+
+    assert [table.n_rows(before) for before in (0, 1, 2, None)] == [0, 100, 101, 103]
+    assert _rows_read(session, table.n_rows) == 3
+
+
+def test_a_large_batch_reads_the_stored_edges_only_twice(session, feed):
+    pairs = list(combinations(range(60), 2))
+    feed(measures.track_triangles, _events(pairs[:1000]))
+    n_read = _rows_read(session, lambda: feed(measures.track_triangles, _events(pairs[1000:], 2)))
+    assert (n_read - len(pairs[1000:])) // len(pairs) == 2
+
+
+def test_triangles_over_odd_batches_and_snapshots(feed, monkeypatch):
+    monkeypatch.setattr(tables, "SNAPSHOT_INTERVAL", 2)
+    useless = [(None, 1), (1, None), (None, None), (2, 2)]
+    pairs = list(combinations(range(5), 2))
+    assert_rows(feed(measures.track_triangles, _events(useless)), [])
+    assert_rows(feed(measures.track_triangles, 2 * _events([*pairs[:3], (1, 0)], 2)), [])
+    all_but_one = feed(measures.track_triangles, _events(pairs[:-1] + useless, 3))
+    assert_rows(all_but_one, [(0, 5), (1, 5), (2, 5), (3, 3), (4, 3)])
+    assert_rows(feed(measures.track_triangles, _events(pairs, 4)), [(v, 6) for v in range(5)])
