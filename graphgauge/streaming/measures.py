stream_daily_graph_stats: compute a batch's changes in one pass

Symptom: Every batch read its active vertices and first-seen edges over and over on their way into the stored tables.
Evidence: On 4.0 million events the job read 69.3 million rows in 48 scans and 63 stages; the batch's keys were shuffled once to pick stored rows and again to join them, and three scratch tables were each written and then read twice.
Fix: The batch meets each stored table in one join, whose result is written straight to that table and read back once for the daily sums. A batch that is small beside the table still filters it during the scan, by a broadcast of checked size. The births table gains a was_born column, and existing job folders stay readable.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1554 -> 1489 s, shuffle 3.59 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.01 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 611 -> 503 MB; at 6 GB of input CPU 8481 -> 7350 s, shuffle 19.92 -> 13.80 GB, spill 13.40 -> 10.06 GB, read 27.36 -> 17.22 GB, longest task 140 -> 121 s, peak JVM execution memory of a task 2953 -> 1913 MB; with hot keys, at 1 GB of input CPU 1372 -> 1417 s, shuffle 3.23 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.79 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 581 -> 436 MB.

@@ -14,7 +14,7 @@ from graphgauge.operators.graph import both_ways, simple_edges, unordered
 from graphgauge.operators.triangles import triangle_corners, triangles_on
 from graphgauge.plans.concurrency import side_by_side
 from graphgauge.plans.ranking import summary_prefix
-from graphgauge.plans.scratch import materialize, scratch_scope
+from graphgauge.plans.scratch import ScratchTable, materialize, save, scratch_scope
 from graphgauge.plans.tallies import add_up
 from graphgauge.sources.files import Folder
 from graphgauge.sources.store import parse_block_lines
@@ -60,7 +60,7 @@ def track_daily_stats(events: DataFrame, path: str, every: str | None = None) ->
     """
     job = Folder(events.sparkSession, path)
     active = UpsertTable(job / "active", ["event_date", "id"], "event_date date, id bigint")
-    births = UpsertTable(job / "births", PAIR, f"{PAIR_SCHEMA}, born date")
+    births = UpsertTable(job / "births", PAIR, f"{PAIR_SCHEMA}, born date, was_born date")
     columns = ", ".join(f"{name} bigint" for name in _DAILY_COUNTS)
     days = UpsertTable(job / "days", ["event_date"], f"event_date date, {columns}")
     dated = unordered(events.where("created_at IS NOT NULL")).selectExpr(
@@ -72,12 +72,12 @@ def track_daily_stats(events: DataFrame, path: str, every: str | None = None) ->
 
     def add_batch(unseen_events: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            fresh = materialize(unseen_events)
+            fresh = save(unseen_events)
             steps = add_up(
                 ["event_date"],
-                fresh.selectExpr("event_date", "1 AS n_events", "int(late) AS n_late"),
+                fresh.rows.selectExpr("event_date", "1 AS n_events", "int(late) AS n_late"),
                 *side_by_side(
-                    fresh.sparkSession,
+                    fresh.rows.sparkSession,
                     lambda: _note_active(fresh, active, batch_id),
                     lambda: _note_births(fresh, births, batch_id),
                 ),
@@ -88,24 +88,22 @@ def track_daily_stats(events: DataFrame, path: str, every: str | None = None) ->
     return RunningJob(days, [start_batches(unseen, add_batch, job, every)])
 
 
-def _note_active(events: DataFrame, active: UpsertTable, batch_id: int) -> DataFrame:
+def _note_active(events: ScratchTable, active: UpsertTable, batch_id: int) -> DataFrame:
     """Record who is active on a day for the first time, and return the steps in ``n_active``."""
-    ends = materialize(both_ways(events, "event_date").select(*active.keys).distinct())
-    known = active.look_up(ends, batch_id)
-    newcomers = materialize(ends.join(known, list(active.keys), "left_anti"))
-    active.upsert(newcomers, batch_id)
+    ends = both_ways(events.rows, "event_date").select(*active.keys).distinct()
+    known = active.look_up(ends, batch_id, at_most=2 * events.n_rows)
+    newcomers = active.record(ends.join(known, list(active.keys), "left_anti"), batch_id)
     return newcomers.selectExpr("event_date", "1 AS n_active")
 
 
-def _note_births(events: DataFrame, births: UpsertTable, batch_id: int) -> DataFrame:
+def _note_births(events: ScratchTable, births: UpsertTable, batch_id: int) -> DataFrame:
     """Record the edges that are new or older than known; return the steps in ``n_new_edges``."""
-    proper = events.where("low_id <> high_id")
+    proper = events.rows.where("low_id <> high_id")
     sighted = proper.groupBy(*PAIR).agg(F.expr("min(event_date) AS born"))
-    known = births.look_up(sighted, batch_id).withColumnRenamed("born", "was_born")
-    moved = materialize(
-        sighted.join(known, list(PAIR), "left").where("was_born IS NULL OR born < was_born")
-    )
-    births.upsert(moved.drop("was_born"), batch_id)
+    stored = births.look_up(sighted, batch_id, at_most=events.n_rows)
+    known = stored.selectExpr(*PAIR, "born AS was_born")
+    earlier = sighted.join(known, list(PAIR), "left").where("was_born IS NULL OR born < was_born")
+    moved = births.record(earlier, batch_id)
     steps = moved.selectExpr("stack(2, born, 1, was_born, -1) AS (event_date, n_new_edges)")
     return steps.where("event_date IS NOT NULL")
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from graphgauge.plans.broadcast import are_few
+from graphgauge.plans.scratch import materialize
 from graphgauge.plans.tallies import add_up
 from graphgauge.sources.files import Folder
 
@@ -17,6 +19,13 @@ _ROW_COUNT = "_ROW_COUNT"
 # Every so many batches the whole table is written, so a reader never merges more than this many.
 SNAPSHOT_INTERVAL = 16
 
+# Computing a key again and broadcasting it pays only if it keeps several rows out of a shuffle.
+_ROWS_PER_BROADCAST_KEY = 4
+
+
+def _is_snapshot(batch_id: int) -> bool:
+    return batch_id > 0 and batch_id % SNAPSHOT_INTERVAL == 0
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -56,9 +65,19 @@ class UpsertTable:
         """The table now, or as it was before a batch."""
         return self._newest(self.history(before))
 
-    def look_up(self, wanted: DataFrame, before: int) -> DataFrame:
-        """Like ``read``, but only the keys of ``wanted`` are merged."""
-        return self._newest(self.history(before).join(wanted, list(self.keys), "left_semi"))
+    def look_up(self, wanted: DataFrame, before: int, at_most: int | None = None) -> DataFrame:
+        """Like ``read``, but only the keys of ``wanted`` are merged.
+
+        A caller that joins the result to ``wanted`` can say how many rows that has ``at_most``. A
+        few keys then filter a large table while it is scanned. Otherwise the other keys stay in,
+        for the caller's join to drop, so that ``wanted`` is computed and shuffled only once.
+        """
+        history = self.history(before)
+        if at_most is not None:
+            if not self._broadcast_pays(at_most, before):
+                return self._newest_in_key_order(history)
+            wanted = F.broadcast(wanted)
+        return self._newest(history.join(wanted, list(self.keys), "left_semi"))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Write a batch's new and changed rows, one per key."""
@@ -67,7 +86,7 @@ class UpsertTable:
             rows.write.format("noop").mode("append").save()
             return
         batch = F.lit(batch_id).cast("bigint")
-        if batch_id > 0 and batch_id % SNAPSHOT_INTERVAL == 0:
+        if _is_snapshot(batch_id):
             earlier = self.history(batch_id)
             rows = self._newest(earlier.unionByName(rows.withColumn("_batch", batch)))
         target, written = self._batch_folder(batch_id).next_version(), Observation()
@@ -75,6 +94,16 @@ class UpsertTable:
         rows.write.parquet(target.path)
         target.write_text(_ROW_COUNT, str(written.get["n_rows"]))
 
+    def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Upsert ``rows`` and read them back, so that using them does not compute them again."""
+        if _is_snapshot(batch_id) or self.has_batch(batch_id):
+            # The batch's folder then holds the whole table, or what an earlier attempt wrote.
+            rows = materialize(rows)
+            self.upsert(rows, batch_id)
+            return rows
+        self.upsert(rows, batch_id)
+        return self._scan([self._batch_folder(batch_id).latest_version()]).select(*rows.columns)
+
     def add(self, steps: DataFrame, batch_id: int) -> None:
         """Upsert the sums of the stored values and ``steps``, in a table of counters."""
         self.upsert(add_up(self.keys, self.look_up(steps, batch_id), steps), batch_id)
@@ -93,6 +122,15 @@ class UpsertTable:
         noted = batch.read_text(_ROW_COUNT) if (batch / _ROW_COUNT).exists() else ""
         return int(noted) if noted else self._scan([batch]).count()
 
+    def _broadcast_pays(self, n_keys: int, before: int) -> bool:
+        few = are_few(self.folder.spark, n_keys)
+        return few and n_keys * _ROWS_PER_BROADCAST_KEY <= self.n_rows(before)
+
+    def _newest_in_key_order(self, history: DataFrame) -> DataFrame:
+        """``_newest`` from the shuffle and sort that a merge join on the keys needs anyway."""
+        last = F.max("_batch").over(Window.partitionBy(*self.keys))
+        return history.withColumn("_last", last).where("_batch = _last").drop("_batch", "_last")
+
     def _newest(self, history: DataFrame) -> DataFrame:
         values = [name for name in history.columns if name not in (*self.keys, "_batch")]
         if not values:

@@ -190,3 +190,40 @@ def test_triangles_over_odd_batches_and_snapshots(feed, monkeypatch):
     all_but_one = feed(measures.track_triangles, _events(pairs[:-1] + useless, 3))
     assert_rows(all_but_one, [(0, 5), (1, 5), (2, 5), (3, 3), (4, 3)])
     assert_rows(feed(measures.track_triangles, _events(pairs, 4)), [(v, 6) for v in range(5)])
+
+
+def test_daily_stats_read_stored_and_changed_rows_only_once(session, feed):
+    n = 1000
+    feed(measures.track_daily_stats, _events((v, v + n) for v in range(n)))
+    batch = _events(((v, v + 2 * n) for v in range(n)), 2)
+    n_read = _rows_read(session, lambda: feed(measures.track_daily_stats, batch))
+    # An event is read on arrival and for three measures. Each of the two batches leaves two active
+    # vertices and one edge per event.
+    assert n_read // n == 4 + 2 * 3
+
+
+def test_daily_stats_over_odd_batches_and_snapshots(feed, monkeypatch):
+    monkeypatch.setattr(tables, "SNAPSHOT_INTERVAL", 4)
+    useless = [*_events([(None, 1), (1, None)]), (1, 1, 2, None, _day(1))]
+    assert_rows(feed(measures.track_daily_stats, useless), [])
+    # The edge 0-1 moves to an earlier day in a large batch, a small one and a snapshot.
+    star = [(0, v) for v in range(21)]
+    feed(measures.track_daily_stats, 2 * _events(star, 9))
+    feed(measures.track_daily_stats, _events(star, 9) + _events(star[1:11], 7))
+    feed(measures.track_daily_stats, [(None, 1, 0, _day(5), None)] * 2)
+    late = [(100 + v, v, 0, _day(3), _day(9)) for v in range(1, 16)]
+    counts = {3: (15, 15, 16, 15), 5: (1, 0, 2, 0), 7: (10, 0, 11, 0), 9: (21, 0, 21, 5)}
+    days = feed(measures.track_daily_stats, late + useless)
+    assert_rows(days, [(date(2024, 3, day), *held) for day, held in counts.items()])
+
+
+def test_a_lookup_filters_the_scan_only_by_a_few_keys(strained, tmp_path):
+    table = UpsertTable(Folder(strained, str(tmp_path)), ["id"], "id bigint, n int")
+    for batch_id in range(2):
+        table.upsert(strained.range(batch_id, 20).selectExpr("id", f"{batch_id} AS n"), batch_id)
+
+    few, many = (table.look_up(strained.range(n), 2, at_most=n) for n in (2, 3))
+    assert_rows(few, [(0, 0), (1, 1)])
+    assert "BroadcastHashJoin" in few._jdf.queryExecution().executedPlan().toString()
+    assert_rows(many, [(v, min(v, 1)) for v in range(20)])
+    assert "Join" not in many._jdf.queryExecution().executedPlan().toString()
