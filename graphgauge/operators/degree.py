@@ -32,12 +32,21 @@ def vertex_degrees(edges: DataFrame) -> DataFrame:
         "mutual",
         "low_id <> high_id AS proper",
     )
-    return ends.groupBy("id").agg(
+    # An edge end brings a new neighbour, makes one mutual, or is surplus: a repeat or a self-loop.
+    # The surplus is shuffled in place of the neighbour count, since its zeros compress away.
+    sums = ends.groupBy("id").agg(
         F.expr("sum(n_out) AS out_degree"),
         F.expr("sum(copies - n_out) AS in_degree"),
-        F.expr("sum(copies) AS degree"),
-        F.expr("count_if(proper) AS n_neighbors"),
         F.expr("count_if(mutual) AS n_mutual"),
+        F.expr("sum(copies - int(proper) - int(mutual)) AS n_surplus"),
+    )
+    return sums.selectExpr(
+        "id",
+        "out_degree",
+        "in_degree",
+        "out_degree + in_degree AS degree",
+        "coalesce(out_degree + in_degree - n_mutual - n_surplus, 0) AS n_neighbors",
+        "n_mutual",
     )
 
 

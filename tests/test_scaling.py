@@ -15,8 +15,9 @@ from graphgauge.operators.accuracy import path_estimate_bias
 from graphgauge.operators.adjacency import undirected_adjacency
 from graphgauge.operators.approximate import approx_hop_plot
 from graphgauge.operators.block_search import SUBGRAPH_ROWS_SETTING
+from graphgauge.operators.degree import vertex_degrees
 from graphgauge.operators.distances import all_pairs_path_lengths, pair_distances
-from graphgauge.operators.graph import Graph
+from graphgauge.operators.graph import Graph, event_edges
 from graphgauge.operators.joint_degree import neighbor_degrees
 from graphgauge.operators.neighborhood import Neighborhood, _anchored_boundaries, boundary_edges
 from graphgauge.operators.pair_counts import Distances
@@ -27,6 +28,7 @@ from graphgauge.plans.sizing import TASK_ROWS_SETTING, small_tasks
 from graphgauge.plans.skew import HOT_ROWS_SETTING
 from graphgauge.queries.catalog import all_queries
 from graphgauge.queries.tables import Tables
+from graphgauge.sources.literals import literal_table
 from tests import brute_force, plain
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.plain import edge_table
@@ -198,6 +200,33 @@ def test_degrees_of_a_long_log_are_summed_in_more_tasks(spark, tmp_path):
     assert len(found.inputFiles()) > n // 600
 
 
+def test_degrees_are_shuffled_as_four_sums_per_vertex(spark):
+    session = _session(spark, {"spark.sql.adaptive.enabled": "false"})
+    found = vertex_degrees(session.range(0, 1000, 1, 4).selectExpr("0L AS src", "id + 1 AS dst"))
+    assert_rows(found, [(0, 1000, 0, 1000, 1000, 0), *((v, 0, 1, 1, 1, 0) for v in range(1, 1001))])
+    last = found._jdf.queryExecution().executedPlan()
+    while last.nodeName() != "Exchange":
+        last = last.child()
+    assert last.output().size() == 1 + 4
+    assert last.metrics().apply("shuffleRecordsWritten").value() < 1100
+
+
+def test_degrees_of_repeats_loops_and_incomplete_events(spark):
+    mutual = [(1, 1, 2), (1, 1, 2), (2, 1, 2), (3, 2, 1), (4, 2, 1)]
+    one_way = [(5, 3, 1), (None, 3, 1), (None, 3, 1)]
+    loops = [(6, 1, 1), (7, -4, -4), (8, -4, -4)]
+    incomplete = [(9, None, 5), (10, 1, None), (11, None, None)]
+
+    def degrees(events):
+        log = literal_table(spark, events, "event_id bigint, src bigint, dst bigint")
+        return vertex_degrees(event_edges(log))
+
+    true = [(1, 3, 5, 8, 2, 1), (2, 2, 2, 4, 1, 1), (3, 2, 0, 2, 1, 0), (-4, 2, 2, 4, 0, 0)]
+    assert_rows(degrees(mutual + one_way + loops + incomplete), true)
+    assert_rows(degrees(incomplete), [])
+    assert_rows(degrees([]), [])
+
+
 def test_overlapping_steps_leave_the_settings_as_they_were(spark):
     own = "spark.sql.files.minPartitionNum"
     session = _session(spark, {own: 3})
